@@ -16,26 +16,21 @@ from starforge.sources.scratch import materialize
 
 SLICE_SECONDS = 3600
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def type2_history(observations: DataFrame, key: str, at: str, value: str) -> DataFrame:
     """Turn observations of a value into gapless periods: key, value, valid_from and valid_to.
 
     A version starts at a key's first observation and whenever the value changes, null being a
     value. It ends where the next one starts; the current one has a null ``valid_to``. Of several
-    values at one instant the greatest counts. Keys and times must not be null.
+    values at one instant the greatest counts. Null keys and times are ignored.
     """
-    instants = observations.groupBy(key, at).agg(expr(f"max({value}) AS {value}"))
-
-    in_slice = f"OVER (PARTITION BY {key}, _slice ORDER BY {at})"
     runs = (
-        instants.selectExpr("*", f"{period_number(at, SLICE_SECONDS)} AS _slice")
-        .selectExpr(
-            "*",
-            f"lag({at}) {in_slice} IS NULL AS _opens_slice",
-            f"{value} <=> lag({value}) {in_slice} AS _repeats",
-        )
-        .where("_opens_slice OR NOT _repeats")
-        .selectExpr("*", f"lead({at}) {in_slice} AS _until")
+        _sliced_instants(observations, key, at, value)
+        .where("_opens_slice OR _changes")
+        .selectExpr("*", f"lead({at}) {_in_slice(key, at)} AS _until")
     )
 
     # Only the first and the last run of a slice can be part of a longer version, so only these
@@ -53,6 +48,37 @@ def type2_history(observations: DataFrame, key: str, at: str, value: str) -> Dat
     )
 
 
+def observed_versions(observations: DataFrame, key: str, at: str, value: str) -> DataFrame:
+    """Each observed instant with its version in ``type2_history``: value, valid_from, is_current.
+
+    For rows that are themselves observations this replaces an as-of join by a plain lookup.
+    """
+    instants = _sliced_instants(observations, key, at, value).selectExpr(
+        "*", f"max(if(_changes, {at}, NULL)) {_in_slice(key, at)} AS _changed_at"
+    )
+    by_slice = f"PARTITION BY {key} ORDER BY _slice"
+    continues = f"struct(_first.{value}) <=> lag(struct(_last.{value})) OVER ({by_slice})"
+    last_start = "max(coalesce(_last._changed_at, _opened_at))"
+    slices = (
+        instants.groupBy(key, "_slice")
+        .agg(
+            expr(f"min(struct({at}, {value})) AS _first"),
+            expr(f"max(struct({at}, {value}, _changed_at)) AS _last"),
+        )
+        .selectExpr("*", f"if({continues}, NULL, _first.{at}) AS _opened_at")
+        .selectExpr(
+            key,
+            "_slice",
+            f"coalesce(_opened_at, {last_start} OVER ({by_slice} {_EARLIER})) AS _carried",
+            f"{last_start} OVER ({by_slice} {_ALL}) AS _newest",
+        )
+    )
+    start = "coalesce(_changed_at, _carried)"
+    return _join_slices(instants, slices, key).selectExpr(
+        key, at, value, f"{start} AS valid_from", f"{start} = _newest AS is_current"
+    )
+
+
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
     """Give each row the columns of its key's version with ``valid_from <= at < valid_to``.
 
@@ -84,16 +110,15 @@ def with_earlier_max(
     rows: DataFrame, key: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add the greatest value among the key's earlier rows. The order starts with a timestamp."""
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     sliced = rows.selectExpr("*", f"{period_number(order[0], SLICE_SECONDS)} AS _slice")
-    from_earlier_slices = f"max(_max) OVER (PARTITION BY {key} ORDER BY _slice {earlier})"
+    from_earlier_slices = f"max(_max) OVER (PARTITION BY {key} ORDER BY _slice {_EARLIER})"
     carried = (
         sliced.groupBy(key, "_slice")
         .agg(expr(f"max({value}) AS _max"))
         .selectExpr(key, "_slice", f"{from_earlier_slices} AS _carried")
     )
-    in_slice = f"OVER (PARTITION BY {key}, _slice ORDER BY {', '.join(order)} {earlier})"
-    return sliced.join(carried.hint("merge"), [key, "_slice"]).selectExpr(
+    in_slice = f"OVER (PARTITION BY {key}, _slice ORDER BY {', '.join(order)} {_EARLIER})"
+    return _join_slices(sliced, carried, key).selectExpr(
         "* EXCEPT (_slice, _carried)", f"greatest(_carried, max({value}) {in_slice}) AS {name}"
     )
 
@@ -126,3 +151,29 @@ def history_faults(versions: DataFrame, key: str, start: str, end: str, current:
         )
         .where("current_count != 1 OR overlap_count > 0 OR gap_count > 0")
     )
+
+
+def _sliced_instants(observations: DataFrame, key: str, at: str, value: str) -> DataFrame:
+    """One value per key and instant, marked if it opens its slice or changes within it."""
+    in_slice = _in_slice(key, at)
+    return (
+        observations.where(f"{key} IS NOT NULL AND {at} IS NOT NULL")
+        .groupBy(key, at)
+        .agg(expr(f"max({value}) AS {value}"))
+        .selectExpr("*", f"{period_number(at, SLICE_SECONDS)} AS _slice")
+        .selectExpr("*", f"lag({at}) {in_slice} AS _before", f"lag({value}) {in_slice} AS _previous")
+        .selectExpr(
+            "* EXCEPT (_before, _previous)",
+            "_before IS NULL AS _opens_slice",
+            f"_before IS NOT NULL AND NOT {value} <=> _previous AS _changes",
+        )
+    )
+
+
+def _in_slice(key: str, at: str) -> str:
+    return f"OVER (PARTITION BY {key}, _slice ORDER BY {at})"
+
+
+def _join_slices(rows: DataFrame, slices: DataFrame, key: str) -> DataFrame:
+    """Give rows the summary of their slice. Summaries grow with the data, so never broadcast."""
+    return rows.join(slices.hint("merge"), [key, "_slice"], "left")

@@ -7,7 +7,7 @@ from starforge.functions.keys import UNKNOWN_KEY, surrogate_key
 from starforge.functions.ordering import fields_of, least_row
 from starforge.functions.text import has_text
 from starforge.operators import privacy
-from starforge.operators.history import type2_history
+from starforge.operators.history import observed_versions, type2_history
 from starforge.operators.joins import broadcast_if_small, join_lookup
 from starforge.operators.rows import with_member
 from starforge.plans.staging import GEOGRAPHY, PLACE_COLUMNS
@@ -34,6 +34,8 @@ UNKNOWN_PRODUCT = {
     "attribute_set_id": "-1",
 }
 
+_CUSTOMER_KEY = surrogate_key("customer_id", "valid_from")
+
 
 def dim_store(purchased: DataFrame) -> DataFrame:
     """One row per store that has sold something."""
@@ -72,7 +74,7 @@ def dim_customer(observations: DataFrame) -> DataFrame:
     """Each customer's emails as gapless periods ``[start_date, end_date)``, and the unknown member."""
     history = type2_history(observations, "customer_id", "order_timestamp", "email_address")
     versions = history.selectExpr(
-        f"{surrogate_key('customer_id', 'valid_from')} AS customer_key",
+        f"{_CUSTOMER_KEY} AS customer_key",
         "customer_id",
         "email_address",
         "valid_from AS start_date",
@@ -82,6 +84,23 @@ def dim_customer(observations: DataFrame) -> DataFrame:
     return privacy.tag(with_member(versions, UNKNOWN_CUSTOMER), "email_address", privacy.EMAIL)
 
 
+def customer_versions_at_purchase(observations: DataFrame) -> DataFrame:
+    """For each customer and time of purchase, the ``dim_customer`` version whose period holds it."""
+    return (
+        observed_versions(observations, "customer_id", "order_timestamp", "email_address")
+        .where(f"order_timestamp < {END_OF_TIME} OR NOT is_current")
+        .selectExpr(
+            "customer_id AS user_id_db",
+            "order_timestamp",
+            f"{_CUSTOMER_KEY} AS customer_key",
+            "customer_id",
+            "email_address",
+            "valid_from AS start_date",
+            "is_current",
+        )
+    )
+
+
 def catalog_products(staged: DataFrame) -> DataFrame:
     """One keyed row per product id. Of several rows the least counts, by the columns in order."""
     attributes = [name for name in staged.columns if name != "product_id"]

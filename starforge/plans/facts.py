@@ -1,5 +1,7 @@
 """The sales fact, step by step, and the exchange-rate fact."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
@@ -9,7 +11,6 @@ from starforge.functions.money import mean_price, total_amount, total_quantity
 from starforge.functions.ordering import fields_of, least_row
 from starforge.functions.text import unless_blank
 from starforge.operators import privacy
-from starforge.operators.history import as_of_join
 from starforge.operators.joins import broadcast_if_small, join_lookup
 from starforge.plans.calendar import Period
 from starforge.plans.dimensions import UNKNOWN_CUSTOMER
@@ -22,6 +23,13 @@ FACT_KEY = ("order_id", "source_product_id")
 SALE_ATTRIBUTES = ("order_timestamp", "user_id_db", "store_id", "currency_code")
 LINE_ATTRIBUTES = (*SALE_ATTRIBUTES, "ip_address", "current_url")
 
+# The dimension keys that take a join, and the columns of an order line that each is found by.
+LOOKED_UP_BY = {
+    "product_key": ("product_id",),
+    "location_key": ("ip_address",),
+    "customer_key": ("user_id_db", "order_timestamp"),
+}
+
 FACT_COLUMNS = (
     "fact_pk",
     "order_id",
@@ -89,71 +97,41 @@ def convert_to_dollars(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_customer(order_lines: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of the customer version valid at the order's time, or of the unknown member."""
-    versions = customers.where(f"customer_key != {UNKNOWN_KEY}").selectExpr(
-        "customer_id AS user_id_db", "start_date AS valid_from", "end_date AS valid_to", *columns
-    )
-    matched = as_of_join(order_lines, versions, "user_id_db", "order_timestamp")
-    filled = {name: f"if(valid_from IS NULL, {UNKNOWN_CUSTOMER[name]}, {name})" for name in columns}
-    return matched.withColumns({name: expr(sql) for name, sql in filled.items()}).drop(
-        "valid_from", "valid_to"
-    )
+def with_customer(order_lines: DataFrame, versions_at_purchase: DataFrame) -> DataFrame:
+    """Add the customer version that was valid at the order's time, or else the unknown member."""
+    filled = {
+        name: expr(f"if(customer_id IS NULL, {UNKNOWN_CUSTOMER[name]}, {name})")
+        for name in versions_at_purchase.columns
+        if name in UNKNOWN_CUSTOMER
+    }
+    matched = join_lookup(order_lines, versions_at_purchase, LOOKED_UP_BY["customer_key"])
+    return matched.withColumns(filled)
 
 
 def with_keys(
-    order_lines: DataFrame,
-    products: DataFrame,
-    ip_places: DataFrame,
-    calendar: Period,
-    keys_like: DataFrame | None = None,
+    order_lines: DataFrame, lookups: Mapping[str, DataFrame], calendar: Period
 ) -> DataFrame:
-    """Add the fact's own key and those of its product, place, day, store and currency.
+    """Add the fact's own key and its dimension keys, -1 where there is no member.
 
-    Only products and places are looked up. The store and currency dimensions hold every value that
-    was sold in, and the date dimension every day of the calendar, so their keys are computed.
+    ``lookups`` holds, for keys named in ``LOOKED_UP_BY``, one row per natural key. The other keys
+    are computed: the store and currency dimensions hold every value that was sold in, and the date
+    dimension every day of the calendar. ``order_lines`` may be read once more per lookup.
     """
-    keys_like = order_lines if keys_like is None else keys_like
-    product_keys = products.selectExpr("product_id", "product_key")
-    location_keys = ip_places.selectExpr("ip_address", "location_key")
-    keyed = (
-        order_lines.transform(join_lookup, product_keys, ["product_id"], keys_like=keys_like)
-        .transform(join_lookup, location_keys, ["ip_address"], keys_like=keys_like)
-        .selectExpr("*", f"{calendar.day_of('order_timestamp')} AS full_date")
-        .selectExpr(
-            "* EXCEPT (product_id, product_key, location_key, full_date)",
-            "product_id AS source_product_id",
-            f"{surrogate_key('product_id', 'order_id')} AS fact_pk",
-            f"{or_unknown('product_key')} AS product_key",
-            f"{or_unknown('location_key')} AS location_key",
-            f"{or_unknown(date_key('full_date'))} AS date_key",
-            f"{or_unknown(surrogate_key(unless_blank('store_id')))} AS store_key",
-            f"{or_unknown(surrogate_key(unless_blank('currency_code')))} AS currency_key",
-        )
+    rows = order_lines
+    for key, lookup in lookups.items():
+        rows = join_lookup(rows, lookup, LOOKED_UP_BY[key], keys_like=order_lines)
+    keyed = rows.selectExpr("*", f"{calendar.day_of('order_timestamp')} AS full_date").selectExpr(
+        f"* EXCEPT (product_id, full_date, {', '.join(lookups)})",
+        "product_id AS source_product_id",
+        f"{surrogate_key('product_id', 'order_id')} AS fact_pk",
+        *(f"{or_unknown(key)} AS {key}" for key in lookups),
+        f"{or_unknown(date_key('full_date'))} AS date_key",
+        f"{or_unknown(surrogate_key(unless_blank('store_id')))} AS store_key",
+        f"{or_unknown(surrogate_key(unless_blank('currency_code')))} AS currency_key",
     )
     return privacy.tag(keyed, "ip_address", privacy.IP)
 
 
-def fact_sales(
-    order_lines: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    ip_places: DataFrame,
-    exchange_rates: DataFrame,
-    calendar: Period,
-) -> DataFrame:
-    """One row per order line, with six dimension keys and local and dollar measures.
-
-    ``order_lines`` is read several times, so it should be a stored table.
-    """
-    return (
-        with_customer(order_lines, customers, "customer_key")
-        .transform(with_keys, products, ip_places, calendar, keys_like=order_lines)
-        .transform(with_dollars, exchange_rates)
-        .selectExpr(*FACT_COLUMNS)
-    )
-
-
 def fact_exchange_rate(
     exchange_rates: DataFrame, currencies: DataFrame, calendar: Period
 ) -> DataFrame:

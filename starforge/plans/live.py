@@ -7,7 +7,6 @@ either. Attributes come from the natural keys, and a large lookup is joined only
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from starforge.functions.keys import or_unknown
 from starforge.functions.text import has_text, unless_blank
 from starforge.operators.joins import join_lookup
 from starforge.plans import facts, staging
@@ -84,4 +83,7 @@ def _with_place(rows: DataFrame, models: Models) -> DataFrame:
     places = models.dim_location.selectExpr(key, *attributes)
     ip_keys = models.ip_places.selectExpr("ip_address", key)
     by_ip = join_lookup(ip_keys, places, [key], keys_like=models.stg_ip_locations)
-    return join_lookup(rows, materialize(by_ip), ["ip_address"], keys_like=models.purchases)
+    placed = join_lookup(rows, materialize(by_ip), ["ip_address"], keys_like=models.purchases)
+    return placed.withColumns(
+        {name: expr(f"if({key} IS NULL, {UNDEFINED}, {name})") for name in attributes}
+    )

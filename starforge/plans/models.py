@@ -74,30 +74,36 @@ class Models:
         return dimensions.ip_places(self.stg_ip_locations)
 
     @cached_property
-    def order_lines(self) -> DataFrame:
-        """One row per order and product. Computed on first use, as key lookups read it often."""
-        return materialize(facts.collapse_order_lines(self.checkout_lines))
-
-    @cached_property
-    def keyed_sales(self) -> DataFrame:
-        """The sales fact without its costliest column, ``customer_key``."""
-        return self.keyed_sales_of(self.order_lines)
-
-    def keyed_sales_of(self, order_lines: DataFrame) -> DataFrame:
-        """Any stored order lines as fact rows without ``customer_key``."""
-        keyed = facts.with_keys(order_lines, self.dim_product, self.ip_places, self.calendar)
+    def customer_versions_at_purchase(self) -> DataFrame:
+        """The customer version of each identified, timed purchase."""
+        observations = dimensions.customer_observations(self.purchases)
+        return dimensions.customer_versions_at_purchase(observations)
+
+    @cached_property
+    def anonymous_sales(self) -> DataFrame:
+        """The sales fact without its costliest column, ``customer_key``. Enough for the mart."""
+        return self.keyed_sales_of(self.checkout_lines, "product_key", "location_key")
+
+    def keyed_sales_of(self, lines: DataFrame, *keys: str) -> DataFrame:
+        """Any checkout lines merged, converted and keyed, with only the named keys looked up.
+
+        The order lines and the lookups are computed now, side by side. That tells the joins their
+        true sizes, and spares the searches for hot keys from computing them again.
+        """
+        members = {
+            "product_key": "dim_product",
+            "location_key": "ip_places",
+            "customer_key": "customer_versions_at_purchase",
+        }
+        lookups = [self[members[key]].selectExpr(*facts.LOOKED_UP_BY[key], key) for key in keys]
+        inputs = [facts.collapse_order_lines(lines), *lookups]
+        order_lines, *lookups = concurrently(self.spark, materialize, inputs)
+        keyed = facts.with_keys(order_lines, dict(zip(keys, lookups)), self.calendar)
         return facts.with_dollars(keyed, self.sources["exchange_rates"])
 
-    def fact_rows_of(self, order_lines: DataFrame) -> DataFrame:
-        """Any stored order lines as fact rows, keyed by the dimensions of these models."""
-        return facts.fact_sales(
-            order_lines,
-            self.dim_customer,
-            self.dim_product,
-            self.ip_places,
-            self.sources["exchange_rates"],
-            self.calendar,
-        )
+    def fact_rows_of(self, lines: DataFrame) -> DataFrame:
+        """Any checkout lines as rows of the sales fact, keyed by the dimensions of these models."""
+        return self.keyed_sales_of(lines, *facts.LOOKED_UP_BY).selectExpr(*facts.FACT_COLUMNS)
 
     def mart_rows_of(self, fact: DataFrame) -> DataFrame:
         """Any fact rows as mart rows, described by the dimensions of these models."""
@@ -154,7 +160,7 @@ class Models:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return self.fact_rows_of(self.order_lines)
+        return self.fact_rows_of(self.checkout_lines)
 
     @cached_property
     def mart_sales(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.concurrency import concurrently
 from starforge.functions.dates import utc_text
 from starforge.operators.joins import join_lookup
 from starforge.plans import dimensions, facts, staging
@@ -69,11 +70,17 @@ def point_in_time_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     models = Models(Sources(spark, source_dir))
     who_and_when = ("order_timestamp", "user_id_db")
     collapsed = facts.collapse_order_lines(models.checkout_lines, who_and_when)
-    order_lines = materialize(collapsed.selectExpr(*facts.LINE_KEY, *who_and_when))
-    described = ("customer_id", "email_address", "is_current")
-    matched = facts.with_customer(order_lines, models.dim_customer, *described, "start_date")
-    return matched.selectExpr(
-        *facts.LINE_KEY, "order_timestamp", *described, f"{utc_text('start_date')} AS version_start"
+    inputs = [
+        collapsed.selectExpr(*facts.LINE_KEY, *who_and_when),
+        models.customer_versions_at_purchase,
+    ]
+    return facts.with_customer(*concurrently(spark, materialize, inputs)).selectExpr(
+        *facts.LINE_KEY,
+        "order_timestamp",
+        "customer_id",
+        "email_address",
+        "is_current",
+        f"{utc_text('start_date')} AS version_start",
     )
 
 

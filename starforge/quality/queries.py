@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.sketches import frequent_values
 from starforge.plans import facts, live, staging
-from starforge.plans.mart import STAR
 from starforge.plans.models import Models
 from starforge.quality import profiles, suite
 from starforge.sources.raw import Sources
@@ -55,9 +54,7 @@ def check_lookup_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of the sales fact has no dollar amount or points to unknown members."""
-    models = Models(Sources(spark, source_dir))
-    models.precompute("order_lines", "dim_customer")
-    return profiles.coverage(models.fact_sales)
+    return profiles.coverage(Models(Sources(spark, source_dir)).fact_sales)
 
 
 def event_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,8 +67,8 @@ def event_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Control totals that show whether anything is lost or doubled from raw carts to the mart."""
     models = Models(Sources(spark, source_dir))
-    models.precompute("keyed_sales", *STAR)
-    fact = models.keyed_sales
+    models.precompute("anonymous_sales", "dim_currency", "dim_store", "dim_location")
+    fact = models.anonymous_sales
     return profiles.control_totals(
         models.sources["raw_events"], models.stg_checkout_lines, fact, models.mart_rows_of(fact)
     )
@@ -113,7 +110,7 @@ def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _shared_models(spark: SparkSession, source_dir: str) -> Models:
-    """The models, with those that several others read computed once."""
+    """The models, with the costly ones computed side by side."""
     models = Models(Sources(spark, source_dir))
-    models.precompute("order_lines", "dim_customer", "dim_currency", "dim_store")
+    models.precompute("fact_sales", "dim_customer", "dim_currency", "dim_store")
     return models

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from starforge.functions.text import quoted
 from starforge.sources.files import OwnFolder, read_note, write_note
-from starforge.sources.schemas import require_schema
+from starforge.sources.schemas import Difference, SchemaMismatch, require_schema
 
 # Spark's name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -144,7 +144,11 @@ class Table:
     def _admit(self, rows: DataFrame) -> DataFrame:
         if self.contract is not None:
             require_schema(self.name, rows.schema, self.contract)
-        return self.layout.assign(rows) if self.layout else rows
+        if self.layout is None:
+            return rows
+        if missing := [name for name in self.layout.cluster_by if name not in rows.columns]:
+            raise SchemaMismatch(self.name, [Difference("missing_column", name) for name in missing])
+        return self.layout.assign(rows)
 
     def _write_all(self, rows: DataFrame) -> None:
         _overwrite(self.path, rows, self.layout, "static")

@@ -17,12 +17,17 @@ StreamJob = Callable[[DataFrame], DataStreamWriter]
 # By default Spark ignores files that are a week older than the newest one that it has seen.
 _NEVER_TOO_OLD = "36500d"
 _FILES_OF_A_SPLIT_EXPORT = 8
+_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
 
 
 def event_stream(
     spark: SparkSession, folder: str, files_per_batch: int, file_pattern: str = "*"
 ) -> DataFrame:
-    """The Parquet files of a folder as a stream of events with their declared schema."""
+    """The Parquet files of a folder as a stream of events with their declared schema.
+
+    File names must be free of brackets, braces and wildcards: Spark 4.1 reads such files several
+    times when more than one of them falls into a batch.
+    """
     reader = spark.readStream.schema(SCHEMAS["raw_events"]).options(
         maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD, pathGlobFilter=file_pattern
     )
@@ -47,16 +52,15 @@ def replay(sources: Sources, job: StreamJob, work_dir: str, batches: int = 3) ->
     spark = sources.spark
     folder = sources.path("raw_events")
     files = sources["raw_events"].inputFiles()
-    if len(files) < batches:
+    if len(files) < batches or any(_GLOB_CHARACTERS.search(unquote(file)) for file in files):
         folder = _split_export(sources["raw_events"], work_dir)
         files = spark.read.schema(SCHEMAS["raw_events"]).parquet(folder).inputFiles()
-    first_name = unquote(min(files).rsplit("/", 1)[1])
-    catch_up(job(event_stream(spark, folder, 1, re.sub(r"[][{}*?\\]", r"\\\g<0>", first_name))))
+    catch_up(job(event_stream(spark, folder, 1, unquote(min(files).rsplit("/", 1)[1]))))
     catch_up(job(event_stream(spark, folder, math.ceil(len(files) / max(batches - 1, 1)))))
 
 
 def _split_export(events: DataFrame, work_dir: str) -> str:
-    """Copy an export into several files, once, because a batch cannot be less than a file."""
+    """Copy an export, once, into several plainly named files. A batch is at least one file."""
     spark = events.sparkSession
     folder, note = f"{work_dir}/events", f"{work_dir}/events.json"
     if not read_note(spark, note):

@@ -23,7 +23,7 @@ from starforge.plans.models import Models
 from starforge.sources.raw import Sources
 from starforge.sources.scratch import materialize, scratch_scope
 from starforge.sources.tables import DeliveryLog, Layout
-from starforge.warehouse.loads import BY_CUSTOMER, changed_order_lines
+from starforge.warehouse.loads import BY_CUSTOMER, lines_of_touched_keys
 from starforge.warehouse.store import FACT_LAYOUT, Warehouse
 
 LINES_TABLE = "live_checkout_lines"
@@ -53,8 +53,9 @@ def upsert_fact(events: DataFrame, sources: Sources, warehouse: Warehouse) -> Da
     models = Models(sources)
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        changed = changed_order_lines(warehouse.delivery_log(FACT_TABLE), lines, batch_id)
-        rows = with_audit(models.keyed_sales_of(changed), Stamp(batch_id))
+        touched = lines_of_touched_keys(warehouse.delivery_log(FACT_TABLE), lines, batch_id)
+        sales = models.keyed_sales_of(touched, "product_key", "location_key")
+        rows = with_audit(sales, Stamp(batch_id))
         merge_into(warehouse.table(FACT_TABLE, FACT_LAYOUT), rows, FACT_KEY, keep=INSERTED)
 
     return _each_batch(_lines(events, sources), warehouse, FACT_TABLE, merge)

@@ -2,30 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from starforge.concurrency import concurrently
 from starforge.functions.dates import LAST_SECOND
 from starforge.functions.keys import UNKNOWN_KEY
 from starforge.operators.audit import INSERTED, Stamp, with_audit
 from starforge.operators.joins import join_lookup, join_null_safe
 from starforge.operators.merge import classify_changes, merge_into
 from starforge.plans import dimensions
-from starforge.plans.facts import FACT_KEY, LINE_ATTRIBUTES, LINE_KEY, collapse_order_lines
+from starforge.plans.facts import FACT_KEY, LINE_ATTRIBUTES, LINE_KEY
 from starforge.plans.models import Models
 from starforge.sources.raw import Sources
 from starforge.sources.scratch import materialize, scratch_scope
 from starforge.sources.tables import DeliveryLog, Layout
 from starforge.warehouse.store import Warehouse, stamped
 
+# The latest order time among fact rows, in epoch seconds; null if none has a time.
+HIGH_WATER_MARK = "unix_seconds(max(order_timestamp))"
+
 CUSTOMER_BUCKETS = 16
 BY_CUSTOMER = f"pmod(xxhash64(customer_id), {CUSTOMER_BUCKETS})"
 HISTORY_LAYOUT = Layout("bucket", BY_CUSTOMER, ("customer_id", "start_date"))
 
 
-def high_water_mark(fact: DataFrame) -> int | None:
-    """The latest order time among fact rows, in epoch seconds; None if none has a time."""
-    return fact.selectExpr("unix_seconds(max(order_timestamp))").first()[0]
-
-
 def since_mark(sources: Sources, mark: int | None) -> Sources:
     """The events from the mark on, or all without one. The condition reaches the Parquet scan."""
     if mark is None:
@@ -44,13 +41,10 @@ def load_from_high_water(warehouse: Warehouse, models: Models, stamp: Stamp) ->
     table.recover()
     mark = None
     if table.is_complete():
-        stored = table.read()
-        if not stored.where(f"last_load = {stamp.load_no}").isEmpty():
+        mark, last_load = table.read().selectExpr(HIGH_WATER_MARK, "max(last_load)").first()
+        if last_load == stamp.load_no:
             return
-        mark = high_water_mark(stored)
-    lines = Models(since_mark(models.sources, mark)).checkout_lines
-    with scratch_scope(warehouse.spark):
-        _merge_fact(warehouse, models.fact_rows_of(materialize(collapse_order_lines(lines))), stamp)
+    _merge_fact(warehouse, Models(since_mark(models.sources, mark)).checkout_lines, models, stamp)
 
 
 def load_changed_keys(warehouse: Warehouse, lines: DataFrame, models: Models, stamp: Stamp) -> None:
@@ -59,14 +53,14 @@ def load_changed_keys(warehouse: Warehouse, lines: DataFrame, models: Models, st
     ``models`` supplies the dimensions, and the stamp's load number identifies the delivery.
     """
     with scratch_scope(warehouse.spark):
-        changed = changed_order_lines(warehouse.delivery_log("fact_sales"), lines, stamp.load_no)
-        _merge_fact(warehouse, models.fact_rows_of(changed), stamp)
+        touched = lines_of_touched_keys(warehouse.delivery_log("fact_sales"), lines, stamp.load_no)
+        _merge_fact(warehouse, touched, models, stamp)
 
 
-def changed_order_lines(log: DeliveryLog, lines: DataFrame, load_no: int) -> DataFrame:
-    """Log a delivery, and compute the order lines that it touches from all their lines so far."""
+def lines_of_touched_keys(log: DeliveryLog, lines: DataFrame, load_no: int) -> DataFrame:
+    """Log a delivery of lines, and return all lines so far of the orders and products in it."""
     needed = lines.selectExpr(*LINE_KEY, *LINE_ATTRIBUTES, "order_qty", "unit_price")
-    return materialize(collapse_order_lines(_with_earlier_rows(log, needed, LINE_KEY, load_no)))
+    return _with_earlier_rows(log, needed, LINE_KEY, load_no)
 
 
 def merge_customer_history(warehouse: Warehouse, purchases: DataFrame, stamp: Stamp) -> None:
@@ -132,11 +126,12 @@ def _with_earlier_rows(
     logged = log.read(rows.schema)
     arrived = logged.where(f"load_no = {load_no}")
     others = logged.where(f"load_no != {load_no}")
-    delivered_keys = materialize(arrived.selectExpr(*keys).distinct())
+    delivered_keys = arrived.selectExpr(*keys).distinct()
     related = join_lookup(others, delivered_keys, keys, "left_semi", null_safe=True)
     return arrived.unionByName(related)
 
 
-def _merge_fact(warehouse: Warehouse, rows: DataFrame, stamp: Stamp) -> None:
-    batch = stamped("fact_sales", rows, stamp)
-    merge_into(warehouse.table("fact_sales"), batch, FACT_KEY, keep=(*INSERTED, "first_load"))
+def _merge_fact(warehouse: Warehouse, lines: DataFrame, models: Models, stamp: Stamp) -> None:
+    with scratch_scope(warehouse.spark):
+        batch = stamped("fact_sales", models.fact_rows_of(lines), stamp)
+        merge_into(warehouse.table("fact_sales"), batch, FACT_KEY, keep=(*INSERTED, "first_load"))

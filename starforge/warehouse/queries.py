@@ -18,7 +18,6 @@ from starforge.operators.rows import union_all
 from starforge.plans import live
 from starforge.plans.calendar import Period
 from starforge.plans.facts import FACT_COLUMNS, FACT_KEY
-from starforge.plans.mart import STAR
 from starforge.plans.models import STAGING_VIEWS, TABLES, Models
 from starforge.reports import dashboard, revenue
 from starforge.sources.raw import Sources, deliveries
@@ -96,15 +95,15 @@ def fact_exchange_rate(
 def fact_sales(spark: SparkSession, source_dir: str, warehouse_dir: Folder = None) -> DataFrame:
     """Write the whole sales fact, one row per order and product, in daily partitions."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    _write_fact(models, warehouse)
+    warehouse.publish("fact_sales", models.fact_sales)
     return warehouse.read("fact_sales").selectExpr(*FACT_COLUMNS)
 
 
 def mart_sales(spark: SparkSession, source_dir: str, warehouse_dir: Folder = None) -> DataFrame:
     """Write the flat reporting table, which holds no personal data."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    models.precompute("order_lines", "dim_currency", "dim_store")
-    models["mart_sales"] = models.mart_rows_of(models.keyed_sales)
+    models.precompute("anonymous_sales", "dim_currency", "dim_store", "dim_location")
+    models["mart_sales"] = models.mart_rows_of(models.anonymous_sales)
     return _write("mart_sales", models, warehouse)
 
 
@@ -184,7 +183,8 @@ def high_water_drift(
 
     loaded = materialize(sales_of(first.visible))
     for delivery in later:
-        batch = sales_of(loads.since_mark(delivery.visible, loads.high_water_mark(loaded)))
+        (mark,) = loaded.selectExpr(loads.HIGH_WATER_MARK).first()
+        batch = sales_of(loads.since_mark(delivery.visible, mark))
         loaded = upsert(loaded, materialize(batch), FACT_KEY)
     return loads.fact_drift(loaded, sales_of(sources))
 
@@ -227,7 +227,7 @@ def late_product_rekey(
 ) -> DataFrame:
     """Write the fact, merge the later crawls, and return the sales whose product they revealed."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    _write_fact(models, warehouse)
+    warehouse.publish("fact_sales", models.fact_sales)
     products = _write_and_merge_catalog(models, warehouse)
     repair = Stamp()
     maintenance.rekey_unknown_products(warehouse, repair)
@@ -243,7 +243,7 @@ def restate_rates_backfill(
 ) -> DataFrame:
     """Write the fact, restate a period at the daily rates, and compare each day's revenue."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    _write_fact(models, warehouse)
+    warehouse.publish("fact_sales", models.fact_sales)
     by_day = warehouse.read("fact_sales").groupBy("order_day")
     before = materialize(by_day.agg(expr("sum(sales_usd_price) AS revenue_before")))
     correction = Stamp()
@@ -264,7 +264,7 @@ def partition_profile(
 ) -> DataFrame:
     """Write the fact and describe each of its daily partitions."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    _write_fact(models, warehouse)
+    warehouse.publish("fact_sales", models.fact_sales)
     return maintenance.partition_profile(warehouse)
 
 
@@ -273,7 +273,7 @@ def month_sales_scan(
 ) -> DataFrame:
     """Write the fact, then total a period by currency and product from its partitions alone."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    _write_fact(models, warehouse)
+    warehouse.publish("fact_sales", models.fact_sales)
     of_period = warehouse.read("fact_sales").where(period.holds("order_day"))
     return revenue.by_currency_and_product(of_period)
 
@@ -301,7 +301,7 @@ def mask_personal_data(
 ) -> DataFrame:
     """Publish masked views for each clearance, and count what each shows of the tagged columns."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    _write_fact(models, warehouse)
+    warehouse.publish("fact_sales", models.fact_sales)
     tables = {
         "dim_customer": _write("dim_customer", models, warehouse),
         "fact_sales": warehouse.read("fact_sales"),
@@ -324,11 +324,6 @@ def _write(name: str, models: Models, warehouse: Warehouse) -> DataFrame:
     return warehouse.read(name).drop(*AUDIT_COLUMNS)
 
 
-def _write_fact(models: Models, warehouse: Warehouse) -> None:
-    models.precompute("order_lines", "dim_customer")
-    warehouse.publish("fact_sales", models.fact_sales)
-
-
 def _write_and_merge_catalog(models: Models, warehouse: Warehouse) -> DataFrame:
     warehouse.publish("dim_product", models.dim_product)
     return maintenance.merge_catalog(warehouse, models.sources["product_recrawls"], Stamp())
