@@ -1,13 +1,13 @@
 -- The account, email and device of each event, marked with their sort.
 WITH trimmed AS (
-    SELECT *, regexp_replace(email_address, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS email
+    SELECT *, regexp_replace(email_address, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS email
     FROM raw_events
 )
 SELECT DISTINCT * FROM (
     SELECT _id AS event_id, unnest([
-        if(regexp_matches(user_id_db, '[^\t-\r\x{85}\p{Z}]'), 'account:' || user_id_db, NULL),
+        if(regexp_matches(user_id_db, '[^\s\v\x85\pZ]'), 'account:' || user_id_db, NULL),
         'email:' || lower(nullif(email, '')),
-        if(regexp_matches(device_id, '[^\t-\r\x{85}\p{Z}]'), 'device:' || device_id, NULL)
+        if(regexp_matches(device_id, '[^\s\v\x85\pZ]'), 'device:' || device_id, NULL)
     ]) AS node
     FROM trimmed
 )

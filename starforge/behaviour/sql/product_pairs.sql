@@ -4,8 +4,8 @@ WITH baskets AS (
     FROM (
         SELECT DISTINCT order_id, product_id
         FROM cart_items
-        WHERE regexp_matches(order_id, '[^\t-\r\x{85}\p{Z}]')
-          AND regexp_matches(product_id, '[^\t-\r\x{85}\p{Z}]')
+        WHERE regexp_matches(order_id, '[^\s\v\x85\pZ]')
+          AND regexp_matches(product_id, '[^\s\v\x85\pZ]')
     )
 )
 SELECT

@@ -1,7 +1,7 @@
 WITH timed AS (
     SELECT DISTINCT _id, device_id, time_stamp, collection
     FROM raw_events
-    WHERE regexp_matches(device_id, '[^\t-\r\x{85}\p{Z}]')
+    WHERE regexp_matches(device_id, '[^\s\v\x85\pZ]')
       AND time_stamp BETWEEN -62135596800 AND 253402300799
 ), pauses AS (
     SELECT

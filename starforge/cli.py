@@ -12,7 +12,7 @@ from starforge.reports.dashboard import tiles
 from starforge.session import build_session
 from starforge.sources.lookup_files import load_lookup_files
 from starforge.sources.raw import Sources
-from starforge.warehouse.build import build, check, inventory, refresh
+from starforge.warehouse.build import FACT_LOADS, build, check, inventory, refresh
 from starforge.warehouse.store import Warehouse
 
 _HAND_KEPT = ("url_currency", "exchange_rates", "currency_rules", "currency_names")
@@ -41,7 +41,9 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     sources, warehouse = Sources(spark, options.sources), Warehouse(spark, options.warehouse)
     calendar = Period(*options.calendar)
-    models = refresh(sources, warehouse, full=options.full, resume=options.resume, calendar=calendar)
+    models = refresh(
+        sources, warehouse, strategy=options.strategy, resume=options.resume, calendar=calendar
+    )
     _show(inventory(models, TABLES))
     return 0
 
@@ -90,7 +92,9 @@ def _parser() -> argparse.ArgumentParser:
         seeding.add_argument(f"--{name.replace('_', '-')}", metavar="CSV")
     command("build", _build, "write all tables in full and store the test results", writing)
     refreshing = command("refresh", _refresh, "merge new sales and rebuild the rest", writing)
-    refreshing.add_argument("--full", action="store_true", help="rebuild the sales fact too")
+    refreshing.add_argument(
+        "--strategy", choices=FACT_LOADS, default="high_water", help="how to load the sales fact"
+    )
     command("test", _test, "run all assertions; exit with 1 if one fails", sources, warehouse)
     command("dashboard", _dashboard, "print the six dashboard tiles", warehouse)
     return parser

@@ -56,9 +56,14 @@ def mean_price(price: str) -> str:
     return f"avg(CAST({price} AS DECIMAL(21, 5)))"
 
 
+def line_amount(quantity: str, price: str) -> str:
+    """Quantity times price, exact for any 64-bit quantity."""
+    return f"(CAST({quantity} AS DECIMAL(19, 0)) * {price})"
+
+
 def total_amount(quantity: str, price: str, result_type: str = AMOUNT) -> str:
     """Aggregate: the exact sum of quantity times price; null if it does not fit."""
-    return f"try_cast(try_sum(CAST({quantity} AS DECIMAL(19, 0)) * {price}) AS {result_type})"
+    return f"try_cast(try_sum({line_amount(quantity, price)}) AS {result_type})"
 
 
 def or_zero(revenue: str) -> str:

@@ -4,12 +4,15 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import col, when
 
 from starforge.functions.keys import UNKNOWN_KEY
 from starforge.functions.text import has_text, stripped
 from starforge.sources.scratch import materialize
 
-HOLD_OUT_ONE_IN = 5
+HELD_OUT_SHARE = 0.2
+
+_LOTS = 1000
 
 # A product as words: those of its name, its target group, and its price within a factor of two.
 _WORDS = rf"""concat(
@@ -24,16 +27,17 @@ def predict_categories(products: DataFrame) -> DataFrame:
 
     A fifth of the labelled products, chosen by the hash of their id, is held out as ``test``.
     """
-    split = f"""CASE
-        WHEN NOT {has_text("category_name")} THEN 'unlabelled'
-        WHEN pmod(xxhash64(product_id), {HOLD_OUT_ONE_IN}) = 0 THEN 'test'
-        ELSE 'train'
-    END"""
-    examples = materialize(
+    drawn = materialize(
         products.where(f"product_key != {UNKNOWN_KEY}").selectExpr(
-            "product_id", "category_name", f"{split} AS split", f"{_WORDS} AS words"
+            "product_id",
+            "category_name",
+            f"{_WORDS} AS words",
+            f"if({has_text('category_name')}, pmod(xxhash64(product_id), {_LOTS}), NULL) AS lot",
         )
     )
+    first_training_lot = drawn.selectExpr(f"percentile(lot, {HELD_OUT_SHARE})").scalar()
+    split = when(col("lot") < first_training_lot, "test").when(col("lot").isNotNull(), "train")
+    examples = materialize(drawn.withColumn("split", split.otherwise("unlabelled")))
     shown = ("product_id", "category_name", "split")
     training = examples.where("split = 'train'")
     if training.isEmpty():

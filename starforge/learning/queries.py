@@ -11,7 +11,7 @@ from starforge.plans.models import Models
 from starforge.reports.customers import recency_frequency_value
 from starforge.sources.raw import Sources
 
-# By default the last weeks of trading are held out, so that the results can be judged on them.
+# By default the last weeks of trading are held out, so that results can be compared with them.
 TRAIN_BEFORE = datetime(2020, 5, 22, tzinfo=timezone.utc)
 FORECAST_FROM = date(2020, 5, 29)
 

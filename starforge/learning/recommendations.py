@@ -54,7 +54,7 @@ def recommend(items: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _neighbours(owned: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Per product, its nearest neighbours, weighted by the share of its buyers who took them too."""
+    """Per product, its nearest neighbours, weighted by the share of its buyers who took them."""
     piece = f"if(products > {_LONG_HISTORY}, {period_number('bought_at', 60)}, 0)"
     in_order = f"OVER (PARTITION BY customer_id, {piece} ORDER BY bought_at, product_id)"
     following = ", ".join(f"lead(product_id, {n}) {in_order}" for n in range(1, CONTEXT + 1))

@@ -72,11 +72,12 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
         ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
         encoded = ends.dictionary_encode()
         a, b = np.split(encoded.indices.to_numpy(), 2)
-        root = np.arange(len(encoded.dictionary))
+        nodes = encoded.dictionary
+        root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        yield pa.record_batch({"node": encoded.dictionary, "component": encoded.dictionary.take(root)})
+        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
     return edges.coalesce(1).mapInArrow(label, "node string, component string")

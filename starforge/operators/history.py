@@ -161,11 +161,11 @@ def _sliced_instants(observations: DataFrame, key: str, at: str, value: str) ->
         .groupBy(key, at)
         .agg(expr(f"max({value}) AS {value}"))
         .selectExpr("*", f"{period_number(at, SLICE_SECONDS)} AS _slice")
-        .selectExpr("*", f"lag({at}) {in_slice} AS _before", f"lag({value}) {in_slice} AS _previous")
+        .selectExpr("*", f"lag({at}) {in_slice} AS _before", f"lag({value}) {in_slice} AS _was")
         .selectExpr(
-            "* EXCEPT (_before, _previous)",
+            "* EXCEPT (_before, _was)",
             "_before IS NULL AS _opens_slice",
-            f"_before IS NOT NULL AND NOT {value} <=> _previous AS _changes",
+            f"_before IS NOT NULL AND NOT {value} <=> _was AS _changes",
         )
     )
 

@@ -23,7 +23,9 @@ def top_k(
     return rows.selectExpr("*", f"{position} AS position").where(f"position <= {k}")
 
 
-def with_rank(rows: DataFrame, measure: str, name: str, tie_breaker: str | None = None) -> DataFrame:
+def with_rank(
+    rows: DataFrame, measure: str, name: str, tie_breaker: str | None = None
+) -> DataFrame:
     """Add the rank by a non-null measure, greatest first. Without a tie-breaker, ties share a rank.
 
     The distinct values are cut into ranges of equal size. Each range is ranked on its own and

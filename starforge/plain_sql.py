@@ -1,7 +1,7 @@
 """The queries restated in plain DuckDB SQL, against which the tests compare them.
 
 Each package keeps these statements in its ``sql`` folder. They are written to be obviously right
-rather than fast. A first line ``-- uses: a, b`` names the statements that one reads from.
+rather than fast. A line ``-- uses: a, b`` names the statements that one reads from.
 """
 
 from collections.abc import Iterable
@@ -31,10 +31,8 @@ def with_inputs(statement: str) -> str:
 
 
 def _uses(statement: str) -> list[str]:
-    first_line = statement.partition("\n")[0]
-    if not first_line.startswith(_USES):
-        return []
-    return [name.strip() for name in first_line.removeprefix(_USES).split(",")]
+    lines = (line for line in statement.splitlines() if line.startswith(_USES))
+    return [name.strip() for line in lines for name in line.removeprefix(_USES).split(",")]
 
 
 def _gather(names: Iterable[str], files: dict[str, Path], found: dict[str, str]) -> None:

@@ -45,7 +45,8 @@ def dim_store(purchased: DataFrame) -> DataFrame:
 
 def bridge_store_domain(store_hosts: DataFrame, stores: DataFrame) -> DataFrame:
     """The many-to-many links between stores and the hosts that they sell on."""
-    links = join_lookup(store_hosts, stores.selectExpr("store_id", "store_key"), ["store_id"], "inner")
+    keys = stores.selectExpr("store_id", "store_key")
+    links = join_lookup(store_hosts, keys, ["store_id"], "inner")
     return links.selectExpr("store_key", "store_id", "domain")
 
 
@@ -71,7 +72,7 @@ def customer_observations(purchased: DataFrame) -> DataFrame:
 
 
 def dim_customer(observations: DataFrame) -> DataFrame:
-    """Each customer's emails as gapless periods ``[start_date, end_date)``, and the unknown member."""
+    """Each customer's emails as periods ``[start_date, end_date)``, and the unknown member."""
     history = type2_history(observations, "customer_id", "order_timestamp", "email_address")
     versions = history.selectExpr(
         f"{_CUSTOMER_KEY} AS customer_key",
@@ -85,7 +86,7 @@ def dim_customer(observations: DataFrame) -> DataFrame:
 
 
 def customer_versions_at_purchase(observations: DataFrame) -> DataFrame:
-    """For each customer and time of purchase, the ``dim_customer`` version whose period holds it."""
+    """For each customer and time of purchase, the ``dim_customer`` version that holds it."""
     return (
         observed_versions(observations, "customer_id", "order_timestamp", "email_address")
         .where(f"order_timestamp < {END_OF_TIME} OR NOT is_current")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from starforge.functions.dates import date_key, from_month_day_year
-from starforge.functions.keys import UNKNOWN_KEY, or_unknown, surrogate_key
+from starforge.functions.keys import or_unknown, surrogate_key
 from starforge.functions.money import mean_price, total_amount, total_quantity
 from starforge.functions.ordering import fields_of, least_row
 from starforge.functions.text import unless_blank
@@ -135,7 +135,7 @@ def with_keys(
 def fact_exchange_rate(
     exchange_rates: DataFrame, currencies: DataFrame, calendar: Period
 ) -> DataFrame:
-    """One row per fixed rate. Its date and currency keys are null where a dimension has no match."""
+    """One row per fixed rate. Its date and currency keys are null, not -1, without a match."""
     keys = currencies.selectExpr("currency_code", "currency_key")
     return (
         exchange_rates.join(broadcast_if_small(keys), "currency_code", "left")

@@ -57,7 +57,9 @@ def resolve_currency(spark: SparkSession, source_dir: str) -> DataFrame:
 def normalize_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each item's price text, the notation that it was read in, and its value."""
     priced = staging.with_unit_price(_items_with_symbol(Sources(spark, source_dir)))
-    return priced.selectExpr("event_id", "cart_index", "product_price", "price_format", "unit_price")
+    return priced.selectExpr(
+        "event_id", "cart_index", "product_price", "price_format", "unit_price"
+    )
 
 
 def collapse_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def point_in_time_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def geolocate_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every site event with its place. An IP is unmatched, located, or matched to an empty place."""
+    """Every site event with its place. An IP is unmatched, located, or known but placeless."""
     models = Models(Sources(spark, source_dir))
     events = models.sources["raw_events"].selectExpr("_id AS event_id", "ip AS ip_address")
     status = f"""CASE

@@ -2,10 +2,12 @@
 WITH trimmed AS (
     SELECT
         i.*,
-        regexp_replace(i.raw_product_currency, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS item_symbol,
-        regexp_replace(u.product_currency, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS url_symbol,
-        regexp_replace(i.currency, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS event_symbol,
-        regexp_replace(i.product_price, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS price_text
+        regexp_replace(i.raw_product_currency, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')
+            AS item_symbol,
+        regexp_replace(u.product_currency, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')
+            AS url_symbol,
+        regexp_replace(i.currency, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS event_symbol,
+        regexp_replace(i.product_price, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS price_text
     FROM cart_items i LEFT JOIN url_currency u ON u.current_url = i.current_url
 ), with_symbol AS (
     SELECT

@@ -7,4 +7,5 @@ SELECT * FROM (
         nullif(city_name, '') AS city_name
     FROM stg_ip_locations
 )
-QUALIFY row_number() OVER (PARTITION BY ip_address ORDER BY country_code, region_name, city_name) = 1
+QUALIFY
+    row_number() OVER (PARTITION BY ip_address ORDER BY country_code, region_name, city_name) = 1

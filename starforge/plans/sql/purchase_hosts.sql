@@ -3,12 +3,12 @@ WITH urls AS (
     SELECT
         event_id,
         store_id,
-        regexp_replace(current_url, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS url,
+        regexp_replace(current_url, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS url,
         regexp_replace(url, '^([A-Za-z][A-Za-z0-9+.-]*:)?//', '') AS after_scheme,
         regexp_extract(after_scheme, '^[^/?#]*') AS authority,
         regexp_replace(regexp_extract(authority, '[^@]*$'), ':\d*$', '') AS domain
     FROM cart_items
-    WHERE regexp_matches(store_id, '[^\t-\r\x{85}\p{Z}]')
+    WHERE regexp_matches(store_id, '[^\s\v\x85\pZ]')
       AND NOT starts_with(current_url, 'file://')
 )
 SELECT event_id, store_id, domain FROM urls WHERE domain <> ''

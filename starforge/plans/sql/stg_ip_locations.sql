@@ -10,5 +10,5 @@ FROM (
         CASE WHEN NOT regexp_matches(upper(COLUMNS('.*_(code|name)')), 'MISSING|INVALID|ERROR')
             THEN COLUMNS('.*_(code|name)') END AS "\0"
     FROM raw_ip_locations
-    WHERE regexp_matches(ip, '[^\t-\r\x{85}\p{Z}]')
+    WHERE regexp_matches(ip, '[^\s\v\x85\pZ]')
 )

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from starforge.functions.dates import utc_day
 from starforge.functions.keys import UNKNOWN_KEY
-from starforge.functions.money import total_amount, total_quantity
+from starforge.functions.money import AMOUNT, line_amount, total_amount, total_quantity
+from starforge.functions.ordering import least_row
 from starforge.functions.text import (
     has_text,
     normalized_email,
@@ -185,7 +187,7 @@ def url_currency_proposals(items: DataFrame, url_currency: DataFrame) -> DataFra
         .agg(expr("count(*) AS lines"))
     )
     tallies = votes.groupBy("current_url").agg(
-        expr("min(struct(-lines AS rank, symbol, lines)) FILTER (WHERE symbol IS NOT NULL) AS best"),
+        expr("min(if(symbol IS NULL, NULL, struct(-lines AS rank, symbol, lines))) AS best"),
         expr("sum(if(symbol IS NULL, 0, lines)) AS marked_lines"),
         expr("sum(if(symbol IS NULL, lines, 0)) AS blank_lines"),
     )
@@ -209,6 +211,64 @@ def url_currency_proposals(items: DataFrame, url_currency: DataFrame) -> DataFra
     )
 
 
+def unreadable_prices(lines: DataFrame) -> DataFrame:
+    """The shapes of price text that gave no value, with digits as 9 and words as a, by symbol."""
+    shape = r"regexp_replace(regexp_replace(product_price, '[0-9]', '9'), r'\p{L}+', 'a')"
+    return (
+        lines.where("unit_price IS NULL")
+        .groupBy(expr(f"{shape} AS price_shape"), "product_currency")
+        .agg(expr("count(*) AS line_count"), expr("min(product_price) AS example"))
+    )
+
+
+def currency_gaps(lines: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+    """The symbols and codes that cannot be turned into dollars, and which lookup is at fault."""
+    rated = exchange_rates.where("rate_to_usd IS NOT NULL").selectExpr("currency_code")
+    problem = """CASE
+        WHEN product_currency IS NULL THEN 'no_symbol'
+        WHEN currency_code IS NULL THEN 'no_rule'
+        ELSE 'no_rate'
+    END"""
+    return (
+        lines.groupBy("product_currency", "currency_code")
+        .agg(
+            expr("count(*) AS line_count"),
+            expr(f"{total_amount('order_qty', 'unit_price', 'DECIMAL(38, 2)')} AS local_amount"),
+        )
+        .join(broadcast_if_small(rated), "currency_code", "left_anti")
+        .selectExpr(f"{problem} AS problem", "product_currency", "* EXCEPT (product_currency)")
+    )
+
+
+def revenue_from_repeats(lines: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+    """Daily revenue from all lines, from each event once, and from each order's first checkout.
+
+    The fact adds up every line, so the differences are what re-exported events and reloaded pages
+    add to it. An order counts on the day of its first checkout; one without a number stands alone.
+    """
+    rates = broadcast_if_small(exchange_rates.selectExpr("currency_code", "rate_to_usd"))
+    usd = f"try_cast({line_amount('order_qty', 'unit_price')} AS {AMOUNT}) * rate_to_usd"
+    event = ("event_id", "order_id", "order_timestamp")
+    events = (
+        lines.join(rates, "currency_code", "left")
+        .groupBy(*event, "cart_index")
+        .agg(expr(f"sum({usd}) AS every_copy"), expr(f"max({usd}) AS once"))
+        .groupBy(*event)
+        .agg(expr("sum(every_copy) AS every_copy"), expr("sum(once) AS once"))
+    )
+    orders = events.groupBy("order_id", expr(f"if({has_text('order_id')}, NULL, event_id)")).agg(
+        expr("sum(every_copy) AS every_copy"),
+        expr("sum(once) AS every_event"),
+        expr(f"{least_row('order_timestamp', 'event_id', 'once')} AS original"),
+    )
+    return orders.groupBy(expr(f"{utc_day('original.order_timestamp')} AS order_day")).agg(
+        expr("count(*) AS order_count"),
+        expr("sum(every_copy) AS all_lines_usd"),
+        expr("sum(every_event) AS distinct_events_usd"),
+        expr("sum(original.once) AS first_checkouts_usd"),
+    )
+
+
 def catalog_gaps(sales: DataFrame, products: DataFrame, staged_recrawls: DataFrame) -> DataFrame:
     """The sold products that the product dimension lacks, and whether a later crawl found them."""
     sold = (
@@ -234,7 +294,8 @@ def catalog_gaps(sales: DataFrame, products: DataFrame, staged_recrawls: DataFra
 def email_leaks(events: DataFrame) -> DataFrame:
     """The checkouts whose URL holds the buyer's email, each with a URL that is safe to keep."""
     return (
-        events.where(f"{IS_CHECKOUT} AND (contains(current_url, '@') OR contains(current_url, '%40'))")
+        events.where(IS_CHECKOUT)
+        .where("contains(current_url, '@') OR contains(current_url, '%40')")
         .selectExpr(
             "*",
             f"{normalized_email('email_address')} AS email",

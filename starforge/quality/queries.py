@@ -91,6 +91,23 @@ def derive_url_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.url_currency_proposals(items, sources["url_currency"])
 
 
+def unreadable_price_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A work list for the price rules: the shapes of text that they could not read."""
+    return profiles.unreadable_prices(Models(Sources(spark, source_dir)).checkout_lines)
+
+
+def currency_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A work list for the currency lookups: sales that lack a symbol, a rule or a rate."""
+    models = Models(Sources(spark, source_dir))
+    return profiles.currency_gaps(models.checkout_lines, models.sources["exchange_rates"])
+
+
+def repeated_checkout_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each day's revenue comes from re-exported events and reloaded checkout pages."""
+    models = Models(Sources(spark, source_dir))
+    return profiles.revenue_from_repeats(models.checkout_lines, models.sources["exchange_rates"])
+
+
 def catalog_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """A work list for the crawler: sold products that it missed, with the revenue at stake."""
     models = Models(Sources(spark, source_dir))

@@ -2,7 +2,8 @@
 WITH parents AS (
     SELECT DISTINCT name, value, true AS found FROM tested_values WHERE starts_with(model, 'dim_')
 )
-SELECT test_name, count(child.value) - count(found) AS orphan_rows, count(child.value) AS checked_rows
+SELECT
+    test_name, count(child.value) - count(found) AS orphan_rows, count(child.value) AS checked_rows
 FROM unnest([
     'stg_ip_locations.location_key', 'bridge_store_domain.store_key',
     'fact_exchange_rate.currency_key', 'fact_sales.customer_key', 'fact_sales.date_key',

@@ -1,7 +1,7 @@
 WITH checkouts AS (
     SELECT DISTINCT
         _id, store_id, current_url,
-        lower(regexp_replace(email_address, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS email,
+        lower(regexp_replace(email_address, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS email,
         split_part(split_part(current_url, '?', 1), '#', 1) AS page
     FROM raw_events
     WHERE collection = 'checkout_success'

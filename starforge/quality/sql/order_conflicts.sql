@@ -2,9 +2,9 @@
 WITH filled AS (
     SELECT
         order_id, product_id, event_id,
-        if(regexp_matches(currency_code, '[^\t-\r\x{85}\p{Z}]'), currency_code, NULL) AS code,
-        if(regexp_matches(store_id, '[^\t-\r\x{85}\p{Z}]'), store_id, NULL) AS store,
-        if(regexp_matches(user_id_db, '[^\t-\r\x{85}\p{Z}]'), user_id_db, NULL) AS customer
+        if(regexp_matches(currency_code, '[^\s\v\x85\pZ]'), currency_code, NULL) AS code,
+        if(regexp_matches(store_id, '[^\s\v\x85\pZ]'), store_id, NULL) AS store,
+        if(regexp_matches(user_id_db, '[^\s\v\x85\pZ]'), user_id_db, NULL) AS customer
     FROM checkout_lines
 )
 SELECT

@@ -169,6 +169,8 @@ def results_by_kind(models: Models) -> list[DataFrame]:
         "range": counted(out_of_range, [ALL_RANGES]),
     }
     return [
-        tests.selectExpr(f"'{kind}' AS test_kind", "test_name", "failures", "failures = 0 AS passed")
+        tests.selectExpr(
+            f"'{kind}' AS test_kind", "test_name", "failures", "failures = 0 AS passed"
+        )
         for kind, tests in failures.items()
     ]

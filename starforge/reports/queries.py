@@ -32,6 +32,12 @@ def revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.revenue_by_day(live.mart(_models(spark, source_dir)))
 
 
+def sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension with each day's orders and revenue, for comparing weeks and weekdays."""
+    models = _models(spark, source_dir)
+    return revenue.by_calendar_day(live.mart(models), models.dim_date)
+
+
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten catalog products that earn the most."""
     return dashboard.top_products(live.mart(_models(spark, source_dir), products=True))

@@ -24,6 +24,16 @@ def without_outliers(mart: DataFrame, max_qty: int = LARGEST_PLAUSIBLE_QUANTITY)
     )
 
 
+def by_calendar_day(mart: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every day of the date dimension with its orders and revenue, zero on days without sales."""
+    daily = mart.groupBy("full_date").agg(
+        expr("count(DISTINCT order_id) AS orders"), expr("sum(sales_usd_price) AS earned")
+    )
+    return dates.join(daily, "full_date", "left").selectExpr(
+        *dates.columns, "coalesce(orders, 0) AS order_count", f"{or_zero('earned')} AS revenue_usd"
+    )
+
+
 def by_currency_and_product(fact: DataFrame) -> DataFrame:
     """Rows, quantity and revenue per currency and sold product."""
     return fact.groupBy("currency_code", "source_product_id").agg(
@@ -34,7 +44,7 @@ def by_currency_and_product(fact: DataFrame) -> DataFrame:
 
 
 def rollup(mart: DataFrame) -> DataFrame:
-    """Revenue, rows and distinct orders from the grand total (level 0) down to month and category."""
+    """Revenue, rows and distinct orders from the total (level 0) down to month and category."""
     levels = ("year_number", "quarter_number", "month_number", "category_name")
     return (
         mart.rollup(*levels)
@@ -171,7 +181,10 @@ def daily_order_sketches(mart: DataFrame) -> DataFrame:
     return (
         mart.where(f"{_HAS_STORE_AND_DAY} AND order_id IS NOT NULL")
         .groupBy("store_id", "full_date")
-        .agg(expr("count(*) AS row_count"), expr("hll_sketch_agg(xxhash64(order_id), 14) AS orders"))
+        .agg(
+            expr("count(*) AS row_count"),
+            expr("hll_sketch_agg(xxhash64(order_id), 14) AS orders"),
+        )
     )
 
 

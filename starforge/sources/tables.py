@@ -147,7 +147,7 @@ class Table:
         if self.layout is None:
             return rows
         if missing := [name for name in self.layout.cluster_by if name not in rows.columns]:
-            raise SchemaMismatch(self.name, [Difference("missing_column", name) for name in missing])
+            raise SchemaMismatch(self.name, [Difference("missing_column", c) for c in missing])
         return self.layout.assign(rows)
 
     def _write_all(self, rows: DataFrame) -> None:

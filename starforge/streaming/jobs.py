@@ -187,7 +187,7 @@ def _checkpointed(stream: DataFrame, warehouse: Warehouse, table: str) -> DataSt
 def _each_batch(
     stream: DataFrame, warehouse: Warehouse, table: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A checkpointed writer that hands each batch to a function and then frees its scratch space."""
+    """A checkpointed writer that hands each batch to a function, in its own scratch scope."""
 
     def scoped(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):

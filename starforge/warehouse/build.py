@@ -13,7 +13,7 @@ from starforge.quality import suite
 from starforge.sources.raw import Sources
 from starforge.sources.scratch import materialize, scratch_scope
 from starforge.warehouse.journal import Journal
-from starforge.warehouse.loads import load_from_high_water
+from starforge.warehouse.loads import load_from_high_water, load_in_full, load_new_arrivals
 from starforge.warehouse.store import Warehouse
 
 INPUTS = (
@@ -26,6 +26,11 @@ INPUTS = (
     "currency_names",
 )
 RESULTS_TABLE = "test_results"
+FACT_LOADS = {
+    "full": load_in_full,
+    "high_water": load_from_high_water,
+    "changed_keys": load_new_arrivals,
+}
 
 
 class Verdict(NamedTuple):
@@ -39,17 +44,19 @@ def build(
     sources: Sources,
     warehouse: Warehouse,
     *,
-    incremental: bool = False,
+    strategy: str = "full",
     resume: bool = False,
     run_tests: bool = True,
     calendar: Period = DEFAULT_CALENDAR,
 ) -> Models:
     """Publish the staging views, write the ten tables, and return the models as published.
 
-    ``incremental`` merges new sales into an existing fact from its high-water mark; all other
-    tables are rebuilt either way. ``resume`` continues the latest build and writes only the tables
-    that it has not finished. Failed assertions are stored in ``test_results`` and stop nothing.
+    ``strategy`` names one of the ``FACT_LOADS``; all other tables are always rebuilt. ``resume``
+    continues the latest build and writes only the tables that it has not finished. Failed
+    assertions are stored in ``test_results`` and stop nothing.
     """
+    if strategy not in FACT_LOADS:
+        raise ValueError(f"strategy must be one of {', '.join(FACT_LOADS)}, not {strategy!r}")
     spark = sources.spark
     concurrently(spark, sources.verify, INPUTS)
     journal = Journal(warehouse)
@@ -61,8 +68,8 @@ def build(
 
     def produce(name: str) -> None:
         if journal.written_by_run(name) is None:
-            if incremental and name == "fact_sales":
-                load_from_high_water(warehouse, models, stamp)
+            if name == "fact_sales":
+                FACT_LOADS[strategy](warehouse, models, stamp)
             else:
                 warehouse.publish(name, models[name], stamp)
             journal.record(name)
@@ -81,13 +88,13 @@ def refresh(
     sources: Sources,
     warehouse: Warehouse,
     *,
-    full: bool = False,
+    strategy: str = "high_water",
     resume: bool = False,
     calendar: Period = DEFAULT_CALENDAR,
 ) -> Models:
-    """The routine run: incremental, unless there is no fact yet or a full one is asked for."""
+    """The routine run: a build that merges into the fact, if there is one, and runs no tests."""
     return build(
-        sources, warehouse, incremental=not full, resume=resume, run_tests=False, calendar=calendar
+        sources, warehouse, strategy=strategy, resume=resume, run_tests=False, calendar=calendar
     )
 
 

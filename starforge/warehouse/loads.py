@@ -1,4 +1,4 @@
-"""Incremental loads of the sales fact and of the customer history."""
+"""The ways to load the sales fact, and the incremental load of the customer history."""
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,7 @@ from starforge.operators.merge import classify_changes, merge_into
 from starforge.plans import dimensions
 from starforge.plans.facts import FACT_KEY, LINE_ATTRIBUTES, LINE_KEY
 from starforge.plans.models import Models
+from starforge.sources.files import read_note, write_note
 from starforge.sources.raw import Sources
 from starforge.sources.scratch import materialize, scratch_scope
 from starforge.sources.tables import DeliveryLog, Layout
@@ -30,6 +31,11 @@ def since_mark(sources: Sources, mark: int | None) -> Sources:
     return sources.with_events_where(f"time_stamp BETWEEN {mark} AND {LAST_SECOND}")
 
 
+def load_in_full(warehouse: Warehouse, models: Models, stamp: Stamp) -> None:
+    """Replace the fact. Only this brings the keys and rates of old rows up to date."""
+    warehouse.publish("fact_sales", models.fact_sales, stamp)
+
+
 def load_from_high_water(warehouse: Warehouse, models: Models, stamp: Stamp) -> None:
     """Merge the lines from the stored fact's latest order time on into the fact.
 
@@ -47,16 +53,34 @@ def load_from_high_water(warehouse: Warehouse, models: Models, stamp: Stamp) ->
     _merge_fact(warehouse, Models(since_mark(models.sources, mark)).checkout_lines, models, stamp)
 
 
-def load_changed_keys(warehouse: Warehouse, lines: DataFrame, models: Models, stamp: Stamp) -> None:
+def load_changed_keys(
+    warehouse: Warehouse, lines: DataFrame, delivery_no: int, models: Models, stamp: Stamp
+) -> None:
     """Merge a delivery of checkout lines into the fact, with the measures of a full rebuild.
 
-    ``models`` supplies the dimensions, and the stamp's load number identifies the delivery.
+    ``models`` supplies the dimensions. Loading the same delivery again changes no measure.
     """
     with scratch_scope(warehouse.spark):
-        touched = lines_of_touched_keys(warehouse.delivery_log("fact_sales"), lines, stamp.load_no)
+        touched = lines_of_touched_keys(warehouse.delivery_log("fact_sales"), lines, delivery_no)
         _merge_fact(warehouse, touched, models, stamp)
 
 
+def load_new_arrivals(warehouse: Warehouse, models: Models, stamp: Stamp) -> None:
+    """Load the events received since the last such load as one delivery of ``load_changed_keys``.
+
+    Progress is noted last, so after a stop the same delivery number is used again.
+    """
+    progress_note = f"{warehouse.folder}/_deliveries/fact_sales.json"
+    delivered, until = read_note(warehouse.spark, progress_note) or (0, None)
+    arrived = models.sources
+    if until is not None:
+        arrived = arrived.with_events_where(f"received_at > timestamp_micros({until})")
+    (latest,) = arrived["raw_events"].selectExpr("unix_micros(max(received_at))").first()
+    load_changed_keys(warehouse, Models(arrived).checkout_lines, delivered + 1, models, stamp)
+    if latest is not None:
+        write_note(warehouse.spark, progress_note, (delivered + 1, latest))
+
+
 def lines_of_touched_keys(log: DeliveryLog, lines: DataFrame, load_no: int) -> DataFrame:
     """Log a delivery of lines, and return all lines so far of the orders and products in it."""
     needed = lines.selectExpr(*LINE_KEY, *LINE_ATTRIBUTES, "order_qty", "unit_price")
@@ -83,11 +107,12 @@ def merge_customer_history(warehouse: Warehouse, purchases: DataFrame, stamp: St
             table.overwrite(versions)
             return
 
-        versions = materialize(table.layout.assign(versions.where(f"customer_key != {UNKNOWN_KEY}")))
+        is_customer = f"customer_key != {UNKNOWN_KEY}"
+        versions = materialize(table.layout.assign(versions.where(is_customer)))
         buckets = table.layout.partitions_of(versions)
         customers = versions.where("is_current").selectExpr("customer_id", "true AS delivered")
         stored = join_lookup(table.layout.within(table.read(), buckets), customers, ["customer_id"])
-        superseded = f"delivered IS NOT NULL AND customer_key != {UNKNOWN_KEY}"
+        superseded = f"delivered IS NOT NULL AND {is_customer}"
         renewed = classify_changes(
             versions,
             stored.where(superseded).drop("delivered"),

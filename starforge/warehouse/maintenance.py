@@ -68,17 +68,18 @@ def restate_rates(
     table.recover()
     rows = table.read().where(period.holds("order_day"))
     differs = "daily_rate IS NOT NULL AND NOT daily_rate <=> rate_to_usd"
-    rated = _update(with_daily_rate(rows, rate_history), differs, {"rate_to_usd": "daily_rate"}, stamp)
-    restated = facts.convert_to_dollars(rated).selectExpr(*rows.columns)
+    rated = with_daily_rate(rows, rate_history)
+    corrected = _update(rated, differs, {"rate_to_usd": "daily_rate"}, stamp)
+    restated = facts.convert_to_dollars(corrected).selectExpr(*rows.columns)
     table.rewrite(restated, table.layout.partitions_of(rows))
 
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace ``accepted_lines`` and ``quarantined_lines``; each line lands in exactly one."""
     with scratch_scope(warehouse.spark):
-        judged = materialize(with_rejection_reasons(lines))
-        warehouse.publish("accepted_lines", judged.where("reasons = ''").drop("reasons"))
-        warehouse.publish("quarantined_lines", judged.where("reasons != ''"))
+        tested = materialize(with_rejection_reasons(lines))
+        warehouse.publish("accepted_lines", tested.where("reasons = ''").drop("reasons"))
+        warehouse.publish("quarantined_lines", tested.where("reasons != ''"))
 
 
 def publish_masked_views(
@@ -93,7 +94,7 @@ def publish_masked_views(
 
 
 def partition_profile(warehouse: Warehouse) -> DataFrame:
-    """Each day of the stored fact: its rows, their time span, and the number and size of its files."""
+    """Each day of the stored fact: its rows, their time span, and its files and their size."""
     files = (
         warehouse.read("fact_sales")
         .groupBy("order_day", "_metadata.file_path", "_metadata.file_size")
@@ -112,6 +113,18 @@ def partition_profile(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def pruning_gain(partitions: DataFrame, period: Period) -> DataFrame:
+    """From a partition profile: what a scan of a period opens without pruning, and with it."""
+
+    def opened(scan: str, condition: str) -> DataFrame:
+        sizes = (f"coalesce(sum({c}), 0) AS {c}" for c in ("row_count", "file_count", "size_bytes"))
+        return partitions.where(condition).selectExpr(
+            f"'{scan}' AS scan", "count(*) AS partition_count", *sizes
+        )
+
+    return opened("whole_table", "true").union(opened("pruned", period.holds("partition_day")))
+
+
 def _update(rows: DataFrame, condition: str, values: dict[str, str], stamp: Stamp) -> DataFrame:
     """Set columns, and the update audit, in the rows that meet a condition."""
     changes = values | stamp.values(UPDATED)

@@ -107,7 +107,9 @@ def mart_sales(spark: SparkSession, source_dir: str, warehouse_dir: Folder = Non
     return _write("mart_sales", models, warehouse)
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: Folder = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None
+) -> DataFrame:
     """Build and test the whole warehouse, and measure each of its fourteen models."""
     models = build(Sources(spark, source_dir), Warehouse(spark, warehouse_dir))
     return inventory(models, (*STAGING_VIEWS, *TABLES))
@@ -129,7 +131,9 @@ def refresh_warehouse(
     return union_all(measured)
 
 
-def check_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: Folder = None) -> DataFrame:
+def check_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None
+) -> DataFrame:
     """Build the warehouse, then report for each assertion how many stored rows fail it."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     build(sources, warehouse, run_tests=False)
@@ -164,9 +168,9 @@ def fact_sales_changed_keys_load(
 ) -> DataFrame:
     """Load the fact delivery by delivery, recomputing every key that a delivery touches."""
     warehouse = Warehouse(spark, warehouse_dir)
-    for delivery in deliveries(Sources(spark, source_dir), cutoffs):
-        lines = Models(delivery.arrived).checkout_lines
-        loads.load_changed_keys(warehouse, lines, Models(delivery.visible), Stamp(delivery.number))
+    for number, arrived, visible in deliveries(Sources(spark, source_dir), cutoffs):
+        lines = Models(arrived).checkout_lines
+        loads.load_changed_keys(warehouse, lines, number, Models(visible), Stamp(number))
     return warehouse.read("fact_sales").selectExpr(*_LOADED_COLUMNS)
 
 
@@ -247,7 +251,8 @@ def restate_rates_backfill(
     by_day = warehouse.read("fact_sales").groupBy("order_day")
     before = materialize(by_day.agg(expr("sum(sales_usd_price) AS revenue_before")))
     correction = Stamp()
-    maintenance.restate_rates(warehouse, models.sources["exchange_rate_history"], period, correction)
+    rate_history = models.sources["exchange_rate_history"]
+    maintenance.restate_rates(warehouse, rate_history, period, correction)
     by_day = warehouse.read("fact_sales").groupBy("order_day")
     after = by_day.agg(
         expr("count(*) AS row_count"),
@@ -278,6 +283,15 @@ def month_sales_scan(
     return revenue.by_currency_and_product(of_period)
 
 
+def partition_pruning_gain(
+    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None, period: Period = APRIL_2020
+) -> DataFrame:
+    """Write the fact and measure how much less a period's query opens thanks to the partitions."""
+    models, warehouse = _open(spark, source_dir, warehouse_dir)
+    warehouse.publish("fact_sales", models.fact_sales)
+    return maintenance.pruning_gain(maintenance.partition_profile(warehouse), period)
+
+
 def quarantine_checkout_lines(
     spark: SparkSession, source_dir: str, warehouse_dir: Folder = None
 ) -> DataFrame:

@@ -11,7 +11,8 @@ WITH latest AS (
     ORDER BY ALL
 ), crawled AS (
     SELECT
-        CAST(md5_number_lower(product_id) >> 1 AS BIGINT) AS product_key, product_id, name AS product_name,
+        CAST(md5_number_lower(product_id) >> 1 AS BIGINT) AS product_key,
+        product_id, name AS product_name,
         * EXCLUDE (product_id, age, name, category, store_code) REPLACE (
             coalesce(collection_id, -1) AS collection_id,
             coalesce(attribute_set_id, -1) AS attribute_set_id

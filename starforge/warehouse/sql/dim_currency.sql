@@ -4,4 +4,4 @@ SELECT DISTINCT
     currency_code,
     coalesce(currency_name, 'Undefined') AS currency_name
 FROM checkout_lines LEFT JOIN currency_names USING (currency_code)
-WHERE regexp_matches(currency_code, '[^\t-\r\x{85}\p{Z}]')
+WHERE regexp_matches(currency_code, '[^\s\v\x85\pZ]')

@@ -1,4 +1,5 @@
--- uses: collapse_order_lines, customer_versions, ip_places, dim_product, dim_store, dim_currency, dim_date
+-- uses: collapse_order_lines, customer_versions, ip_places
+-- uses: dim_product, dim_store, dim_currency, dim_date
 SELECT
     CAST(md5_number_lower(l.order_id || chr(1) || l.product_id) >> 1 AS BIGINT) AS fact_pk,
     l.order_id,

@@ -5,7 +5,7 @@ SELECT * FROM (
         load_no, user_id_db AS customer_id, order_timestamp AS start_date,
         max(email_address) AS email
     FROM checkout_lines JOIN (VALUES (1), (2), (3)) AS loads (load_no) ON delivery <= load_no
-    WHERE regexp_matches(user_id_db, '[^\t-\r\x{85}\p{Z}]') AND order_timestamp IS NOT NULL
+    WHERE regexp_matches(user_id_db, '[^\s\v\x85\pZ]') AND order_timestamp IS NOT NULL
     GROUP BY ALL
 )
 QUALIFY [email]

@@ -10,6 +10,15 @@ from starforge.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.helpers import sql_connection, with_settings
 from tests.odd_tables import write_odd_tables
 
+# The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+FAST_START = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+)
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="compare the queries with their SQL on this folder instead")
@@ -25,8 +34,10 @@ def spark(request):
             # Far from UTC and with daylight saving, so that any use of local time shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(FAST_START),
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             **dict(pair.split("=", 1) for pair in request.config.getoption("--setting", [])),
         },

@@ -26,7 +26,9 @@ DAY = 86_400
 
 EURO_LOOKUPS = {
     "currency_rules": [{"rule_no": 1, "symbol": "€", "currency_code": "EUR"}],
-    "exchange_rates": [{"currency_code": "EUR", "rate_to_usd": Decimal(2), "rate_date": "4/1/2020"}],
+    "exchange_rates": [
+        {"currency_code": "EUR", "rate_to_usd": Decimal(2), "rate_date": "4/1/2020"}
+    ],
 }
 
 _event_numbers = count()

@@ -26,11 +26,15 @@ FILE_STATISTICS = {"file_count", "size_bytes"}
 
 @pytest.fixture(scope="module")
 def results(request, spark, odd_dir):
-    """The selected queries, started a few at a time: on small tables one alone leaves cores idle."""
+    """The selected queries, run a few at a time: on small tables one alone leaves cores idle."""
     selected = [test for test in request.session.items if test.module is request.module]
     names = [test.callspec.params["name"] for test in selected]
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, odd_dir).toArrow()
+
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda n: QUERIES[n](spark, odd_dir).toArrow(), name) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

@@ -14,7 +14,8 @@ from tests.helpers import assert_same_rows, frame
 def test_pairs_match_brute_force_with_many_large_baskets(spark, min_support):
     rng = random.Random(min_support)
     items = [f"i{n}" for n in range(40)]
-    baskets = [sorted(rng.sample(items, size)) for size in [1, 2, 3, 4] * 15 + [5, 9, 9, 20, 33, 40]]
+    sizes = [1, 2, 3, 4] * 15 + [5, 9, 9, 20, 33, 40]
+    baskets = [sorted(rng.sample(items, size)) for size in sizes]
     support = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     memberships = [(f"b{n}", name) for n, basket in enumerate(baskets) for name in basket]
 

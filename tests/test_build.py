@@ -109,7 +109,7 @@ def test_a_resumed_build_writes_only_what_its_first_run_did_not_finish(spark, so
     assert reopened.read("mart_sales").count() == 2
 
 
-def test_a_refresh_skips_late_sales_unless_it_is_full(spark, sources, warehouse, tmp_path):
+def test_only_a_changed_keys_refresh_finds_late_sales(spark, sources, warehouse, tmp_path):
     def orders_in_mart():
         return sorted(order for (order,) in tuples(warehouse.read("mart_sales").select("order_id")))
 
@@ -119,5 +119,5 @@ def test_a_refresh_skips_late_sales_unless_it_is_full(spark, sources, warehouse,
     refresh(sources, warehouse)
     refresh(later, warehouse)
     assert orders_in_mart() == ["1", "2", "new"]
-    assert main(["refresh", "--full", later.folder, warehouse.folder], spark) == 0
+    assert main(["refresh", "--strategy=changed_keys", later.folder, warehouse.folder], spark) == 0
     assert orders_in_mart() == ["1", "2", "late", "new"]

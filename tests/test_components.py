@@ -23,7 +23,7 @@ def components_found(spark, edges, **options) -> set[frozenset]:
 def graph(size: int) -> tuple[list, set[frozenset]]:
     """A long chain, a star, a random tree, a pair given both ways, and a node by itself."""
     rng = random.Random(size)
-    chain, star, tree = ([f"{shape}{n}" for n in range(size)] for shape in ("chain", "star", "tree"))
+    chain, star, tree = ([f"{letter}{n}" for n in range(size)] for letter in "cst")
     rng.shuffle(chain)
     edges = [
         *pairwise(chain),

@@ -1,5 +1,7 @@
 """Lookup joins: the same rows whether the lookup is broadcast or the hot keys are salted."""
 
+from collections import Counter
+
 import pytest
 
 from starforge.operators.joins import join_lookup
@@ -35,8 +37,8 @@ def test_a_third_of_identical_rows_does_not_end_up_in_one_task(spark, no_broadca
     lookup = spark.range(total).selectExpr("id AS key", "id AS value")
     settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
     with with_settings(spark, settings):
-        tasks = join_lookup(rows, lookup, ["key"]).selectExpr("spark_partition_id() AS task", "value")
-        sizes = [size for _, size in tuples(tasks.groupBy("task").count())]
+        joined = join_lookup(rows, lookup, ["key"]).selectExpr("spark_partition_id()", "value")
+        sizes = Counter(task for task, _ in tuples(joined)).values()
     assert sum(sizes) == total
     assert max(sizes) < total / 10
 

@@ -1,4 +1,4 @@
-"""The learned models, judged on data that they did not learn from."""
+"""The learned models, measured on data that they did not learn from."""
 
 import math
 from collections import Counter, defaultdict
@@ -62,7 +62,8 @@ def test_held_out_categories_are_mostly_right(spark, shop_dir):
 def test_categories_need_neither_attributes_nor_several_labels(spark, tmp_path, label):
     catalog = [{"candidate_product_id": str(n), "category_name": label} for n in range(6)]
     folder = write_sources(spark, tmp_path, raw_products=catalog).folder
-    assert [row[-1] for row in tuples(queries.predict_product_category(spark, folder))] == [label] * 6
+    predicted = queries.predict_product_category(spark, folder).select("predicted_category")
+    assert tuples(predicted) == [(label,)] * 6
 
 
 def test_segments_are_tight_clusters(spark, shop_dir):
@@ -87,7 +88,8 @@ def test_equal_customers_share_a_segment(spark, tmp_path):
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, shop_dir):
     before, after = defaultdict(set), defaultdict(set)
     lines = sql_connection(shop_dir).sql(plain_sql("stg_checkout_lines"))
-    for customer, product, at in lines.select("user_id_db", "product_id", "order_timestamp").fetchall():
+    purchases = lines.select("user_id_db", "product_id", "order_timestamp").fetchall()
+    for customer, product, at in purchases:
         if at and (customer or "").strip() and (product or "").strip():
             trains = at < queries.TRAIN_BEFORE.replace(tzinfo=None)
             (before if trains else after)[customer].add(product)
@@ -154,7 +156,8 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark, tmp_path):
         raw_events=usual + faulty,
         raw_products=[{"candidate_product_id": "p1", "price": 20.0}],
         raw_ip_locations=[
-            {"ip": place, "country_code": place, "country_name": place} for place in ("home", "abroad")
+            {"ip": place, "country_code": place, "country_name": place}
+            for place in ("home", "abroad")
         ],
         currency_rules=[
             {"rule_no": number, "symbol": symbol, "currency_code": symbol}

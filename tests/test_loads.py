@@ -73,7 +73,8 @@ def test_a_changed_keys_load_equals_a_rebuild_despite_stops_and_replays(warehous
     models = models_of(EARLY + LATER)
 
     def load(events, number):
-        loads.load_changed_keys(warehouse, models_of(events).checkout_lines, models, Stamp(number))
+        lines = models_of(events).checkout_lines
+        loads.load_changed_keys(warehouse, lines, number, models, Stamp(number))
 
     load(EARLY, 1)
     fact_folder = warehouse.table("fact_sales").path
@@ -97,6 +98,16 @@ def test_a_changed_keys_load_equals_a_rebuild_despite_stops_and_replays(warehous
     assert_same_rows(stored_sales(warehouse).drop("last_load"), [row[:4] for row in expected])
 
 
+def test_new_arrivals_are_loaded_once_even_if_more_come_after_a_stop(warehouse, models_of):
+    events = [sale("1", 3 - n, 10**n) | {"received_at": instant(n)} for n in range(3)]
+    loads.load_new_arrivals(warehouse, models_of(events[:1]), Stamp(1))
+    with stop_while_publishing(), pytest.raises(Stopped):
+        loads.load_new_arrivals(warehouse, models_of(events[:2]), Stamp(2))
+    for number in (3, 4):
+        loads.load_new_arrivals(warehouse, models_of(events), Stamp(number))
+    assert_same_rows(stored_sales(warehouse), [("1", 1, 111, 1, 3)])
+
+
 def test_late_events_split_move_and_remove_customer_versions(warehouse, models_of):
     def merge(number, *observations):
         events = [

@@ -33,7 +33,7 @@ def sources(spark, tmp_path):
 
 @pytest.fixture
 def run(spark, tmp_path, warehouse):
-    """Run a job on one file, restart it on a second with a copy and a late event, and replay that."""
+    """Run a job on one file, restart it on one with a copy and a late event, and replay that."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 

@@ -7,7 +7,9 @@ VIEW, CART, CHECKOUT, PAY = (kind for kind, _ in visits.FUNNEL)
 
 
 def events_of(spark, folder, *moments, copies=1):
-    rows = [checkout(None, APRIL_FIRST + at, collection=kind, device_id="d") for at, kind in moments]
+    rows = [
+        checkout(None, APRIL_FIRST + at, collection=kind, device_id="d") for at, kind in moments
+    ]
     return write_sources(spark, folder, raw_events=rows * copies)["raw_events"]
 
 
