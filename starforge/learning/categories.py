@@ -13,12 +13,15 @@ from starforge.sources.scratch import materialize
 HELD_OUT_SHARE = 0.2
 
 _LOTS = 1000
+# Rarer words are mostly the names of single designs, and only add noise.
+_FEWEST_USES_OF_A_WORD = 3
 
 # A product as words: those of its name, its target group, and its price within a factor of two.
+# One word that all products share keeps the vocabulary from being empty.
 _WORDS = rf"""concat(
     regexp_extract_all(lower(coalesce(product_name, '')), r'\p{{L}}+', 0),
     array(concat_ws(':', 'gender', lower({stripped("gender")}))),
-    array(concat_ws(':', 'price', floor(log2(price))))
+    array(concat_ws(':', 'price', floor(log2(price))), 'any product')
 )"""
 
 
@@ -40,13 +43,15 @@ def predict_categories(products: DataFrame) -> DataFrame:
     examples = materialize(drawn.withColumn("split", split.otherwise("unlabelled")))
     shown = ("product_id", "category_name", "split")
     training = examples.where("split = 'train'")
-    if training.isEmpty():
+    training_rows = training.count()
+    if not training_rows:
         return examples.selectExpr(*shown, "CAST(NULL AS STRING) AS predicted_category")
 
+    fewest_uses = min(_FEWEST_USES_OF_A_WORD, training_rows)
     stages = [
         StringIndexer(inputCol="category_name", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        NaiveBayes(smoothing=0.1),
+        CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=fewest_uses),
+        NaiveBayes(smoothing=0.5),
     ]
     categories, vocabulary, classifier = Pipeline(stages=stages).fit(training).stages
     naming = IndexToString(

@@ -17,7 +17,7 @@ from starforge.sources.scratch import materialize
 
 # How many following purchases count as related, and how many neighbours describe a product.
 CONTEXT = 4
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 # Imagined extra buyers of every product, so that one chance pairing does not look like a rule.
 SHRINKAGE = 10
 

@@ -1,8 +1,8 @@
 """Type-2 histories and as-of joins.
 
 A window over a key sorts all of the key's rows in one task, and one shared account can hold a
-third of a table. So these operators cut every key's timeline into slices of an hour, work inside
-the slices, and pass only a row or two per slice to the step that connects them.
+third of a table. So these operators cut every key's timeline into slices of an hour and work inside
+the slices. Only the rows at the edges of the slices meet in the window that connects them.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,6 @@ from pyspark.sql.functions import expr
 
 from starforge.functions.dates import period_number
 from starforge.operators.joins import join_lookup
-from starforge.sources.scratch import materialize
 
 SLICE_SECONDS = 3600
 
@@ -30,17 +29,14 @@ def type2_history(observations: DataFrame, key: str, at: str, value: str) -> Dat
     runs = (
         _sliced_instants(observations, key, at, value)
         .where("_opens_slice OR _changes")
-        .selectExpr("*", f"lead({at}) {_in_slice(key, at)} AS _until")
+        .selectExpr("*", f"lead({at}) OVER ({_in_slice(key, at)}) AS _until")
     )
-
-    # Only the first and the last run of a slice can be part of a longer version, so only these
-    # meet in the key's own group. Runs in between stay in the group of their slice.
-    across = f"OVER (PARTITION BY {key}, _group ORDER BY {at})"
-    same_as_before = f"lag({at}) {across} IS NOT NULL AND {value} <=> lag({value}) {across}"
-    next_change = f"lead(if(_continues, _until, {at})) {across}"
+    # Only the first and the last run of a slice can be part of a longer version.
+    across = _across_slices(key, at)
+    next_change = f"lead(if(_continues, _until, {at})) OVER ({across})"
     return (
-        runs.selectExpr("*", "if(_opens_slice OR _until IS NULL, NULL, _slice) AS _group")
-        .selectExpr("*", f"_opens_slice AND {same_as_before} AS _continues")
+        _mark_edges(runs, "_opens_slice OR _until IS NULL")
+        .selectExpr("*", f"_opens_slice AND {_repeats(value, across)} AS _continues")
         .where("NOT _continues OR _until IS NOT NULL")
         .selectExpr("*", f"coalesce(_until, {next_change}) AS valid_to")
         .where("NOT _continues")
@@ -53,30 +49,29 @@ def observed_versions(observations: DataFrame, key: str, at: str, value: str) ->
 
     For rows that are themselves observations this replaces an as-of join by a plain lookup.
     """
+    in_slice, across = _in_slice(key, at), _across_slices(key, at)
     instants = _sliced_instants(observations, key, at, value).selectExpr(
-        "*", f"max(if(_changes, {at}, NULL)) {_in_slice(key, at)} AS _changed_at"
+        "*",
+        f"max(if(_changes, {at}, NULL)) OVER ({in_slice}) AS _changed_at",
+        f"lead({at}) OVER ({in_slice}) IS NULL AS _closes_slice",
     )
-    by_slice = f"PARTITION BY {key} ORDER BY _slice"
-    continues = f"struct(_first.{value}) <=> lag(struct(_last.{value})) OVER ({by_slice})"
-    last_start = "max(coalesce(_last._changed_at, _opened_at))"
-    slices = (
-        instants.groupBy(key, "_slice")
-        .agg(
-            expr(f"min(struct({at}, {value})) AS _first"),
-            expr(f"max(struct({at}, {value}, _changed_at)) AS _last"),
+    opens_version = f"_opens_slice AND NOT {_repeats(value, across)}"
+    return (
+        _mark_edges(instants, "_opens_slice OR _closes_slice")
+        .selectExpr("*", f"if({opens_version}, {at}, _changed_at) AS _start")
+        .selectExpr(
+            "*",
+            f"max(_start) OVER ({across}) AS _so_far",
+            f"max(_start) OVER ({across} {_ALL}) AS _newest",
         )
-        .selectExpr("*", f"if({continues}, NULL, _first.{at}) AS _opened_at")
         .selectExpr(
             key,
-            "_slice",
-            f"coalesce(_opened_at, {last_start} OVER ({by_slice} {_EARLIER})) AS _carried",
-            f"{last_start} OVER ({by_slice} {_ALL}) AS _newest",
+            at,
+            value,
+            f"max(_so_far) OVER ({in_slice}) AS valid_from",
+            f"max(_so_far) OVER ({in_slice}) = max(_newest) OVER ({in_slice}) AS is_current",
         )
     )
-    start = "coalesce(_changed_at, _carried)"
-    return _join_slices(instants, slices, key).selectExpr(
-        key, at, value, f"{start} AS valid_from", f"{start} = _newest AS is_current"
-    )
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
@@ -103,23 +98,29 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataF
         .where(f"_valid IS NOT NULL AND coalesce({at} < _valid.valid_to, true)")
         .selectExpr(key, at, "_valid.*")
     )
-    return join_lookup(rows, materialize(answers), [key, at])
+    return join_lookup(rows, answers, [key, at])
 
 
 def with_earlier_max(
     rows: DataFrame, key: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add the greatest value among the key's earlier rows. The order starts with a timestamp."""
-    sliced = rows.selectExpr("*", f"{period_number(order[0], SLICE_SECONDS)} AS _slice")
-    from_earlier_slices = f"max(_max) OVER (PARTITION BY {key} ORDER BY _slice {_EARLIER})"
-    carried = (
-        sliced.groupBy(key, "_slice")
-        .agg(expr(f"max({value}) AS _max"))
-        .selectExpr(key, "_slice", f"{from_earlier_slices} AS _carried")
+    """Add the greatest value among the key's earlier rows.
+
+    The order starts with a timestamp, and no two rows of a key may tie in it.
+    """
+    in_slice, across = _in_slice(key, *order), _across_slices(key, *order)
+    sliced = _with_slice(rows, order[0]).selectExpr(
+        "*",
+        f"row_number() OVER ({in_slice}) = 1 AS _opens_slice",
+        f"max({value}) OVER ({in_slice} {_ALL}) AS _of_slice",
     )
-    in_slice = f"OVER (PARTITION BY {key}, _slice ORDER BY {', '.join(order)} {_EARLIER})"
-    return _join_slices(sliced, carried, key).selectExpr(
-        "* EXCEPT (_slice, _carried)", f"greatest(_carried, max({value}) {in_slice}) AS {name}"
+    from_earlier_slices = f"if(_opens_slice, max(_of_slice) OVER ({across} {_EARLIER}), NULL)"
+    from_own_slice = f"max({value}) OVER ({in_slice} {_EARLIER})"
+    earlier = f"greatest(max(_carried) OVER ({in_slice}), {from_own_slice})"
+    return (
+        _mark_edges(sliced, "_opens_slice")
+        .selectExpr("*", f"{from_earlier_slices} AS _carried")
+        .selectExpr(*rows.columns, f"{earlier} AS {name}")
     )
 
 
@@ -129,10 +130,8 @@ def history_faults(versions: DataFrame, key: str, start: str, end: str, current:
     In the order of start and end, a version overlaps if it starts before the greatest end so far,
     and follows a gap if it starts after it. Keys, starts and ends must not be null.
     """
-    periods = materialize(
-        versions.groupBy(key, start, end).agg(
-            expr("count(*) AS _copies"), expr(f"count_if({current}) AS _current")
-        )
+    periods = versions.groupBy(key, start, end).agg(
+        expr("count(*) AS _copies"), expr(f"count_if({current}) AS _current")
     )
 
     def versions_starting(comparison: str) -> str:
@@ -155,25 +154,34 @@ def history_faults(versions: DataFrame, key: str, start: str, end: str, current:
 
 def _sliced_instants(observations: DataFrame, key: str, at: str, value: str) -> DataFrame:
     """One value per key and instant, marked if it opens its slice or changes within it."""
+    timed = observations.where(f"{key} IS NOT NULL AND {at} IS NOT NULL")
+    instants = timed.groupBy(key, at).agg(expr(f"max({value}) AS {value}"))
     in_slice = _in_slice(key, at)
-    return (
-        observations.where(f"{key} IS NOT NULL AND {at} IS NOT NULL")
-        .groupBy(key, at)
-        .agg(expr(f"max({value}) AS {value}"))
-        .selectExpr("*", f"{period_number(at, SLICE_SECONDS)} AS _slice")
-        .selectExpr("*", f"lag({at}) {in_slice} AS _before", f"lag({value}) {in_slice} AS _was")
-        .selectExpr(
-            "* EXCEPT (_before, _was)",
-            "_before IS NULL AS _opens_slice",
-            f"_before IS NOT NULL AND NOT {value} <=> _was AS _changes",
-        )
+    opens_slice = f"(lag({at}) OVER ({in_slice}) IS NULL)"
+    return _with_slice(instants, at).selectExpr(
+        "*",
+        f"{opens_slice} AS _opens_slice",
+        f"NOT ({opens_slice} OR {_repeats(value, in_slice)}) AS _changes",
     )
 
 
-def _in_slice(key: str, at: str) -> str:
-    return f"OVER (PARTITION BY {key}, _slice ORDER BY {at})"
+def _with_slice(rows: DataFrame, at: str) -> DataFrame:
+    return rows.selectExpr("*", f"{period_number(at, SLICE_SECONDS)} AS _slice")
+
+
+def _mark_edges(rows: DataFrame, is_edge: str) -> DataFrame:
+    """Put a key's edge rows into one group. The others stay in groups of their own slice."""
+    return rows.selectExpr("*", f"if({is_edge}, NULL, _slice) AS _group")
+
+
+def _in_slice(key: str, *order: str) -> str:
+    return f"PARTITION BY {key}, _slice ORDER BY {', '.join(order)}"
+
+
+def _across_slices(key: str, *order: str) -> str:
+    return f"PARTITION BY {key}, _group ORDER BY {', '.join(order)}"
 
 
-def _join_slices(rows: DataFrame, slices: DataFrame, key: str) -> DataFrame:
-    """Give rows the summary of their slice. Summaries grow with the data, so never broadcast."""
-    return rows.join(slices.hint("merge"), [key, "_slice"], "left")
+def _repeats(value: str, window: str) -> str:
+    """Whether a row has the value of the one before. The struct tells a null from no row."""
+    return f"(struct({value}) <=> lag(struct({value})) OVER ({window}))"

@@ -97,14 +97,14 @@ def convert_to_dollars(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_customer(order_lines: DataFrame, versions_at_purchase: DataFrame) -> DataFrame:
-    """Add the customer version that was valid at the order's time, or else the unknown member."""
+def with_customer(order_lines: DataFrame, versions: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Add each line's row of ``customer_versions_at_purchase``, or else the unknown member."""
     filled = {
         name: expr(f"if(customer_id IS NULL, {UNKNOWN_CUSTOMER[name]}, {name})")
-        for name in versions_at_purchase.columns
+        for name in versions.columns
         if name in UNKNOWN_CUSTOMER
     }
-    matched = join_lookup(order_lines, versions_at_purchase, LOOKED_UP_BY["customer_key"])
+    matched = join_lookup(order_lines, versions, LOOKED_UP_BY["customer_key"], keys_like=keys_like)
     return matched.withColumns(filled)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from starforge.functions.text import has_text, unless_blank
-from starforge.operators.joins import join_lookup
+from starforge.operators.joins import is_small, join_lookup
 from starforge.plans import facts, staging
 from starforge.plans.calendar import DAY_ATTRIBUTES
 from starforge.plans.dimensions import UNDEFINED, UNKNOWN_PRODUCT, with_currency_name
@@ -82,8 +82,13 @@ def _with_place(rows: DataFrame, models: Models) -> DataFrame:
     key, attributes = STAR["dim_location"]
     places = models.dim_location.selectExpr(key, *attributes)
     ip_keys = models.ip_places.selectExpr("ip_address", key)
-    by_ip = join_lookup(ip_keys, places, [key], keys_like=models.stg_ip_locations)
-    placed = join_lookup(rows, materialize(by_ip), ["ip_address"], keys_like=models.purchases)
+    if is_small(places):
+        keyed = join_lookup(rows, ip_keys, ["ip_address"], keys_like=models.purchases)
+        placed = join_lookup(keyed, places, [key])
+    else:
+        # Joining the two lookups first keeps the sales down to one shuffle.
+        by_ip = join_lookup(ip_keys, materialize(places), [key], keys_like=models.stg_ip_locations)
+        placed = join_lookup(rows, by_ip, ["ip_address"], keys_like=models.purchases)
     return placed.withColumns(
         {name: expr(f"if({key} IS NULL, {UNDEFINED}, {name})") for name in attributes}
     )

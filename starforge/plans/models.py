@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from starforge.concurrency import concurrently
+from starforge.operators.joins import is_small
 from starforge.plans import dimensions, facts, mart, staging
 from starforge.plans.calendar import DEFAULT_CALENDAR, Period, dim_date
 from starforge.sources.raw import Sources
@@ -23,6 +24,13 @@ LINK_TABLES = ("bridge_store_domain", "fact_exchange_rate")
 CORE_TABLES = (*DIMENSIONS, *LINK_TABLES, "fact_sales")
 TABLES = (*CORE_TABLES, "mart_sales")
 
+# The model in which each of the fact's keys is looked up.
+_HOLDER = {
+    "product_key": "dim_product",
+    "location_key": "ip_places",
+    "customer_key": "customer_versions_at_purchase",
+}
+
 
 class Models:
     """The models over a set of sources, as attributes or by name, each planned on first use.
@@ -87,17 +95,13 @@ class Models:
     def keyed_sales_of(self, lines: DataFrame, *keys: str) -> DataFrame:
         """Any checkout lines merged, converted and keyed, with only the named keys looked up.
 
-        The order lines and the lookups are computed now, side by side. That tells the joins their
-        true sizes, and spares the searches for hot keys from computing them again.
+        If a lookup may be too large to broadcast, all inputs are computed now. That tells the
+        joins their true sizes, and spares the searches for hot keys from computing them again.
         """
-        members = {
-            "product_key": "dim_product",
-            "location_key": "ip_places",
-            "customer_key": "customer_versions_at_purchase",
-        }
-        lookups = [self[members[key]].selectExpr(*facts.LOOKED_UP_BY[key], key) for key in keys]
-        inputs = [facts.collapse_order_lines(lines), *lookups]
-        order_lines, *lookups = concurrently(self.spark, materialize, inputs)
+        lookups = [self[_HOLDER[key]].selectExpr(*facts.LOOKED_UP_BY[key], key) for key in keys]
+        order_lines = facts.collapse_order_lines(lines)
+        if not all(map(is_small, lookups)):
+            order_lines, *lookups = concurrently(self.spark, materialize, [order_lines, *lookups])
         keyed = facts.with_keys(order_lines, dict(zip(keys, lookups)), self.calendar)
         return facts.with_dollars(keyed, self.sources["exchange_rates"])
 

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.concurrency import concurrently
 from starforge.functions.dates import utc_text
 from starforge.operators.joins import join_lookup
 from starforge.plans import dimensions, facts, staging
 from starforge.plans.models import Models
 from starforge.sources.raw import Sources
-from starforge.sources.scratch import materialize
 
 
 def stg_checkout_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,13 +68,9 @@ def collapse_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def point_in_time_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order line with the customer version that was valid when it was ordered."""
     models = Models(Sources(spark, source_dir))
-    who_and_when = ("order_timestamp", "user_id_db")
-    collapsed = facts.collapse_order_lines(models.checkout_lines, who_and_when)
-    inputs = [
-        collapsed.selectExpr(*facts.LINE_KEY, *who_and_when),
-        models.customer_versions_at_purchase,
-    ]
-    return facts.with_customer(*concurrently(spark, materialize, inputs)).selectExpr(
+    lines = facts.collapse_order_lines(models.checkout_lines, ("order_timestamp", "user_id_db"))
+    versions = models.customer_versions_at_purchase
+    return facts.with_customer(lines, versions, keys_like=models.purchases).selectExpr(
         *facts.LINE_KEY,
         "order_timestamp",
         "customer_id",

@@ -127,7 +127,7 @@ def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _shared_models(spark: SparkSession, source_dir: str) -> Models:
-    """The models, with the costly ones computed side by side."""
+    """The models, with those that several assertions read computed once."""
     models = Models(Sources(spark, source_dir))
-    models.precompute("fact_sales", "dim_customer", "dim_currency", "dim_store")
+    models.precompute("dim_currency", "dim_store")
     return models

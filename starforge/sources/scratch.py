@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.sources.files import OwnFolder
 
+# Without dictionaries, files are quicker to write and closer in size to their rows in memory.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _materialized: WeakSet[DataFrame] = WeakSet()
@@ -63,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**SHORT_LIVED).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _materialized.add(table)
     return table

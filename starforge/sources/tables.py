@@ -29,7 +29,7 @@ class Layout:
 
     partition: str
     partition_value: str
-    cluster_by: tuple[str, ...]
+    cluster_by: tuple[str, ...] = ()
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition column."""
@@ -169,14 +169,14 @@ class DeliveryLog:
     Recording a delivery again replaces it, so a replay never doubles rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.layout = layout
 
-    def record(self, load_no: int, rows: DataFrame) -> None:
-        """Store one delivery. With a layout, the rows must have its partition column."""
-        _overwrite(f"{self.path}/load_no={load_no}", rows, self.layout, "static")
+    def record(self, load_no: int, rows: DataFrame, *partition_by: str) -> None:
+        """Store one delivery as it lies, without a shuffle."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/load_no={load_no}")
 
     def read(self, schema: StructType) -> DataFrame:
         """The rows of all deliveries, given their columns."""

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starforge.sources.files import read_note, write_note
 from starforge.sources.raw import Sources
 from starforge.sources.schemas import SCHEMAS
+from starforge.sources.scratch import SHORT_LIVED
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
@@ -65,6 +66,7 @@ def _split_export(events: DataFrame, work_dir: str) -> str:
     folder, note = f"{work_dir}/events", f"{work_dir}/events.json"
     if not read_note(spark, note):
         rows_per_file = math.ceil(events.count() / _FILES_OF_A_SPLIT_EXPORT)
-        events.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        writer = events.write.options(maxRecordsPerFile=rows_per_file, **SHORT_LIVED)
+        writer.mode("overwrite").parquet(folder)
         write_note(spark, note, "complete")
     return folder

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 from pyspark.sql.streaming import DataStreamWriter
 
-from starforge.functions.dates import is_epoch_second, period_number, utc_day
+from starforge.functions.dates import is_epoch_second, period_number, utc_day, week_start
 from starforge.functions.money import total_amount, total_quantity
 from starforge.operators import privacy
 from starforge.operators.audit import INSERTED, Stamp, with_audit
-from starforge.operators.joins import broadcast_if_small
+from starforge.operators.joins import broadcast_if_small, join_lookup
 from starforge.operators.merge import merge_into
 from starforge.plans import dimensions, staging
 from starforge.plans.facts import FACT_KEY
@@ -33,7 +33,7 @@ EVENTS_TABLE = "live_events"
 CUSTOMERS_TABLE = "live_customers"
 LATENESS_TABLE = "live_lateness"
 
-_BY_ARRIVAL = Layout("received_day", utc_day("received_at"), ("received_at", "_id"))
+_BY_ARRIVAL = Layout("received_week", week_start(utc_day("received_at")))
 _BY_CUSTOMER = Layout("bucket", BY_CUSTOMER, ("customer_id",))
 
 
@@ -95,25 +95,33 @@ def append_first_copies(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
     """Store each event once, however much later a copy of it comes.
 
     Copies share their time of arrival, so a batch is compared only with the stored ids of its own
-    days. A replayed batch replaces what it had stored before.
+    weeks. Only ids are counted; of the wide rows, just the few that come twice are shuffled. A
+    replayed batch replaces what it had stored before.
     """
     log = stored_events(warehouse)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         arrived = _BY_ARRIVAL.assign(batch)
-        first_copies = arrived.dropDuplicates(["_id"])
+        ids = arrived.selectExpr("_id", "true AS is_new")
         if batch_id > 0:
             earlier = log.read(arrived.schema).where(f"load_no < {batch_id}")
             seen = _BY_ARRIVAL.within(earlier, _BY_ARRIVAL.partitions_of(arrived))
-            first_copies = first_copies.join(seen.selectExpr("_id"), "_id", "left_anti")
-        log.record(batch_id, first_copies)
+            ids = ids.union(seen.selectExpr("_id", "false"))
+        repeated = materialize(
+            ids.groupBy("_id")
+            .agg(expr("count(*) AS copies"), expr("every(is_new) AS is_new"))
+            .where("copies > 1")
+        )
+        single = join_lookup(arrived, repeated, ["_id"], "left_anti")
+        several = join_lookup(arrived, repeated.where("is_new"), ["_id"], "left_semi")
+        log.record(batch_id, single.union(several.distinct()), _BY_ARRIVAL.partition)
 
     return _each_batch(events, warehouse, EVENTS_TABLE, append)
 
 
 def stored_events(warehouse: Warehouse) -> DeliveryLog:
-    """The events that ``append_first_copies`` has stored, by batch and day of arrival."""
-    return DeliveryLog(warehouse.spark, warehouse.table(EVENTS_TABLE).path, _BY_ARRIVAL)
+    """The events that ``append_first_copies`` has stored, by batch and week of arrival."""
+    return DeliveryLog(warehouse.spark, warehouse.table(EVENTS_TABLE).path)
 
 
 def track_current_customers(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

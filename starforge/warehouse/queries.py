@@ -9,6 +9,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
+from starforge.concurrency import concurrently
 from starforge.functions.dates import timestamp_literal, utc_text
 from starforge.operators import privacy
 from starforge.operators.audit import AUDIT_COLUMNS, LOAD_COLUMNS, Stamp
@@ -95,7 +96,7 @@ def fact_exchange_rate(
 def fact_sales(spark: SparkSession, source_dir: str, warehouse_dir: Folder = None) -> DataFrame:
     """Write the whole sales fact, one row per order and product, in daily partitions."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    warehouse.publish("fact_sales", models.fact_sales)
+    _publish(models, warehouse, "fact_sales")
     return warehouse.read("fact_sales").selectExpr(*FACT_COLUMNS)
 
 
@@ -212,7 +213,9 @@ def customer_history_merge(
 def catalog_upsert(spark: SparkSession, source_dir: str, warehouse_dir: Folder = None) -> DataFrame:
     """Write the product dimension, merge the later crawls into it, and say what that did."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    return _write_and_merge_catalog(models, warehouse).selectExpr(
+    _publish(models, warehouse, "dim_product")
+    merged = maintenance.merge_catalog(warehouse, models.sources["product_recrawls"], Stamp())
+    return merged.selectExpr(
         "product_id",
         "action",
         "product_name",
@@ -231,9 +234,9 @@ def late_product_rekey(
 ) -> DataFrame:
     """Write the fact, merge the later crawls, and return the sales whose product they revealed."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    warehouse.publish("fact_sales", models.fact_sales)
-    products = _write_and_merge_catalog(models, warehouse)
+    _publish(models, warehouse, "fact_sales", "dim_product")
     repair = Stamp()
+    products = maintenance.merge_catalog(warehouse, models.sources["product_recrawls"], repair)
     maintenance.rekey_unknown_products(warehouse, repair)
     repaired = warehouse.read("fact_sales").where(_written_with(repair))
     described = ("product_key", "product_name", "category_name")
@@ -247,7 +250,7 @@ def restate_rates_backfill(
 ) -> DataFrame:
     """Write the fact, restate a period at the daily rates, and compare each day's revenue."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    warehouse.publish("fact_sales", models.fact_sales)
+    _publish(models, warehouse, "fact_sales")
     by_day = warehouse.read("fact_sales").groupBy("order_day")
     before = materialize(by_day.agg(expr("sum(sales_usd_price) AS revenue_before")))
     correction = Stamp()
@@ -269,7 +272,7 @@ def partition_profile(
 ) -> DataFrame:
     """Write the fact and describe each of its daily partitions."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    warehouse.publish("fact_sales", models.fact_sales)
+    _publish(models, warehouse, "fact_sales")
     return maintenance.partition_profile(warehouse)
 
 
@@ -278,7 +281,7 @@ def month_sales_scan(
 ) -> DataFrame:
     """Write the fact, then total a period by currency and product from its partitions alone."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    warehouse.publish("fact_sales", models.fact_sales)
+    _publish(models, warehouse, "fact_sales")
     of_period = warehouse.read("fact_sales").where(period.holds("order_day"))
     return revenue.by_currency_and_product(of_period)
 
@@ -288,7 +291,7 @@ def partition_pruning_gain(
 ) -> DataFrame:
     """Write the fact and measure how much less a period's query opens thanks to the partitions."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    warehouse.publish("fact_sales", models.fact_sales)
+    _publish(models, warehouse, "fact_sales")
     return maintenance.pruning_gain(maintenance.partition_profile(warehouse), period)
 
 
@@ -315,9 +318,9 @@ def mask_personal_data(
 ) -> DataFrame:
     """Publish masked views for each clearance, and count what each shows of the tagged columns."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    warehouse.publish("fact_sales", models.fact_sales)
+    _publish(models, warehouse, "fact_sales", "dim_customer")
     tables = {
-        "dim_customer": _write("dim_customer", models, warehouse),
+        "dim_customer": warehouse.read("dim_customer"),
         "fact_sales": warehouse.read("fact_sales"),
         "stg_ip_locations": models.stg_ip_locations,
     }
@@ -338,9 +341,8 @@ def _write(name: str, models: Models, warehouse: Warehouse) -> DataFrame:
     return warehouse.read(name).drop(*AUDIT_COLUMNS)
 
 
-def _write_and_merge_catalog(models: Models, warehouse: Warehouse) -> DataFrame:
-    warehouse.publish("dim_product", models.dim_product)
-    return maintenance.merge_catalog(warehouse, models.sources["product_recrawls"], Stamp())
+def _publish(models: Models, warehouse: Warehouse, *names: str) -> None:
+    concurrently(models.spark, lambda name: warehouse.publish(name, models[name]), names)
 
 
 def _written_with(stamp: Stamp) -> str:

@@ -5,33 +5,18 @@ import math
 import pytest
 
 from starforge.operators.sketches import frequent_values
-from starforge.plain_sql import with_inputs
+from starforge.plain_sql import plain_sql
 from starforge.quality.queries import approx_hot_keys
 from starforge.reports import revenue
 from starforge.reports.queries import approx_distinct_orders, approx_order_value_quantiles
 from tests.helpers import tuples
 
-ORDER_VALUES = """-- uses: fact_sales
-SELECT currency_code, list(CAST(value AS DOUBLE) ORDER BY value)
-FROM (
-    SELECT currency_code, sum(sales_usd_price) AS value FROM fact_sales
-    WHERE order_id IS NOT NULL AND sales_usd_price IS NOT NULL GROUP BY currency_code, order_id
-)
-GROUP BY ALL
-"""
-
-DISTINCT_ORDERS = """-- uses: mart_sales
-SELECT store_id, full_date, month, count(*), count(DISTINCT order_id)
-FROM (SELECT *, CAST(date_trunc('month', full_date) AS DATE) AS month FROM mart_sales)
-WHERE order_id IS NOT NULL AND store_id IS NOT NULL AND full_date IS NOT NULL
-GROUP BY GROUPING SETS ((store_id, full_date), (store_id, month), ())
-"""
-
 
 def test_distinct_orders_are_close_at_every_level(spark, odd_dir, odd_sql):
+    groups = odd_sql.sql(plain_sql("exact_distinct_orders")).fetchall()
     exact = {
         ("day" if day else "month" if month else "total", store, day or month): counts
-        for store, day, month, *counts in odd_sql.sql(with_inputs(DISTINCT_ORDERS)).fetchall()
+        for store, day, month, *counts in groups
     }
     estimated = {row[:3]: row[3:] for row in tuples(approx_distinct_orders(spark, odd_dir))}
     assert estimated.keys() == exact.keys()
@@ -52,7 +37,7 @@ def test_sketches_stay_small_and_count_an_order_of_many_days_once(spark):
 
 
 def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, odd_dir, odd_sql):
-    exact = dict(odd_sql.sql(with_inputs(ORDER_VALUES)).fetchall())
+    exact = dict(odd_sql.sql(plain_sql("exact_order_values")).fetchall())
     estimated = tuples(approx_order_value_quantiles(spark, odd_dir))
     assert {code: count for code, count, *_ in estimated} == {c: len(v) for c, v in exact.items()}
     for code, count, *estimates in estimated:
@@ -62,19 +47,14 @@ def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, odd_dir, odd_s
 
 
 def test_hot_keys_include_all_above_one_percent_and_none_below_a_half(spark, odd_dir, odd_sql):
-    [(total,)] = odd_sql.sql("SELECT count(*) FROM raw_events").fetchall()
-    counting = "SELECT {}, count(*) FROM raw_events GROUP BY ALL"
-    exact = {
-        (column, value): rows
-        for column in ("user_id_db", "ip", "device_id", "store_id")
-        for value, rows in odd_sql.sql(counting.format(column)).fetchall()
-        if value is not None
-    }
+    counts = odd_sql.sql(plain_sql("exact_key_counts")).fetchall()
+    total = sum(rows for column, _, rows in counts if column == "ip")
+    exact = {(column, value): rows for column, value, rows in counts if value is not None}
     found = {row[:2]: row[2:] for row in tuples(approx_hot_keys(spark, odd_dir))}
     assert {key for key, rows in exact.items() if rows >= total / 100} <= found.keys()
-    for key, counts in found.items():
+    for key, reported in found.items():
         assert exact[key] >= total / 200
-        assert counts == (pytest.approx(exact[key], abs=max(1, total / 400)), total)
+        assert reported == (pytest.approx(exact[key], abs=max(1, total / 400)), total)
 
 
 def test_hot_values_stand_out_among_far_more_values_than_a_sketch_tracks(spark):
