@@ -1,6 +1,7 @@
 """The command line: one command for each routine job on a warehouse."""
 
 import argparse
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,6 +13,8 @@ from starforge.reports.dashboard import tiles
 from starforge.session import build_session
 from starforge.sources.lookup_files import load_lookup_files
 from starforge.sources.raw import Sources
+from starforge.sources.schemas import SchemaMismatch
+from starforge.sources.tables import IncompleteTable
 from starforge.warehouse.build import FACT_LOADS, build, check, inventory, refresh
 from starforge.warehouse.store import Warehouse
 
@@ -20,9 +23,13 @@ _MOST_ROWS_SHOWN = 2000
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command. The exit status is 1 if an assertion fails and 2 if a table is unusable."""
     options = _parser().parse_args(arguments)
-    return options.run(spark or build_session(), options)
+    try:
+        return options.run(spark or build_session(), options)
+    except (IncompleteTable, SchemaMismatch) as refusal:
+        print(f"starforge: {refusal}", file=sys.stderr)
+        return 2
 
 
 def _seed(spark: SparkSession, options: argparse.Namespace) -> int:

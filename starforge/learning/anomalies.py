@@ -1,5 +1,7 @@
 """How unusual an order is, from histograms of its traits."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
@@ -7,58 +9,75 @@ from starforge.operators.joins import join_lookup
 from starforge.sources.scratch import materialize
 
 
-def _magnitude(number: str) -> str:
-    """SQL: a number's nearest power of two, or just its sign if it is not positive."""
-    return f"if({number} > 0, concat('2^', round(log2({number}))), string(sign({number})))"
+class Trait(NamedTuple):
+    """SQL for the sales that a sale is compared with, and for its bin in their histogram."""
+
+    peers: str
+    label: str
+    doublings: str = "NULL"
+
+
+def _numeric(peers: str, number: str) -> Trait:
+    """A number is binned by its sign and, if positive, by the nearest power of two."""
+    return Trait(peers, f"string(sign({number}))", f"round(log2({number}))")
 
 
-# Each trait of a sale: the sales that it is compared with, and its value.
 TRAITS = {
-    "quantity": ("NULL", _magnitude("order_qty")),
-    "price": ("string(list_price IS NULL)", _magnitude("unit_price_usd / coalesce(list_price, 1)")),
-    "currency": ("store_id", "currency_code"),
-    "place": ("store_id", "country_name"),
+    "quantity": _numeric("NULL", "order_qty"),
+    "price": _numeric("string(list_price IS NULL)", "unit_price_usd / coalesce(list_price, 1)"),
+    "currency": Trait("store_id", "currency_code"),
+    "place": Trait("store_id", "country_name"),
 }
 
+_BIN = ("trait", *Trait._fields)
+_NEEDED = (
+    "order_id",
+    "source_product_id",
+    "order_qty",
+    "unit_price_usd",
+    "sales_usd_price",
+    "store_id",
+    "currency_code",
+    "country_name",
+)
+
 
 def score_orders(mart: DataFrame, products: DataFrame) -> DataFrame:
-    """Per order, a score for each trait, their sum, and the trait that contributes the most.
+    """Per order: its revenue, a score for each trait, an overall score, and the strongest trait.
 
-    A trait's score is that of the order's rarest line, in bits: 10 means that one in 2^10
-    comparable sales has such a value. Prices are taken relative to the product's list price.
+    A trait's score is that of the order's most unusual line. The overall score is their Euclidean
+    length, so one extreme trait outweighs several mild ones. Prices count relative to list prices.
     """
-    listed = products.where("price > 0").selectExpr(
+    sales = materialize(mart.where("order_id IS NOT NULL").selectExpr(*_NEEDED))
+    listed = products.where("price >= 0.01 AND price < double('infinity')").selectExpr(
         "product_id AS source_product_id", "price AS list_price"
     )
-    sales = materialize(
-        mart.where("order_id IS NOT NULL").selectExpr(
-            "order_id",
-            "source_product_id",
-            "order_qty",
-            "unit_price_usd",
-            "store_id",
-            "currency_code",
-            "country_name",
-        )
-    )
-    stacked = ", ".join(f"'{name}', {peers}, {value}" for name, (peers, value) in TRAITS.items())
+    stacked = ", ".join(f"'{name}', {', '.join(trait)}" for name, trait in TRAITS.items())
     traits = join_lookup(sales, listed, ["source_product_id"]).selectExpr(
-        "order_id", f"stack({len(TRAITS)}, {stacked}) AS (trait, peers, value)"
-    )
-    bins = ["trait", "peers", "value"]
-    rarity = materialize(
-        traits.groupBy(*bins)
-        .count()
-        .selectExpr(*bins, "log2(sum(count) OVER (PARTITION BY trait, peers) / count) AS bits")
+        "order_id", "sales_usd_price", f"stack({len(TRAITS)}, {stacked}) AS ({', '.join(_BIN)})"
     )
-    strongest = ", ".join(f"struct({name}_score AS bits, '{name}' AS trait)" for name in TRAITS)
+    squares = " + ".join(f"pow({name}_score, 2)" for name in TRAITS)
+    named = ", ".join(f"struct({name}_score AS score, '{name}' AS trait)" for name in TRAITS)
     return (
-        join_lookup(traits, rarity, bins, null_safe=True)
+        join_lookup(traits, materialize(_bin_scores(traits)), _BIN, null_safe=True)
         .groupBy("order_id")
-        .agg(*(expr(f"max(if(trait = '{name}', bits, 0)) AS {name}_score") for name in TRAITS))
+        .agg(
+            expr("sum(sales_usd_price) FILTER (WHERE trait = 'price') AS revenue_usd"),
+            *(expr(f"max(if(trait = '{name}', score, 0)) AS {name}_score") for name in TRAITS),
+        )
         .selectExpr(
-            "*",
-            f"{' + '.join(f'{name}_score' for name in TRAITS)} AS anomaly_score",
-            f"greatest({strongest}).trait AS main_reason",
+            "*", f"sqrt({squares}) AS anomaly_score", f"greatest({named}).trait AS main_reason"
         )
     )
+
+
+def _bin_scores(traits: DataFrame) -> DataFrame:
+    """A point for each halving of a bin's share, and one for each doubling away from the mean."""
+    among_peers = "OVER (PARTITION BY trait, peers)"
+    rarity = f"log2(sum(count) {among_peers} / count)"
+    mean = (
+        f"sum(doublings * count) {among_peers} "
+        f"/ sum(if(doublings IS NULL, NULL, count)) {among_peers}"
+    )
+    bins = traits.groupBy(*_BIN).count()
+    return bins.selectExpr(*_BIN, f"{rarity} + coalesce(abs(doublings - {mean}), 0) AS score")

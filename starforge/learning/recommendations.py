@@ -8,7 +8,6 @@ many for a shared account.
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from starforge.functions.dates import period_number
 from starforge.functions.text import has_text
 from starforge.operators.joins import join_lookup
 from starforge.operators.ranking import top_k, with_rank
@@ -55,7 +54,7 @@ def recommend(items: DataFrame, k: int = 5) -> DataFrame:
 
 def _neighbours(owned: DataFrame, buyers: DataFrame) -> DataFrame:
     """Per product, its nearest neighbours, weighted by the share of its buyers who took them."""
-    piece = f"if(products > {_LONG_HISTORY}, {period_number('bought_at', 60)}, 0)"
+    piece = f"pmod(xxhash64(product_id), ceil(products / {_LONG_HISTORY}))"
     in_order = f"OVER (PARTITION BY customer_id, {piece} ORDER BY bought_at, product_id)"
     following = ", ".join(f"lead(product_id, {n}) {in_order}" for n in range(1, CONTEXT + 1))
     together = (

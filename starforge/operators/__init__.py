@@ -1 +1,4 @@
-"""Reusable DataFrame operators for dimensional modelling. They know nothing about the shop."""
+"""Reusable DataFrame operators for dimensional modelling. They know nothing about the shop.
+
+Columns are passed by name and must be plain SQL identifiers.
+"""

@@ -43,6 +43,7 @@ class Models:
         self.spark = sources.spark
         self.sources = sources
         self.calendar = calendar
+        self._precomputed: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -55,8 +56,9 @@ class Models:
 
         def compute(name: str) -> None:
             self[name] = materialize(self[name])
+            self._precomputed.add(name)
 
-        concurrently(self.spark, compute, names)
+        concurrently(self.spark, compute, set(names) - self._precomputed)
 
     def publish_view(self, name: str) -> DataFrame:
         """Make a model available to SQL in this session under its name, and return the view."""

@@ -1,5 +1,6 @@
 """The declared columns of the raw tables, and the comparison of a schema with a declared one."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import types as T
@@ -90,9 +91,8 @@ class SchemaMismatch(ValueError):
 
 
 def schema_differences(actual: T.StructType, declared: T.StructType) -> list[Difference]:
-    """Missing, extra and retyped columns. Order, nullability and tags do not matter."""
-    has = {field.name: field.dataType.simpleString() for field in actual}
-    wants = {field.name: field.dataType.simpleString() for field in declared}
+    """Missing, extra and retyped columns, nested ones too. Order and nullability do not matter."""
+    has, wants = dict(_leaves(actual)), dict(_leaves(declared))
     return [
         *(Difference("missing_column", name) for name in wants if name not in has),
         *(Difference("extra_column", name) for name in has if name not in wants),
@@ -111,3 +111,14 @@ def require_schema(
     ]
     if differences:
         raise SchemaMismatch(table, differences)
+
+
+def _leaves(data_type: T.DataType, path: str = "") -> Iterator[tuple[str, str]]:
+    """The path and type of every plain value, such as ``cart_products[].amount``."""
+    if isinstance(data_type, T.StructType):
+        for field in data_type:
+            yield from _leaves(field.dataType, f"{path}.{field.name}" if path else field.name)
+    elif isinstance(data_type, T.ArrayType):
+        yield from _leaves(data_type.elementType, f"{path}[]")
+    else:
+        yield path, data_type.simpleString()

@@ -55,11 +55,33 @@ class Layout:
         return f"coalesce(CAST({self.partition} AS STRING), '{_NULL_PARTITION}')"
 
 
+class DeliveryLog:
+    """Rows kept by the number of the delivery that brought them, in the column ``load_no``.
+
+    Recording a delivery again replaces it, so a replay never doubles rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def record(self, load_no: int, rows: DataFrame, *partition_by: str) -> None:
+        """Store one delivery as it lies, without a shuffle."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/load_no={load_no}")
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The rows of all deliveries, given their columns."""
+        numbered = StructType(list(schema)).add("load_no", "integer")
+        return self.spark.read.schema(numbered).parquet(self.path)
+
+
 class Table:
     """The table ``folder/name``, with an optional layout and an optional schema contract.
 
     Its schema is noted beside the data once a write has finished, so the note marks the table as
-    complete and keeps column tags and types even when there are no rows.
+    complete and keeps column tags and types even when there are no rows. Incremental loads keep the
+    inputs that they may need again in ``deliveries``.
     """
 
     def __init__(
@@ -75,6 +97,7 @@ class Table:
         self.layout = layout
         self.contract = contract
         self.path = f"{folder}/{name}"
+        self.deliveries = DeliveryLog(spark, f"{folder}/_deliveries/{name}")
         self._schema_note = f"{self.path}/_schema.json"
         self._staging = f"{folder}/_staging/{name}"
         self._pending_note = f"{self._staging}/pending.json"
@@ -163,27 +186,6 @@ class Table:
             nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={emptied}")
 
 
-class DeliveryLog:
-    """Rows kept by the number of the delivery that brought them, in the column ``load_no``.
-
-    Recording a delivery again replaces it, so a replay never doubles rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def record(self, load_no: int, rows: DataFrame, *partition_by: str) -> None:
-        """Store one delivery as it lies, without a shuffle."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(f"{self.path}/load_no={load_no}")
-
-    def read(self, schema: StructType) -> DataFrame:
-        """The rows of all deliveries, given their columns."""
-        numbered = StructType(list(schema)).add("load_no", "integer")
-        return self.spark.read.schema(numbered).parquet(self.path)
-
-
 def _overwrite(path: str, rows: DataFrame, layout: Layout | None, mode: str) -> None:
     """Replace a whole folder (mode static) or only the partitions that have rows (dynamic)."""
     writer = layout.arrange(rows).write.partitionBy(layout.partition) if layout else rows.write

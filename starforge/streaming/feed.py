@@ -17,8 +17,9 @@ StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 # By default Spark ignores files that are a week older than the newest one that it has seen.
 _NEVER_TOO_OLD = "36500d"
-_FILES_OF_A_SPLIT_EXPORT = 8
-_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
+_FILES_OF_A_COPY = 8
+_MOST_FILES_PER_BATCH = 10_000
+_GLOB = re.compile(r"[][{}*?\\]")
 
 
 def event_stream(
@@ -45,28 +46,33 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def replay(sources: Sources, job: StreamJob, work_dir: str, batches: int = 3) -> None:
-    """Feed the stored event log through a streaming job in about ``batches`` batches.
+    """Feed the stored event log through a streaming job in ``batches`` batches, or more if huge.
 
     A first run takes a single file, so that a mistake shows before much is written. A second run
     then starts from the saved progress and takes the rest.
     """
     spark = sources.spark
-    folder = sources.path("raw_events")
-    files = sources["raw_events"].inputFiles()
-    if len(files) < batches or any(_GLOB_CHARACTERS.search(unquote(file)) for file in files):
-        folder = _split_export(sources["raw_events"], work_dir)
-        files = spark.read.schema(SCHEMAS["raw_events"]).parquet(folder).inputFiles()
+    folder = _streamable_folder(sources, work_dir, batches)
+    files = spark.read.schema(SCHEMAS["raw_events"]).parquet(folder).inputFiles()
     catch_up(job(event_stream(spark, folder, 1, unquote(min(files).rsplit("/", 1)[1]))))
-    catch_up(job(event_stream(spark, folder, math.ceil(len(files) / max(batches - 1, 1)))))
-
-
-def _split_export(events: DataFrame, work_dir: str) -> str:
-    """Copy an export, once, into several plainly named files. A batch is at least one file."""
-    spark = events.sparkSession
-    folder, note = f"{work_dir}/events", f"{work_dir}/events.json"
-    if not read_note(spark, note):
-        rows_per_file = math.ceil(events.count() / _FILES_OF_A_SPLIT_EXPORT)
-        writer = events.write.options(maxRecordsPerFile=rows_per_file, **SHORT_LIVED)
-        writer.mode("overwrite").parquet(folder)
-        write_note(spark, note, "complete")
-    return folder
+    files_per_batch = min(math.ceil(len(files) / max(batches - 1, 1)), _MOST_FILES_PER_BATCH)
+    catch_up(job(event_stream(spark, folder, files_per_batch)))
+
+
+def _streamable_folder(sources: Sources, work_dir: str, batches: int) -> str:
+    """The event log's own folder if it has enough plainly named files; else a copy, made once."""
+    events = sources["raw_events"]
+    copy, note = f"{work_dir}/events", f"{work_dir}/events.json"
+    copied_rows = read_note(sources.spark, note)
+    files = [unquote(file) for file in events.inputFiles()]
+    if copied_rows is None and len(files) >= batches and not any(map(_GLOB.search, files)):
+        return sources.path("raw_events")
+
+    rows = events.count()
+    if copied_rows is None:
+        writer = events.write.options(maxRecordsPerFile=math.ceil(rows / _FILES_OF_A_COPY))
+        writer.options(**SHORT_LIVED).mode("overwrite").parquet(copy)
+        write_note(sources.spark, note, rows)
+    elif copied_rows != rows:
+        raise RuntimeError(f"the event log has changed since it was copied to {copy}")
+    return copy

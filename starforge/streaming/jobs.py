@@ -3,6 +3,9 @@
 No job drops late events, so none has a watermark. Only totals per hour or day are kept in Spark's
 state store; whatever grows with the events is kept in tables. Every sink gives the same table when
 a batch is replayed after a stop.
+
+The state store has as many parts as ``spark.sql.shuffle.partitions`` when a job first starts. The
+totals are small, so start those two jobs in a session where that setting is low.
 """
 
 from collections.abc import Callable
@@ -23,7 +26,7 @@ from starforge.plans.models import Models
 from starforge.sources.raw import Sources
 from starforge.sources.scratch import materialize, scratch_scope
 from starforge.sources.tables import DeliveryLog, Layout
-from starforge.warehouse.loads import BY_CUSTOMER, lines_of_touched_keys
+from starforge.warehouse.loads import BY_CUSTOMER, lines_to_recompute
 from starforge.warehouse.store import FACT_LAYOUT, Warehouse
 
 LINES_TABLE = "live_checkout_lines"
@@ -45,20 +48,22 @@ def append_checkout_lines(
     return writer.format("parquet").option("path", warehouse.table(LINES_TABLE).path)
 
 
-def upsert_fact(events: DataFrame, sources: Sources, warehouse: Warehouse) -> DataStreamWriter:
+def upsert_fact(events: DataFrame, models: Models, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a sales fact in which every row reflects all lines of its key so far.
 
     It holds ``user_id_db`` in place of a customer key, which any later event could make stale.
+    Products and places are those of ``models`` when the job starts.
     """
-    models = Models(sources)
+    table = warehouse.table(FACT_TABLE, FACT_LAYOUT)
+    models.precompute("dim_product", "ip_places")
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        touched = lines_of_touched_keys(warehouse.delivery_log(FACT_TABLE), lines, batch_id)
+        touched = lines_to_recompute(table, lines, batch_id)
         sales = models.keyed_sales_of(touched, "product_key", "location_key")
         rows = with_audit(sales, Stamp(batch_id))
-        merge_into(warehouse.table(FACT_TABLE, FACT_LAYOUT), rows, FACT_KEY, keep=INSERTED)
+        merge_into(table, rows, FACT_KEY, keep=INSERTED)
 
-    return _each_batch(_lines(events, sources), warehouse, FACT_TABLE, merge)
+    return _each_batch(_lines(events, models.sources), warehouse, FACT_TABLE, merge)
 
 
 def total_hourly_revenue(

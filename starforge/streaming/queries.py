@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.functions.keys import UNKNOWN_KEY
 from starforge.plans.facts import FACT_KEY
+from starforge.plans.models import Models
 from starforge.sources.raw import Sources
 from starforge.sources.schemas import SCHEMAS
 from starforge.streaming import jobs
@@ -42,7 +43,7 @@ def stream_fact_upsert(
 ) -> DataFrame:
     """Merge sales batch by batch; the table ends up with the measures of a full rebuild."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    _replay(sources, warehouse, partial(jobs.upsert_fact, sources=sources))
+    _replay(sources, warehouse, partial(jobs.upsert_fact, models=Models(sources)))
     return warehouse.read(jobs.FACT_TABLE).selectExpr(
         *FACT_KEY,
         "line_count",

@@ -13,7 +13,7 @@ from starforge.plans.models import Models
 from starforge.sources.files import read_note, write_note
 from starforge.sources.raw import Sources
 from starforge.sources.scratch import materialize, scratch_scope
-from starforge.sources.tables import DeliveryLog, Layout
+from starforge.sources.tables import Layout, Table
 from starforge.warehouse.store import Warehouse, stamped
 
 # The latest order time among fact rows, in epoch seconds; null if none has a time.
@@ -61,7 +61,7 @@ def load_changed_keys(
     ``models`` supplies the dimensions. Loading the same delivery again changes no measure.
     """
     with scratch_scope(warehouse.spark):
-        touched = lines_of_touched_keys(warehouse.delivery_log("fact_sales"), lines, delivery_no)
+        touched = lines_to_recompute(warehouse.table("fact_sales"), lines, delivery_no)
         _merge_fact(warehouse, touched, models, stamp)
 
 
@@ -70,7 +70,7 @@ def load_new_arrivals(warehouse: Warehouse, models: Models, stamp: Stamp) -> Non
 
     Progress is noted last, so after a stop the same delivery number is used again.
     """
-    progress_note = f"{warehouse.folder}/_deliveries/fact_sales.json"
+    progress_note = f"{warehouse.table('fact_sales').deliveries.path}.json"
     delivered, until = read_note(warehouse.spark, progress_note) or (0, None)
     arrived = models.sources
     if until is not None:
@@ -81,10 +81,10 @@ def load_new_arrivals(warehouse: Warehouse, models: Models, stamp: Stamp) -> Non
         write_note(warehouse.spark, progress_note, (delivered + 1, latest))
 
 
-def lines_of_touched_keys(log: DeliveryLog, lines: DataFrame, load_no: int) -> DataFrame:
+def lines_to_recompute(fact: Table, lines: DataFrame, load_no: int) -> DataFrame:
     """Log a delivery of lines, and return all lines so far of the orders and products in it."""
     needed = lines.selectExpr(*LINE_KEY, *LINE_ATTRIBUTES, "order_qty", "unit_price")
-    return _with_earlier_rows(log, needed, LINE_KEY, load_no)
+    return _rows_to_recompute(fact, needed, LINE_KEY, load_no)
 
 
 def merge_customer_history(warehouse: Warehouse, purchases: DataFrame, stamp: Stamp) -> None:
@@ -95,11 +95,9 @@ def merge_customer_history(warehouse: Warehouse, purchases: DataFrame, stamp: St
     has been stored. Other customers' versions stay as they are.
     """
     table = warehouse.table("customer_history", HISTORY_LAYOUT)
-    table.recover()
     with scratch_scope(warehouse.spark):
-        log = warehouse.delivery_log("customer_history")
         arrived = dimensions.customer_observations(purchases)
-        observations = _with_earlier_rows(log, arrived, ("customer_id",), stamp.load_no)
+        observations = _rows_to_recompute(table, arrived, ("customer_id",), stamp.load_no)
         versions = with_audit(dimensions.dim_customer(observations), stamp).selectExpr(
             "*", f"{stamp.load_no} AS since_load"
         )
@@ -143,12 +141,18 @@ def fact_drift(loaded: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
-def _with_earlier_rows(
-    log: DeliveryLog, rows: DataFrame, keys: tuple[str, ...], load_no: int
+def _rows_to_recompute(
+    table: Table, rows: DataFrame, keys: tuple[str, ...], load_no: int
 ) -> DataFrame:
-    """Log a delivery, and return its rows with those of other deliveries that share a key."""
-    log.record(load_no, rows)
-    logged = log.read(rows.schema)
+    """Log a delivery for a table, and return its rows with all other logged rows of their keys.
+
+    If there is no complete table to merge into, every key is due and the whole log is returned.
+    """
+    table.deliveries.record(load_no, rows)
+    logged = table.deliveries.read(rows.schema)
+    table.recover()
+    if not table.is_complete():
+        return logged
     arrived = logged.where(f"load_no = {load_no}")
     others = logged.where(f"load_no != {load_no}")
     delivered_keys = arrived.selectExpr(*keys).distinct()

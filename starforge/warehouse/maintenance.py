@@ -48,11 +48,12 @@ def rekey_unknown_products(warehouse: Warehouse, stamp: Stamp) -> None:
         .where(f"product_key != {UNKNOWN_KEY}")
         .selectExpr("product_id AS source_product_id", "product_key AS found_key")
     )
+    by_id = ["source_product_id"]
     repairable = f"product_key = {UNKNOWN_KEY} AND found_key IS NOT NULL"
     with scratch_scope(warehouse.spark):
-        matched = join_lookup(fact, known, ["source_product_id"])
-        days = table.layout.partitions_of(matched.where(repairable))
-        of_days = join_lookup(table.layout.within(fact, days), known, ["source_product_id"])
+        unknown = fact.where(f"product_key = {UNKNOWN_KEY}")
+        days = table.layout.partitions_of(join_lookup(unknown, known, by_id, "left_semi"))
+        of_days = join_lookup(table.layout.within(fact, days), known, by_id)
         repaired = _update(of_days, repairable, {"product_key": "found_key"}, stamp)
         table.rewrite(repaired.selectExpr(*fact.columns), days)
 

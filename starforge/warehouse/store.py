@@ -7,7 +7,7 @@ from starforge.operators.audit import Stamp, with_audit, with_load_numbers
 from starforge.plans.models import CORE_TABLES
 from starforge.sources.schemas import INTEGER, TEXT, TIMESTAMP, columns
 from starforge.sources.scratch import scratch_path
-from starforge.sources.tables import DeliveryLog, Layout, Table
+from starforge.sources.tables import Layout, Table
 
 # The order id comes last so that even one product's sales in one currency can span several files.
 FACT_LAYOUT = Layout(
@@ -44,10 +44,6 @@ class Warehouse:
         layout = layout or _LAYOUTS.get(name)
         return Table(self.spark, self.folder, name, layout, _CONTRACTS.get(name))
 
-    def delivery_log(self, name: str) -> DeliveryLog:
-        """The rows that an incremental job remembers from earlier deliveries."""
-        return DeliveryLog(self.spark, f"{self.folder}/_deliveries/{name}")
-
     def read(self, name: str) -> DataFrame:
         """The rows of a completely written table."""
         return self.table(name).read()

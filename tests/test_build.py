@@ -61,6 +61,10 @@ def test_the_dashboard_command_prints_the_tiles(spark, built, capsys):
     assert "40.00000000" in total
 
 
+def test_a_missing_warehouse_is_not_reported_as_a_failed_assertion(spark, sources, warehouse):
+    assert main(["test", sources.folder, warehouse.folder], spark) == 2
+
+
 def test_every_kind_of_assertion_finds_planted_faults(sources, built):
     models = stored_models(sources, built)
 

@@ -1,6 +1,7 @@
 """Incremental loads with late, repeated and interrupted deliveries. Emails are made up."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -108,6 +109,15 @@ def test_new_arrivals_are_loaded_once_even_if_more_come_after_a_stop(warehouse,
     assert_same_rows(stored_sales(warehouse), [("1", 1, 111, 1, 3)])
 
 
+def test_a_half_written_fact_is_restored_from_all_deliveries(warehouse, models_of):
+    first, second = models_of([sale("first", 1)]), models_of([sale("second", 2)])
+    loads.load_changed_keys(warehouse, first.checkout_lines, 1, first, Stamp(1))
+    # As after a full rebuild that stopped before it could note the table as complete.
+    Path(warehouse.table("fact_sales").path, "_schema.json").unlink()
+    loads.load_changed_keys(warehouse, second.checkout_lines, 2, second, Stamp(2))
+    assert_same_rows(stored_sales(warehouse).select("order_id"), [("first",), ("second",)])
+
+
 def test_late_events_split_move_and_remove_customer_versions(warehouse, models_of):
     def merge(number, *observations):
         events = [

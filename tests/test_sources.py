@@ -14,7 +14,15 @@ from starforge.sources.lookup_files import load_lookup_files
 from starforge.sources.raw import deliveries
 from starforge.sources.schemas import SchemaMismatch
 from starforge.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.helpers import arrow_table, assert_same_rows, checkout, instant, tuples, write_sources
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    checkout,
+    instant,
+    item,
+    tuples,
+    write_sources,
+)
 
 HEADER = "currency_code,rate_to_usd,rate_date,source\r\n"
 GOOD_FILE = HEADER + 'EUR,1.136687,3/31/2020," Board, ""monthly""\nmean\\"\r\nKWD,,2020-05,""\r\n'
@@ -66,6 +74,18 @@ def test_a_source_with_missing_or_retyped_columns_is_refused(spark, tmp_path):
     assert refusal.value.differences == [("missing_column", "ip"), ("wrong_type", "time_stamp")]
 
 
+def test_cart_items_may_have_further_fields_but_not_fewer(spark, tmp_path):
+    def verify_with(cart_item: dict) -> None:
+        events = arrow_table("raw_events", [checkout()]).drop_columns("cart_products")
+        changed = events.append_column("cart_products", pa.array([[cart_item]]))
+        pq.write_table(changed, tmp_path / "raw_events.parquet")
+        Sources(spark, tmp_path).verify("raw_events")
+
+    verify_with({"engraving": "yes", **item()})
+    with pytest.raises(SchemaMismatch, match=r"missing_column cart_products\[\].currency"):
+        verify_with({"product_id": "p1", "amount": 1, "price": "1.00"})
+
+
 def test_an_event_at_a_cutoff_belongs_to_the_later_delivery(spark, tmp_path):
     events = [checkout(str(at), received_at=instant(at)) for at in (9, 10, 20)]
     sources = write_sources(spark, tmp_path, raw_events=events)

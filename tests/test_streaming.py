@@ -1,12 +1,13 @@
 """Streaming jobs across restarts and replayed batches. Emails are made up for the tests."""
 
+from contextlib import nullcontext
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from starforge import Sources
+from starforge import Models, Sources
 from starforge.sources.schemas import SCHEMAS
 from starforge.streaming import jobs
 from starforge.streaming.feed import catch_up, event_stream, replay
@@ -61,7 +62,7 @@ def test_repeated_events_are_appended_but_a_replayed_batch_is_not(spark, run, so
 
 
 def test_a_late_line_moves_its_fact_row_to_an_earlier_day(run, sources, warehouse):
-    run(partial(jobs.upsert_fact, sources=sources))
+    run(partial(jobs.upsert_fact, models=Models(sources)))
     fact = warehouse.read(jobs.FACT_TABLE)
     measures = fact.selectExpr("string(order_day)", "line_count", "order_qty", "sales_usd_price")
     assert_same_rows(measures, [("2020-04-01", 3, 7, 140)])
@@ -113,3 +114,8 @@ def test_a_replay_delivers_every_event_once_in_batches(spark, tmp_path, files, n
         replay(Sources(spark, tmp_path), job, str(tmp_path / "work"))
     assert len(sizes) == 3 and sum(sizes) == 40
     assert (tmp_path / "work").exists() == copied
+
+    pq.write_table(arrow_table("raw_events", [checkout()]), export / "later.parquet")
+    with pytest.raises(RuntimeError, match="has changed") if copied else nullcontext():
+        replay(Sources(spark, tmp_path), job, str(tmp_path / "work"))
+    assert sum(sizes) == (40 if copied else 41)
