@@ -8,13 +8,13 @@ WITH visits AS (
         list(time_stamp) FILTER (collection = 'checkout_success') AS purchases
     FROM session_events
     GROUP BY device_id, session
+), with_cart AS (
+    SELECT *, list_min([t FOR t IN carts IF t >= viewed_at]) AS carted_at FROM visits
+), with_checkout AS (
+    SELECT *, list_min([t FOR t IN checkouts IF t >= carted_at]) AS checked_out_at FROM with_cart
 ), steps AS (
-    SELECT
-        *,
-        list_min([t FOR t IN carts IF t >= viewed_at]) AS carted_at,
-        list_min([t FOR t IN checkouts IF t >= carted_at]) AS checked_out_at,
-        list_min([t FOR t IN purchases IF t >= checked_out_at]) AS purchased_at
-    FROM visits
+    SELECT *, list_min([t FOR t IN purchases IF t >= checked_out_at]) AS purchased_at
+    FROM with_checkout
 )
 SELECT
     session_day,

@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from starforge import Warehouse, build_session
-from starforge.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.helpers import sql_connection, with_settings
+from tests.helpers import NO_BROADCASTS, sql_connection, with_settings
 from tests.odd_tables import write_odd_tables
 
 # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
@@ -72,6 +71,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def no_broadcasts(spark):
     """Treat every lookup as too large to broadcast."""
-    settings = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with with_settings(spark, settings):
+    with with_settings(spark, NO_BROADCASTS):
         yield

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starforge import Sources
+from starforge.operators.joins import BROADCAST_LIMIT_SETTING
 from starforge.sources import tables as stored_tables
 from starforge.sources.schemas import SCHEMAS
 
@@ -24,6 +25,8 @@ APRIL_FIRST = 1_585_699_200
 HOUR = 3600
 DAY = 86_400
 
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 EURO_LOOKUPS = {
     "currency_rules": [{"rule_no": 1, "symbol": "€", "currency_code": "EUR"}],
     "exchange_rates": [

@@ -9,7 +9,16 @@ from starforge import Models, Period, Sources
 from starforge.plain_sql import plain_sql
 from starforge.plans import live
 from starforge.plans.calendar import DEFAULT_CALENDAR, dim_date
-from tests.helpers import APRIL_FIRST, assert_same_rows, checkout, item, tuples, write_sources
+from tests.helpers import (
+    APRIL_FIRST,
+    NO_BROADCASTS,
+    assert_same_rows,
+    checkout,
+    item,
+    tuples,
+    with_settings,
+    write_sources,
+)
 
 RULES = [
     {"rule_no": 1, "symbol": "€", "currency_code": "EUR"},
@@ -143,3 +152,14 @@ def test_the_live_mart_equals_the_one_joined_through_the_keys(spark, odd_dir):
     joined = models.mart_sales.drop("fact_pk")
     direct = live.mart(models, products=True, places=True, currency_names=True)
     assert_same_rows(direct.select(joined.columns), joined)
+
+
+def test_fact_and_mart_are_the_same_when_no_lookup_can_be_broadcast(spark, odd_dir):
+    def tables() -> list[list[tuple]]:
+        models = Models(Sources(spark, odd_dir))
+        return [tuples(models.fact_sales), tuples(live.mart(models, products=True, places=True))]
+
+    with with_settings(spark, NO_BROADCASTS):
+        shuffled = tables()
+    for actual, expected in zip(shuffled, tables()):
+        assert_same_rows(actual, expected)
