@@ -27,7 +27,7 @@ def identity_members(events: DataFrame) -> DataFrame:
         events.selectExpr("user_id_db", "email_address", "device_id")
         .distinct()
         .selectExpr(f"{nodes} AS nodes")
-        .selectExpr("get(nodes, 0) AS a", "explode(nodes) AS b", "size(nodes) = 1 AS alone")
+        .selectExpr("get(nodes, 0) AS a", "explode_outer(nodes) AS b", "size(nodes) = 1 AS alone")
         .where("a != b OR alone")
     )
     return _describe_components(

@@ -9,8 +9,8 @@ _HOST = rf"^{_SCHEME}{_USER}([^/?#]*?)(?::[0-9]*)?(?:[/?#]|\z)"
 
 def web_host(url: str) -> str:
     """The host of a URL, with its case and subdomains; null for local files and if it has none."""
-    host = f"nullif(regexp_extract({stripped(url)}, r'{_HOST}', 1), '')"
-    return f"if(startswith({url}, 'file://'), NULL, {host})"
+    host = f"regexp_extract({stripped(url)}, r'{_HOST}', 1)"
+    return f"nullif(if(startswith({url}, 'file://'), NULL, {host}), '')"
 
 
 def without_query(url: str) -> str:

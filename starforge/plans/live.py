@@ -89,6 +89,7 @@ def _with_place(rows: DataFrame, models: Models) -> DataFrame:
         # Joining the two lookups first keeps the sales down to one shuffle.
         by_ip = join_lookup(ip_keys, materialize(places), [key], keys_like=models.stg_ip_locations)
         placed = join_lookup(rows, by_ip, ["ip_address"], keys_like=models.purchases)
-    return placed.withColumns(
-        {name: expr(f"if({key} IS NULL, {UNDEFINED}, {name})") for name in attributes}
+    return placed.selectExpr(
+        *(name for name in rows.columns if name != "ip_address"),
+        *(f"if({key} IS NULL, {UNDEFINED}, {name}) AS {name}" for name in attributes),
     )

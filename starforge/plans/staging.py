@@ -164,6 +164,9 @@ def store_hosts(purchased: DataFrame) -> DataFrame:
     return (
         purchased.where(has_text("store_id"))
         .selectExpr("store_id", f"{web_host('current_url')} AS domain")
-        .where("domain IS NOT NULL")
-        .distinct()
+        .groupBy("store_id", "domain")
+        # A plain filter on the host would be pushed below its extraction and repeat that work.
+        .agg(expr("count(domain) > 0 AS has_host"))
+        .where("has_host")
+        .drop("has_host")
     )

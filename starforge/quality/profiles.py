@@ -9,15 +9,7 @@ from starforge.functions.dates import utc_day
 from starforge.functions.keys import UNKNOWN_KEY
 from starforge.functions.money import AMOUNT, line_amount, total_amount, total_quantity
 from starforge.functions.ordering import least_row
-from starforge.functions.text import (
-    has_text,
-    normalized_email,
-    quoted,
-    stripped,
-    stripped_or_null,
-    unless_blank,
-)
-from starforge.functions.urls import carries_email, without_query
+from starforge.functions.text import has_text, quoted, unless_blank
 from starforge.operators.joins import broadcast_if_small, join_lookup
 from starforge.operators.rows import labels, union_all
 from starforge.plans.facts import LINE_KEY
@@ -32,15 +24,6 @@ CANDIDATE_GRAINS = (
     ("order_id", "product_id"),
 )
 
-REJECTIONS = {
-    "no_order_id": "order_id IS NULL",
-    "no_timestamp": "order_timestamp IS NULL",
-    "no_product_id": "product_id IS NULL",
-    "bad_quantity": "order_qty IS NULL OR order_qty <= 0",
-    "no_price": "unit_price IS NULL",
-    "no_currency": "currency_code IS NULL",
-}
-
 
 def event_profile(events: DataFrame) -> DataFrame:
     """Per kind of event: rows, distinct events, cart items, identified rows and the time span."""
@@ -73,12 +56,6 @@ def coverage(fact: DataFrame) -> DataFrame:
     )
 
 
-def with_rejection_reasons(lines: DataFrame) -> DataFrame:
-    """Add ``reasons``: all that makes a line unusable, joined by commas; empty for a good line."""
-    reasons = ", ".join(f"if({test}, '{name}', NULL)" for name, test in REJECTIONS.items())
-    return lines.selectExpr("*", f"concat_ws(',', {reasons}) AS reasons")
-
-
 def lookup_fanout(name: str, lookup: DataFrame, key: str, order_lines: DataFrame) -> DataFrame:
     """The keys that a lookup repeats, and the rows that a plain join to it would add."""
     repeated = (
@@ -179,67 +156,6 @@ def grain_profile(
     )
 
 
-def url_currency_proposals(items: DataFrame, url_currency: DataFrame) -> DataFrame:
-    """For each checkout URL, the symbol that most of its items carry, beside the kept lookup."""
-    votes = (
-        items.where("current_url IS NOT NULL")
-        .groupBy("current_url", expr(f"{stripped_or_null('raw_product_currency')} AS symbol"))
-        .agg(expr("count(*) AS lines"))
-    )
-    tallies = votes.groupBy("current_url").agg(
-        expr("min(if(symbol IS NULL, NULL, struct(-lines AS rank, symbol, lines))) AS best"),
-        expr("sum(if(symbol IS NULL, 0, lines)) AS marked_lines"),
-        expr("sum(if(symbol IS NULL, lines, 0)) AS blank_lines"),
-    )
-    kept = url_currency.selectExpr(
-        "current_url", "true AS listed", f"{stripped('product_currency')} AS kept_symbol"
-    )
-    status = """CASE
-        WHEN listed IS NULL THEN 'new' WHEN kept_symbol = best.symbol THEN 'agrees' ELSE 'differs'
-    END"""
-    return (
-        tallies.where("best IS NOT NULL")
-        .join(broadcast_if_small(kept), "current_url", "left")
-        .selectExpr(
-            "current_url",
-            "best.symbol AS proposed_symbol",
-            "best.lines AS supporting_lines",
-            "marked_lines - best.lines AS other_lines",
-            "blank_lines",
-            f"{status} AS status",
-        )
-    )
-
-
-def unreadable_prices(lines: DataFrame) -> DataFrame:
-    """The shapes of price text that gave no value, with digits as 9 and words as a, by symbol."""
-    shape = r"regexp_replace(regexp_replace(product_price, '[0-9]', '9'), r'\p{L}+', 'a')"
-    return (
-        lines.where("unit_price IS NULL")
-        .groupBy(expr(f"{shape} AS price_shape"), "product_currency")
-        .agg(expr("count(*) AS line_count"), expr("min(product_price) AS example"))
-    )
-
-
-def currency_gaps(lines: DataFrame, exchange_rates: DataFrame) -> DataFrame:
-    """The symbols and codes that cannot be turned into dollars, and which lookup is at fault."""
-    rated = exchange_rates.where("rate_to_usd IS NOT NULL").selectExpr("currency_code")
-    problem = """CASE
-        WHEN product_currency IS NULL THEN 'no_symbol'
-        WHEN currency_code IS NULL THEN 'no_rule'
-        ELSE 'no_rate'
-    END"""
-    return (
-        lines.groupBy("product_currency", "currency_code")
-        .agg(
-            expr("count(*) AS line_count"),
-            expr(f"{total_amount('order_qty', 'unit_price', 'DECIMAL(38, 2)')} AS local_amount"),
-        )
-        .join(broadcast_if_small(rated), "currency_code", "left_anti")
-        .selectExpr(f"{problem} AS problem", "product_currency", "* EXCEPT (product_currency)")
-    )
-
-
 def revenue_from_repeats(lines: DataFrame, exchange_rates: DataFrame) -> DataFrame:
     """Daily revenue from all lines, from each event once, and from each order's first checkout.
 
@@ -267,45 +183,3 @@ def revenue_from_repeats(lines: DataFrame, exchange_rates: DataFrame) -> DataFra
         expr("sum(every_event) AS distinct_events_usd"),
         expr("sum(original.once) AS first_checkouts_usd"),
     )
-
-
-def catalog_gaps(sales: DataFrame, products: DataFrame, staged_recrawls: DataFrame) -> DataFrame:
-    """The sold products that the product dimension lacks, and whether a later crawl found them."""
-    sold = (
-        sales.where("source_product_id IS NOT NULL")
-        .groupBy("source_product_id")
-        .agg(
-            expr("count(*) AS row_count"),
-            expr("sum(sales_usd_price) AS revenue_usd"),
-            expr("min(order_timestamp) AS first_sold"),
-            expr("max(order_timestamp) AS last_sold"),
-        )
-    )
-    as_sold = "product_id AS source_product_id"
-    known = products.where(f"product_key != {UNKNOWN_KEY}").selectExpr(as_sold)
-    recrawled = staged_recrawls.selectExpr(as_sold, "true AS found_later").distinct()
-    return (
-        sold.join(known, "source_product_id", "left_anti")
-        .join(recrawled, "source_product_id", "left")
-        .fillna({"found_later": False})
-    )
-
-
-def email_leaks(events: DataFrame) -> DataFrame:
-    """The checkouts whose URL holds the buyer's email, each with a URL that is safe to keep."""
-    return (
-        events.where(IS_CHECKOUT)
-        .where("contains(current_url, '@') OR contains(current_url, '%40')")
-        .selectExpr(
-            "*",
-            f"{normalized_email('email_address')} AS email",
-            f"{without_query('current_url')} AS page",
-        )
-        .where(f"contains(email, '@') AND {carries_email('current_url', 'email')}")
-        .selectExpr(
-            "_id AS event_id",
-            "store_id",
-            f"if({carries_email('page', 'email')}, NULL, page) AS safe_url",
-        )
-        .distinct()
-    )

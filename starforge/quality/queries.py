@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.operators.sketches import frequent_values
 from starforge.plans import facts, live, staging
 from starforge.plans.models import Models
-from starforge.quality import profiles, suite
+from starforge.quality import profiles, suite, work_lists
 from starforge.sources.raw import Sources
 from starforge.sources.scratch import materialize
 
@@ -88,18 +88,18 @@ def derive_url_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Proposed additions and corrections for the hand-kept URL currency lookup."""
     sources = Sources(spark, source_dir)
     items = staging.cart_items(sources["raw_events"])
-    return profiles.url_currency_proposals(items, sources["url_currency"])
+    return work_lists.url_currency_proposals(items, sources["url_currency"])
 
 
 def unreadable_price_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
     """A work list for the price rules: the shapes of text that they could not read."""
-    return profiles.unreadable_prices(Models(Sources(spark, source_dir)).checkout_lines)
+    return work_lists.unreadable_prices(Models(Sources(spark, source_dir)).checkout_lines)
 
 
 def currency_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """A work list for the currency lookups: sales that lack a symbol, a rule or a rate."""
     models = Models(Sources(spark, source_dir))
-    return profiles.currency_gaps(models.checkout_lines, models.sources["exchange_rates"])
+    return work_lists.currency_gaps(models.checkout_lines, models.sources["exchange_rates"])
 
 
 def repeated_checkout_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,12 +112,12 @@ def catalog_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """A work list for the crawler: sold products that it missed, with the revenue at stake."""
     models = Models(Sources(spark, source_dir))
     recrawls = staging.products(models.sources["product_recrawls"])
-    return profiles.catalog_gaps(live.sales(models), models.dim_product, recrawls)
+    return work_lists.catalog_gaps(live.sales(models), models.dim_product, recrawls)
 
 
 def email_leak_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The checkouts whose URL would carry the buyer's email into an unmasked column."""
-    return profiles.email_leaks(Sources(spark, source_dir)["raw_events"])
+    return work_lists.email_leaks(Sources(spark, source_dir)["raw_events"])
 
 
 def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from starforge.operators.merge import classify_changes, upsert
 from starforge.plans import dimensions, facts, staging
 from starforge.plans.calendar import Period
 from starforge.plans.daily_rates import with_daily_rate
-from starforge.quality.profiles import with_rejection_reasons
+from starforge.quality.work_lists import with_rejection_reasons
 from starforge.sources.scratch import materialize, scratch_scope
 from starforge.warehouse.store import Warehouse
 
