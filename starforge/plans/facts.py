@@ -22,6 +22,7 @@ FACT_KEY = ("order_id", "source_product_id")
 # first. Leaving out the last two changes none of the others, and halves the shuffle.
 SALE_ATTRIBUTES = ("order_timestamp", "user_id_db", "store_id", "currency_code")
 LINE_ATTRIBUTES = (*SALE_ATTRIBUTES, "ip_address", "current_url")
+LINE_COLUMNS = (*LINE_KEY, *LINE_ATTRIBUTES, "order_qty", "unit_price")
 
 # The dimension keys that take a join, and the columns of an order line that each is found by.
 LOOKED_UP_BY = {

@@ -1,5 +1,7 @@
 """How the fourteen models feed each other."""
 
+from __future__ import annotations
+
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -24,6 +26,8 @@ LINK_TABLES = ("bridge_store_domain", "fact_exchange_rate")
 CORE_TABLES = (*DIMENSIONS, *LINK_TABLES, "fact_sales")
 TABLES = (*CORE_TABLES, "mart_sales")
 
+_SHARED_COLUMNS = (*facts.LINE_COLUMNS, "cart_index", "email_address")
+
 # The model in which each of the fact's keys is looked up.
 _HOLDER = {
     "product_key": "dim_product",
@@ -60,6 +64,16 @@ class Models:
 
         concurrently(self.spark, compute, set(names) - self._precomputed)
 
+    def with_shared_lines(self) -> Models:
+        """Fresh models for which the event log is scanned and parsed once, now, not once each.
+
+        Their checkout lines have only the columns that the tables and the assertions need.
+        """
+        shared = Models(self.sources, self.calendar)
+        shared["checkout_lines"] = materialize(self.checkout_lines.selectExpr(*_SHARED_COLUMNS))
+        shared["purchases"] = shared.checkout_lines.where("cart_index = 0")
+        return shared
+
     def publish_view(self, name: str) -> DataFrame:
         """Make a model available to SQL in this session under its name, and return the view."""
         self[name].createOrReplaceTempView(name)

@@ -15,17 +15,17 @@ HOT_SHARE = 0.0075
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each column that must be filled, its null rows and all its rows."""
-    return suite.null_counts(_shared_models(spark, source_dir))
+    return suite.null_counts(Models(Sources(spark, source_dir)).with_shared_lines())
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keys and places that come more than once in a model where they must not."""
-    return suite.repeated_values(_shared_models(spark, source_dir))
+    return suite.repeated_values(Models(Sources(spark, source_dir)).with_shared_lines())
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each foreign key, the rows that point to no dimension row."""
-    return suite.orphan_counts(_shared_models(spark, source_dir))
+    return suite.orphan_counts(Models(Sources(spark, source_dir)).with_shared_lines())
 
 
 def check_business_rules(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,10 +124,3 @@ def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts, IPs, devices and stores with about one percent of all events or more."""
     events = Sources(spark, source_dir)["raw_events"]
     return frequent_values(events, ("user_id_db", "ip", "device_id", "store_id"), HOT_SHARE)
-
-
-def _shared_models(spark: SparkSession, source_dir: str) -> Models:
-    """The models, with those that several assertions read computed once."""
-    models = Models(Sources(spark, source_dir))
-    models.precompute("dim_currency", "dim_store")
-    return models

@@ -62,26 +62,28 @@ def build(
     journal = Journal(warehouse)
     journal.begin(resume)
     stamp = Stamp(load_no=journal.build_no)
-    models = Models(sources, calendar)
+    published = Models(sources, calendar)
     for view in STAGING_VIEWS:
-        models.publish_view(view)
-
-    def produce(name: str) -> None:
-        if journal.written_by_run(name) is None:
-            if name == "fact_sales":
-                FACT_LOADS[strategy](warehouse, models, stamp)
-            else:
-                warehouse.publish(name, models[name], stamp)
-            journal.record(name)
-        models[name] = warehouse.read(name)
+        published.publish_view(view)
 
     with scratch_scope(spark):
+        models = published.with_shared_lines()
+
+        def produce(name: str) -> None:
+            if journal.written_by_run(name) is None:
+                if name == "fact_sales":
+                    FACT_LOADS[strategy](warehouse, models, stamp)
+                else:
+                    warehouse.publish(name, models[name], stamp)
+                journal.record(name)
+            published[name] = models[name] = warehouse.read(name)
+
         concurrently(spark, produce, DIMENSIONS)
         concurrently(spark, produce, (*LINK_TABLES, "fact_sales"))
         produce("mart_sales")
         if run_tests:
             warehouse.publish(RESULTS_TABLE, _results(models))
-    return models
+    return published
 
 
 def refresh(

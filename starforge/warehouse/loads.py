@@ -8,7 +8,7 @@ from starforge.operators.audit import INSERTED, Stamp, with_audit
 from starforge.operators.joins import join_lookup, join_null_safe
 from starforge.operators.merge import classify_changes, merge_into
 from starforge.plans import dimensions
-from starforge.plans.facts import FACT_KEY, LINE_ATTRIBUTES, LINE_KEY
+from starforge.plans.facts import FACT_KEY, LINE_COLUMNS, LINE_KEY
 from starforge.plans.models import Models
 from starforge.sources.files import read_note, write_note
 from starforge.sources.raw import Sources
@@ -83,8 +83,7 @@ def load_new_arrivals(warehouse: Warehouse, models: Models, stamp: Stamp) -> Non
 
 def lines_to_recompute(fact: Table, lines: DataFrame, load_no: int) -> DataFrame:
     """Log a delivery of lines, and return all lines so far of the orders and products in it."""
-    needed = lines.selectExpr(*LINE_KEY, *LINE_ATTRIBUTES, "order_qty", "unit_price")
-    return _rows_to_recompute(fact, needed, LINE_KEY, load_no)
+    return _rows_to_recompute(fact, lines.selectExpr(*LINE_COLUMNS), LINE_KEY, load_no)
 
 
 def merge_customer_history(warehouse: Warehouse, purchases: DataFrame, stamp: Stamp) -> None:
