@@ -13,7 +13,7 @@ from starforge.sources.scratch import materialize
 HELD_OUT_SHARE = 0.2
 
 _LOTS = 1000
-# Rarer words are mostly the names of single designs, and only add noise.
+# Rarer words are mostly the names of single designs, which say nothing about other products.
 _FEWEST_USES_OF_A_WORD = 3
 
 # A product as words: those of its name, its target group, and its price within a factor of two.

@@ -1,4 +1,4 @@
-"""Products to offer next: item-to-item neighbours, backed by best sellers.
+"""Products to offer next: item-to-item rules, backed by best sellers.
 
 Two products are related when customers buy them shortly after one another. That takes a fixed
 number of pairs per purchase, where pairing all of a customer's products would take quadratically
@@ -14,9 +14,11 @@ from starforge.operators.ranking import top_k, with_rank
 from starforge.operators.rows import union_all
 from starforge.sources.scratch import materialize
 
-# How many following purchases count as related, and how many neighbours describe a product.
+# How many of the purchases that follow one count as related to it.
 CONTEXT = 4
-NEIGHBOURS = 10
+# The share of a product's buyers who must have taken another for that to be a rule. A product's
+# shares add up to at most twice the context, which bounds the number of its rules.
+MIN_CONFIDENCE = 0.1
 # Imagined extra buyers of every product, so that one chance pairing does not look like a rule.
 SHRINKAGE = 10
 
@@ -25,7 +27,11 @@ _LONG_HISTORY = 1000
 
 
 def recommend(items: DataFrame, k: int = 5) -> DataFrame:
-    """For each customer of the cart items, the k best of the products that they have not bought."""
+    """For each customer of the cart items, the k best of the products that they have not bought.
+
+    A product scores the summed confidence of the rules that lead to it from the customer's own
+    products, or its reach, the share of all customers who bought it, if that is more.
+    """
     owned = materialize(
         items.where(f"{has_text('user_id_db')} AND {has_text('product_id')}")
         .groupBy(expr("user_id_db AS customer_id"), "product_id")
@@ -34,17 +40,23 @@ def recommend(items: DataFrame, k: int = 5) -> DataFrame:
     customers = materialize(owned.groupBy("customer_id").agg(expr("count(*) AS products")))
     buyers = materialize(owned.groupBy("product_id").agg(expr("count(*) AS buyers")))
 
-    neighbours = materialize(_neighbours(join_lookup(owned, customers, ["customer_id"]), buyers))
-    related = join_lookup(owned, neighbours, ["product_id"], "inner")
+    rules = materialize(_rules(join_lookup(owned, customers, ["customer_id"]), buyers))
+    applying = join_lookup(owned, rules, ["product_id"], "inner")
     evidence = [
-        related.selectExpr("customer_id", "inline(neighbours)"),
-        _best_sellers(customers, buyers, k),
-        owned.selectExpr("customer_id", "product_id", "NULL AS weight"),
+        applying.selectExpr("customer_id", "inline(rules)", "0D AS reach", "false AS bought"),
+        _best_sellers(customers, buyers, k).selectExpr("*", "0D AS confidence", "false AS bought"),
+        owned.selectExpr(
+            "customer_id", "product_id", "0D AS confidence", "0D AS reach", "true AS bought"
+        ),
     ]
     unbought = (
         union_all(evidence)
         .groupBy("customer_id", "product_id")
-        .agg(expr("round(sum(weight), 12) AS score"), expr("bool_or(weight IS NULL) AS bought"))
+        .agg(
+            # Rounded so that the order of summing cannot decide a tie.
+            expr("greatest(round(sum(confidence), 9), max(reach)) AS score"),
+            expr("bool_or(bought) AS bought"),
+        )
         .where("NOT bought")
     )
     return top_k(unbought, "score", "product_id", k, per=["customer_id"]).selectExpr(
@@ -52,8 +64,8 @@ def recommend(items: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _neighbours(owned: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Per product, its nearest neighbours, weighted by the share of its buyers who took them."""
+def _rules(owned: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per product, the others that enough of its buyers took, each with their share."""
     piece = f"pmod(xxhash64(product_id), ceil(products / {_LONG_HISTORY}))"
     in_order = f"OVER (PARTITION BY customer_id, {piece} ORDER BY bought_at, product_id)"
     following = ", ".join(f"lead(product_id, {n}) {in_order}" for n in range(1, CONTEXT + 1))
@@ -65,22 +77,22 @@ def _neighbours(owned: DataFrame, buyers: DataFrame) -> DataFrame:
         .groupBy("product_id", "neighbour")
         .agg(expr("count(*) AS together"))
     )
-    weighted = f"struct(neighbour AS product_id, together / (buyers + {SHRINKAGE}) AS weight)"
     return (
-        top_k(together, "together", "neighbour", NEIGHBOURS, per=["product_id"])
-        .join(buyers, "product_id")
+        join_lookup(together, buyers, ["product_id"], keys_like=owned)
+        .selectExpr("*", f"together / (buyers + {SHRINKAGE}) AS confidence")
+        .where(f"confidence >= {MIN_CONFIDENCE}")
         .groupBy("product_id")
-        .agg(expr(f"collect_list({weighted}) AS neighbours"))
+        .agg(expr("collect_list(struct(neighbour AS product_id, confidence)) AS rules"))
     )
 
 
 def _best_sellers(customers: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
-    """For each customer, enough best sellers to leave k whatever they own, weighted by reach."""
+    """For each customer, enough best sellers to leave k whatever they own, with their reach."""
     everyone = customers.selectExpr("count(*)").scalar()
     chart = materialize(
         with_rank(buyers, "buyers", "place", tie_breaker="product_id")
         .withColumn("everyone", everyone)
-        .selectExpr("place", "product_id", "buyers / everyone AS weight")
+        .selectExpr("place", "product_id", "buyers / everyone AS reach")
     )
     last = f"products + {k}"
     places = (

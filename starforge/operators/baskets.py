@@ -25,17 +25,17 @@ def frequent_pairs(
     """
     sizes = memberships.groupBy("basket").agg(expr("count(*) AS size"))
     large = materialize(sizes.where(f"size > {large_basket}"))
-    sized = join_lookup(memberships, large, ["basket"])
-    in_large = materialize(sized.where("size IS NOT NULL"))
+    in_small = join_lookup(memberships, large, ["basket"], "left_anti")
+    in_large = materialize(join_lookup(memberships, large, ["basket"], "inner"))
     held = materialize(
         top_k(in_large, "size", "basket", min_support - 1, per=["item"])
         .groupBy("item")
         .agg(expr("collect_list(basket) AS held"))
     )
-    offered = join_lookup(sized, held, ["item"], keys_like=memberships).where(
-        "held IS NULL OR NOT array_contains(held, basket)"
+    offered = in_small.selectExpr("basket", "item", "1L AS blocks").union(
+        _not_held(in_large, held, block_size=large_basket)
     )
-    candidates = _pairs_by_tile(offered, large_basket).groupBy("item_a", "item_b").count()
+    candidates = _pairs_by_tile(offered).groupBy("item_a", "item_b").count()
     for side in "ab":
         candidates = join_lookup(
             candidates,
@@ -46,12 +46,17 @@ def frequent_pairs(
     return _with_held_baskets(candidates, in_large, min_support)
 
 
-def _pairs_by_tile(offered: DataFrame, block_size: int) -> DataFrame:
-    """The pairs that each basket offers. A large one is cut into blocks, paired up across tasks."""
-    blocks = (
-        offered.selectExpr("basket", "item", f"ceil(coalesce(size, 1) / {block_size}) AS blocks")
-        .groupBy("basket", "blocks", expr("pmod(xxhash64(item), blocks) AS block"))
-        .agg(expr("collect_list(item) AS items"))
+def _not_held(in_large: DataFrame, held: DataFrame, block_size: int) -> DataFrame:
+    """What is left of the large baskets, with the number of blocks that each is cut into."""
+    rest = join_lookup(in_large, held, ["item"]).where("array_contains(held, basket) IS NOT TRUE")
+    cuts = materialize(rest.groupBy("basket").agg(expr(f"ceil(count(*) / {block_size}) AS blocks")))
+    return join_lookup(rest, cuts, ["basket"]).selectExpr("basket", "item", "blocks")
+
+
+def _pairs_by_tile(offered: DataFrame) -> DataFrame:
+    """The pairs that each basket offers. Its blocks are paired up across tasks."""
+    blocks = offered.groupBy("basket", "blocks", expr("pmod(xxhash64(item), blocks) AS block")).agg(
+        expr("collect_list(item) AS items")
     )
     within = blocks.selectExpr("items AS these", "items AS those", "true AS same_block")
     between = (
