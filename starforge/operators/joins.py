@@ -23,6 +23,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return broadcast(rows) if is_small(rows) else rows
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The table without the keys that the rows lack, if their keys are few enough to broadcast."""
+    wanted = rows.selectExpr(key).distinct()
+    return table.join(broadcast(wanted), key, "left_semi") if is_small(wanted) else table
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join on which null keys match each other. The left keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from starforge.concurrency import concurrently
-from starforge.operators.joins import is_small
+from starforge.operators import joins
 from starforge.plans import dimensions, facts, mart, staging
 from starforge.plans.calendar import DEFAULT_CALENDAR, Period, dim_date
 from starforge.sources.raw import Sources
@@ -114,13 +114,27 @@ class Models:
         If a lookup may be too large to broadcast, all inputs are computed now. That tells the
         joins their true sizes, and spares the searches for hot keys from computing them again.
         """
-        lookups = [self[_HOLDER[key]].selectExpr(*facts.LOOKED_UP_BY[key], key) for key in keys]
+        lookups = self._key_lookups(keys)
         order_lines = facts.collapse_order_lines(lines)
-        if not all(map(is_small, lookups)):
-            order_lines, *lookups = concurrently(self.spark, materialize, [order_lines, *lookups])
+        if not all(map(joins.is_small, lookups)):
+            order_lines = materialize(order_lines)
+            needed = self.narrowed_to(order_lines)._key_lookups(keys)
+            lookups = concurrently(self.spark, materialize, needed)
         keyed = facts.with_keys(order_lines, dict(zip(keys, lookups)), self.calendar)
         return facts.with_dollars(keyed, self.sources["exchange_rates"])
 
+    def narrowed_to(self, order_lines: DataFrame) -> Models:
+        """Models for keying only these order lines, so a small batch causes small shuffles."""
+        places = "ip_places" if "ip_places" in self._precomputed else "stg_ip_locations"
+        inputs = {"purchases": "user_id_db", "dim_product": "product_id", places: "ip_address"}
+        narrow = Models(self.sources, self.calendar)
+        for name, key in inputs.items():
+            narrow[name] = joins.narrowed_to(self[name], order_lines, key)
+        return narrow
+
+    def _key_lookups(self, keys: tuple[str, ...]) -> list[DataFrame]:
+        return [self[_HOLDER[key]].selectExpr(*facts.LOOKED_UP_BY[key], key) for key in keys]
+
     def fact_rows_of(self, lines: DataFrame) -> DataFrame:
         """Any checkout lines as rows of the sales fact, keyed by the dimensions of these models."""
         return self.keyed_sales_of(lines, *facts.LOOKED_UP_BY).selectExpr(*facts.FACT_COLUMNS)

@@ -12,7 +12,7 @@ from starforge.plans import queries as steps
 from starforge.reports import queries as reports
 from starforge.warehouse.loads import since_mark
 from starforge.warehouse.queries import month_sales_scan
-from tests.helpers import APRIL_FIRST, data_files, plan_of
+from tests.helpers import APRIL_FIRST, data_files, frame, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,14 @@ def test_the_high_water_mark_reaches_the_scan(spark, shop_dir):
     assert f"GreaterThanOrEqual(time_stamp,{APRIL_FIRST})" in scan
 
 
+@pytest.mark.parametrize("lookup", ["ip_places", "customer_versions_at_purchase"])
+def test_a_small_batch_narrows_a_lookup_before_its_first_shuffle(spark, shop_dir, lookup):
+    batch = frame(spark, "user_id_db string, product_id string, ip_address string", [("x",) * 3])
+    plan = plan_of(Models(Sources(spark, shop_dir)).narrowed_to(batch)[lookup])
+    steps_from_the_scan_up = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps_from_the_scan_up.index("BroadcastHashJoin") < steps_from_the_scan_up.index("Sort")
+
+
 def test_the_fact_is_pruned_by_day_and_sorted_within_its_files(spark, shop_dir, tmp_path):
     month = month_sales_scan(spark, shop_dir, str(tmp_path))
     assert re.search(r"PartitionFilters: .*>= 2020-04-01.*<= 2020-04-30", plan_of(month))
