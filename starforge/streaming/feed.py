@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,23 @@ def event_stream(
     return reader.parquet(str(folder))
 
 
+@contextmanager
+def small_state(spark: SparkSession, partitions: int = 8) -> Iterator[None]:
+    """Give streams that start in this block a state store of few partitions.
+
+    Spark takes their number from the session's shuffle setting and writes a file for each in every
+    batch, which for a few thousand totals costs far more than computing them.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(usual, partitions))
+    try:
+        yield
+    finally:
+        if usual > partitions:
+            spark.conf.set(setting, usual)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process the files that a job has not seen yet, save its progress, and stop."""
     query = writer.trigger(availableNow=True).start()

@@ -4,8 +4,7 @@ No job drops late events, so none has a watermark. Only totals per hour or day a
 state store; whatever grows with the events is kept in tables. Every sink gives the same table when
 a batch is replayed after a stop.
 
-The state store has as many parts as ``spark.sql.shuffle.partitions`` when a job first starts. The
-totals are small, so start those two jobs in a session where that setting is low.
+Start the two jobs that keep totals inside ``feed.small_state``.
 """
 
 from collections.abc import Callable

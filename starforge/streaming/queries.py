@@ -13,7 +13,7 @@ from starforge.plans.models import Models
 from starforge.sources.raw import Sources
 from starforge.sources.schemas import SCHEMAS
 from starforge.streaming import jobs
-from starforge.streaming.feed import StreamJob, replay
+from starforge.streaming.feed import StreamJob, replay, small_state
 from starforge.warehouse.store import Warehouse
 
 Folder = str | None
@@ -63,7 +63,8 @@ def stream_hourly_revenue(
 ) -> DataFrame:
     """Keep live totals per hour and currency, to which late lines are still added."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    _replay(sources, warehouse, partial(jobs.total_hourly_revenue, sources=sources))
+    with small_state(spark):
+        _replay(sources, warehouse, partial(jobs.total_hourly_revenue, sources=sources))
     return warehouse.read(jobs.REVENUE_TABLE)
 
 
@@ -98,7 +99,8 @@ def stream_lateness_monitor(
 ) -> DataFrame:
     """Count the checkouts that arrive late, which a high-water load would skip without a word."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _replay(Sources(spark, source_dir), warehouse, jobs.monitor_lateness)
+    with small_state(spark):
+        _replay(Sources(spark, source_dir), warehouse, jobs.monitor_lateness)
     return warehouse.read(jobs.LATENESS_TABLE)
 
 

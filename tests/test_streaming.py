@@ -11,6 +11,7 @@ from starforge import Models, Sources
 from starforge.sources.schemas import SCHEMAS
 from starforge.streaming import jobs
 from starforge.streaming.feed import catch_up, event_stream, replay
+from starforge.streaming.queries import stream_lateness_monitor
 from tests.helpers import (
     APRIL_FIRST,
     DAY,
@@ -19,6 +20,7 @@ from tests.helpers import (
     checkout,
     instant,
     item,
+    with_settings,
     write_sources,
 )
 
@@ -95,6 +97,13 @@ def test_lateness_is_counted_once_per_row(run, warehouse):
     assert_same_rows(counts, [(3, 0, 1, 1, 1, 2 * DAY)])
 
 
+def test_totals_keep_a_small_state_in_a_session_made_for_large_shuffles(spark, sources, warehouse):
+    with with_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        stream_lateness_monitor(spark, sources.folder, warehouse.folder)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list(Path(warehouse.folder).glob("_checkpoints/*/state/0/[0-9]*"))) == 8
+
+
 @pytest.mark.parametrize(
     ("files", "name", "copied"), [(1, "day {}", True), (5, "day {}", False), (5, "day [{}]", True)]
 )
