@@ -14,15 +14,16 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 1) ->
     """Number each customer's k-means cluster, from 0.
 
     The measures are taken as logarithms and scaled to equal variance, so that neither dollars nor a
-    few huge accounts decide the clusters alone.
+    few huge accounts decide the clusters alone. There are no more clusters than distinct points.
     """
     customers = customers.selectExpr("customer_id", *_MEASURES)
-    if customers.isEmpty():
-        return customers.selectExpr("*", "0 AS segment")
     logarithms = ", ".join(f"log1p(greatest(CAST({name} AS DOUBLE), 0))" for name in _MEASURES)
+    (different,) = customers.selectExpr(f"approx_count_distinct(xxhash64({logarithms}))").first()
+    if different < 2:
+        return customers.selectExpr("*", "0 AS segment")
     points = customers.withColumn("point", array_to_vector(expr(f"array({logarithms})")))
     stages = [
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment"),
+        KMeans(k=min(segments, different), seed=seed, tol=0.01, predictionCol="segment"),
     ]
     return Pipeline(stages=stages).fit(points).transform(points).drop("point", "features")

@@ -79,10 +79,16 @@ def test_segments_are_tight_clusters(spark, shop_dir):
     assert ((points - means[segments]) ** 2).sum() <= (points**2).sum() / 2
 
 
-def test_equal_customers_share_a_segment(spark, tmp_path):
-    events = [checkout(str(n), user_id_db=str(n)) for n in range(3)]
+@pytest.mark.parametrize("amounts", [[1], [1, 1, 1], [1, 5], [1, 5, 5, 9]])
+def test_few_customers_get_a_segment_for_each_distinct_point(spark, tmp_path, amounts):
+    events = [
+        checkout(str(n), APRIL_FIRST, item(amount=amount), user_id_db=str(n))
+        for n, amount in enumerate(amounts)
+    ]
     folder = write_sources(spark, tmp_path, raw_events=events).folder
-    assert [row[-1] for row in tuples(queries.customer_segments(spark, folder))] == [0, 0, 0]
+    placed = tuples(queries.customer_segments(spark, folder).select("revenue_usd", "segment"))
+    assert len(placed) == len(amounts)
+    assert sorted(segment for _, segment in set(placed)) == list(range(len(set(amounts))))
 
 
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, shop_dir):
