@@ -13,7 +13,16 @@ from starforge.plans.models import CORE_TABLES, STAGING_VIEWS, TABLES
 from starforge.quality import suite
 from starforge.warehouse.build import RESULTS_TABLE, stored_models
 from starforge.warehouse.journal import Journal
-from tests.helpers import APRIL_FIRST, DAY, checkout, data_files, tuples, write_sources
+from tests.helpers import (
+    APRIL_FIRST,
+    DAY,
+    Stopped,
+    checkout,
+    data_files,
+    stop_while_publishing,
+    tuples,
+    write_sources,
+)
 
 # The email and the address are made up for the tests.
 BUYER = {"user_id_db": "u", "email_address": "ann@x.example", "ip": "192.0.2.1"}
@@ -125,3 +134,17 @@ def test_only_a_changed_keys_refresh_finds_late_sales(spark, sources, warehouse,
     assert orders_in_mart() == ["1", "2", "new"]
     assert main(["refresh", "--strategy=changed_keys", later.folder, warehouse.folder], spark) == 0
     assert orders_in_mart() == ["1", "2", "late", "new"]
+
+
+def test_a_resumed_refresh_does_not_load_again_from_a_moved_mark(
+    spark, sources, warehouse, tmp_path
+):
+    arrived = [checkout(name, APRIL_FIRST + day * DAY) for name, day in zip("aba", (2, 3, 4))]
+    grown = CLEAN | {"raw_events": CLEAN["raw_events"] + arrived}
+    later = write_sources(spark, tmp_path / "later", **grown)
+    refresh(sources, warehouse)
+    with stop_while_publishing(), pytest.raises(Stopped):
+        refresh(later, warehouse)
+    refresh(later, warehouse, resume=True)
+    quantities = warehouse.read("mart_sales").select("order_id", "order_qty")
+    assert sorted(tuples(quantities)) == [("1", 1), ("2", 1), ("a", 2), ("b", 1)]
