@@ -28,7 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder. It is removed when the application ends."""
     parent = shared_folder(spark)
     if parent not in _application_folders:
         folder = OwnFolder(spark, parent, "starforge")
@@ -39,13 +40,13 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused shared path. It lasts until the ``scratch_scope`` or the application ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space of a block at its end, so that repeated loads do not pile it up."""
-    folder = OwnFolder(spark, _application_folder(spark), "scope")
+    folder = OwnFolder(spark, application_folder(spark), "scope")
     token = _scope_folder.set(folder.path)
     try:
         yield

@@ -11,6 +11,8 @@ ROOT = Path(__file__).parents[1]
 def test_every_query_is_listed_and_nothing_else():
     queries = set()
     for path in ROOT.glob("starforge/*/queries.py"):
+        if (path.parent / "README.md").exists():  # such a package lists its queries itself
+            continue
         module = import_module(f"starforge.{path.parent.name}.queries")
         functions = inspect.getmembers(module, inspect.isfunction)
         queries |= {name for name, function in functions if inspect.getmodule(function) is module}
