@@ -3,13 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, col, expr
+from pyspark.sql.functions import broadcast, expr
 
+from starforge.operators.sketches import heavy_hitters
 from starforge.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.starforge.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
+# With ten million keys in a filter of this size, about one other key in fifty passes.
+_FILTER_WORDS = 1 << 21
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate, which starts from file sizes, is within the limit."""
@@ -23,10 +27,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return broadcast(rows) if is_small(rows) else rows
 
 
-def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The table without the keys that the rows lack, if their keys are few enough to broadcast."""
-    wanted = rows.selectExpr(key).distinct()
-    return table.join(broadcast(wanted), key, "left_semi") if is_small(wanted) else table
+def narrowed_to(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """The table's rows whose keys occur in ``rows``, and a few others, without shuffling the table.
+
+    The keys are folded into a blocked Bloom filter: a table of at most ``_FILTER_WORDS`` 64-bit
+    words, whatever their number, which is broadcast. Null keys match each other.
+    """
+    digest = _digest(table, keys)
+    word = f"pmod({digest}, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (32, 40, 48))
+    words = rows.groupBy(expr(f"{word} AS _word")).agg(expr(f"bit_or({bits}) AS _bits"))
+    return table.join(broadcast(words), expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), "semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -47,41 +58,62 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key, however skewed the keys of the rows are.
 
-    A small lookup is broadcast. Otherwise the keys are counted first; the rows of each hot key are
-    then salted over several tasks, and only that key's lookup row is copied to each of them.
+    A small lookup is broadcast, and any other goes to ``join_salted``, which explains the options.
+    """
+    if is_small(lookup):
+        return _join(rows, broadcast(lookup), list(keys), how, null_safe)
+    return join_salted(rows, lookup, keys, how, null_safe=null_safe, keys_like=keys_like)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows by a shuffle to a lookup that has one row per key.
+
+    A sketch finds the hot keys first. The rows of each are then salted over several tasks, and only
+    that key's lookup row is copied to each of them.
 
     ``how`` is inner, left, left_semi or left_anti. If ``rows`` is costly to compute, ``keys_like``
     names a cheaper DataFrame in which the same keys are hot. It affects speed, never the result.
     """
+    digest = _digest(rows, keys)
+    hot = broadcast(materialize(_hot_keys(rows if keys_like is None else keys_like, digest)))
 
-    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        return join_null_safe(left, right, on, how) if null_safe else left.join(right, on, how)
-
-    if is_small(lookup):
-        return join(rows, broadcast(lookup), list(keys))
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot, expr(f"_digest = {digest}"), "left")
+        return marked.selectExpr("* EXCEPT (_digest, _ways)", f"{salt} AS _salt")
 
-    hot = broadcast(materialize(_hot_keys(rows if keys_like is None else keys_like, keys)))
     # The partition number spreads even identical rows and, unlike a random number, is the same
     # when a lost task is run again.
-    salted = join_null_safe(rows, hot, keys, "left").selectExpr(
-        "* EXCEPT (_ways)", "spark_partition_id() % coalesce(_ways, 1) AS _salt"
-    )
-    copies = join_null_safe(lookup, hot, keys, "left").selectExpr(
-        "* EXCEPT (_ways)", "explode(sequence(0, coalesce(_ways, 1) - 1)) AS _salt"
-    )
-    return join(salted, copies, [*keys, "_salt"]).drop("_salt")
+    spread = salted(rows, "spark_partition_id() % coalesce(_ways, 1)")
+    copies = salted(lookup, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+    return _join(spread, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
+
+
+def _join(left: DataFrame, right: DataFrame, on: list[str], how: str, null_safe: bool) -> DataFrame:
+    return join_null_safe(left, right, on, how) if null_safe else left.join(right, on, how)
+
+
+def _digest(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL: a hash of the keys in the types that these rows have, so that join sides agree on it."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys with over half a shuffle partition's share of the rows, and how many ways to split each.
+def _hot_keys(rows: DataFrame, digest: str) -> DataFrame:
+    """Digests with over half a shuffle partition's share of the rows, and how often to split each.
 
     There are fewer of them than twice the number of partitions, whatever the size of the data.
     """
     shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).agg(expr("count(*) AS _rows"))
-    share = counts.selectExpr(f"sum(_rows) / {shares}").scalar()
     return (
-        counts.withColumn("_shares", col("_rows") / share)
-        .where("_shares > 1")
-        .selectExpr(*keys, "CAST(ceil(_shares) AS INT) AS _ways")
+        heavy_hitters(rows.selectExpr(f"{digest} AS value"), shares)
+        .selectExpr("item AS _digest", f"int(ceil(count * {shares} / total_rows)) AS _ways")
+        .where("_ways > 1")
     )

@@ -10,34 +10,40 @@ from starforge.functions.text import quoted
 
 # A frequent-items sketch that tracks this many values is off by under 0.1% of the rows.
 _TRACKED_VALUES = 4096
+_MOST_TRACKED_VALUES = 1_000_000
 _MERGE_GROUPS = 256
 SMALLEST_SHARE = 0.002
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The non-null values of text columns whose estimated count reaches a share of all rows.
+def heavy_hitters(values: DataFrame, most: int, per: Sequence[str] = ()) -> DataFrame:
+    """The ``most`` frequent of the column ``value``: ``item``, estimated ``count``, ``total_rows``.
 
-    Each task reduces its rows to one sketch of fixed size per column. The sketches are merged in
-    two steps, so no task has to take those of the whole cluster.
+    Each task reduces its rows to one sketch of fixed size per group. The sketches are merged in two
+    steps, so no task has to take those of the whole cluster.
     """
-    if not SMALLEST_SHARE <= share <= 1:
-        raise ValueError(f"share must be between {SMALLEST_SHARE} and 1, not {share}")
-    stacked = ", ".join(f"{quoted(column)}, {column}" for column in columns)
-    most = 2 * math.ceil(1 / share)
+    tracked = min(max(_TRACKED_VALUES, 4 * most), _MOST_TRACKED_VALUES)
+    most = min(most, tracked)
     return (
-        rows.selectExpr(*columns, f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
-        .selectExpr("merge_group", f"stack({len(columns)}, {stacked}) AS (column_name, value)")
-        .groupBy("column_name", "merge_group")
+        values.selectExpr("*", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+        .groupBy(*per, "merge_group")
+        .agg(expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), expr("count(*) AS seen"))
+        .groupBy(*per, expr("seen > 0 AS has_rows"))
         .agg(
-            expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) AS sketch"),
-            expr("count(*) AS seen"),
-        )
-        .groupBy("column_name")
-        .agg(
-            expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch"),
+            expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
             expr("sum(seen) AS total_rows"),
         )
-        .selectExpr("column_name", "total_rows", f"inline(approx_top_k_estimate(sketch, {most}))")
+        .selectExpr(*per, "total_rows", f"inline(approx_top_k_estimate(sketch, {most}))")
+    )
+
+
+def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
+    """The non-null values of text columns whose estimated count reaches a share of all rows."""
+    if not SMALLEST_SHARE <= share <= 1:
+        raise ValueError(f"share must be between {SMALLEST_SHARE} and 1, not {share}")
+    stacked = ", ".join(f"{quoted(column)}, {column}" for column in columns)
+    values = rows.selectExpr(f"stack({len(columns)}, {stacked}) AS (column_name, value)")
+    return (
+        heavy_hitters(values, 2 * math.ceil(1 / share), per=["column_name"])
         .where(f"item IS NOT NULL AND count >= {share} * total_rows")
         .selectExpr("column_name", "item AS key_value", "count AS row_estimate", "total_rows")
     )
