@@ -1,8 +1,8 @@
 """Filling in the categories that the catalog crawl left blank."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import col, when
 
@@ -13,20 +13,19 @@ from starforge.sources.scratch import materialize
 HELD_OUT_SHARE = 0.2
 
 _LOTS = 1000
-# Rarer words are mostly the names of single designs, which say nothing about other products.
-_FEWEST_USES_OF_A_WORD = 3
+# Words are hashed, so none is left out however many there are, and no vocabulary is gathered.
+_FEATURES = 1 << 15
 
 # A product as words: those of its name, its target group, and its price within a factor of two.
-# One word that all products share keeps the vocabulary from being empty.
 _WORDS = rf"""concat(
     regexp_extract_all(lower(coalesce(product_name, '')), r'\p{{L}}+', 0),
     array(concat_ws(':', 'gender', lower({stripped("gender")}))),
-    array(concat_ws(':', 'price', floor(log2(price))), 'any product')
+    array(concat_ws(':', 'price', floor(log2(price))))
 )"""
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
-    """Propose a category for every product by naive Bayes on its name, price and target group.
+    """Propose a category for every product by a linear model of its name, price and target group.
 
     A fifth of the labelled products, chosen by the hash of their id, is held out as ``test``.
     """
@@ -47,15 +46,16 @@ def predict_categories(products: DataFrame) -> DataFrame:
     if not training_rows:
         return examples.selectExpr(*shown, "CAST(NULL AS STRING) AS predicted_category")
 
-    fewest_uses = min(_FEWEST_USES_OF_A_WORD, training_rows)
+    # A unit Gaussian prior on each weight, which keeps words that were seen once from deciding.
+    prior = {"regParam": 1 / training_rows, "standardization": False}
     stages = [
         StringIndexer(inputCol="category_name", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=fewest_uses),
-        NaiveBayes(smoothing=0.5),
+        HashingTF(inputCol="words", outputCol="features", binary=True, numFeatures=_FEATURES),
+        LogisticRegression(family="multinomial", maxIter=25, **prior),
     ]
-    categories, vocabulary, classifier = Pipeline(stages=stages).fit(training).stages
+    categories, hashing, classifier = Pipeline(stages=stages).fit(training).stages
     naming = IndexToString(
         inputCol="prediction", outputCol="predicted_category", labels=categories.labels
     )
-    predicted = naming.transform(classifier.transform(vocabulary.transform(examples)))
+    predicted = naming.transform(classifier.transform(hashing.transform(examples)))
     return predicted.selectExpr(*shown, "predicted_category")

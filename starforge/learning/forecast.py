@@ -17,18 +17,19 @@ from starforge.reports.revenue import LARGEST_PLAUSIBLE_QUANTITY
 from starforge.sources.scratch import materialize
 
 
-def forecast_week(mart: DataFrame, first_day: date, history_weeks: int = 8) -> DataFrame:
+def forecast_week(mart: DataFrame, first_day: date) -> DataFrame:
     """Per store and day of the week from ``first_day``: actual, last week's and forecast revenue.
 
-    Only earlier days go into the forecast, and only stores with an earlier sale get one.
+    All earlier days on which the shop traded go into the forecast, and no later ones. Only stores
+    with an earlier sale get one.
     """
-    span = Period(first_day - timedelta(weeks=history_weeks), first_day + timedelta(days=6))
-    series = materialize(_daily_series(mart, first_day, span))
+    series = materialize(_daily_series(mart, first_day))
     history = series.where("days_ahead < 0").selectExpr(
         "store_id", "days_ahead", "greatest(CAST(actual_usd AS DOUBLE), 0) AS earned"
     )
-    # One row per day of the history, and one per weekday.
-    totals = broadcast(history.groupBy("days_ahead").agg(expr("sum(earned) AS total")))
+    # At most one row per day of the calendar, and one per weekday.
+    totals = history.groupBy("days_ahead").agg(expr("sum(earned) AS total"))
+    totals = broadcast(totals.where("total > 0"))
     expected = broadcast(_expected_totals(totals))
     shares = (
         history.join(totals, "days_ahead")
@@ -49,16 +50,20 @@ def forecast_week(mart: DataFrame, first_day: date, history_weeks: int = 8) -> D
     )
 
 
-def _daily_series(mart: DataFrame, first_day: date, span: Period) -> DataFrame:
-    """The plausible revenue of each established store on every day of the span."""
+def _daily_series(mart: DataFrame, first_day: date) -> DataFrame:
+    """Each established store's plausible revenue, from the shop's first day to the week's end."""
     start = date_literal(first_day)
-    plausible = f"order_qty <= {LARGEST_PLAUSIBLE_QUANTITY} AND {span.holds('full_date')}"
-    by_day = "map_from_entries(collect_list(struct(full_date, earned)))"
-    return (
+    plausible = f"order_qty <= {LARGEST_PLAUSIBLE_QUANTITY}"
+    daily = materialize(
         mart.where("store_id IS NOT NULL AND full_date IS NOT NULL")
         .groupBy("store_id", "full_date")
         .agg(expr(f"sum(sales_usd_price) FILTER (WHERE {plausible}) AS earned"))
-        .groupBy("store_id")
+    )
+    (earliest,) = daily.selectExpr(f"least(min(full_date), {start})").first()
+    span = Period(earliest, first_day + timedelta(days=6))
+    by_day = "map_from_entries(collect_list(struct(full_date, earned)))"
+    return (
+        daily.groupBy("store_id")
         .agg(expr(f"{by_day} AS earned"), expr("min(full_date) AS opened"))
         .where(f"opened < {start}")
         .selectExpr("store_id", "earned", f"explode({span.days()}) AS full_date")
@@ -74,7 +79,7 @@ def _daily_series(mart: DataFrame, first_day: date, span: Period) -> DataFrame:
 
 def _expected_totals(totals: DataFrame) -> DataFrame:
     """For each coming day, the median of its weekday's totals, each grown by the weekly trend."""
-    week_before = "lag(total) OVER (PARTITION BY pmod(days_ahead, 7) ORDER BY days_ahead)"
+    week_before = "max(total) OVER (ORDER BY days_ahead RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"
     growth = (
         totals.selectExpr(f"nullif(try_divide(total, {week_before}), 0) AS ratio")
         .selectExpr("least(greatest(coalesce(median(ratio), 1), 0.9), 1.1)")

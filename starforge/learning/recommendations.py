@@ -1,8 +1,9 @@
-"""Products to offer next: item-to-item rules, backed by best sellers.
+"""Products to offer next: what customers of the same taste have bought, and best sellers.
 
-Two products are related when customers buy them shortly after one another. That takes a fixed
-number of pairs per purchase, where pairing all of a customer's products would take quadratically
-many for a shared account.
+Label propagation on the graph of customers and products gathers products into families, and gives
+each customer a favourite. Every purchase takes part in every round, at a cost that is linear in
+their number, where pairing a shared account's products would be quadratic. Offers are the exact
+best under the model, and no customer is compared with all products.
 """
 
 from pyspark.sql import DataFrame
@@ -11,94 +12,116 @@ from pyspark.sql.functions import expr
 from starforge.functions.text import has_text
 from starforge.operators.joins import join_lookup
 from starforge.operators.ranking import top_k, with_rank
-from starforge.operators.rows import union_all
 from starforge.sources.scratch import materialize
 
-# How many of the purchases that follow one count as related to it.
-CONTEXT = 4
-# The share of a product's buyers who must have taken another for that to be a rule. A product's
-# shares add up to at most twice the context, which bounds the number of its rules.
-MIN_CONFIDENCE = 0.1
-# Imagined extra buyers of every product, so that one chance pairing does not look like a rule.
+ROUNDS = 6
+# A family must be this many times as common in a history as overall to count for anything, which
+# keeps best sellers from pulling all products into one family.
+RESOLUTION = 8
+# How much a product's own presence in a history counts as a reason to stay in its family.
+INERTIA = 0.2
+# Imagined extra fans of every family, so that one chance purchase does not look like a rule.
 SHRINKAGE = 10
 
-# Work on one customer is split into pieces beyond this many products.
-_LONG_HISTORY = 1000
+# The family of which every customer is a fan. No product has a blank id.
+_EVERYTHING = "''"
 
 
-def recommend(items: DataFrame, k: int = 5) -> DataFrame:
+def recommend(items: DataFrame, k: int = 5, piece: int = 1000) -> DataFrame:
     """For each customer of the cart items, the k best of the products that they have not bought.
 
-    A product scores the summed confidence of the rules that lead to it from the customer's own
-    products, or its reach, the share of all customers who bought it, if that is more.
+    A product scores the share of those with the customer's favourite family who bought it, or the
+    share of all customers if that is more. The offers for a long history are sought in pieces,
+    whose size changes no result.
     """
     owned = materialize(
         items.where(f"{has_text('user_id_db')} AND {has_text('product_id')}")
-        .groupBy(expr("user_id_db AS customer_id"), "product_id")
-        .agg(expr("min(order_timestamp) AS bought_at"))
+        .selectExpr("user_id_db AS customer_id", "product_id")
+        .distinct()
     )
     customers = materialize(owned.groupBy("customer_id").agg(expr("count(*) AS products")))
-    buyers = materialize(owned.groupBy("product_id").agg(expr("count(*) AS buyers")))
-
-    rules = materialize(_rules(join_lookup(owned, customers, ["customer_id"]), buyers))
-    applying = join_lookup(owned, rules, ["product_id"], "inner")
-    evidence = [
-        applying.selectExpr("customer_id", "inline(rules)", "0D AS reach", "false AS bought"),
-        _best_sellers(customers, buyers, k).selectExpr("*", "0D AS confidence", "false AS bought"),
-        owned.selectExpr(
-            "customer_id", "product_id", "0D AS confidence", "0D AS reach", "true AS bought"
-        ),
-    ]
+    products = materialize(owned.groupBy("product_id").agg(expr("count(*) AS buyers")))
+    owned = materialize(join_lookup(owned, customers, ["customer_id"]))
+
+    by_chance = f"{RESOLUTION} * volume / {max(owned.count(), 1)}"
+    families = products.selectExpr("*", "product_id AS family")
+    favourites = _favourites(owned, families, by_chance)
+    for _ in range(ROUNDS):
+        families = _follow_buyers(owned, families, favourites, by_chance)
+        favourites = _favourites(owned, families, by_chance)
+
+    fans = materialize(favourites.groupBy("favourite").agg(expr("count(*) AS fans")))
+    taken = join_lookup(owned, favourites, ["customer_id"]).groupBy("favourite", "product_id")
+    among_fans = join_lookup(taken.count(), fans, ["favourite"], keys_like=favourites).selectExpr(
+        "favourite AS family", "product_id", f"count / (fans + {SHRINKAGE}) AS share"
+    )
+    everyone = max(customers.count(), 1)
+    among_all = products.selectExpr(_EVERYTHING, "product_id", f"buyers / {everyone}")
+    audiences = favourites.selectExpr(
+        "customer_id", "products", f"explode(array(favourite, {_EVERYTHING})) AS family"
+    )
     unbought = (
-        union_all(evidence)
+        _chart_tops(audiences, among_fans.union(among_all), k, piece)
         .groupBy("customer_id", "product_id")
-        .agg(
-            # Rounded so that the order of summing cannot decide a tie.
-            expr("greatest(round(sum(confidence), 9), max(reach)) AS score"),
-            expr("bool_or(bought) AS bought"),
-        )
-        .where("NOT bought")
+        .agg(expr("max(share) AS score"))
+        .join(owned, ["customer_id", "product_id"], "left_anti")
     )
     return top_k(unbought, "score", "product_id", k, per=["customer_id"]).selectExpr(
         "customer_id", "position", "product_id", "score"
     )
 
 
-def _rules(owned: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Per product, the others that enough of its buyers took, each with their share."""
-    piece = f"pmod(xxhash64(product_id), ceil(products / {_LONG_HISTORY}))"
-    in_order = f"OVER (PARTITION BY customer_id, {piece} ORDER BY bought_at, product_id)"
-    following = ", ".join(f"lead(product_id, {n}) {in_order}" for n in range(1, CONTEXT + 1))
-    together = (
-        owned.selectExpr("product_id", f"array({following}) AS following")
-        .selectExpr("product_id AS earlier", "explode(following) AS later")
-        .where("later IS NOT NULL")
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (product_id, neighbour)")
-        .groupBy("product_id", "neighbour")
-        .agg(expr("count(*) AS together"))
+def _favourites(owned: DataFrame, families: DataFrame, by_chance: str) -> DataFrame:
+    """Each customer's ``favourite`` family, its ``volume`` and how much of it they ``hold``."""
+    volumes = materialize(families.groupBy("family").agg(expr("sum(buyers) AS volume")))
+    holdings = (
+        join_lookup(owned, families, ["product_id"])
+        .groupBy("customer_id", "products", "family")
+        .agg(expr("count(*) AS hold"))
     )
-    return (
-        join_lookup(together, buyers, ["product_id"], keys_like=owned)
-        .selectExpr("*", f"together / (buyers + {SHRINKAGE}) AS confidence")
-        .where(f"confidence >= {MIN_CONFIDENCE}")
-        .groupBy("product_id")
-        .agg(expr("collect_list(struct(neighbour AS product_id, confidence)) AS rules"))
+    # Of two families that stand out alike, the larger is the likelier to be shared with others.
+    liking = f"(hold / products - {by_chance}) * log1p(volume)"
+    return materialize(
+        join_lookup(holdings, volumes, ["family"])
+        .groupBy("customer_id", "products")
+        .agg(expr(f"max(struct({liking}, xxhash64(family), family, volume, hold)) AS best"))
+        .selectExpr("* EXCEPT (best)", "best.family AS favourite", "best.volume", "best.hold")
     )
 
 
-def _best_sellers(customers: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
-    """For each customer, enough best sellers to leave k whatever they own, with their reach."""
-    everyone = customers.selectExpr("count(*)").scalar()
-    chart = materialize(
-        with_rank(buyers, "buyers", "place", tie_breaker="product_id")
-        .withColumn("everyone", everyone)
-        .selectExpr("place", "product_id", "buyers / everyone AS reach")
+def _follow_buyers(
+    owned: DataFrame, families: DataFrame, favourites: DataFrame, by_chance: str
+) -> DataFrame:
+    """Move each product to the family that its buyers favour. A sole purchase tells nothing."""
+    labelled = join_lookup(owned.where("products > 1"), families, ["product_id"])
+    others = f"hold - if(favourite = family, 1 - {INERTIA}D, 0)"
+    votes = materialize(
+        join_lookup(labelled, favourites.drop("products"), ["customer_id"], keys_like=owned)
+        .groupBy("product_id", "favourite", "volume")
+        # Rounded so that the order of summing cannot decide a tie.
+        .agg(expr(f"round(sum(({others}) / products), 9) AS vote"))
     )
-    last = f"products + {k}"
+    turnout = votes.groupBy("product_id").agg(expr("round(sum(vote), 9) AS turnout"))
+    lead = f"struct(vote - turnout * {by_chance}, xxhash64(favourite), favourite)"
+    ballots = join_lookup(votes, turnout, ["product_id"]).groupBy("product_id")
+    moves = ballots.agg(expr(f"max({lead}).favourite AS chosen"))
+    moved = families.join(moves, "product_id", "left")
+    return materialize(moved.withColumn("family", expr("coalesce(chosen, family)")).drop("chosen"))
+
+
+def _chart_tops(audiences: DataFrame, entries: DataFrame, k: int, piece: int) -> DataFrame:
+    """Per customer and family, enough of its best products to leave k whatever they own.
+
+    All families' charts lie end to end in one ranking, so a chart's top is a range of places.
+    """
+    ordered = materialize(entries.selectExpr("*", "struct(family, share) AS standing"))
+    chart = materialize(with_rank(ordered, "standing", "place", tie_breaker="product_id"))
+    spans = chart.groupBy("family").agg(expr("min(place) AS first"), expr("max(place) AS last"))
     places = (
-        customers.selectExpr("*", f"explode(sequence(1, {last}, {_LONG_HISTORY})) AS start")
+        join_lookup(audiences, materialize(spans), ["family"])
+        .withColumn("last", expr(f"least(last, first + products + {k - 1})"))
+        .selectExpr("*", f"explode(sequence(first, last, {piece})) AS start")
         .repartition("customer_id", "start")
-        .selectExpr("*", f"least(start + {_LONG_HISTORY - 1}, {last}) AS stop")
-        .selectExpr("customer_id", "explode(sequence(start, stop)) AS place")
+        .selectExpr("*", f"explode(sequence(start, least(start + {piece - 1}, last))) AS place")
     )
-    return join_lookup(places, chart, ["place"], "inner").drop("place")
+    return join_lookup(places, chart.select("place", "product_id", "share"), ["place"])
