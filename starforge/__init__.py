@@ -4,6 +4,7 @@ from starforge.plans.calendar import Period
 from starforge.plans.models import Models
 from starforge.session import build_session
 from starforge.sources.raw import Sources
+from starforge.warehouse.access import attach
 from starforge.warehouse.build import build, check, refresh
 from starforge.warehouse.store import Warehouse
 
@@ -12,6 +13,7 @@ __all__ = [
     "Period",
     "Sources",
     "Warehouse",
+    "attach",
     "build",
     "build_session",
     "check",

@@ -7,23 +7,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.operators.audit import Stamp
+from starforge.operators.privacy import EMAIL, IP
 from starforge.plans.calendar import DEFAULT_CALENDAR, Period
-from starforge.plans.models import TABLES
+from starforge.plans.models import TABLES, Models
 from starforge.reports.dashboard import tiles
 from starforge.session import build_session
 from starforge.sources.lookup_files import load_lookup_files
 from starforge.sources.raw import Sources
 from starforge.sources.schemas import SchemaMismatch
 from starforge.sources.tables import IncompleteTable
+from starforge.warehouse.access import attach, publish_dictionary
 from starforge.warehouse.build import FACT_LOADS, build, check, inventory, refresh
-from starforge.warehouse.store import Warehouse
+from starforge.warehouse.compaction import TARGET_FILE_BYTES, compact
+from starforge.warehouse.erasure import erase_accounts
+from starforge.warehouse.maintenance import repair_stale_keys
+from starforge.warehouse.store import LAYOUTS, Warehouse
 
 _HAND_KEPT = ("url_currency", "exchange_rates", "currency_rules", "currency_names")
-_MOST_ROWS_SHOWN = 2000
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if an assertion fails and 2 if a table is unusable."""
+    """Run one command. The exit status is 1 if it finds a fault and 2 if a table is unusable."""
     options = _parser().parse_args(arguments)
     try:
         return options.run(spark or build_session(), options)
@@ -66,8 +71,41 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _show(summary: DataFrame) -> None:
-    summary.show(_MOST_ROWS_SHOWN, truncate=False)
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    attach(spark, options.warehouse, options.cleared_for)
+    _show(spark.sql(options.statement))
+    return 0
+
+
+def _dictionary(spark: SparkSession, options: argparse.Namespace) -> int:
+    _show(publish_dictionary(Warehouse(spark, options.warehouse)).orderBy("table_name"))
+    return 0
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> int:
+    models, warehouse = Models(Sources(spark, options.sources)), Warehouse(spark, options.warehouse)
+    print(f"{repair_stale_keys(warehouse, models, Stamp()).count()} fact rows repaired")
+    return 0
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> int:
+    requests = Sources(spark, options.sources)["erasure_requests"]
+    leftovers = erase_accounts(Warehouse(spark, options.warehouse), requests, Stamp())
+    for folder in leftovers:
+        print(f"starforge: remove {folder}, which a stopped run left behind", file=sys.stderr)
+    return 1 if leftovers else 0
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    compact(Warehouse(spark, options.warehouse).table(options.table), options.target_bytes)
+    return 0
+
+
+def _show(rows: DataFrame) -> None:
+    """Print all rows, separated by tabs, fetching one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("NULL" if value is None else value for value in row), sep="\t")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,4 +142,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("test", _test, "run all assertions; exit with 1 if one fails", sources, warehouse)
     command("dashboard", _dashboard, "print the six dashboard tiles", warehouse)
+    asking = command("sql", _sql, "run a statement on the models, masked by clearance", warehouse)
+    asking.add_argument("statement")
+    asking.add_argument("--cleared-for", nargs="+", choices=(EMAIL, IP), default=())
+    command("dictionary", _dictionary, "store and print the data dictionary", warehouse)
+    command("repair", _repair, "renew stale customer and location keys", sources, warehouse)
+    command("erase", _erase, "erase the accounts in erasure_requests", sources, warehouse)
+    compacting = command("compact", _compact, "merge a table's small files", warehouse)
+    compacting.add_argument("table", choices=LAYOUTS)
+    compacting.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     return parser

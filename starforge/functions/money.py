@@ -51,9 +51,15 @@ def total_quantity(quantity: str) -> str:
     return f"try_cast(sum(CAST({quantity} AS DECIMAL(19, 0))) AS BIGINT)"
 
 
-def mean_price(price: str) -> str:
-    """Aggregate: the unweighted mean, rounded once to nine places (``avg`` adds four to five)."""
-    return f"avg(CAST({price} AS DECIMAL(21, 5)))"
+def mean_price(total: str, count: str) -> str:
+    """The mean of prices with this total, rounded once, half away from zero, to nine places.
+
+    The sum is divided in whole billionths, since a quotient of decimals would be rounded twice.
+    """
+    half = f"if({total} < 0, -1, 1) * ({count} div 2)"
+    billionths = f"(CAST({total} * 1000000000 AS DECIMAL(36, 0)) + {half})"
+    whole = f"({billionths} - try_mod({billionths}, {count})) / nullif({count}, 0)"
+    return f"CAST(CAST({whole} AS DECIMAL(26, 0)) * 0.000000001 AS DECIMAL(25, 9))"
 
 
 def line_amount(quantity: str, price: str) -> str:

@@ -1,9 +1,11 @@
 """Who wrote a row, and when."""
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import col, expr
 
 from starforge.functions.dates import timestamp_literal
 from starforge.functions.text import quoted
@@ -16,11 +18,15 @@ LOAD_COLUMNS = ("first_load", "last_load")
 
 @dataclass(frozen=True)
 class Stamp:
-    """The number, time and actor of one load. All rows that the load writes share them."""
+    """The number, time and actor of one load. All rows that the load writes share them.
+
+    Numbers may come again, as a full build restarts them. Only ``load_id`` identifies a load.
+    """
 
     load_no: int = 1
     at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     by: str = "starforge"
+    load_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def values(self, columns: tuple[str, str]) -> dict[str, str]:
         """The SQL values of either the ``INSERTED`` or the ``UPDATED`` columns."""
@@ -36,3 +42,18 @@ def with_audit(rows: DataFrame, stamp: Stamp) -> DataFrame:
 def with_load_numbers(rows: DataFrame, stamp: Stamp) -> DataFrame:
     """Add the numbers of the load that inserted a row and of the one that last wrote it."""
     return rows.selectExpr("*", *(f"{stamp.load_no} AS {name}" for name in LOAD_COLUMNS))
+
+
+def updated_where(
+    rows: DataFrame, condition: str, values: dict[str, str], stamp: Stamp
+) -> DataFrame:
+    """Set columns, and any update audit, in the rows that meet a condition. Column tags stay."""
+    changes = values | stamp.values(UPDATED)
+    return rows.select(
+        [
+            expr(f"if({condition}, {changes[name]}, {name})").alias(name, metadata=column.metadata)
+            if name in changes
+            else col(name)
+            for name, column in zip(rows.columns, rows.schema)
+        ]
+    )

@@ -7,7 +7,7 @@ from pyspark.sql.functions import col, expr, lit
 from pyspark.sql.types import StructType
 
 from starforge.operators.audit import INSERTED, UPDATED
-from starforge.operators.joins import broadcast_if_small, join_null_safe
+from starforge.operators.joins import broadcast_if_small, join_null_safe, narrowed_to
 from starforge.sources.schemas import schema_differences
 from starforge.sources.scratch import materialize
 from starforge.sources.tables import Table
@@ -46,17 +46,29 @@ def classify_changes(
     return _retain(classified, UPDATED, "action = 'unchanged'").drop("_stored")
 
 
+def matching_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that the batch has keys for. Hardly any others are shuffled."""
+    batch_keys = batch.selectExpr(*keys)
+    return join_null_safe(narrowed_to(stored, batch_keys, *keys), batch_keys, keys, "semi")
+
+
 def merge_into(
-    table: Table, batch: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    keep: Sequence[str] = (),
+    progress: dict | None = None,
+    replaced: DataFrame | None = None,
 ) -> None:
     """Upsert a batch into a partitioned table, rewriting only the partitions that it touches.
 
     These include the old partition of a row that moves. Replaced rows pass their ``keep`` columns
     on. If the batch has other columns or types than the table, the whole table follows the batch.
+    A caller that has the ``replaced`` rows at hand spares the search for them.
     """
     table.recover()
     if not table.is_complete():
-        table.overwrite(batch)
+        table.overwrite(batch, progress)
         return
 
     layout = table.layout
@@ -66,9 +78,10 @@ def merge_into(
     if reshaped:
         stored = sync_columns(stored, batch.schema)
 
-    located = stored.selectExpr(*keys, layout.partition, *keep)
-    batch_keys = broadcast_if_small(batch.selectExpr(*keys))
-    replaced = broadcast_if_small(materialize(join_null_safe(located, batch_keys, keys, "semi")))
+    located = (*keys, layout.partition, *keep)
+    if replaced is None:
+        replaced = materialize(matching_rows(stored.selectExpr(*located), batch, keys))
+    replaced = broadcast_if_small(replaced.selectExpr(*located))
 
     partitions = None
     if not reshaped:
@@ -79,7 +92,7 @@ def merge_into(
     paired = join_null_safe(batch, _packed(replaced, keys), keys, "left")
     written = _retain(paired, keep, "_stored IS NOT NULL").drop("_stored")
     untouched = join_null_safe(stored, replaced.selectExpr(*keys), keys, "left_anti")
-    table.rewrite(written.unionByName(untouched), partitions)
+    table.rewrite(written.unionByName(untouched), partitions, progress)
 
 
 def _packed(stored: DataFrame, keys: Sequence[str]) -> DataFrame:

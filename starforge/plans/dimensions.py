@@ -43,11 +43,12 @@ def dim_store(purchased: DataFrame) -> DataFrame:
     return stores.selectExpr(f"{surrogate_key('store_id')} AS store_key", "store_id")
 
 
-def bridge_store_domain(store_hosts: DataFrame, stores: DataFrame) -> DataFrame:
-    """The many-to-many links between stores and the hosts that they sell on."""
-    keys = stores.selectExpr("store_id", "store_key")
-    links = join_lookup(store_hosts, keys, ["store_id"], "inner")
-    return links.selectExpr("store_key", "store_id", "domain")
+def bridge_store_domain(store_hosts: DataFrame) -> DataFrame:
+    """The many-to-many links between stores and the hosts that they sell on.
+
+    Every such store is in ``dim_store``, whose key follows from the id, so no join is needed.
+    """
+    return store_hosts.selectExpr(f"{surrogate_key('store_id')} AS store_key", "store_id", "domain")
 
 
 def dim_currency(lines: DataFrame, currency_names: DataFrame) -> DataFrame:
@@ -85,6 +86,24 @@ def dim_customer(observations: DataFrame) -> DataFrame:
     return privacy.tag(with_member(versions, UNKNOWN_CUSTOMER), "email_address", privacy.EMAIL)
 
 
+def newest_histories(versions: DataFrame, generation: str) -> DataFrame:
+    """Of several histories of a customer, that of the greatest ``generation``, counted from 0."""
+    renewed = versions.where(f"{generation} > 0").groupBy("customer_id")
+    newest = renewed.agg(expr(f"max({generation}) AS _newest"))
+    holds = f"customer_key = {UNKNOWN_KEY} OR {generation} = coalesce(_newest, 0)"
+    return join_lookup(versions, newest, ["customer_id"]).where(holds).select(versions.columns)
+
+
+def current_customers(sightings: DataFrame) -> DataFrame:
+    """Per customer, the span of all ``first_seen`` and ``last_seen``, and the email at its end."""
+    customers = sightings.groupBy("customer_id").agg(
+        expr("max(struct(last_seen, email_address)).email_address AS email_address"),
+        expr("min(first_seen) AS first_seen"),
+        expr("max(last_seen) AS last_seen"),
+    )
+    return privacy.tag(customers, "email_address", privacy.EMAIL)
+
+
 def customer_versions_at_purchase(observations: DataFrame) -> DataFrame:
     """For each customer and time of purchase, the ``dim_customer`` version that holds it."""
     return (
@@ -137,6 +156,13 @@ def price_history(staged_recrawls: DataFrame) -> DataFrame:
     )
 
 
+def with_later_lookups(lookups: DataFrame, updates: DataFrame) -> DataFrame:
+    """IP lookups in which the rows of each IP's latest update replace all its older ones."""
+    latest = updates.groupBy("ip").agg(expr("max(looked_up_at) AS looked_up_at"))
+    newer = join_lookup(updates, latest, ["ip", "looked_up_at"], "left_semi").drop("looked_up_at")
+    return join_lookup(lookups, latest, ["ip"], "left_anti").unionByName(newer)
+
+
 def dim_location(ip_locations: DataFrame) -> DataFrame:
     """One row per place, with the greatest of its spellings, and the unknown member."""
     places = ip_locations.groupBy("location_key").agg(

@@ -7,7 +7,7 @@ from pyspark.sql.functions import expr
 
 from starforge.functions.dates import date_key, from_month_day_year
 from starforge.functions.keys import or_unknown, surrogate_key
-from starforge.functions.money import mean_price, total_amount, total_quantity
+from starforge.functions.money import AMOUNT, line_amount, mean_price
 from starforge.functions.ordering import fields_of, least_row
 from starforge.functions.text import unless_blank
 from starforge.operators import privacy
@@ -52,6 +52,18 @@ FACT_COLUMNS = (
     "unit_price_usd",
     "sales_usd_price",
 )
+# What the stored fact keeps besides, so that lines can be added to a row without its old ones.
+MERGE_COLUMNS = ("user_id_db", "store_id", "line_count", "totals")
+
+# The exact sums behind an order line's measures: what each line adds, and the sum's type.
+_TOTALS = {
+    "lines": ("1", "BIGINT"),
+    "quantity": ("CAST(order_qty AS DECIMAL(19, 0))", "DECIMAL(29, 0)"),
+    "priced": ("int(unit_price IS NOT NULL)", "BIGINT"),
+    "prices": ("unit_price", "DECIMAL(27, 2)"),
+    "billed": ("int(unit_price IS NOT NULL AND order_qty IS NOT NULL)", "BIGINT"),
+    "amount": (line_amount("order_qty", "unit_price"), "DECIMAL(38, 2)"),
+}
 
 
 def collapse_order_lines(
@@ -62,22 +74,40 @@ def collapse_order_lines(
     The amount sums quantity times price line by line, so it need not equal the summed quantity
     times the mean price.
     """
+    return mergeable_order_lines(lines, attributes).drop("totals")
+
+
+def mergeable_order_lines(
+    lines: DataFrame, attributes: tuple[str, ...] = LINE_ATTRIBUTES
+) -> DataFrame:
+    """The rows of ``collapse_order_lines`` with the ``totals`` that ``add_order_lines`` needs."""
+    sums = {name: f"try_sum({term})" for name, (term, _) in _TOTALS.items()}
+    return _order_lines(lines, attributes, sums)
+
+
+def add_order_lines(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The mergeable order lines that the cart lines behind both inputs would give together."""
+    columns = (*LINE_KEY, *LINE_ATTRIBUTES, "totals")
+    sums = {name: f"try_sum(totals.{name})" for name in _TOTALS}
+    overflowed = "bool_or(totals.billed > 0 AND totals.amount IS NULL)"
+    sums["amount"] = f"if({overflowed}, NULL, {sums['amount']})"
+    both = earlier.selectExpr(*columns).union(later.selectExpr(*columns))
+    return _order_lines(both, LINE_ATTRIBUTES, sums)
+
+
+def _order_lines(rows: DataFrame, attributes: tuple[str, ...], sums: dict[str, str]) -> DataFrame:
+    totals = (f"try_cast({sums[name]} AS {kind}) AS {name}" for name, (_, kind) in _TOTALS.items())
     return (
-        lines.groupBy(*LINE_KEY)
-        .agg(
-            expr("count(*) AS line_count"),
-            expr(f"{least_row(*attributes)} AS first_line"),
-            expr(f"{total_quantity('order_qty')} AS order_qty"),
-            expr(f"{mean_price('unit_price')} AS unit_price"),
-            expr(f"{total_amount('order_qty', 'unit_price')} AS sales_amount"),
-        )
+        rows.groupBy(*LINE_KEY)
+        .agg(expr(f"{least_row(*attributes)} AS first_line"), *map(expr, totals))
         .selectExpr(
             *LINE_KEY,
-            "line_count",
+            "lines AS line_count",
             *fields_of("first_line", *attributes),
-            "order_qty",
-            "unit_price",
-            "sales_amount",
+            "try_cast(quantity AS BIGINT) AS order_qty",
+            f"{mean_price('prices', 'priced')} AS unit_price",
+            f"try_cast(amount AS {AMOUNT}) AS sales_amount",
+            f"struct({', '.join(_TOTALS)}) AS totals",
         )
     )
 

@@ -7,8 +7,9 @@ either. Attributes come from the natural keys, and a large lookup is joined only
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from starforge.functions.keys import UNKNOWN_KEY
 from starforge.functions.text import has_text, unless_blank
-from starforge.operators.joins import is_small, join_lookup
+from starforge.operators.joins import broadcast_if_small, is_small, join_lookup
 from starforge.plans import facts, staging
 from starforge.plans.calendar import DAY_ATTRIBUTES
 from starforge.plans.dimensions import UNDEFINED, UNKNOWN_PRODUCT, with_currency_name
@@ -48,6 +49,38 @@ def mart(
     return rows
 
 
+def revenue_totals(models: Models, *, products: bool = False, countries: bool = False) -> DataFrame:
+    """The mart's ``sales_usd_price`` and ``row_count`` per catalog product, country, or both.
+
+    Sales are summed before each lookup, so a hot product or IP meets it as few rows, and the events
+    are scanned once however large the lookups are.
+    """
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        sums = (expr(f"sum({name}) AS {name}") for name in ("sales_usd_price", "row_count"))
+        return rows.groupBy(*["source_product_id"] * products, *keys).agg(*sums)
+
+    def joined(totals: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+        if products and not is_small(lookup):
+            return join_lookup(materialize(totals), lookup, [key])
+        return totals.join(broadcast_if_small(lookup), key, "left")
+
+    attributes = (*facts.SALE_ATTRIBUTES, "ip_address") if countries else facts.SALE_ATTRIBUTES
+    totals = sales(models, attributes).selectExpr("*", "1 AS row_count")
+    if countries:
+        for lookup, key, value in (
+            (models.ip_places, "ip_address", "location_key"),
+            (models.dim_location, "location_key", "country_name"),
+        ):
+            totals = joined(summed(totals, key), lookup.select(key, value), key)
+            totals = totals.fillna({"location_key": UNKNOWN_KEY})
+    totals = summed(totals, *["country_name"] * countries)
+    if not products:
+        return totals
+    catalog = broadcast_if_small(models.dim_product.select("product_id", "product_name"))
+    return totals.withColumnRenamed("source_product_id", "product_id").join(catalog, "product_id")
+
+
 def customer_sales(models: Models) -> DataFrame:
     """The fact's rows that have a customer and a day, with ``customer_id`` and ``full_date``.
 

@@ -74,6 +74,16 @@ class Models:
         shared["purchases"] = shared.checkout_lines.where("cart_index = 0")
         return shared
 
+    def for_mart_alone(self) -> Models:
+        """Fresh models whose fact is computed now, in one scan, with just what the mart needs."""
+        alone = Models(self.sources, self.calendar)
+        alone.precompute("anonymous_sales", "dim_location")
+        alone["fact_sales"] = sales = alone.anonymous_sales
+        alone["dim_store"] = dimensions.dim_store(sales)
+        alone["dim_currency"] = dimensions.dim_currency(sales, self.sources["currency_names"])
+        alone.precompute("dim_store", "dim_currency")
+        return alone
+
     def publish_view(self, name: str) -> DataFrame:
         """Make a model available to SQL in this session under its name, and return the view."""
         self[name].createOrReplaceTempView(name)
@@ -103,25 +113,31 @@ class Models:
         observations = dimensions.customer_observations(self.purchases)
         return dimensions.customer_versions_at_purchase(observations)
 
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        """The checkout lines merged to one row per order and product."""
+        return facts.mergeable_order_lines(self.checkout_lines)
+
     @cached_property
     def anonymous_sales(self) -> DataFrame:
         """The sales fact without its costliest column, ``customer_key``. Enough for the mart."""
-        return self.keyed_sales_of(self.checkout_lines, "product_key", "location_key")
+        return self.keyed_sales_of(self.order_lines, "product_key", "location_key")
 
-    def keyed_sales_of(self, lines: DataFrame, *keys: str) -> DataFrame:
-        """Any checkout lines merged, converted and keyed, with only the named keys looked up.
+    def keyed_sales_of(self, order_lines: DataFrame, *keys: str) -> DataFrame:
+        """Any order lines as fact rows, with only the named keys looked up.
 
         If a lookup may be too large to broadcast, all inputs are computed now. That tells the
         joins their true sizes, and spares the searches for hot keys from computing them again.
         """
         lookups = self._key_lookups(keys)
-        order_lines = facts.collapse_order_lines(lines)
         if not all(map(joins.is_small, lookups)):
             order_lines = materialize(order_lines)
             needed = self.narrowed_to(order_lines)._key_lookups(keys)
             lookups = concurrently(self.spark, materialize, needed)
         keyed = facts.with_keys(order_lines, dict(zip(keys, lookups)), self.calendar)
-        return facts.with_dollars(keyed, self.sources["exchange_rates"])
+        sales = facts.with_dollars(keyed, self.sources["exchange_rates"])
+        stored = (*facts.FACT_COLUMNS, *facts.MERGE_COLUMNS)
+        return sales.selectExpr(*(name for name in stored if name in sales.columns))
 
     def narrowed_to(self, order_lines: DataFrame) -> Models:
         """Models for keying only these order lines, so a small batch causes small shuffles."""
@@ -135,9 +151,9 @@ class Models:
     def _key_lookups(self, keys: tuple[str, ...]) -> list[DataFrame]:
         return [self[_HOLDER[key]].selectExpr(*facts.LOOKED_UP_BY[key], key) for key in keys]
 
-    def fact_rows_of(self, lines: DataFrame) -> DataFrame:
-        """Any checkout lines as rows of the sales fact, keyed by the dimensions of these models."""
-        return self.keyed_sales_of(lines, *facts.LOOKED_UP_BY).selectExpr(*facts.FACT_COLUMNS)
+    def fact_rows_of(self, order_lines: DataFrame) -> DataFrame:
+        """Any order lines as rows of the sales fact, keyed by the dimensions of these models."""
+        return self.keyed_sales_of(order_lines, *facts.LOOKED_UP_BY)
 
     def mart_rows_of(self, fact: DataFrame) -> DataFrame:
         """Any fact rows as mart rows, described by the dimensions of these models."""
@@ -185,7 +201,7 @@ class Models:
 
     @cached_property
     def bridge_store_domain(self) -> DataFrame:
-        return dimensions.bridge_store_domain(self.stg_store_hosts, self.dim_store)
+        return dimensions.bridge_store_domain(self.stg_store_hosts)
 
     @cached_property
     def fact_exchange_rate(self) -> DataFrame:
@@ -194,7 +210,7 @@ class Models:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return self.fact_rows_of(self.checkout_lines)
+        return self.fact_rows_of(self.order_lines)
 
     @cached_property
     def mart_sales(self) -> DataFrame:

@@ -126,15 +126,18 @@ def with_unit_price(items: DataFrame) -> DataFrame:
 
 
 def checkout_lines(
-    events: DataFrame, url_currency: DataFrame, currency_rules: DataFrame
+    events: DataFrame, url_currency: DataFrame, currency_rules: DataFrame, *also: str
 ) -> DataFrame:
-    """One row per purchased item, with its event's id, a numeric price and an ISO currency."""
+    """One row per purchased item, with its event's id, a numeric price and an ISO currency.
+
+    ``also`` names further columns of the events to keep.
+    """
     return (
         cart_items(events)
         .transform(with_currency_symbol, url_currency)
         .transform(with_unit_price)
         .transform(with_currency_code, currency_rules)
-        .selectExpr("event_id", *CHECKOUT_LINE_COLUMNS)
+        .selectExpr("event_id", *CHECKOUT_LINE_COLUMNS, *also)
     )
 
 

@@ -66,11 +66,9 @@ def event_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Control totals that show whether anything is lost or doubled from raw carts to the mart."""
-    models = Models(Sources(spark, source_dir))
-    models.precompute("anonymous_sales", "dim_currency", "dim_store", "dim_location")
-    fact = models.anonymous_sales
+    models = Models(Sources(spark, source_dir)).for_mart_alone()
     return profiles.control_totals(
-        models.sources["raw_events"], models.stg_checkout_lines, fact, models.mart_rows_of(fact)
+        models.sources["raw_events"], models.checkout_lines, models.fact_sales, models.mart_sales
     )
 
 

@@ -24,7 +24,8 @@ def revenue_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dollar revenue per buyer's country, with unresolved places as groups of their own."""
-    return dashboard.revenue_by(live.mart(_models(spark, source_dir), places=True), "country_name")
+    totals = live.revenue_totals(_models(spark, source_dir), countries=True)
+    return totals.withColumnRenamed("sales_usd_price", "revenue_usd")
 
 
 def revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,13 +41,13 @@ def sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten catalog products that earn the most."""
-    return dashboard.top_products(live.mart(_models(spark, source_dir), products=True))
+    return dashboard.top_products(live.revenue_totals(_models(spark, source_dir), products=True))
 
 
 def top_products_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three catalog products that earn the most in each country."""
-    mart = live.mart(_models(spark, source_dir), products=True, places=True)
-    return dashboard.top_products(mart, k=3, per=("country_name",))
+    totals = live.revenue_totals(_models(spark, source_dir), products=True, countries=True)
+    return dashboard.top_products(totals, k=3, per=("country_name",))
 
 
 def revenue_without_outliers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,3 +25,11 @@ def build_session(
     """Start or join a session. Without a master, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("starforge").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def own_session(spark: SparkSession) -> SparkSession:
+    """A new session that starts with this one's settings, and shares no views or later settings."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

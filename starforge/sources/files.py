@@ -1,16 +1,20 @@
 """Small notes and private folders on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a location. PySpark has no API for these."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    # Locally a checksum lies in a second file, which could not be renamed in the same step.
+    is_local = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system, location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,6 +29,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literally(path: str) -> str:
+    """A path for Spark's readers in which no character acts as a wildcard."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of each data file of a table."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.drop("content")
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly inside one, which need not exist."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().toString() for entry in entries if entry.isDirectory()]
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a small file."""
     file_system, location = _locate(spark, path)
@@ -36,20 +58,31 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_note(spark: SparkSession, path: str, note: Any) -> None:
-    """Store a small JSON value."""
-    write_bytes(spark, path, json.dumps(note).encode())
+    """Store a small JSON value. It gets its name once complete, so a stop leaves the older one."""
+    draft_path = f"{path}.draft"
+    write_bytes(spark, draft_path, json.dumps(note).encode())
+    (file_system, draft), (_, location) = _locate(spark, draft_path), _locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        if not file_system.rename(draft, location):
+            raise OSError(f"could not rename {draft_path}")
+        return
+    # Elsewhere, only Hadoop's newer interface renames onto an existing file.
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    store = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    store.rename(draft, location, options)
 
 
 def read_note(spark: SparkSession, path: str) -> Any:
-    """The stored JSON value; None if there is none, or if its writer was cut off."""
+    """The stored JSON value; None if there is none. A damaged note is an error."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
-    except json.JSONDecodeError:
-        return None
     finally:
         stream.close()
 

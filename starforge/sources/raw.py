@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import lit, xxhash64
 
 from starforge.functions.dates import timestamp_literal
+from starforge.sources.files import list_files, literally
 from starforge.sources.schemas import SCHEMAS, require_schema
 
 
 class Sources:
-    """The raw tables of a folder, each a file or folder ``<name>.parquet``, looked up by name."""
+    """The raw tables of a folder, each a file or folder ``<name>.parquet``, looked up by name.
 
-    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
+    With ``events_where``, only the events that meet that SQL condition are seen.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, events_where: str | None = None, **given: DataFrame
+    ):
         self.spark = spark
         self.folder = str(folder)
-        self._tables = given
+        self.events_where = events_where
+        self._given = given
+        self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            rows = self._given[name] if name in self._given else self._read(name, self.path(name))
+            filtered = name == "raw_events" and self.events_where
+            self._tables[name] = rows.where(self.events_where) if filtered else rows
         return self._tables[name]
 
     def path(self, name: str) -> str:
@@ -31,11 +42,32 @@ class Sources:
 
     def replace(self, **tables: DataFrame) -> Sources:
         """The same sources, except that the named tables are the given DataFrames."""
-        return Sources(self.spark, self.folder, **{**self._tables, **tables})
+        return Sources(self.spark, self.folder, self.events_where, **{**self._given, **tables})
 
     def with_events_where(self, condition: str) -> Sources:
         """The same sources with only the events that meet a SQL condition."""
-        return self.replace(raw_events=self["raw_events"].where(condition))
+        both = f"({self.events_where}) AND ({condition})" if self.events_where else condition
+        return Sources(self.spark, self.folder, both, **self._given)
+
+    def event_files(self) -> dict[int, str] | None:
+        """The path of each event file, by a digest that changes whenever the file's events may.
+
+        None if the events were given as a DataFrame.
+        """
+        if "raw_events" in self._given:
+            return None
+        digest = xxhash64("path", "length", "modificationTime", lit(self.events_where))
+        files = list_files(self.spark, self.path("raw_events"))
+        return dict(files.select(digest, "path").collect())
+
+    def with_event_files(self, paths: Collection[str]) -> Sources:
+        """The same sources with only the events of some files."""
+        if not paths:
+            return self.with_events_where("false")
+        return self.replace(raw_events=self._read("raw_events", *map(literally, paths)))
+
+    def _read(self, name: str, *paths: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
     def verify(self, name: str) -> None:
         """Refuse a stored table that lacks a declared column or holds it in another type.

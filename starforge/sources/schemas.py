@@ -58,14 +58,15 @@ _PRODUCTS = columns(
 )
 
 _RATES = columns(currency_code=TEXT, rate_to_usd=T.DecimalType(12, 6), rate_date=TEXT, source=TEXT)
+_PLACES = columns(ip=TEXT, country_code=TEXT, country_name=TEXT, region_name=TEXT, city_name=TEXT)
 
 SCHEMAS = {
     "raw_events": _EVENTS,
     "raw_products": _PRODUCTS,
     "product_recrawls": T.StructType([*_PRODUCTS, T.StructField("crawled_at", TIMESTAMP)]),
-    "raw_ip_locations": columns(
-        ip=TEXT, country_code=TEXT, country_name=TEXT, region_name=TEXT, city_name=TEXT
-    ),
+    "raw_ip_locations": _PLACES,
+    "ip_location_updates": T.StructType([*_PLACES, T.StructField("looked_up_at", TIMESTAMP)]),
+    "erasure_requests": columns(request_id=INTEGER, user_id_db=TEXT, requested_at=TIMESTAMP),
     "url_currency": columns(current_url=TEXT, product_currency=TEXT),
     "exchange_rates": _RATES,
     "exchange_rate_history": _RATES,

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
+from starforge.concurrency import concurrently
 from starforge.functions.text import quoted
 from starforge.sources.files import OwnFolder, read_note, write_note
 from starforge.sources.schemas import Difference, SchemaMismatch, require_schema
 
 # Spark's name for the partition of null values.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A column of this name tells a rewrite which rows share a file, by number from 0. It is not stored.
+FILE_NUMBER = "_file_number"
 
 
 class IncompleteTable(RuntimeError):
@@ -31,6 +34,11 @@ class Layout:
     partition_value: str
     cluster_by: tuple[str, ...] = ()
 
+    @property
+    def partition_name(self) -> str:
+        """SQL: the name of a row's partition."""
+        return f"coalesce(CAST({self.partition} AS STRING), '{NULL_PARTITION}')"
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition column."""
         return rows.withColumn(self.partition, expr(self.partition_value))
@@ -38,50 +46,29 @@ class Layout:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows in storage order. Ranges let a large partition be written by many tasks."""
         order = (self.partition, *self.cluster_by)
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        if FILE_NUMBER not in rows.columns:
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        (last,) = rows.selectExpr(f"coalesce(max({FILE_NUMBER}), 0)").first()
+        dealt = rows.repartitionById(last + 1, FILE_NUMBER)
+        return dealt.drop(FILE_NUMBER).sortWithinPartitions(*order)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions that hold the rows."""
-        return {name for (name,) in rows.selectExpr(self._name).distinct().collect()}
+        """The names of the partitions that hold the rows: as many as folders that Spark lists."""
+        return {name for (name,) in rows.selectExpr(self.partition_name).distinct().collect()}
 
     def within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         """The rows of the named partitions. Of a stored table, no others are read."""
         if not partitions:
             return rows.limit(0)
-        return rows.where(f"{self._name} IN ({', '.join(map(quoted, partitions))})")
-
-    @property
-    def _name(self) -> str:
-        return f"coalesce(CAST({self.partition} AS STRING), '{_NULL_PARTITION}')"
-
-
-class DeliveryLog:
-    """Rows kept by the number of the delivery that brought them, in the column ``load_no``.
-
-    Recording a delivery again replaces it, so a replay never doubles rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def record(self, load_no: int, rows: DataFrame, *partition_by: str) -> None:
-        """Store one delivery as it lies, without a shuffle."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(f"{self.path}/load_no={load_no}")
-
-    def read(self, schema: StructType) -> DataFrame:
-        """The rows of all deliveries, given their columns."""
-        numbered = StructType(list(schema)).add("load_no", "integer")
-        return self.spark.read.schema(numbered).parquet(self.path)
+        return rows.where(f"{self.partition_name} IN ({', '.join(map(quoted, partitions))})")
 
 
 class Table:
     """The table ``folder/name``, with an optional layout and an optional schema contract.
 
     Its schema is noted beside the data once a write has finished, so the note marks the table as
-    complete and keeps column tags and types even when there are no rows. Incremental loads keep the
-    inputs that they may need again in ``deliveries``.
+    complete and keeps column tags and types even when there are no rows. A load may add its
+    ``progress`` to the note, which then changes together with the rows or not at all.
     """
 
     def __init__(
@@ -97,40 +84,62 @@ class Table:
         self.layout = layout
         self.contract = contract
         self.path = f"{folder}/{name}"
-        self.deliveries = DeliveryLog(spark, f"{folder}/_deliveries/{name}")
-        self._schema_note = f"{self.path}/_schema.json"
-        self._staging = f"{folder}/_staging/{name}"
-        self._pending_note = f"{self._staging}/pending.json"
+        self.staging = f"{folder}/_staging/{name}"
+        self._note = f"{self.path}/_table.json"
+        self._pending_note = f"{self.staging}/pending.json"
 
     def is_complete(self) -> bool:
         """Whether the table exists and its last write has finished."""
-        return self._complete_schema() is not None
+        return not self._pending() and read_note(self.spark, self._note) is not None
 
     def read(self) -> DataFrame:
         """The stored rows, with the partition column if there is one."""
-        schema = self._complete_schema()
-        if schema is None:
+        pending, note = self._pending(), read_note(self.spark, self._note)
+        if pending and pending["partitions"] is None:
+            return self._staged_rows(pending)
+        if pending or note is None:
             raise IncompleteTable(f"{self.path} is missing or half written; run its job again")
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table with rows that are not computed from it."""
+    def progress(self) -> dict:
+        """What the last finished load has noted; nothing if there was none."""
+        return (read_note(self.spark, self._note) or {}).get("progress", {})
+
+    def overwrite(self, rows: DataFrame, progress: dict | None = None) -> None:
+        """Replace the table and its progress. If computing the rows fails, neither changes."""
+        if self._pending() or self.is_complete():
+            self.rewrite(rows, progress=progress or {})
+            return
         rows = self._admit(rows)
-        if read_note(self.spark, self._pending_note):
-            write_note(self.spark, self._schema_note, None)
-            write_note(self.spark, self._pending_note, None)
-        self._write_all(rows)
+        _overwrite(self.path, rows, self.layout, "static")
+        self._finish(rows, progress or {})
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+    def append(self, rows: DataFrame, replace_partitions: bool = False) -> None:
+        """Add rows to their partitions, or put them in their place, as they lie: unshuffled."""
+        self.recover()
+        rows = self._admit(rows)
+        writer = rows.write.partitionBy(self.layout.partition)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite" if replace_partitions else "append").parquet(self.path)
+        self._finish(rows, self.progress())
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        progress: dict | None = None,
+    ) -> None:
         """Replace the named partitions, or the whole table, with rows that may be computed from it.
 
         The rows are first staged beside the table. A stop before that is done leaves the table as
         it was; after a later stop, ``recover`` finishes the work from the staged rows.
         """
+        rows = self._admit(rows)
         if partitions is not None and not partitions:
+            if progress is not None:
+                self._finish(self.read(), progress)
             return
-        rows = self._admit(rows)
-        staged = OwnFolder(self.spark, self._staging, "rows")
+        staged = OwnFolder(self.spark, self.staging, "rows")
         try:
             rows.write.mode("append").parquet(staged.path)
         except Exception:
@@ -140,6 +149,7 @@ class Table:
             "folder": staged.path.rsplit("/", 1)[1],
             "schema": rows.schema.jsonValue(),
             "partitions": None if partitions is None else sorted(partitions),
+            "progress": self.progress() if progress is None else progress,
         }
         write_note(self.spark, self._pending_note, pending)
         self.recover()
@@ -147,22 +157,23 @@ class Table:
 
     def recover(self) -> None:
         """Finish a rewrite that is staged but not fully published. Loads call this first."""
-        pending = read_note(self.spark, self._pending_note)
+        pending = self._pending()
         if not pending:
             return
-        reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
-        rows = reader.parquet(f"{self._staging}/{pending['folder']}")
+        rows = self._staged_rows(pending)
         if pending["partitions"] is None:
-            self._write_all(rows)
+            _overwrite(self.path, rows, self.layout, "static")
         else:
             self._write_partitions(rows, set(pending["partitions"]))
+        self._finish(rows.drop(FILE_NUMBER), pending["progress"])
         write_note(self.spark, self._pending_note, None)
 
-    def _complete_schema(self) -> StructType | None:
-        schema = read_note(self.spark, self._schema_note)
-        if not schema or read_note(self.spark, self._pending_note):
-            return None
-        return StructType.fromJson(schema)
+    def _pending(self) -> dict | None:
+        return read_note(self.spark, self._pending_note)
+
+    def _staged_rows(self, pending: dict) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
+        return reader.parquet(f"{self.staging}/{pending['folder']}")
 
     def _admit(self, rows: DataFrame) -> DataFrame:
         if self.contract is not None:
@@ -173,17 +184,20 @@ class Table:
             raise SchemaMismatch(self.name, [Difference("missing_column", c) for c in missing])
         return self.layout.assign(rows)
 
-    def _write_all(self, rows: DataFrame) -> None:
-        _overwrite(self.path, rows, self.layout, "static")
-        write_note(self.spark, self._schema_note, rows.schema.jsonValue())
+    def _finish(self, rows: DataFrame, progress: dict) -> None:
+        note = {"schema": rows.schema.jsonValue(), "progress": progress}
+        write_note(self.spark, self._note, note)
 
     def _write_partitions(self, rows: DataFrame, partitions: set[str]) -> None:
         _overwrite(self.path, rows, self.layout, "dynamic")
-        # A dynamic overwrite passes over partitions that have lost their last row.
         column = self.layout.partition
-        for emptied in partitions - self.layout.partitions_of(rows):
-            nothing = rows.drop(column).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={emptied}")
+
+        # A dynamic overwrite passes over partitions that have lost their last row.
+        def empty(name: str) -> None:
+            nothing = rows.drop(column, FILE_NUMBER).limit(0)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={name}")
+
+        concurrently(self.spark, empty, partitions - self.layout.partitions_of(rows))
 
 
 def _overwrite(path: str, rows: DataFrame, layout: Layout | None, mode: str) -> None:

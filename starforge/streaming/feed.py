@@ -1,57 +1,33 @@
 """Event files as a stream."""
 
-import math
-import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from starforge.sources.files import read_note, write_note
-from starforge.sources.raw import Sources
+from starforge.sources.files import literally
 from starforge.sources.schemas import SCHEMAS
-from starforge.sources.scratch import SHORT_LIVED
 
-StreamJob = Callable[[DataFrame], DataStreamWriter]
+FILES_PER_BATCH = 1000
 
 # By default Spark ignores files that are a week older than the newest one that it has seen.
 _NEVER_TOO_OLD = "36500d"
-_FILES_OF_A_COPY = 8
-_MOST_FILES_PER_BATCH = 10_000
-_GLOB = re.compile(r"[][{}*?\\]")
 
 
 def event_stream(
-    spark: SparkSession, folder: str, files_per_batch: int, file_pattern: str = "*"
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files of a folder as a stream of events with their declared schema.
-
-    File names must be free of brackets, braces and wildcards: Spark 4.1 reads such files several
-    times when more than one of them falls into a batch.
-    """
-    reader = spark.readStream.schema(SCHEMAS["raw_events"]).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD, pathGlobFilter=file_pattern
-    )
-    return reader.parquet(str(folder))
-
-
-@contextmanager
-def small_state(spark: SparkSession, partitions: int = 8) -> Iterator[None]:
-    """Give streams that start in this block a state store of few partitions.
-
-    Spark takes their number from the session's shuffle setting and writes a file for each in every
-    batch, which for a few thousand totals costs far more than computing them.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    usual = int(spark.conf.get(setting))
-    spark.conf.set(setting, min(usual, partitions))
-    try:
-        yield
-    finally:
-        if usual > partitions:
-            spark.conf.set(setting, usual)
+    """The Parquet file or folder at a path, in place, as a stream of events."""
+    schema, path = SCHEMAS["raw_events"], str(path).rstrip("/")
+    files = map(unquote, spark.read.schema(schema).parquet(path).inputFiles())
+    # Spark 4.1 reads files with wildcards in their names several times if they share a batch.
+    if any(file != literally(file) for file in files):
+        files_per_batch = 1
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD)
+    # A stream refuses the path of a single file, but not a pattern that matches only that.
+    parent, slash, name = path.rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -61,36 +37,3 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def replay(sources: Sources, job: StreamJob, work_dir: str, batches: int = 3) -> None:
-    """Feed the stored event log through a streaming job in ``batches`` batches, or more if huge.
-
-    A first run takes a single file, so that a mistake shows before much is written. A second run
-    then starts from the saved progress and takes the rest.
-    """
-    spark = sources.spark
-    folder = _streamable_folder(sources, work_dir, batches)
-    files = spark.read.schema(SCHEMAS["raw_events"]).parquet(folder).inputFiles()
-    catch_up(job(event_stream(spark, folder, 1, unquote(min(files).rsplit("/", 1)[1]))))
-    files_per_batch = min(math.ceil(len(files) / max(batches - 1, 1)), _MOST_FILES_PER_BATCH)
-    catch_up(job(event_stream(spark, folder, files_per_batch)))
-
-
-def _streamable_folder(sources: Sources, work_dir: str, batches: int) -> str:
-    """The event log's own folder if it has enough plainly named files; else a copy, made once."""
-    events = sources["raw_events"]
-    copy, note = f"{work_dir}/events", f"{work_dir}/events.json"
-    copied_rows = read_note(sources.spark, note)
-    files = [unquote(file) for file in events.inputFiles()]
-    if copied_rows is None and len(files) >= batches and not any(map(_GLOB.search, files)):
-        return sources.path("raw_events")
-
-    rows = events.count()
-    if copied_rows is None:
-        writer = events.write.options(maxRecordsPerFile=math.ceil(rows / _FILES_OF_A_COPY))
-        writer.options(**SHORT_LIVED).mode("overwrite").parquet(copy)
-        write_note(sources.spark, note, rows)
-    elif copied_rows != rows:
-        raise RuntimeError(f"the event log has changed since it was copied to {copy}")
-    return copy

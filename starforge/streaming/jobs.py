@@ -4,29 +4,26 @@ No job drops late events, so none has a watermark. Only totals per hour or day a
 state store; whatever grows with the events is kept in tables. Every sink gives the same table when
 a batch is replayed after a stop.
 
-Start the two jobs that keep totals inside ``feed.small_state``.
+Start the two jobs that keep totals in a ``small_state_session``.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr, lit
 from pyspark.sql.streaming import DataStreamWriter
 
-from starforge.functions.dates import is_epoch_second, period_number, utc_day, week_start
+from starforge.functions.dates import is_epoch_second, period_number, utc_day
 from starforge.functions.money import total_amount, total_quantity
-from starforge.operators import privacy
-from starforge.operators.audit import INSERTED, Stamp, with_audit
-from starforge.operators.joins import broadcast_if_small, join_lookup
-from starforge.operators.merge import merge_into
+from starforge.operators.audit import Stamp
+from starforge.operators.joins import broadcast_if_small, join_lookup, narrowed_to
 from starforge.plans import dimensions, staging
-from starforge.plans.facts import FACT_KEY
 from starforge.plans.models import Models
+from starforge.session import own_session
 from starforge.sources.raw import Sources
 from starforge.sources.scratch import materialize, scratch_scope
-from starforge.sources.tables import DeliveryLog, Layout
-from starforge.warehouse.loads import BY_CUSTOMER, lines_to_recompute
-from starforge.warehouse.store import FACT_LAYOUT, Warehouse
+from starforge.warehouse.loads import add_lines
+from starforge.warehouse.store import Warehouse
 
 LINES_TABLE = "live_checkout_lines"
 FACT_TABLE = "live_fact_sales"
@@ -35,32 +32,46 @@ EVENTS_TABLE = "live_events"
 CUSTOMERS_TABLE = "live_customers"
 LATENESS_TABLE = "live_lateness"
 
-_BY_ARRIVAL = Layout("received_week", week_start(utc_day("received_at")))
-_BY_CUSTOMER = Layout("bucket", BY_CUSTOMER, ("customer_id",))
+
+def small_state_session(spark: SparkSession, partitions: int = 8) -> SparkSession:
+    """A session like this one whose streams keep their state in few partitions.
+
+    Spark takes their number from the session's shuffle setting and writes a file for each in every
+    batch, which for a few thousand totals costs far more than computing them.
+    """
+    session, setting = own_session(spark), "spark.sql.shuffle.partitions"
+    session.conf.set(setting, min(int(spark.conf.get(setting)), partitions))
+    return session
 
 
 def append_checkout_lines(
     events: DataFrame, sources: Sources, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Append each event's staged lines to a table. The file sink commits every batch once."""
-    writer = _checkpointed(_lines(events, sources), warehouse, LINES_TABLE)
-    return writer.format("parquet").option("path", warehouse.table(LINES_TABLE).path)
+    """Append each event's staged lines to a table. A replayed batch replaces its own partition."""
+    table = warehouse.table(LINES_TABLE)
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        table.append(lines.withColumn("load_no", lit(batch_id)), replace_partitions=True)
+
+    return _each_batch(_lines(events, sources), warehouse, LINES_TABLE, append)
 
 
 def upsert_fact(events: DataFrame, models: Models, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a sales fact in which every row reflects all lines of its key so far.
 
-    It holds ``user_id_db`` in place of a customer key, which any later event could make stale.
-    Products and places are those of ``models`` when the job starts.
+    It has no customer key, which any later event could make stale. Products and places are those
+    of ``models`` when the job starts.
     """
-    table = warehouse.table(FACT_TABLE, FACT_LAYOUT)
+    table = warehouse.table(FACT_TABLE)
     models.precompute("dim_product", "ip_places")
 
+    def keyed(order_lines: DataFrame) -> DataFrame:
+        return models.keyed_sales_of(order_lines, "product_key", "location_key")
+
     def merge(lines: DataFrame, batch_id: int) -> None:
-        touched = lines_to_recompute(table, lines, batch_id)
-        sales = models.keyed_sales_of(touched, "product_key", "location_key")
-        rows = with_audit(sales, Stamp(batch_id))
-        merge_into(table, rows, FACT_KEY, keep=INSERTED)
+        table.recover()
+        if batch_id > table.progress().get("batch", -1):
+            add_lines(table, lines, keyed, Stamp(batch_id + 1), {"batch": batch_id})
 
     return _each_batch(_lines(events, models.sources), warehouse, FACT_TABLE, merge)
 
@@ -99,41 +110,40 @@ def append_first_copies(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
     """Store each event once, however much later a copy of it comes.
 
     Copies share their time of arrival, so a batch is compared only with the stored ids of its own
-    weeks. Only ids are counted; of the wide rows, just the few that come twice are shuffled. A
-    replayed batch replaces what it had stored before.
+    days, and those are filtered by the batch's before any shuffle. Of the wide rows, just the few
+    that come twice are shuffled. A replayed batch finds its events stored, and adds only the rest.
     """
-    log = stored_events(warehouse)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        arrived = _BY_ARRIVAL.assign(batch)
-        ids = arrived.selectExpr("_id", "true AS is_new")
-        if batch_id > 0:
-            earlier = log.read(arrived.schema).where(f"load_no < {batch_id}")
-            seen = _BY_ARRIVAL.within(earlier, _BY_ARRIVAL.partitions_of(arrived))
+    table = warehouse.table(EVENTS_TABLE)
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        table.recover()
+        ids = batch.selectExpr("_id", "true AS is_new")
+        # The table is declared first, so that even part of a first batch is found by its replay.
+        if not table.is_complete():
+            table.append(batch.limit(0))
+        else:
+            days = table.layout.partitions_of(table.layout.assign(batch))
+            seen = narrowed_to(table.layout.within(table.read(), days), ids, "_id")
             ids = ids.union(seen.selectExpr("_id", "false"))
         repeated = materialize(
             ids.groupBy("_id")
             .agg(expr("count(*) AS copies"), expr("every(is_new) AS is_new"))
             .where("copies > 1")
         )
-        single = join_lookup(arrived, repeated, ["_id"], "left_anti")
-        several = join_lookup(arrived, repeated.where("is_new"), ["_id"], "left_semi")
-        log.record(batch_id, single.union(several.distinct()), _BY_ARRIVAL.partition)
+        single = join_lookup(batch, repeated, ["_id"], "left_anti")
+        several = join_lookup(batch, repeated.where("is_new"), ["_id"], "left_semi")
+        table.append(single.union(several.distinct()))
 
     return _each_batch(events, warehouse, EVENTS_TABLE, append)
 
 
-def stored_events(warehouse: Warehouse) -> DeliveryLog:
-    """The events that ``append_first_copies`` has stored, by batch and week of arrival."""
-    return DeliveryLog(warehouse.spark, warehouse.table(EVENTS_TABLE).path)
-
-
 def track_current_customers(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each customer's latest email and the times of their first and last purchase.
 
-    Rows are combined by minimum and maximum alone, so order and repeats cannot matter.
+    Rows are combined by minimum and maximum alone, so order and repeats cannot matter. A batch adds
+    its own customers as a run, and leaves the stored rows of the others alone.
     """
-    table = warehouse.table(CUSTOMERS_TABLE, _BY_CUSTOMER)
+    table = warehouse.table(CUSTOMERS_TABLE)
     seen = dimensions.customer_observations(staging.purchases(events)).selectExpr(
         "customer_id",
         "email_address",
@@ -142,14 +152,7 @@ def track_current_customers(events: DataFrame, warehouse: Warehouse) -> DataStre
     )
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        table.recover()
-        if not table.is_complete():
-            table.overwrite(_latest_per_customer(batch))
-            return
-        arrived = materialize(_BY_CUSTOMER.assign(batch))
-        buckets = _BY_CUSTOMER.partitions_of(arrived)
-        known = _BY_CUSTOMER.within(table.read(), buckets)
-        table.rewrite(_latest_per_customer(known.unionByName(arrived)), buckets)
+        table.add(dimensions.current_customers(batch))
 
     return _each_batch(seen, warehouse, CUSTOMERS_TABLE, merge)
 
@@ -181,28 +184,14 @@ def _lines(events: DataFrame, sources: Sources) -> DataFrame:
     return staging.checkout_lines(events, sources["url_currency"], sources["currency_rules"])
 
 
-def _latest_per_customer(rows: DataFrame) -> DataFrame:
-    customers = rows.groupBy("customer_id").agg(
-        expr("max(struct(last_seen, email_address)).email_address AS email_address"),
-        expr("min(first_seen) AS first_seen"),
-        expr("max(last_seen) AS last_seen"),
-    )
-    return privacy.tag(customers, "email_address", privacy.EMAIL)
-
-
-def _checkpointed(stream: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
-    """A writer that saves its progress beside the table, so that the two are kept together."""
-    progress = f"{warehouse.folder}/_checkpoints/{table}"
-    return stream.writeStream.option("checkpointLocation", progress)
-
-
 def _each_batch(
     stream: DataFrame, warehouse: Warehouse, table: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A checkpointed writer that hands each batch to a function, in its own scratch scope."""
+    """A writer that hands each batch to a function, and saves its progress beside the table."""
 
     def scoped(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
             handle(batch, batch_id)
 
-    return _checkpointed(stream, warehouse, table).foreachBatch(scoped)
+    progress = f"{warehouse.folder}/_checkpoints/{table}"
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(scoped)

@@ -1,31 +1,41 @@
 """Each streaming job run over a stored event log to its end, returning the table that it kept.
 
-Without a ``warehouse_dir`` they work in a new folder under ``spark.checkpoint.dir``.
+A later call on the same warehouse takes only the files that have come since. Without a
+``warehouse_dir`` they work in a new folder under ``spark.checkpoint.dir``.
 """
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from starforge.functions.keys import UNKNOWN_KEY
 from starforge.plans.facts import FACT_KEY
 from starforge.plans.models import Models
 from starforge.sources.raw import Sources
-from starforge.sources.schemas import SCHEMAS
 from starforge.streaming import jobs
-from starforge.streaming.feed import StreamJob, replay, small_state
+from starforge.streaming.feed import FILES_PER_BATCH, catch_up, event_stream
 from starforge.warehouse.store import Warehouse
 
 Folder = str | None
 
 
+class Inbox(NamedTuple):
+    """Where event files arrive, if not in the raw table itself, and how many make a batch."""
+
+    folder: Folder = None
+    files_per_batch: int = FILES_PER_BATCH
+
+
 def stream_checkout_lines(
-    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None
+    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None, inbox: Inbox = Inbox()
 ) -> DataFrame:
     """Stage checkout lines batch by batch; the table ends up with the rows of the staging view."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    _replay(sources, warehouse, partial(jobs.append_checkout_lines, sources=sources))
-    return spark.read.parquet(warehouse.table(jobs.LINES_TABLE).path).selectExpr(
+    _feed(sources, inbox, warehouse, partial(jobs.append_checkout_lines, sources=sources))
+    return warehouse.read(jobs.LINES_TABLE).selectExpr(
         "event_id",
         "cart_index",
         "order_id",
@@ -39,11 +49,11 @@ def stream_checkout_lines(
 
 
 def stream_fact_upsert(
-    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None
+    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None, inbox: Inbox = Inbox()
 ) -> DataFrame:
     """Merge sales batch by batch; the table ends up with the measures of a full rebuild."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    _replay(sources, warehouse, partial(jobs.upsert_fact, models=Models(sources)))
+    _feed(sources, inbox, warehouse, partial(jobs.upsert_fact, models=Models(sources)))
     return warehouse.read(jobs.FACT_TABLE).selectExpr(
         *FACT_KEY,
         "line_count",
@@ -59,23 +69,22 @@ def stream_fact_upsert(
 
 
 def stream_hourly_revenue(
-    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None
+    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None, inbox: Inbox = Inbox()
 ) -> DataFrame:
     """Keep live totals per hour and currency, to which late lines are still added."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    with small_state(spark):
-        _replay(sources, warehouse, partial(jobs.total_hourly_revenue, sources=sources))
+    sources = Sources(jobs.small_state_session(spark), source_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    _feed(sources, inbox, warehouse, partial(jobs.total_hourly_revenue, sources=sources))
     return warehouse.read(jobs.REVENUE_TABLE)
 
 
 def stream_dedupe_events(
-    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None
+    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None, inbox: Inbox = Inbox()
 ) -> DataFrame:
     """Store every event once, leaving out the copies that repeated exports bring."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _replay(Sources(spark, source_dir), warehouse, jobs.append_first_copies)
-    events = jobs.stored_events(warehouse).read(SCHEMAS["raw_events"])
-    return events.selectExpr(
+    _feed(Sources(spark, source_dir), inbox, warehouse, jobs.append_first_copies)
+    return warehouse.read(jobs.EVENTS_TABLE).selectExpr(
         "_id AS event_id",
         "collection",
         "order_id",
@@ -86,23 +95,27 @@ def stream_dedupe_events(
 
 
 def stream_current_customers(
-    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None
+    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None, inbox: Inbox = Inbox()
 ) -> DataFrame:
     """Keep each customer's current email, which an event that comes late never overwrites."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _replay(Sources(spark, source_dir), warehouse, jobs.track_current_customers)
-    return warehouse.read(jobs.CUSTOMERS_TABLE).drop("bucket")
+    _feed(Sources(spark, source_dir), inbox, warehouse, jobs.track_current_customers)
+    warehouse.table(jobs.CUSTOMERS_TABLE).consolidate()
+    return warehouse.read(jobs.CUSTOMERS_TABLE)
 
 
 def stream_lateness_monitor(
-    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None
+    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None, inbox: Inbox = Inbox()
 ) -> DataFrame:
     """Count the checkouts that arrive late, which a high-water load would skip without a word."""
+    sources = Sources(jobs.small_state_session(spark), source_dir)
     warehouse = Warehouse(spark, warehouse_dir)
-    with small_state(spark):
-        _replay(Sources(spark, source_dir), warehouse, jobs.monitor_lateness)
+    _feed(sources, inbox, warehouse, jobs.monitor_lateness)
     return warehouse.read(jobs.LATENESS_TABLE)
 
 
-def _replay(sources: Sources, warehouse: Warehouse, job: StreamJob) -> None:
-    replay(sources, partial(job, warehouse=warehouse), f"{warehouse.folder}/replay")
+def _feed(
+    sources: Sources, inbox: Inbox, warehouse: Warehouse, job: Callable[..., DataStreamWriter]
+) -> None:
+    folder = inbox.folder or sources.path("raw_events")
+    catch_up(job(event_stream(sources.spark, folder, inbox.files_per_batch), warehouse=warehouse))

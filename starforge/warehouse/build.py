@@ -53,16 +53,16 @@ def build(
 
     ``strategy`` names one of the ``FACT_LOADS``; all other tables are always rebuilt. ``resume``
     continues the latest build and writes only the tables that it has not finished. Failed
-    assertions are stored in ``test_results`` and stop nothing.
+    assertions are stored in ``test_results`` and stop nothing. Without ``run_tests``, the results
+    of an earlier build are emptied, since they would describe other tables.
     """
     if strategy not in FACT_LOADS:
         raise ValueError(f"strategy must be one of {', '.join(FACT_LOADS)}, not {strategy!r}")
     spark = sources.spark
     concurrently(spark, sources.verify, INPUTS)
-    journal = Journal(warehouse)
-    journal.begin(resume)
-    stamp = Stamp(load_no=journal.build_no)
-    published = Models(sources, calendar)
+    published, journal = Models(sources, calendar), Journal(warehouse)
+    earlier = {} if strategy == "full" else warehouse.table("fact_sales").progress()
+    stamp = journal.begin(published, Stamp(earlier.get("load_no", 0) + 1), resume)
     for view in STAGING_VIEWS:
         published.publish_view(view)
 
@@ -83,6 +83,8 @@ def build(
         produce("mart_sales")
         if run_tests:
             warehouse.publish(RESULTS_TABLE, _results(models))
+        elif warehouse.table(RESULTS_TABLE).is_complete():
+            warehouse.publish(RESULTS_TABLE, warehouse.read(RESULTS_TABLE).limit(0))
     return published
 
 
@@ -92,11 +94,12 @@ def refresh(
     *,
     strategy: str = "high_water",
     resume: bool = False,
+    run_tests: bool = True,
     calendar: Period = DEFAULT_CALENDAR,
 ) -> Models:
-    """The routine run: a build that merges into the fact, if there is one, and runs no tests."""
+    """The routine run: a build that merges into the fact, or writes it in full if there is none."""
     return build(
-        sources, warehouse, strategy=strategy, resume=resume, run_tests=False, calendar=calendar
+        sources, warehouse, strategy=strategy, resume=resume, run_tests=run_tests, calendar=calendar
     )
 
 

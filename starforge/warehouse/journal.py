@@ -1,6 +1,13 @@
-"""The durable record of how far a build has come."""
+"""The durable record of what a build started from and how far it has come."""
 
-from starforge.sources.files import read_note, write_note
+from datetime import date
+
+from starforge.operators.audit import Stamp
+from starforge.plans.calendar import Period
+from starforge.plans.models import Models
+from starforge.sources.files import qualified, read_note, write_note
+from starforge.sources.raw import Sources
+from starforge.sources.tables import IncompleteTable
 from starforge.warehouse.store import Warehouse
 
 
@@ -12,21 +19,33 @@ class Journal:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        latest = self._read("build") or {"build": 0, "run": 0}
-        self.build_no: int = latest["build"]
-        self.run_no: int = latest["run"]
-
-    def begin(self, resume: bool) -> None:
-        """Start another run of the latest build, or the first run of a new one."""
-        if resume and self.build_no:
-            self.run_no += 1
-        else:
-            self.build_no, self.run_no = self.build_no + 1, 1
-        self.record("build")
+        self._latest = self._read("build") or {"build": 0, "run": 0}
+
+    @property
+    def build_no(self) -> int:
+        """The number of the latest build; 0 if there was none."""
+        return self._latest["build"]
+
+    def begin(self, models: Models, stamp: Stamp, resume: bool) -> Stamp:
+        """Start another run of the latest build, or the first run of a new one.
+
+        Returns the stamp to write with. A resumed build goes on as the load that it began as.
+        """
+        if not (resume and self.build_no):
+            load = {"load_no": stamp.load_no, "load_id": stamp.load_id}
+            self._latest = {"build": self.build_no + 1, "run": 0, "load": load}
+        self._latest["run"] += 1
+        self._latest |= {
+            "sources": qualified(self.warehouse.spark, models.sources.folder),
+            "events_where": models.sources.events_where,
+            "calendar": [str(models.calendar.first_day), str(models.calendar.last_day)],
+        }
+        write_note(self.warehouse.spark, self._path("build"), self._latest)
+        return Stamp(at=stamp.at, by=stamp.by, **self._latest["load"])
 
     def record(self, step: str) -> None:
         """Note that the current run has finished a step."""
-        note = {"build": self.build_no, "run": self.run_no}
+        note = {"build": self.build_no, "run": self._latest["run"]}
         write_note(self.warehouse.spark, self._path(step), note)
 
     def written_by_run(self, table: str) -> int | None:
@@ -36,7 +55,15 @@ class Journal:
             return note["run"]
         return None
 
-    def _read(self, step: str) -> dict[str, int] | None:
+    def models(self) -> Models:
+        """The models over the raw tables and the calendar that the latest build was given."""
+        if not self.build_no:
+            raise IncompleteTable(f"no warehouse was built in {self.warehouse.folder}")
+        latest = self._latest
+        sources = Sources(self.warehouse.spark, latest["sources"], latest["events_where"])
+        return Models(sources, Period(*map(date.fromisoformat, latest["calendar"])))
+
+    def _read(self, step: str) -> dict | None:
         return read_note(self.warehouse.spark, self._path(step))
 
     def _path(self, step: str) -> str:

@@ -1,28 +1,27 @@
 """The ways to load the sales fact, and the incremental load of the customer history."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from starforge.functions.dates import LAST_SECOND
 from starforge.functions.keys import UNKNOWN_KEY
 from starforge.operators.audit import INSERTED, Stamp, with_audit
-from starforge.operators.joins import join_lookup, join_null_safe
-from starforge.operators.merge import classify_changes, merge_into
-from starforge.plans import dimensions
-from starforge.plans.facts import FACT_KEY, LINE_COLUMNS, LINE_KEY
+from starforge.operators.joins import join_lookup, join_null_safe, narrowed_to
+from starforge.operators.merge import classify_changes, matching_rows, merge_into
+from starforge.plans import dimensions, facts
+from starforge.plans.facts import FACT_KEY
 from starforge.plans.models import Models
-from starforge.sources.files import read_note, write_note
+from starforge.sources.files import subfolders
 from starforge.sources.raw import Sources
+from starforge.sources.runs import RUN, RunTable
 from starforge.sources.scratch import materialize, scratch_scope
-from starforge.sources.tables import Layout, Table
+from starforge.sources.tables import NULL_PARTITION, Table
 from starforge.warehouse.store import Warehouse, stamped
 
 # The latest order time among fact rows, in epoch seconds; null if none has a time.
 HIGH_WATER_MARK = "unix_seconds(max(order_timestamp))"
 
-CUSTOMER_BUCKETS = 16
-BY_CUSTOMER = f"pmod(xxhash64(customer_id), {CUSTOMER_BUCKETS})"
-HISTORY_LAYOUT = Layout("bucket", BY_CUSTOMER, ("customer_id", "start_date"))
-
 
 def since_mark(sources: Sources, mark: int | None) -> Sources:
     """The events from the mark on, or all without one. The condition reaches the Parquet scan."""
@@ -31,6 +30,19 @@ def since_mark(sources: Sources, mark: int | None) -> Sources:
     return sources.with_events_where(f"time_stamp BETWEEN {mark} AND {LAST_SECOND}")
 
 
+def high_water_mark(fact: Table) -> int | None:
+    """The mark of a stored fact, for which only its newest day with rows is read."""
+    if not fact.is_complete():
+        return None
+    days = {folder.rsplit("=", 1)[-1] for folder in subfolders(fact.spark, fact.path)}
+    rows = fact.read()
+    for day in sorted(days - {NULL_PARTITION}, reverse=True):
+        (mark,) = fact.layout.within(rows, [day]).selectExpr(HIGH_WATER_MARK).first()
+        if mark is not None:
+            return mark
+    return None
+
+
 def load_in_full(warehouse: Warehouse, models: Models, stamp: Stamp) -> None:
     """Replace the fact. Only this brings the keys and rates of old rows up to date."""
     warehouse.publish("fact_sales", models.fact_sales, stamp)
@@ -41,83 +53,105 @@ def load_from_high_water(warehouse: Warehouse, models: Models, stamp: Stamp) ->
 
     This reads the least, at a price: lines that arrive late are skipped for good, and a key with
     lines on both sides of the mark keeps only the newer ones. ``load_changed_keys`` does neither.
-    A load whose number the fact already shows is not repeated, as its mark would have moved.
+    A load that had stopped, or that is given its stamp again, starts from the mark it began with.
     """
-    table = warehouse.table("fact_sales")
-    table.recover()
-    mark = None
-    if table.is_complete():
-        mark, last_load = table.read().selectExpr(HIGH_WATER_MARK, "max(last_load)").first()
-        if last_load == stamp.load_no:
-            return
-    _merge_fact(warehouse, Models(since_mark(models.sources, mark)).checkout_lines, models, stamp)
+    fact = warehouse.table("fact_sales")
+    finished = fact.progress()
+    fact.recover()
+    latest = fact.progress()
+    again = "mark" in latest and (latest != finished or latest["load_id"] == stamp.load_id)
+    mark = latest["mark"] if again else high_water_mark(fact)
+    with scratch_scope(warehouse.spark):
+        rows = models.fact_rows_of(Models(since_mark(models.sources, mark)).order_lines)
+        _merge_sales(fact, rows, stamp, {"mark": mark, "load_id": stamp.load_id})
 
 
 def load_changed_keys(
     warehouse: Warehouse, lines: DataFrame, delivery_no: int, models: Models, stamp: Stamp
 ) -> None:
-    """Merge a delivery of checkout lines into the fact, with the measures of a full rebuild.
+    """Add a delivery of checkout lines to the fact, which keeps the measures of a full rebuild.
 
-    ``models`` supplies the dimensions. Loading the same delivery again changes no measure.
+    ``models`` supplies the dimensions. Deliveries may come in any order, and one whose number the
+    fact has taken in before changes nothing.
     """
-    with scratch_scope(warehouse.spark):
-        touched = lines_to_recompute(warehouse.table("fact_sales"), lines, delivery_no)
-        _merge_fact(warehouse, touched, models, stamp)
+    fact = warehouse.table("fact_sales")
+    fact.recover()
+    loaded = fact.progress().get("deliveries", [])
+    if delivery_no not in loaded:
+        add_lines(fact, lines, models.fact_rows_of, stamp, {"deliveries": [*loaded, delivery_no]})
 
 
 def load_new_arrivals(warehouse: Warehouse, models: Models, stamp: Stamp) -> None:
-    """Load the events received since the last such load as one delivery of ``load_changed_keys``.
+    """Add the event files that the fact has not taken in yet, whatever times their events have.
 
-    Progress is noted last, so after a stop the same delivery number is used again.
+    If another kind of load wrote the fact last, or if a file that it took in has changed or gone,
+    nothing tells new events from old. The rows of all events' keys are then computed anew.
     """
-    progress_note = f"{warehouse.table('fact_sales').deliveries.path}.json"
-    delivered, until = read_note(warehouse.spark, progress_note) or (0, None)
-    arrived = models.sources
-    if until is not None:
-        arrived = arrived.with_events_where(f"received_at > timestamp_micros({until})")
-    (latest,) = arrived["raw_events"].selectExpr("unix_micros(max(received_at))").first()
-    load_changed_keys(warehouse, Models(arrived).checkout_lines, delivered + 1, models, stamp)
-    if latest is not None:
-        write_note(warehouse.spark, progress_note, (delivered + 1, latest))
+    fact = warehouse.table("fact_sales")
+    fact.recover()
+    sources, files = models.sources, models.sources.event_files()
+    loaded = set(fact.progress().get("files", []))
+    progress = {"files": sorted(files or [])}
+    if files and loaded and loaded <= files.keys():
+        arrived = sources.with_event_files([files[file] for file in files.keys() - loaded])
+        add_lines(fact, Models(arrived).checkout_lines, models.fact_rows_of, stamp, progress)
+        return
+    with scratch_scope(warehouse.spark):
+        listed = sources if files is None else sources.with_event_files(files.values())
+        _merge_sales(fact, models.fact_rows_of(Models(listed).order_lines), stamp, progress)
 
 
-def lines_to_recompute(fact: Table, lines: DataFrame, load_no: int) -> DataFrame:
-    """Log a delivery of lines, and return all lines so far of the orders and products in it."""
-    return _rows_to_recompute(fact, lines.selectExpr(*LINE_COLUMNS), LINE_KEY, load_no)
+def add_lines(
+    fact: Table,
+    lines: DataFrame,
+    keyed: Callable[[DataFrame], DataFrame],
+    stamp: Stamp,
+    progress: dict,
+) -> None:
+    """Add checkout lines to the totals that a fact keeps per row; ``keyed`` makes the new rows.
+
+    Of the other stored rows only the keys are read, and hardly any are shuffled. ``progress`` is
+    noted in the same step, so that the caller can tell whether these lines are in.
+    """
+    with scratch_scope(fact.spark):
+        order_lines, replaced = facts.mergeable_order_lines(lines), None
+        if fact.is_complete():
+            order_lines, stored = materialize(order_lines), fact.read()
+            keys = order_lines.withColumnRenamed("product_id", "source_product_id")
+            days = fact.layout.partitions_of(matching_rows(stored, keys, FACT_KEY))
+            replaced = materialize(matching_rows(fact.layout.within(stored, days), keys, FACT_KEY))
+            earlier = replaced.withColumnRenamed("source_product_id", "product_id")
+            order_lines = facts.add_order_lines(earlier, order_lines)
+        _merge_sales(fact, keyed(order_lines), stamp, progress, replaced)
 
 
 def merge_customer_history(warehouse: Warehouse, purchases: DataFrame, stamp: Stamp) -> None:
     """Bring the stored customer history up to date with a delivery of purchases.
 
     A late purchase can split, move or remove a version, so the versions of the delivery's customers
-    are derived anew from all their observations. ``since_load`` is the load from which on a version
-    has been stored. Other customers' versions stay as they are.
+    are derived anew from all their observations, and supersede their stored ones. ``since_load`` is
+    the load from which on a version has been stored. Other customers' versions stay as they are.
     """
-    table = warehouse.table("customer_history", HISTORY_LAYOUT)
+    log, history = warehouse.table("customer_observations"), warehouse.table("customer_history")
     with scratch_scope(warehouse.spark):
-        arrived = dimensions.customer_observations(purchases)
-        observations = _rows_to_recompute(table, arrived, ("customer_id",), stamp.load_no)
+        arrived = materialize(dimensions.customer_observations(purchases).distinct())
+        log.add(arrived)
+        history.recover()
+        known = history.is_complete()
+        observations = _of_customers(log, arrived) if known else log.read()
         versions = with_audit(dimensions.dim_customer(observations), stamp).selectExpr(
             "*", f"{stamp.load_no} AS since_load"
         )
-        if not table.is_complete():
-            table.overwrite(versions)
-            return
-
-        is_customer = f"customer_key != {UNKNOWN_KEY}"
-        versions = materialize(table.layout.assign(versions.where(is_customer)))
-        buckets = table.layout.partitions_of(versions)
-        customers = versions.where("is_current").selectExpr("customer_id", "true AS delivered")
-        stored = join_lookup(table.layout.within(table.read(), buckets), customers, ["customer_id"])
-        superseded = f"delivered IS NOT NULL AND {is_customer}"
-        renewed = classify_changes(
-            versions,
-            stored.where(superseded).drop("delivered"),
-            ("customer_id", "start_date"),
-            keep=(*INSERTED, "since_load"),
-        )
-        untouched = stored.where(f"NOT ({superseded})").drop("delivered")
-        table.rewrite(renewed.drop("action").unionByName(untouched), buckets)
+        if known:
+            is_customer = f"customer_key != {UNKNOWN_KEY}"
+            stored = history.combine(_of_customers(history, arrived)).drop(RUN)
+            versions = classify_changes(
+                versions.where(is_customer),
+                stored.where(is_customer),
+                ("customer_id", "start_date"),
+                keep=(*INSERTED, "since_load"),
+            ).drop("action")
+        history.add(versions)
 
 
 def fact_drift(loaded: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -140,26 +174,15 @@ def fact_drift(loaded: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
-def _rows_to_recompute(
-    table: Table, rows: DataFrame, keys: tuple[str, ...], load_no: int
-) -> DataFrame:
-    """Log a delivery for a table, and return its rows with all other logged rows of their keys.
+def _of_customers(table: RunTable, arrived: DataFrame) -> DataFrame:
+    """The stored rows, of all runs, of a delivery's customers. Hardly any others are shuffled."""
+    suspects = materialize(narrowed_to(table.read(), arrived, "customer_id"))
+    customers = arrived.select("customer_id").distinct()
+    return join_lookup(suspects, customers, ["customer_id"], "left_semi")
 
-    If there is no complete table to merge into, every key is due and the whole log is returned.
-    """
-    table.deliveries.record(load_no, rows)
-    logged = table.deliveries.read(rows.schema)
-    table.recover()
-    if not table.is_complete():
-        return logged
-    arrived = logged.where(f"load_no = {load_no}")
-    others = logged.where(f"load_no != {load_no}")
-    delivered_keys = arrived.selectExpr(*keys).distinct()
-    related = join_lookup(others, delivered_keys, keys, "left_semi", null_safe=True)
-    return arrived.unionByName(related)
-
-
-def _merge_fact(warehouse: Warehouse, lines: DataFrame, models: Models, stamp: Stamp) -> None:
-    with scratch_scope(warehouse.spark):
-        batch = stamped("fact_sales", models.fact_rows_of(lines), stamp)
-        merge_into(warehouse.table("fact_sales"), batch, FACT_KEY, keep=(*INSERTED, "first_load"))
+
+def _merge_sales(
+    fact: Table, rows: DataFrame, stamp: Stamp, progress: dict, replaced: DataFrame | None = None
+) -> None:
+    batch, progress = stamped(fact.name, rows, stamp), progress | {"load_no": stamp.load_no}
+    merge_into(fact, batch, FACT_KEY, (*INSERTED, "first_load"), progress, replaced)

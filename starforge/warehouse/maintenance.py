@@ -1,18 +1,19 @@
 """Corrections to stored tables, and a look at how the fact lies in its files."""
 
-from collections.abc import Collection, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from starforge.functions.keys import UNKNOWN_KEY
-from starforge.operators import privacy
-from starforge.operators.audit import UPDATED, Stamp, with_audit
+from starforge.concurrency import concurrently
+from starforge.functions.keys import UNKNOWN_KEY, or_unknown
+from starforge.operators.audit import Stamp, updated_where, with_audit
+from starforge.operators.history import as_of_join
 from starforge.operators.joins import join_lookup
 from starforge.operators.merge import classify_changes, upsert
+from starforge.operators.rows import one_row, union_all
 from starforge.plans import dimensions, facts, staging
 from starforge.plans.calendar import Period
 from starforge.plans.daily_rates import with_daily_rate
+from starforge.plans.models import Models
 from starforge.quality.work_lists import with_rejection_reasons
 from starforge.sources.scratch import materialize, scratch_scope
 from starforge.warehouse.store import Warehouse
@@ -54,10 +55,51 @@ def rekey_unknown_products(warehouse: Warehouse, stamp: Stamp) -> None:
         unknown = fact.where(f"product_key = {UNKNOWN_KEY}")
         days = table.layout.partitions_of(join_lookup(unknown, known, by_id, "left_semi"))
         of_days = join_lookup(table.layout.within(fact, days), known, by_id)
-        repaired = _update(of_days, repairable, {"product_key": "found_key"}, stamp)
+        repaired = updated_where(of_days, repairable, {"product_key": "found_key"}, stamp)
         table.rewrite(repaired.selectExpr(*fact.columns), days)
 
 
+def repair_stale_keys(warehouse: Warehouse, models: Models, stamp: Stamp) -> DataFrame:
+    """Rebuild the customer and location dimensions, and point every fact row at its member now.
+
+    Incremental loads leave old rows alone, while a late event can move a customer's version and a
+    new lookup an IP's place. Only days with a stale key are rewritten. Returns the key of each
+    repaired row with its ``old_`` and ``new_`` ``customer_key`` and ``location_key``.
+    """
+    table = warehouse.table("fact_sales")
+    table.recover()
+    fact = table.read()
+    rebuilt = ("dim_customer", "dim_location")
+    concurrently(models.spark, lambda name: warehouse.publish(name, models[name], stamp), rebuilt)
+
+    versions = warehouse.read("dim_customer").where(f"customer_key != {UNKNOWN_KEY}")
+    versions = versions.selectExpr(
+        "customer_id AS user_id_db",
+        "start_date AS valid_from",
+        "end_date AS valid_to",
+        "customer_key AS new_customer_key",
+    )
+    places = models.ip_places.selectExpr("ip_address", "location_key AS new_location_key")
+    dated = as_of_join(fact, versions, "user_id_db", "order_timestamp")
+    keys = ("customer_key", "location_key")
+    stale = materialize(
+        join_lookup(dated, places, ["ip_address"], keys_like=fact)
+        .selectExpr(
+            *facts.FACT_KEY,
+            table.layout.partition,
+            *(f"{key} AS old_{key}" for key in keys),
+            *(f"{or_unknown(f'new_{key}')} AS new_{key}" for key in keys),
+        )
+        .where(" OR ".join(f"old_{key} != new_{key}" for key in keys))
+    )
+    days, repairs = table.layout.partitions_of(stale), stale.drop(table.layout.partition)
+    rows = join_lookup(table.layout.within(fact, days), repairs, facts.FACT_KEY, null_safe=True)
+    new_keys = {key: f"new_{key}" for key in keys}
+    repaired = updated_where(rows, "new_customer_key IS NOT NULL", new_keys, stamp)
+    table.rewrite(repaired.select(fact.columns), days)
+    return repairs
+
+
 def restate_rates(
     warehouse: Warehouse, rate_history: DataFrame, period: Period, stamp: Stamp
 ) -> None:
@@ -70,7 +112,7 @@ def restate_rates(
     rows = table.read().where(period.holds("order_day"))
     differs = "daily_rate IS NOT NULL AND NOT daily_rate <=> rate_to_usd"
     rated = with_daily_rate(rows, rate_history)
-    corrected = _update(rated, differs, {"rate_to_usd": "daily_rate"}, stamp)
+    corrected = updated_where(rated, differs, {"rate_to_usd": "daily_rate"}, stamp)
     restated = facts.convert_to_dollars(corrected).selectExpr(*rows.columns)
     table.rewrite(restated, table.layout.partitions_of(rows))
 
@@ -83,17 +125,6 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> None:
         warehouse.publish("quarantined_lines", tested.where("reasons != ''"))
 
 
-def publish_masked_views(
-    tables: Mapping[str, DataFrame], reader: str, cleared_for: Collection[str]
-) -> dict[str, DataFrame]:
-    """Publish each table as the view ``<table>_for_<reader>``, masked for that reader."""
-    views = {}
-    for name, rows in tables.items():
-        privacy.mask(rows, cleared_for).createOrReplaceTempView(f"{name}_for_{reader}")
-        views[name] = rows.sparkSession.table(f"{name}_for_{reader}")
-    return views
-
-
 def partition_profile(warehouse: Warehouse) -> DataFrame:
     """Each day of the stored fact: its rows, their time span, and its files and their size."""
     files = (
@@ -114,21 +145,22 @@ def partition_profile(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def pruning_gain(partitions: DataFrame, period: Period) -> DataFrame:
-    """From a partition profile: what a scan of a period opens without pruning, and with it."""
-
-    def opened(scan: str, condition: str) -> DataFrame:
-        sizes = (f"coalesce(sum({c}), 0) AS {c}" for c in ("row_count", "file_count", "size_bytes"))
-        return partitions.where(condition).selectExpr(
-            f"'{scan}' AS scan", "count(*) AS partition_count", *sizes
-        )
-
-    return opened("whole_table", "true").union(opened("pruned", period.holds("partition_day")))
-
-
-def _update(rows: DataFrame, condition: str, values: dict[str, str], stamp: Stamp) -> DataFrame:
-    """Set columns, and the update audit, in the rows that meet a condition."""
-    changes = values | stamp.values(UPDATED)
-    return rows.withColumns(
-        {name: expr(f"if({condition}, {value}, {name})") for name, value in changes.items()}
-    )
+def pruning_gain(fact: DataFrame, period: Period) -> DataFrame:
+    """What Spark's own scan metrics show for reading a stored fact whole, and for one period."""
+    scans = {"whole_table": fact, "pruned": fact.where(period.holds("order_day"))}
+    # The metric behind each column.
+    reported = {
+        "partition_count": "numPartitions",
+        "row_count": "numOutputRows",
+        "file_count": "numFiles",
+        "size_bytes": "filesSize",
+    }
+
+    def measure(scan: str, rows: DataFrame) -> DataFrame:
+        execution = rows.select("order_timestamp")._jdf.queryExecution()
+        execution.toRdd().count()
+        metrics = execution.executedPlan().collectLeaves().head().metrics()
+        values = (f"{metrics.apply(key).value()}L AS {name}" for name, key in reported.items())
+        return one_row(fact.sparkSession, f"'{scan}' AS scan", *values)
+
+    return union_all(measure(*scan) for scan in scans.items())

@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from starforge.concurrency import concurrently
-from starforge.functions.dates import timestamp_literal, utc_text
+from starforge.functions.dates import timestamp_literal, utc_day, utc_text
+from starforge.functions.money import REVENUE
 from starforge.operators import privacy
 from starforge.operators.audit import AUDIT_COLUMNS, LOAD_COLUMNS, Stamp
 from starforge.operators.joins import join_lookup, join_null_safe
 from starforge.operators.merge import upsert
 from starforge.operators.rows import union_all
-from starforge.plans import live
+from starforge.plans import dimensions, live, staging
 from starforge.plans.calendar import Period
 from starforge.plans.facts import FACT_COLUMNS, FACT_KEY
 from starforge.plans.models import STAGING_VIEWS, TABLES, Models
 from starforge.reports import dashboard, revenue
+from starforge.session import own_session
 from starforge.sources.raw import Sources, deliveries
 from starforge.sources.scratch import materialize
-from starforge.warehouse import loads, maintenance
+from starforge.warehouse import access, erasure, loads, maintenance
 from starforge.warehouse.build import build, check, inventory, refresh
 from starforge.warehouse.store import Warehouse
 
@@ -103,9 +105,7 @@ def fact_sales(spark: SparkSession, source_dir: str, warehouse_dir: Folder = Non
 def mart_sales(spark: SparkSession, source_dir: str, warehouse_dir: Folder = None) -> DataFrame:
     """Write the flat reporting table, which holds no personal data."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
-    models.precompute("anonymous_sales", "dim_currency", "dim_store", "dim_location")
-    models["mart_sales"] = models.mart_rows_of(models.anonymous_sales)
-    return _write("mart_sales", models, warehouse)
+    return _write("mart_sales", models.for_mart_alone(), warehouse)
 
 
 def build_warehouse(
@@ -122,11 +122,11 @@ def refresh_warehouse(
     warehouse_dir: Folder = None,
     cutoffs: Sequence[datetime] = CUTOFFS[-1:],
 ) -> DataFrame:
-    """Run the routine refresh at each cutoff and once more, and measure the tables after each."""
+    """Build at the first cutoff, refresh for each later delivery, and measure after every run."""
     warehouse = Warehouse(spark, warehouse_dir)
     measured = []
     for delivery in deliveries(Sources(spark, source_dir), cutoffs):
-        models = refresh(delivery.visible, warehouse)
+        models = (build if delivery.number == 1 else refresh)(delivery.visible, warehouse)
         tables = inventory(models, TABLES).drop("layer")
         measured.append(materialize(tables.selectExpr(f"{delivery.number} AS run_no", "*")))
     return union_all(measured)
@@ -292,7 +292,7 @@ def partition_pruning_gain(
     """Write the fact and measure how much less a period's query opens thanks to the partitions."""
     models, warehouse = _open(spark, source_dir, warehouse_dir)
     _publish(models, warehouse, "fact_sales")
-    return maintenance.pruning_gain(maintenance.partition_profile(warehouse), period)
+    return maintenance.pruning_gain(warehouse.read("fact_sales"), period)
 
 
 def quarantine_checkout_lines(
@@ -327,7 +327,102 @@ def mask_personal_data(
     return union_all(
         privacy.exposure(view).selectExpr(f"'{reader}' AS reader", f"'{name}' AS table_name", "*")
         for reader, cleared_for in CLEARANCES.items()
-        for name, view in maintenance.publish_masked_views(tables, reader, cleared_for).items()
+        for name, view in access.publish_masked_views(tables, cleared_for, f"_for_{reader}").items()
+    )
+
+
+def attach_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None
+) -> DataFrame:
+    """Build the warehouse, attach it to a session per clearance, and measure what each one sees."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    models = build(Sources(spark, source_dir), warehouse)
+    sessions = {reader: own_session(spark) for reader in CLEARANCES}
+    for reader, session in sessions.items():
+        access.attach(session, warehouse.folder, CLEARANCES[reader])
+
+    def measure(reader: str, name: str) -> str:
+        earned = "sum(sales_usd_price)" if "sales_usd_price" in models[name].columns else "NULL"
+        tagged = privacy.tagged_columns(models[name])
+        visible = f"count({', '.join(tagged)})" if tagged else "NULL"
+        return f"""SELECT '{reader}' AS reader, '{name}' AS table_name, count(*) AS row_count,
+            CAST({earned} AS {REVENUE}) AS revenue_usd, bigint({visible}) AS visible_rows
+            FROM {name}"""
+
+    def seen_by(reader: str) -> DataFrame:
+        statement = " UNION ALL ".join(measure(reader, name) for name in (*STAGING_VIEWS, *TABLES))
+        return spark.createDataFrame(sessions[reader].sql(statement).toArrow())
+
+    return union_all(concurrently(spark, seen_by, sessions))
+
+
+def warehouse_catalog(
+    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None
+) -> DataFrame:
+    """Build the warehouse, and publish each column's type, tag, nulls and distinct values."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    build(Sources(spark, source_dir), warehouse)
+    return access.publish_dictionary(warehouse)
+
+
+def stale_fact_keys(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: Folder = None,
+    cutoffs: Sequence[datetime] = CUTOFFS,
+) -> DataFrame:
+    """Load the fact by delivery, take in later IP lookups, and repair the keys that went stale."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    fact_sales_high_water_load(spark, source_dir, warehouse.folder, cutoffs)
+    updates = sources["ip_location_updates"]
+    places = dimensions.with_later_lookups(sources["raw_ip_locations"], updates)
+    models = Models(sources.replace(raw_ip_locations=materialize(places)))
+    rows = repairs = maintenance.repair_stale_keys(warehouse, models, Stamp())
+    shown = {
+        "customer": ("customer_id", f"{utc_text('start_date')} AS version_start"),
+        "location": staging.GEOGRAPHY,
+    }
+    for member, attributes in shown.items():
+        dimension, key = warehouse.read(f"dim_{member}"), f"{member}_key"
+        for age, columns in (("old", [f"true AS had_{member}"]), ("new", attributes)):
+            lookup = dimension.selectExpr(f"{key} AS {age}_{key}", *columns)
+            rows = join_lookup(rows, lookup, [f"{age}_{key}"], keys_like=repairs)
+    return rows.selectExpr(
+        *FACT_KEY,
+        *(f"old_{member}_key != new_{member}_key AS {member}_stale" for member in shown),
+        "had_customer IS NULL OR had_location IS NULL AS was_orphan",
+        "customer_id",
+        "version_start",
+        *staging.GEOGRAPHY,
+    )
+
+
+def erase_customer(spark: SparkSession, source_dir: str, warehouse_dir: Folder = None) -> DataFrame:
+    """Store customers, sales and lines, erase the accounts that asked, and count what is left."""
+    models, warehouse = _open(spark, source_dir, warehouse_dir)
+    dated_by = dict.fromkeys(("fact_sales", "delivery_log"), "order_timestamp")
+    dated_by["dim_customer"] = "start_date"
+    models["delivery_log"] = models.checkout_lines
+    _publish(models, warehouse, *dated_by)
+
+    def count_values(name: str, stage: str) -> DataFrame:
+        rows = warehouse.read(name)
+        kinds = {"email": "email_address", "ip": "ip_address", "url": "current_url"}
+        held = {kind: at if at in rows.columns else "NULL" for kind, at in kinds.items()}
+        counts = rows.groupBy(expr(f"{utc_day(dated_by[name])} AS row_day")).agg(
+            expr(f"count(coalesce({', '.join(held.values())})) AS {stage}"),
+            expr("count(*) AS row_count"),
+            *(expr(f"count({column}) AS {kind}_rows") for kind, column in held.items()),
+        )
+        return counts.selectExpr(f"'{name}' AS table_name", "*")
+
+    keys = ["table_name", "row_day"]
+    before = union_all(count_values(name, "before") for name in dated_by)
+    before = materialize(before.select(*keys, "before"))
+    erasure.erase_accounts(warehouse, models.sources["erasure_requests"], Stamp())
+    after = union_all(count_values(name, "after") for name in dated_by)
+    return join_null_safe(after, before, keys, "inner").selectExpr(
+        *keys, "row_count", "before - after AS erased_rows", "email_rows", "ip_rows", "url_rows"
     )
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.functions.dates import utc_day
 from starforge.operators.audit import Stamp, with_audit, with_load_numbers
+from starforge.plans import dimensions
 from starforge.plans.models import CORE_TABLES
+from starforge.sources.runs import RUN, RunTable
 from starforge.sources.schemas import INTEGER, TEXT, TIMESTAMP, columns
 from starforge.sources.scratch import scratch_path
 from starforge.sources.tables import Layout, Table
@@ -15,6 +17,7 @@ FACT_LAYOUT = Layout(
     partition_value=utc_day("order_timestamp"),
     cluster_by=("currency_key", "product_key", "order_id"),
 )
+LINES_LAYOUT = Layout("order_day", utc_day("order_timestamp"), ("order_id", "product_id"))
 
 LOCATION_CONTRACT = columns(
     location_key=INTEGER,
@@ -28,9 +31,28 @@ LOCATION_CONTRACT = columns(
     updated_by=TEXT,
 )
 
-_LAYOUTS = {"fact_sales": FACT_LAYOUT}
+LAYOUTS = {
+    "fact_sales": FACT_LAYOUT,
+    "delivery_log": LINES_LAYOUT,
+    "live_fact_sales": FACT_LAYOUT,
+    "live_checkout_lines": Layout("load_no", "load_no", ("event_id",)),
+    "live_events": Layout("received_day", utc_day("received_at"), ("received_at", "_id")),
+}
 _CONTRACTS = {"dim_location": LOCATION_CONTRACT}
 
+# The tables that are kept in runs: the order of their rows, and how runs combine.
+_RUN_TABLES = {
+    "customer_observations": (
+        ("customer_id", "order_timestamp"),
+        lambda runs: runs.drop(RUN).distinct(),
+    ),
+    "customer_history": (
+        ("customer_id", "start_date"),
+        lambda runs: dimensions.newest_histories(runs, RUN),
+    ),
+    "live_customers": (("customer_id",), dimensions.current_customers),
+}
+
 
 class Warehouse:
     """A folder of tables. Without a folder, it is a new one that lasts as long as the session."""
@@ -39,22 +61,25 @@ class Warehouse:
         self.spark = spark
         self.folder = str(folder or scratch_path(spark, "warehouse"))
 
-    def table(self, name: str, layout: Layout | None = None) -> Table:
-        """A table of the warehouse. The models' tables come with their layout and contract."""
-        layout = layout or _LAYOUTS.get(name)
-        return Table(self.spark, self.folder, name, layout, _CONTRACTS.get(name))
+    def table(self, name: str) -> Table:
+        """A table of the warehouse, with its layout and contract if it has any."""
+        if name in _RUN_TABLES:
+            return RunTable(self.spark, self.folder, name, *_RUN_TABLES[name])
+        return Table(self.spark, self.folder, name, LAYOUTS.get(name), _CONTRACTS.get(name))
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a completely written table."""
-        return self.table(name).read()
+        """The current rows of a completely written table."""
+        table = self.table(name)
+        return table.current() if isinstance(table, RunTable) else table.read()
 
     def publish(self, name: str, rows: DataFrame, stamp: Stamp | None = None) -> None:
         """Replace a table in full."""
-        self.table(name).overwrite(stamped(name, rows, stamp or Stamp()))
+        stamp = stamp or Stamp()
+        self.table(name).overwrite(stamped(name, rows, stamp), {"load_no": stamp.load_no})
 
 
 def stamped(name: str, rows: DataFrame, stamp: Stamp) -> DataFrame:
-    """Rows as they are stored: core tables with audit columns, the sales fact with load numbers."""
-    if name in CORE_TABLES:
-        rows = with_audit(rows, stamp)
-    return with_load_numbers(rows, stamp) if name == "fact_sales" else rows
+    """Rows as they are stored: core tables with audit columns, sales also with load numbers."""
+    if LAYOUTS.get(name) is FACT_LAYOUT:
+        return with_load_numbers(with_audit(rows, stamp), stamp)
+    return with_audit(rows, stamp) if name in CORE_TABLES else rows
