@@ -1,9 +1,9 @@
 """Building small inputs and comparing results."""
 
-import io
 import math
+import re
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
 from itertools import count
@@ -72,6 +72,22 @@ def write_sources(spark, folder: Path, **tables: list[dict]) -> Sources:
     return Sources(spark, folder)
 
 
+def add_event_file(sources: Sources, name: str, events: list[dict]) -> None:
+    """Put a file into the event log. A log that is a single file is replaced by a folder."""
+    log = Path(sources.path("raw_events"))
+    if log.is_file():
+        log.unlink()
+        log.mkdir()
+    pq.write_table(arrow_table("raw_events", events), log / f"{name}.parquet")
+
+
+def documented_columns(query: str) -> list[tuple[str, str]]:
+    """The names and types that the documentation promises for a query's result."""
+    listing = (Path(__file__).parents[1] / "docs/results.md").read_text()
+    (columns,) = re.findall(rf"^\| `{query}` \| (.*) \|$", listing, re.MULTILINE)
+    return [tuple(column.split()) for column in columns.split(", ")]
+
+
 def frame(spark, columns: str, rows):
     """A DataFrame of tuples. Going through Arrow spares the start of Python workers."""
     schema = StructType.fromDDL(columns)
@@ -105,7 +121,7 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _comparable(value):
-    if isinstance(value, list):
+    if isinstance(value, list | dict):
         return repr(value)
     # The odd factor moves short decimals away from the ties at which rounding could go either way.
     return f"{value * math.pi + 0.0:.9e}" if isinstance(value, float) else value
@@ -119,9 +135,7 @@ def sql_connection(folder):
 
 
 def plan_of(rows) -> str:
-    with redirect_stdout(io.StringIO()) as output:
-        rows.explain("formatted")
-    return output.getvalue()
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def data_files(folder) -> set[str]:

@@ -82,12 +82,20 @@ def write_odd_tables(base: Path, folder: Path, seed: int = 7) -> str:
 def _odd_rows(rng: random.Random) -> dict[str, list[dict]]:
     events = [_event(rng, number) for number in range(1500)]
     crawled_at = (instant(APRIL_FIRST + rng.randrange(40) * 1500.25) for _ in range(300))
+    other = random.Random(0)
     odd_codes = {"?": " ", "??": "FOUR", "!": "NEG", "~": "NIL"}
     return {
         "raw_events": events + rng.choices(events, k=100) + events[:1] * 50,
         "raw_products": [_product(rng, PRODUCTS[:-4]) for _ in range(40)],
         "product_recrawls": [_product(rng, PRODUCTS[2:-1]) | {"crawled_at": t} for t in crawled_at],
         "raw_ip_locations": [_ip_lookup(rng) for _ in range(60)] + [{"ip": IPS[-2]}],
+        "ip_location_updates": [
+            _ip_lookup(other) | {"looked_up_at": instant(other.randrange(3))} for _ in range(12)
+        ],
+        "erasure_requests": [
+            {"request_id": -number, "user_id_db": account}
+            for number, account in enumerate([*ACCOUNTS[:-3], "u1"], start=1)
+        ],
         "url_currency": [
             {"current_url": "https://odd.example/blank", "product_currency": NO_BREAK},
             {"current_url": "https://odd.example/null", "product_currency": None},

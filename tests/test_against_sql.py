@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from starforge.plain_sql import plain_sql, statement_files
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, documented_columns, tuples
 
 QUERIES = {
     name: query
@@ -31,7 +31,9 @@ def results(request, spark, odd_dir):
     names = [test.callspec.params["name"] for test in selected]
 
     def run(name: str) -> pa.Table:
-        return QUERIES[name](spark, odd_dir).toArrow()
+        rows = QUERIES[name](spark, odd_dir)
+        assert rows.dtypes == documented_columns(name)
+        return rows.toArrow()
 
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in names}

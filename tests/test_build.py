@@ -5,20 +5,23 @@ from unittest.mock import patch
 
 import pytest
 
-from starforge import Models, Warehouse, build, refresh
+from starforge import Models, Warehouse, attach, build, refresh
 from starforge.cli import main
 from starforge.operators.audit import AUDIT_COLUMNS
 from starforge.operators.rows import union_all
 from starforge.plans.models import CORE_TABLES, STAGING_VIEWS, TABLES
 from starforge.quality import suite
+from starforge.warehouse import queries
 from starforge.warehouse.build import RESULTS_TABLE, stored_models
 from starforge.warehouse.journal import Journal
 from tests.helpers import (
     APRIL_FIRST,
     DAY,
     Stopped,
+    assert_same_rows,
     checkout,
     data_files,
+    documented_columns,
     stop_while_publishing,
     tuples,
     write_sources,
@@ -129,8 +132,8 @@ def test_only_a_changed_keys_refresh_finds_late_sales(spark, sources, warehouse,
     arrived = [checkout("late", APRIL_FIRST + 5), checkout("new", APRIL_FIRST + 2 * DAY)]
     grown = CLEAN | {"raw_events": CLEAN["raw_events"] + arrived}
     later = write_sources(spark, tmp_path / "later", **grown)
-    refresh(sources, warehouse)
-    refresh(later, warehouse)
+    refresh(sources, warehouse, run_tests=False)
+    refresh(later, warehouse, run_tests=False)
     assert orders_in_mart() == ["1", "2", "new"]
     assert main(["refresh", "--strategy=changed_keys", later.folder, warehouse.folder], spark) == 0
     assert orders_in_mart() == ["1", "2", "late", "new"]
@@ -142,9 +145,80 @@ def test_a_resumed_refresh_does_not_load_again_from_a_moved_mark(
     arrived = [checkout(name, APRIL_FIRST + day * DAY) for name, day in zip("aba", (2, 3, 4))]
     grown = CLEAN | {"raw_events": CLEAN["raw_events"] + arrived}
     later = write_sources(spark, tmp_path / "later", **grown)
-    refresh(sources, warehouse)
+    refresh(sources, warehouse, run_tests=False)
     with stop_while_publishing(), pytest.raises(Stopped):
-        refresh(later, warehouse)
+        refresh(later, warehouse, run_tests=False)
     refresh(later, warehouse, resume=True)
     quantities = warehouse.read("mart_sales").select("order_id", "order_qty")
     assert sorted(tuples(quantities)) == [("1", 1), ("2", 1), ("a", 2), ("b", 1)]
+
+
+@pytest.mark.parametrize(
+    "first_job",
+    [queries.fact_sales, queries.fact_sales_high_water_load, queries.fact_sales_changed_keys_load],
+)
+def test_a_refresh_loads_into_a_fact_from_any_job(spark, sources, warehouse, tmp_path, first_job):
+    first_job(spark, sources.folder, warehouse.folder)
+    grown = CLEAN | {"raw_events": [*CLEAN["raw_events"], checkout("new", APRIL_FIRST + 2 * DAY)]}
+    refresh(write_sources(spark, tmp_path / "later", **grown), warehouse, run_tests=False)
+    quantities = warehouse.read("mart_sales").select("order_id", "order_qty")
+    assert sorted(tuples(quantities)) == [("1", 1), ("2", 1), ("new", 1)]
+
+
+def test_a_full_build_after_others_changes_only_audit_times(spark, sources, built, warehouse):
+    queries.refresh_warehouse(spark, sources.folder, warehouse.folder)
+    assert warehouse.read(RESULTS_TABLE).count() == 58
+    build(sources, warehouse, run_tests=False)
+    assert warehouse.read(RESULTS_TABLE).isEmpty()
+    for name in TABLES:
+        both = (one.read(name).drop("inserted_date", "updated_date") for one in (warehouse, built))
+        assert_same_rows(*(rows.selectExpr("to_json(struct(*))") for rows in both))
+
+
+def test_attaching_needs_only_the_folder_and_masks_by_default(spark, built, capsys):
+    before = {path: path.stat().st_mtime_ns for path in Path(built.folder).rglob("*")}
+    guest, support = spark.newSession(), spark.newSession()
+    assert list(attach(guest, built.folder)) == [*STAGING_VIEWS, *TABLES]
+    statement = "SELECT max(email_address), max(ip_address) FROM stg_checkout_lines"
+    assert main(["sql", built.folder, statement, "--cleared-for", "email"], support) == 0
+
+    assert capsys.readouterr().out.endswith("ann@x.example\tNULL\n")
+    assert tuples(guest.sql(statement)) == [(None, None)]
+    assert all(guest.table(name).dtypes == built.read(name).dtypes for name in TABLES)
+    assert {path: path.stat().st_mtime_ns for path in Path(built.folder).rglob("*")} == before
+
+
+def test_each_clearance_sees_all_rows_and_its_own_columns(spark, sources):
+    seen = queries.attach_warehouse(spark, sources.folder)
+    assert seen.dtypes == documented_columns("attach_warehouse")
+    assert seen.count() == 56 and seen.drop("reader", "visible_rows").distinct().count() == 14
+    assert_same_rows(
+        seen.where("visible_rows IS NOT NULL"),
+        [
+            row
+            for reader in ("none", "email", "ip", "both")
+            for row in [
+                (reader, "dim_customer", 2, None, 2 * (reader in ("email", "both"))),
+                (reader, "fact_sales", 2, 40, int(reader in ("ip", "both"))),
+                (reader, "stg_ip_locations", 1, None, int(reader in ("ip", "both"))),
+            ]
+        ],
+    )
+
+
+def test_the_dictionary_matches_exact_counts(spark, odd_dir, warehouse):
+    dictionary = queries.warehouse_catalog(spark, odd_dir, warehouse.folder)
+    assert dictionary.dtypes == documented_columns("warehouse_catalog")
+    entries = tuples(dictionary)
+    assert {entry[:2] + entry[3:4] for entry in entries if entry[3]} == {
+        ("dim_customer", "email_address", "email"),
+        ("fact_sales", "ip_address", "ip"),
+    }
+    assert [e[1:3] for e in entries if e[0] == "fact_sales"] == documented_columns("fact_sales")
+
+    stored = {name: warehouse.read(name).toArrow() for name in TABLES}
+    for table, column, _, _, rows, nulls, estimate in entries:
+        values = [value for (value,) in tuples(stored[table].select([column]))]
+        different = len({repr(value) for value in values if value is not None})
+        assert (rows, nulls) == (len(values), values.count(None))
+        assert estimate == pytest.approx(different, rel=0.02, abs=1)

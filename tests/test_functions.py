@@ -80,7 +80,8 @@ def test_sums_are_exact_and_null_if_they_do_not_fit(spark):
 def test_a_mean_price_is_rounded_only_once(spark):
     """The mean is 0.00000786549995, which rounding in two steps would take upwards."""
     prices = spark.range(10_171).selectExpr(f"CAST(if(id = 0, 0.08, 0) AS {money.PRICE}) AS p")
-    assert tuples(prices.selectExpr(money.mean_price("p"))) == [(Decimal("0.000007865"),)]
+    means = prices.selectExpr(*(money.mean_price(f"sum({p})", "count(p)") for p in ("p", "-p")))
+    assert tuples(means) == [(Decimal("0.000007865"), Decimal("-0.000007865"))]
 
 
 def test_hosts_are_found_in_malformed_urls_too(spark):

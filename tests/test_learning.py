@@ -2,20 +2,22 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
 import pytest
 
 from starforge import Models, Sources
-from starforge.learning import forecast, queries
+from starforge.learning import forecast, queries, recommendations
 from starforge.plain_sql import plain_sql
 from starforge.plans import live
 from tests.helpers import (
     APRIL_FIRST,
     assert_same_rows,
     checkout,
+    documented_columns,
+    frame,
     item,
     sql_connection,
     tuples,
@@ -38,7 +40,9 @@ def shop_dir(data_dir) -> str:
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_awkward_rows_still_get_a_usable_answer(spark, odd_dir, query):
-    answers = [row[-1] for row in tuples(query(spark, odd_dir))]
+    result = query(spark, odd_dir)
+    assert result.dtypes == documented_columns(query.__name__)
+    answers = [row[-1] for row in tuples(result)]
     assert answers and None not in answers
     assert all(math.isfinite(a) and a >= 0 for a in answers if not isinstance(a, str))
 
@@ -128,6 +132,27 @@ def test_an_account_that_owns_nearly_everything_is_offered_the_rest(spark, tmp_p
     assert_same_rows(offers.select("position", "product_id"), [(1, "y"), (2, "z")])
 
 
+def test_the_size_of_the_pieces_changes_no_offer(spark):
+    bought = [("showroom", f"p{n}") for n in range(1500) if n % 50]
+    bought += [(f"c{n}", f"p{n * 3 + step}") for n in range(500) for step in range(7)]
+    items = frame(spark, "user_id_db string, product_id string", bought)
+    whole, in_pieces = (recommendations.recommend(items, piece=size) for size in (10**6, 7))
+    assert whole.count() == 501 * 5
+    assert_same_rows(in_pieces, whole)
+
+
+def test_the_oldest_week_counts_in_the_forecast(spark):
+    start = date(2020, 12, 1)
+
+    def forecast_after(oldest: int) -> float:
+        columns = "store_id string, full_date date, order_qty long, sales_usd_price long"
+        days = [("s1", start - timedelta(weeks=n), 1, usd) for n, usd in [(40, oldest), (1, 100)]]
+        week = forecast.forecast_week(frame(spark, columns, days), start)
+        return week.selectExpr("sum(forecast_usd)").first()[0]
+
+    assert (forecast_after(100), forecast_after(50)) == (100, 75)
+
+
 def test_the_forecast_beats_repeating_last_week(spark, shop_dir):
     errors = queries.forecast_store_revenue(spark, shop_dir).selectExpr(
         "sum(abs(forecast_usd - actual_usd))", "double(sum(abs(last_week_usd - actual_usd)))"

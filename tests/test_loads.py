@@ -1,7 +1,6 @@
 """Incremental loads with late, repeated and interrupted deliveries. Emails are made up."""
 
 from itertools import count
-from pathlib import Path
 
 import pytest
 
@@ -12,6 +11,7 @@ from tests.helpers import (
     APRIL_FIRST,
     DAY,
     Stopped,
+    add_event_file,
     assert_same_rows,
     checkout,
     data_files,
@@ -100,24 +100,58 @@ def test_a_changed_keys_load_equals_a_rebuild_despite_stops_and_replays(warehous
 
 
 def test_new_arrivals_are_loaded_once_even_if_more_come_after_a_stop(warehouse, models_of):
-    events = [sale("1", 3 - n, 10**n) | {"received_at": instant(n)} for n in range(3)]
-    loads.load_new_arrivals(warehouse, models_of(events[:1]), Stamp(1))
+    sources = models_of([]).sources
+
+    def load(number):
+        if number < 4:
+            add_event_file(sources, f"day [{number}]", [sale("1", 4 - number, 10 ** (number - 1))])
+        loads.load_new_arrivals(warehouse, Models(sources.replace()), Stamp(number))
+
+    load(1)
     with stop_while_publishing(), pytest.raises(Stopped):
-        loads.load_new_arrivals(warehouse, models_of(events[:2]), Stamp(2))
-    for number in (3, 4):
-        loads.load_new_arrivals(warehouse, models_of(events), Stamp(number))
+        load(2)
+    load(3)
+    load(4)
     assert_same_rows(stored_sales(warehouse), [("1", 1, 111, 1, 3)])
 
 
-def test_a_half_written_fact_is_restored_from_all_deliveries(warehouse, models_of):
+@pytest.mark.parametrize("second_file", ["another", "first"])
+def test_copies_and_ties_in_the_time_of_arrival_are_not_lost(warehouse, models_of, second_file):
+    sources, exported = models_of([]).sources, sale("1", 1)
+    add_event_file(sources, "first", [exported])
+    loads.load_new_arrivals(warehouse, Models(sources.replace()), Stamp(1))
+    kept = [exported] if second_file == "first" else []
+    add_event_file(sources, second_file, [*kept, exported, sale("2", 1)])
+    loads.load_new_arrivals(warehouse, Models(sources.replace()), Stamp(2))
+    assert_same_rows(stored_sales(warehouse), [("1", 1, 2, 1, 2), ("2", 1, 1, 2, 2)])
+
+
+def test_a_high_water_load_runs_whatever_number_the_fact_shows(warehouse, models_of):
+    warehouse.publish("fact_sales", models_of(EARLY).fact_sales)
+    for day in (8, 9):
+        loads.load_from_high_water(warehouse, models_of([sale(str(day), day)]), Stamp(1))
+    assert stored_sales(warehouse).count() == len(EARLY) + 2
+
+
+def test_a_failed_rebuild_loses_no_delivery(warehouse, models_of):
     first, second = models_of([sale("first", 1)]), models_of([sale("second", 2)])
     loads.load_changed_keys(warehouse, first.checkout_lines, 1, first, Stamp(1))
-    # As after a full rebuild that stopped before it could note the table as complete.
-    Path(warehouse.table("fact_sales").path, "_schema.json").unlink()
+    failing = first.fact_sales.selectExpr("*", "int(raise_error('lost')) AS poison")
+    with pytest.raises(Exception, match="lost"):
+        warehouse.publish("fact_sales", failing)
     loads.load_changed_keys(warehouse, second.checkout_lines, 2, second, Stamp(2))
     assert_same_rows(stored_sales(warehouse).select("order_id"), [("first",), ("second",)])
 
 
+def test_a_sum_that_did_not_fit_comes_back_with_a_later_delivery(warehouse, models_of):
+    largest = 2**63 - 1
+    for number, amounts in enumerate([(largest, 5), (-largest,)], start=1):
+        models = models_of([sale("1", 1, amount) for amount in amounts])
+        loads.load_changed_keys(warehouse, models.checkout_lines, number, models, Stamp(number))
+    measures = warehouse.read("fact_sales").select("order_qty", "unit_price", "sales_amount")
+    assert tuples(measures) == [(5, 10, 50)]
+
+
 def test_late_events_split_move_and_remove_customer_versions(warehouse, models_of):
     def merge(number, *observations):
         events = [

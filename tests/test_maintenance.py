@@ -8,7 +8,7 @@ import pytest
 from starforge import Models, Period
 from starforge.operators import privacy
 from starforge.operators.audit import Stamp
-from starforge.warehouse import maintenance
+from starforge.warehouse import access, maintenance, queries
 from tests.helpers import (
     APRIL_FIRST,
     DAY,
@@ -16,6 +16,7 @@ from tests.helpers import (
     assert_same_rows,
     checkout,
     data_files,
+    documented_columns,
     instant,
     item,
     stop_while_publishing,
@@ -99,6 +100,46 @@ def test_sales_of_a_late_product_are_repaired_once(warehouse, models):
     assert rewritten_days(warehouse, before) == set()
 
 
+def test_keys_that_a_late_event_or_a_new_lookup_made_stale_are_repaired(spark, tmp_path, warehouse):
+    def on(day, order_id, **columns):
+        return checkout(order_id, APRIL_FIRST + day * DAY, **columns)
+
+    sources = write_sources(
+        spark,
+        tmp_path / "sources",
+        raw_events=[
+            on(1, "sound", user_id_db="v", ip="still"),
+            on(2, "moved", ip="mobile"),
+            on(3, "orphaned", user_id_db="u"),
+            on(4, "mark"),
+            on(0, "late", user_id_db="u", received_at=instant(APRIL_FIRST + 40 * DAY)),
+        ],
+        raw_ip_locations=[{"ip": ip, "city_name": "Old"} for ip in ("still", "mobile")],
+        ip_location_updates=[
+            {"ip": "mobile", "city_name": city, "looked_up_at": instant(at)}
+            for city, at in [("Between", 1), ("Tied", 2), ("New", 2)]
+        ],
+    )
+    repaired = queries.stale_fact_keys(spark, sources.folder, warehouse.folder)
+    assert repaired.dtypes == documented_columns("stale_fact_keys")
+    assert_same_rows(
+        repaired.drop("source_product_id", "country_code", "region_name"),
+        [
+            ("moved", False, True, False, "UNKNOWN", "1900-01-01 00:00:00", "New"),
+            ("orphaned", True, False, True, "u", "2020-04-01 00:00:00", "Undefined"),
+        ],
+    )
+    fact = warehouse.read("fact_sales")
+    assert fact.join(warehouse.read("dim_customer"), "customer_key").count() == fact.count() == 4
+
+    # By the first lookups the moved address is stale again.
+    before = data_files(warehouse.table("fact_sales").path)
+    with stop_while_publishing(), pytest.raises(Stopped):
+        maintenance.repair_stale_keys(warehouse, Models(sources), Stamp())
+    assert maintenance.repair_stale_keys(warehouse, Models(sources), Stamp()).isEmpty()
+    assert rewritten_days(warehouse, before) == {"2020-04-03"}
+
+
 def test_a_restatement_stays_in_its_period_and_survives_a_stop(warehouse, models):
     warehouse.publish("fact_sales", models.fact_sales, Stamp(by="build"))
     before = data_files(warehouse.table("fact_sales").path)
@@ -139,7 +180,7 @@ def test_tags_survive_storage_and_decide_what_a_reader_sees(spark, warehouse, mo
         {},
     ]
 
-    views = maintenance.publish_masked_views(tables, "support", [privacy.EMAIL])
+    views = access.publish_masked_views(tables, [privacy.EMAIL], "_for_support")
     assert all(views[name].dtypes == tables[name].dtypes for name in names)
     emails = spark.sql("SELECT email_address FROM dim_customer_for_support")
     assert_same_rows(emails, [("ann@x.example",), ("UNKNOWN",)])

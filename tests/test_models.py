@@ -167,7 +167,7 @@ def test_fact_and_mart_are_the_same_when_no_lookup_can_be_broadcast(spark, odd_d
 
 def test_a_small_batch_gets_the_same_keys_from_lookups_too_large_to_broadcast(spark, data_dir):
     models = Models(Sources(spark, data_dir / "sf0.01"))
-    batch = models.checkout_lines.where("order_timestamp > TIMESTAMP '2020-06-03 00:00:00Z'")
+    batch = models.order_lines.where("order_timestamp > TIMESTAMP '2020-06-03 00:00:00Z'")
     with with_settings(spark, {"spark.starforge.broadcastBytes": "5000"}):
         narrowed = tuples(models.fact_rows_of(batch))
     assert len(narrowed) > 100

@@ -2,16 +2,18 @@
 
 import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starforge import Models, Sources, Warehouse
 from starforge.behaviour.queries import checkout_funnel, device_sessions
 from starforge.plans import queries as steps
 from starforge.reports import queries as reports
+from starforge.warehouse import queries as warehouse_jobs
 from starforge.warehouse.loads import since_mark
-from starforge.warehouse.queries import month_sales_scan
 from tests.helpers import APRIL_FIRST, data_files, frame, plan_of
 
 
@@ -49,6 +51,28 @@ def test_a_report_scans_the_events_once_and_only_what_it_needs(spark, shop_dir):
     assert not re.search("raw_products|raw_ip_locations", plan_of(report))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        warehouse_jobs.bridge_store_domain,
+        warehouse_jobs.mart_sales,
+        reports.top_products,
+        reports.revenue_by_country,
+        reports.top_products_per_country,
+    ],
+)
+def test_large_lookups_cause_no_second_scan_of_the_events(spark, shop_dir, no_broadcasts, query):
+    scans, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path):
+        scans.extend(event_scans(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", counting):
+        result = query(spark, shop_dir)
+    assert len(scans + event_scans(result)) == 1
+
+
 def test_the_customer_history_reads_a_single_field_of_the_carts(spark, shop_dir):
     (scan,) = event_scans(Models(Sources(spark, shop_dir)).dim_customer)
     assert "cart_products:array<struct<amount:bigint>>" in scan
@@ -68,7 +92,7 @@ def test_a_small_batch_narrows_a_lookup_before_its_first_shuffle(spark, shop_dir
 
 
 def test_the_fact_is_pruned_by_day_and_sorted_within_its_files(spark, shop_dir, tmp_path):
-    month = month_sales_scan(spark, shop_dir, str(tmp_path))
+    month = warehouse_jobs.month_sales_scan(spark, shop_dir, str(tmp_path))
     assert re.search(r"PartitionFilters: .*>= 2020-04-01.*<= 2020-04-30", plan_of(month))
 
     folder = Warehouse(spark, tmp_path).table("fact_sales").path

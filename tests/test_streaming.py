@@ -1,20 +1,21 @@
 """Streaming jobs across restarts and replayed batches. Emails are made up for the tests."""
 
-from contextlib import nullcontext
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from starforge import Models, Sources
+from starforge import Models
 from starforge.sources.schemas import SCHEMAS
 from starforge.streaming import jobs
-from starforge.streaming.feed import catch_up, event_stream, replay
+from starforge.streaming.feed import catch_up, event_stream
 from starforge.streaming.queries import stream_lateness_monitor
 from tests.helpers import (
     APRIL_FIRST,
     DAY,
+    add_event_file,
     arrow_table,
     assert_same_rows,
     checkout,
@@ -78,7 +79,7 @@ def test_hourly_revenue_takes_late_lines(run, sources, warehouse):
 
 def test_a_copy_in_a_later_batch_is_dropped(run, warehouse):
     run(jobs.append_first_copies)
-    stored = jobs.stored_events(warehouse).read(SCHEMAS["raw_events"])
+    stored = warehouse.read(jobs.EVENTS_TABLE)
     assert_same_rows(
         stored.select(SCHEMAS["raw_events"].names), arrow_table("raw_events", [NEWER, LATE])
     )
@@ -99,32 +100,28 @@ def test_lateness_is_counted_once_per_row(run, warehouse):
 
 def test_totals_keep_a_small_state_in_a_session_made_for_large_shuffles(spark, sources, warehouse):
     with with_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
-        stream_lateness_monitor(spark, sources.folder, warehouse.folder)
+        with patch.object(spark.conf, "set", side_effect=AssertionError("a setting was changed")):
+            stream_lateness_monitor(spark, sources.folder, warehouse.folder)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
     assert len(list(Path(warehouse.folder).glob("_checkpoints/*/state/0/[0-9]*"))) == 8
 
 
 @pytest.mark.parametrize(
-    ("files", "name", "copied"), [(1, "day {}", True), (5, "day {}", False), (5, "day [{}]", True)]
+    ("files", "name", "batches"), [(1, "day {}", 1), (5, "day {}", 3), (5, "day [{}]", 5)]
 )
-def test_a_replay_delivers_every_event_once_in_batches(spark, tmp_path, files, name, copied):
-    export = tmp_path / "raw_events.parquet"
-    export.mkdir()
+def test_a_log_is_streamed_in_place_and_once(spark, sources, tmp_path, files, name, batches):
     for number in range(files):
-        events = [checkout() for _ in range(40 // files)]
-        pq.write_table(arrow_table("raw_events", events), export / f"{name.format(number)}.parquet")
+        add_event_file(sources, name.format(number), [checkout() for _ in range(40 // files)])
     sizes = []
 
-    def job(events):
+    def run():
+        events = event_stream(spark, sources.path("raw_events"), files_per_batch=2)
         writer = events.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
-        return writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-
-    for _ in range(2):
-        replay(Sources(spark, tmp_path), job, str(tmp_path / "work"))
-    assert len(sizes) == 3 and sum(sizes) == 40
-    assert (tmp_path / "work").exists() == copied
-
-    pq.write_table(arrow_table("raw_events", [checkout()]), export / "later.parquet")
-    with pytest.raises(RuntimeError, match="has changed") if copied else nullcontext():
-        replay(Sources(spark, tmp_path), job, str(tmp_path / "work"))
-    assert sum(sizes) == (40 if copied else 41)
+        catch_up(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())))
+
+    run()
+    run()
+    assert (len(sizes), sum(sizes)) == (batches, 40)
+    add_event_file(sources, "later", [checkout()])
+    run()
+    assert sum(sizes) == 41

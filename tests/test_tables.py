@@ -1,14 +1,25 @@
 """Stored tables: layout, merges, and what a stop at the worst moment leaves behind."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.functions import expr
 
 from starforge.operators.merge import merge_into
+from starforge.sources import files, tables
+from starforge.sources.runs import RunTable
 from starforge.sources.schemas import INTEGER, TEXT, SchemaMismatch, columns
 from starforge.sources.tables import IncompleteTable, Layout, Table
-from tests.helpers import Stopped, assert_same_rows, data_files, frame, stop_while_publishing
+from tests.helpers import (
+    Stopped,
+    assert_same_rows,
+    data_files,
+    frame,
+    stop_while_publishing,
+    tuples,
+)
 
 COLUMNS = "id string, day int, value string, since int"
 FIRST = [("a", 1, "old", 1), ("b", 2, "old", 1), ("c", 3, "old", 1), (None, None, "old", 1)]
@@ -62,14 +73,51 @@ def test_a_rewrite_that_fails_while_staging_changes_nothing(table):
     assert_same_rows(table.read().drop("part"), FIRST)
 
 
-def test_a_half_written_table_is_not_taken_for_a_complete_one(spark, tmp_path):
+def test_a_failed_write_leaves_no_table_or_the_earlier_one(spark, tmp_path):
     table = Table(spark, str(tmp_path), "numbers")
-    table.overwrite(spark.range(3))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
-        table.overwrite(spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id"))
+        table.overwrite(failing)
     with pytest.raises(IncompleteTable):
         table.read()
 
+    table.overwrite(spark.range(3), {"load_no": 1})
+    with pytest.raises(Exception, match="lost"):
+        table.overwrite(failing, {"load_no": 2})
+    assert (table.read().count(), table.progress()) == (3, {"load_no": 1})
+
+
+def test_a_table_that_is_being_replaced_reads_as_its_new_rows(spark, table):
+    with patch.object(tables, "_overwrite", side_effect=Stopped), pytest.raises(Stopped):
+        table.overwrite(frame(spark, COLUMNS, BATCH))
+    assert_same_rows(table.read().drop("part"), BATCH)
+
+
+def test_a_note_that_is_cut_off_leaves_the_older_one(spark, tmp_path):
+    def cut_off(_spark, path, content):
+        Path(path).write_bytes(content[:3])
+        raise Stopped
+
+    note = str(tmp_path / "note.json")
+    files.write_note(spark, note, {"build": 7})
+    with patch.object(files, "write_bytes", cut_off), pytest.raises(Stopped):
+        files.write_note(spark, note, {"build": 8})
+    assert files.read_note(spark, note) == {"build": 7}
+
+
+def test_runs_stay_few_and_give_the_newest_row_of_each_key(spark, tmp_path):
+    def newest(runs):
+        return runs.groupBy("id").agg(expr("max_by(value, run) AS value"))
+
+    table, expected = RunTable(spark, str(tmp_path), "values", ["id"], newest), {}
+    for value, keys in enumerate([0, 100, 20, 4, 0, 3, 9, 1]):
+        table.add(spark.range(keys).selectExpr("id", f"{value} AS value"))
+        expected |= dict.fromkeys(range(keys), value)
+        assert dict(tuples(table.current())) == expected
+    assert sorted(tuples(table.read().groupBy("run").count())) == [(0, 100), (1, 20), (2, 1)]
+    table.consolidate()
+    assert_same_rows(table.read().drop("run"), list(expected.items()))
+
 
 def test_an_overwrite_cancels_an_unfinished_merge(spark, table):
     with stop_while_publishing(), pytest.raises(Stopped):
