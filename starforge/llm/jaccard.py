@@ -125,20 +125,17 @@ def _roster(texts: DataFrame, similarity: Similarity) -> DataFrame:
     segments: a guest none at all.
     """
 
+    def members_of(fingerprint: str, size: int) -> list[tuple]:
+        members = []
+        for band in similarity.bands(size):
+            probes = 0 if members else similarity.distance(size, size) + 1
+            distance, spare = similarity.distance(size, band), similarity.segments(band) - probes
+            members.append((_member(fingerprint, band), band, distance, spare))
+        return members
+
     def describe(batch: pa.RecordBatch) -> list:
         sizes = [len(similarity.hashes(text)) for text in as_bytes(batch["text"])]
-        members = [
-            [
-                (
-                    _member(fingerprint, band),
-                    band,
-                    similarity.distance(size, band),
-                    similarity.segments(band) - (0 if guest else similarity.distance(size, size) + 1),
-                )
-                for guest, band in enumerate(similarity.bands(size))
-            ]
-            for fingerprint, size in zip(batch["fingerprint"].to_pylist(), sizes)
-        ]
+        members = list(map(members_of, batch["fingerprint"].to_pylist(), sizes))
         return [batch["doc_id"], batch["fingerprint"], sizes, members]
 
     return materialize(map_texts(texts, describe, _ROSTER))
@@ -242,8 +239,8 @@ def _linked_with_leader(
     crowded = materialize(crowded.where(f"weight > {block_shingles}").select("leader"))
     leaders = materialize(join_lookup(leaders, crowded, ["leader"], "left_semi"))
     followers = join_lookup(placed.select("member", "leader"), crowded, ["leader"], "left_semi")
-    followers = followers.join(contenders.selectExpr("member", "fingerprint AS a", "text"), "member")
-    pairs = join_lookup(followers, leaders, ["leader"], "inner", keys_like=placed)
+    texts = followers.join(contenders.selectExpr("member", "fingerprint AS a", "text"), "member")
+    pairs = join_lookup(texts, leaders, ["leader"], "inner", keys_like=placed)
     return materialize(map_texts(pairs, verify, f"member long, {_LINKS}"))
 
 

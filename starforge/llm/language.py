@@ -86,9 +86,9 @@ def identify_languages(
     no dictionary. Repeated rows and null ids are judged like any other; no rows give no rows.
     """
     verdict = language_verdict(docs.sparkSession, dictionaries, min_margin)
-    return docs.select(expr(f"{DOC_ID} AS doc_id"), verdict.alias("verdict")).selectExpr(
-        "doc_id", f"IF(verdict.rejected, '{UNDETERMINED}', verdict.closest) AS language", "verdict.*"
-    )
+    judged = docs.select(expr(f"{DOC_ID} AS doc_id"), verdict.alias("verdict"))
+    language = f"IF(verdict.rejected, '{UNDETERMINED}', verdict.closest) AS language"
+    return judged.selectExpr("doc_id", language, "verdict.*")
 
 
 class _Classifier:

@@ -84,7 +84,8 @@ class Automaton:
 
     def _add_variable(self, ends: list[int], markup: str) -> list[int]:
         if choices := re.search(r'match="(.*?)"', markup, re.DOTALL):
-            return sorted({e for one in choices[1].split("|") for e in self._add_wording(ends, one)})
+            wordings = choices[1].split("|")
+            return sorted({end for one in wordings for end in self._add_wording(ends, one)})
         most = re.search(r"words=(\d+)", markup)
         exits = list(ends)
         for _ in range(int(most[1]) if most else _VARIABLE_WORDS):

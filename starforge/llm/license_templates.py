@@ -18,7 +18,8 @@ _MIT = """Permission is hereby granted, free of charge, to any person obtaining
     so, subject to the following conditions: The above copyright notice and this permission notice
     <<beginOptional>> (including the next paragraph) <<endOptional>> shall be included in all copies
     or substantial portions of the <<var;match="Software|Materials">>.
-    <<beginOptional>> THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND<<endOptional>>"""
+    <<beginOptional>> THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND
+    <<endOptional>>"""
 
 _ISC = """Permission to use, copy, modify, <<var;match="and|and/or">> distribute this software for
     any purpose with or without fee is hereby granted, provided that the above copyright notice and

@@ -104,7 +104,7 @@ def _comparable(queries: DataFrame, vectors: DataFrame, k: int) -> tuple[DataFra
         .where(f"copy <= {k + 1}")
         .drop("copy")
     )
-    return tuple(materialize(rows.distinct()) for rows in (usable(queries).where(fits), represented))
+    return materialize(usable(queries).where(fits).distinct()), materialize(represented.distinct())
 
 
 def _tune(

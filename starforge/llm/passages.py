@@ -45,7 +45,7 @@ class Passages:
         self._windows = sliding_window_view(joined, PASSAGE_BYTES + 1)
 
     def features(self, chosen: slice | np.ndarray) -> np.ndarray:
-        """A row per chosen passage: its mix of bytes, word lengths and words, and its repetition."""
+        """Per chosen passage: its mix of bytes, word lengths and words, and its repetition."""
         lengths = self._lengths[chosen]
         count, width = len(lengths), PASSAGE_BYTES + 1
         grid = self._windows[self._starts[chosen]] * (np.arange(width) < lengths[:, None])

@@ -46,6 +46,7 @@ _MARK = "[0-9@_]"
 _IN_TOKEN = r"[\p{L}\p{N}._%+@/-]"
 _IDENTIFIER = rf"(?<!{_IN_TOKEN})(?={_IN_TOKEN}*?{_MARK}){_IN_TOKEN}{{4,}}[\p{{L}}\p{{N}}]"
 _CONTEXT = 64
+_PATTERN_WORDS = [("before", [-1]), ("before", [-2, -1]), ("after", [1]), ("after", [1, 2])]
 _ROW = "doc_id, text_hash"
 _SPANS = "array<struct<kind: string, start: long, end: long, confidence: double>>"
 
@@ -112,7 +113,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     patterns = ", ".join(
         f"IF(size({side}) >= {len(places)}, struct('{side}' AS side, "
         f"xxhash64({', '.join(f'try_element_at({side}, {at})' for at in places)}) AS cue), NULL)"
-        for side, places in [("before", [-1]), ("before", [-2, -1]), ("after", [1]), ("after", [1, 2])]
+        for side, places in _PATTERN_WORDS
     )
     return (
         texts.where(f"text RLIKE '{_MARK}'")

@@ -55,7 +55,7 @@ class Tolerance:
 
 
 class FoldedTexts:
-    """Texts end to end as code points: words of lower-case letters and digits, each with a space."""
+    """Texts end to end as code points: lower-case words and numbers, each with a space."""
 
     def __init__(self, texts: Sequence[str]):
         raw = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), "<u4")

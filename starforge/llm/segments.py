@@ -95,7 +95,7 @@ class SegmentIndex:
         self._as_shortened = _Lists(self._shortened, owners, len(keys))
 
     def candidates(self, prober: int) -> np.ndarray:
-        """Sets that may be linked with this one. They include all linked ones that are no larger."""
+        """Possible partners of a set, among them every linked set that is no larger."""
         own = slice(self._bounds[prober], self._bounds[prober + 1])
         whole = self._whole[prober * self._segments :][: self._segments]
         shortened, segment_of = self._shortened[own], self._segment_of[own]

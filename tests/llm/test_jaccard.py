@@ -17,7 +17,8 @@ def families(seed: int) -> list[str]:
         for _ in range(14):
             words = list(draw.choice(relatives))
             place = draw.choice([0, len(words), draw.randint(0, len(words))])
-            words[place : place + draw.randint(0, 2)] = prose(draw.random(), draw.randint(0, 4)).split()
+            inserted = prose(draw.random(), draw.randint(0, 4))
+            words[place : place + draw.randint(0, 2)] = inserted.split()
             relatives.append(words)
         texts += [" ".join(words) + f" {prose(99, 25)}" * (family % 3 == 0) for words in relatives]
     return texts

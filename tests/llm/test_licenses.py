@@ -17,8 +17,8 @@ BSD = """Copyright 2020 Nobody. Redistribution and use in source and binary form
  * disclaimer. (b) Redistributions in binary form must reproduce the above copyright notice, this
  * list of conditions and the following disclaimer in the documentation and/or other materials
  * provided with the distribution. {} This software is provided by the authors "as is"."""
-NO_ENDORSEMENT = """(c) Neither the name of Nobody Inc. nor the names of its contributors may be used
-to endorse or promote products derived from this software without specific prior written
+NO_ENDORSEMENT = """(c) Neither the name of Nobody Inc. nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific prior written
 permission."""
 
 

@@ -33,7 +33,8 @@ def column_of(folder: str, table: str, column: str) -> dict:
 
 
 @pytest.mark.parametrize(
-    "query, plain", [(queries.secret_scan, secret_spans), (queries.personal_data_scan, personal_spans)]
+    "query, plain",
+    [(queries.secret_scan, secret_spans), (queries.personal_data_scan, personal_spans)],
 )
 def test_span_reports_count_and_digest_the_fixed_rules(spark, folder, query, plain):
     texts, rows = column_of(folder, "documents", "text"), query(spark, folder).collect()
@@ -60,7 +61,8 @@ def test_held_out_quality_is_right_and_owes_nothing_to_its_labels(spark, folder,
     assert sum(truth[one] == label for one, label in held_out.items()) > 0.95 * len(held_out)
 
     flipped = [label ^ (one in held_out) for one, label in truth.items()]
-    pq.write_table(pa.table({"doc_id": list(truth), "quality": flipped}), tmp_path / "labels.parquet")
+    labels = pa.table({"doc_id": list(truth), "quality": flipped})
+    pq.write_table(labels, tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
     assert queries.quality_scores(spark, str(tmp_path)).collect() == scored
 
