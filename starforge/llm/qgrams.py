@@ -7,6 +7,7 @@ aligned. No match is lost. See Rasmussen, Stoye and Myers, "Efficient q-Gram Fil
 Epsilon-Matches over a Given Length".
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ import numpy as np
 from starforge.llm.arrays import blocks, bounds_of, distinct, ranges, runs_within
 
 _SPACE = ord(" ")
+_CHARACTERS_AT_ONCE = 1_000_000
 _HITS_AT_ONCE = 1_000_000
 _ALIGNMENTS_AT_ONCE = 4096
 
@@ -98,12 +100,15 @@ class PassageIndex:
 
     def search(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, the items that it copies: (item id, start, end, edits, coverage)."""
-        docs = FoldedTexts(texts)
+        stretches = [(doc, *span) for doc, text in enumerate(texts) for span in self._cuts(text)]
+        lengths = np.array([end - start for _, start, end in stretches])
         copies = defaultdict(list)
-        for regions in self._regions(docs):
-            for part in blocks(regions.shape[1], _ALIGNMENTS_AT_ONCE):
-                for doc, passage, *match in self._align(docs, *regions[:, part]).T.tolist():
-                    copies[doc, self._item[passage]].append((passage, *match))
+        for some in (stretches[run] for run in runs_within(lengths, _CHARACTERS_AT_ONCE)):
+            docs = FoldedTexts([texts[doc][start:end] for doc, start, end in some])
+            for stretch, passage, start, end, edits in self._matches(docs):
+                doc, shift, _ = some[stretch]
+                match = passage, start + shift, end + shift, edits
+                copies[doc, self._item[passage]].append(match)
 
         found: list[list[tuple]] = [[] for _ in texts]
         for (doc, item), matches in sorted(copies.items()):
@@ -112,6 +117,18 @@ class PassageIndex:
             found[doc].append((self._item_ids[item], min(starts), max(ends), min(edits), coverage))
         return found
 
+    def _cuts(self, text: str) -> Iterator[tuple[int, int]]:
+        """Stretches that cover a text, and overlap by more letters and digits than a copy has."""
+        letters = self._tolerance.passage + self._tolerance.edits + 1
+        overlap = re.compile(rf"(?:[\W_]*(?:[^\W_]|\Z)){{0,{letters}}}")
+        for start in range(0, len(text), _CHARACTERS_AT_ONCE):
+            yield start, overlap.match(text, start + _CHARACTERS_AT_ONCE).end()
+
+    def _matches(self, docs: FoldedTexts) -> Iterator[list[int]]:
+        for regions in self._regions(docs):
+            for part in blocks(regions.shape[1], _ALIGNMENTS_AT_ONCE):
+                yield from self._align(docs, *regions[:, part]).T.tolist()
+
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The table slot of each q-gram. Clashes only add hits, so the filter stays lossless."""
         count = max(len(codes) - self._tolerance.q + 1, 0)

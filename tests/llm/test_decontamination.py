@@ -24,10 +24,11 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
     return text
 
 
-@pytest.mark.parametrize("hits_at_once", [40, 1_000_000])
+@pytest.mark.parametrize("at_once", [40, 1_000_000])
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(20, 3, 7, 4), Tolerance(12, 0, 5, 5)])
-def test_the_filter_loses_no_copy_and_reports_no_other(monkeypatch, tolerance, hits_at_once):
-    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", hits_at_once)
+def test_the_filter_loses_no_copy_and_reports_no_other(monkeypatch, tolerance, at_once):
+    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", at_once)
+    monkeypatch.setattr(qgrams, "_CHARACTERS_AT_ONCE", at_once // 8)
     draw = random.Random(tolerance.passage)
 
     def letters(count: int) -> str:
@@ -54,7 +55,7 @@ def test_the_filter_loses_no_copy_and_reports_no_other(monkeypatch, tolerance, h
 
 
 def test_copies_are_placed_in_the_original_text_whatever_the_rows(spark):
-    filler = prose(1, 60_000)
+    filler = prose(1, 200_000)
     shouted = ITEM.upper().replace(" ", " \n").rstrip("?")
     rows = [
         (1, f"😀 é!! {ITEM}"),
