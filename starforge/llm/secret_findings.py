@@ -1,8 +1,8 @@
 """Labelled findings for training a first secret scanner, before any have been reviewed by hand.
 
-Matches of the fixed rules in a sample of the corpus count as secrets. To teach the network other
-formats, and what is no secret, randomly drawn keys and harmless look-alikes are set in contexts
-from the same sample. None of the drawn values is a real credential.
+Matches of the fixed rules in a sample of the corpus count as secrets, unless they are plain
+numbers. To teach the network other formats, and what is no secret, randomly drawn keys and harmless
+look-alikes are set in contexts from the same sample. None of the drawn values is a real credential.
 """
 
 import math
@@ -42,6 +42,7 @@ def _findings(batch: pa.RecordBatch, drawn_per_text: int) -> list:
     findings = [
         ("value" if site.kind == "assign" else "token", site.before, site.value, site.after, True)
         for site in rule_matches(batch["text"])
+        if not site.value.isdigit()
     ]
     snippets, planted = [], []
     for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):

@@ -4,14 +4,17 @@ Filters slide over a candidate and the characters on both sides. Their strongest
 in and after the candidate, their mean in it, and its length feed one hidden layer.
 """
 
-from collections.abc import Sequence
-from typing import Protocol
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
 from starforge.llm.arrays import bounds_of, runs_within
 from starforge.llm.training import Weights, descend, random_layer, sigmoid
 
+LONGEST_STRETCH = 512
+
 # ASCII codes, once for the context and once for the candidate. Other characters count as code 127.
 _SYMBOLS = 256
 _EMBEDDING = 12
@@ -94,9 +97,14 @@ class SecretNetwork:
         }
 
     def _logits(self, findings: Sequence[Finding]) -> np.ndarray:
-        sizes = np.array([len(f.before) + len(f.value) + len(f.after) for f in findings])
-        runs = runs_within(sizes, _CHARACTERS_AT_ONCE)
-        return np.concatenate([[], *(_Activations(self.weights, findings[r]).logits for r in runs)])
+        """A long value is read in stretches, of which the most suspicious counts."""
+        stretches = [one for number, f in enumerate(findings) for one in _stretches(number, f)]
+        sizes = np.array([len(s.before) + len(s.value) + len(s.after) for s in stretches])
+        logits = np.full(len(findings), -np.inf)
+        for run in runs_within(sizes, _CHARACTERS_AT_ONCE):
+            owners = [stretch.finding for stretch in stretches[run]]
+            np.maximum.at(logits, owners, _Activations(self.weights, stretches[run]).logits)
+        return logits
 
     def _calibrated(self, logits: np.ndarray) -> np.ndarray:
         return sigmoid(self._calibration["slope"] * logits + self._calibration["shift"])
@@ -118,10 +126,26 @@ class SecretNetwork:
             self.thresholds[kind] = min(0.5, float(highest))
 
 
+class _Stretch(NamedTuple):
+    finding: int
+    before: str
+    value: str
+    after: str
+
+
+def _stretches(number: int, finding: Finding) -> Iterator[_Stretch]:
+    """A value in equal parts of bounded length, each in the context of the whole."""
+    length = len(finding.value)
+    parts = math.ceil(length / LONGEST_STRETCH)
+    for part in range(parts):
+        value = finding.value[part * length // parts : (part + 1) * length // parts]
+        yield _Stretch(number, finding.before, value, finding.after)
+
+
 class _Activations:
     """One forward pass over findings that lie end to end, each as three regions."""
 
-    def __init__(self, weights: Weights, findings: Sequence[Finding]):
+    def __init__(self, weights: Weights, findings: Sequence[Finding | _Stretch]):
         regions = [r for f in findings for r in (_PADDING + f.before, f.value, f.after + _PADDING)]
         self.lengths = np.array([len(region) for region in regions])
         codes = np.frombuffer("".join(regions).encode("utf-32-le"), "<u4")

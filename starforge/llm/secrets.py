@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import coalesce, expr
 
 from starforge.llm.corpus import DOC_ID, bounded_sample
-from starforge.llm.secret_network import SecretNetwork
+from starforge.llm.secret_network import LONGEST_STRETCH, SecretNetwork
 from starforge.llm.secret_rules import CONTEXT, RULES, candidates, rule_matches
 from starforge.llm.tasks import from_text
 from starforge.sources.scratch import materialize
@@ -24,7 +24,7 @@ def train_secret_network(
     findings: DataFrame,
     min_recall: float = 0.98,
     sample_findings: int = 20_000,
-    sample_characters: int = 512,
+    sample_characters: int = LONGEST_STRETCH,
 ) -> SecretNetwork:
     """Fit a network to labelled ``findings (kind, before, value, after, is_secret)``.
 

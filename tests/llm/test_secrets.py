@@ -5,6 +5,7 @@ All credentials here are made up for the test.
 
 import random
 import string
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -47,6 +48,15 @@ def test_the_network_adds_keys_and_leaves_look_alikes(spark, network):
     assert found[3] == []
 
 
+def test_a_huge_candidate_is_judged_in_bounded_memory(network):
+    blob = SimpleNamespace(kind="token", before="", value=KEY * 25_000, after="")
+    tracemalloc.start()
+    (probability,) = network.probabilities([blob])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert probability > 0.5 and peak < 60e6
+
+
 def test_recall_and_calibration_hold_on_fresh_findings(spark, network):
     corpus = documents(spark, [(i, prose(i, 80)) for i in range(500, 600)])
     fresh = bootstrap_findings(corpus, drawn=3000).collect()
