@@ -12,6 +12,8 @@ from pyspark.sql.functions import expr
 DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
 
+_MOST_SHARES = 100_000
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and the never-null ``text`` of every row."""
@@ -19,9 +21,12 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def shares_of_text(docs: DataFrame, share_bytes: int) -> int:
-    """Into how many shares of about this size the texts divide; at least one."""
+    """Into how many shares of about this size the texts divide; at least one.
+
+    Shares of a huge corpus are larger, as a shuffle cannot keep track of millions of partitions.
+    """
     total = texts_of(docs).selectExpr("sum(octet_length(text) + 1)").first()[0]
-    return math.ceil((total or 1) / share_bytes)
+    return min(math.ceil((total or 1) / share_bytes), _MOST_SHARES)
 
 
 def thinned(rows: DataFrame, key: str, wanted: int, total: int) -> DataFrame:

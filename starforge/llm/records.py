@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
 from starforge.llm.arrays import runs_within
 from starforge.llm.corpus import shares_of_text, texts_of
@@ -67,9 +68,10 @@ def write_records(
         raise FileExistsError(f"{folder} already holds a data set")
     ship_library(spark)
     write = partial(_write_shard, vocabulary=vocabulary, folder=qualified(spark, folder))
+    # The start of the text lets many rows with one id, or none, span several shards.
     shards = (
         texts_of(docs)
-        .repartitionByRange(shares_of_text(docs, shard_bytes), "doc_id")
+        .repartitionByRange(shares_of_text(docs, shard_bytes), "doc_id", expr("left(text, 32)"))
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write, "shard long, records long, tokens long")
     )
