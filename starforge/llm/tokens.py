@@ -12,13 +12,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starforge.llm.arrays import bounds_of
-from starforge.llm.tasks import text_slices
+from starforge.llm.tasks import as_bytes, text_slices
 
 ID = np.dtype("<u4")
 
 # Every call looks all remembered words up again, so calls should be few and large.
 ENCODE_BYTES = 4 * 1024 * 1024
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_500_000
 _TOKENIZER_CALL_BYTES = 16 * 1024
 
 
@@ -26,8 +26,9 @@ _TOKENIZER_CALL_BYTES = 16 * 1024
 class Vocabulary:
     """A tokenizer of the ``tokenizers`` library, and the id that ends each document.
 
-    Set ``by_word`` for a tokenizer that splits at white space and drops it. A text's ids are then
-    those of its words, and a word that an executor has met before is not encoded again.
+    Set ``by_word`` for a tokenizer that drops white space, and splits there and between a letter
+    and a comma or full stop. A text's ids are then those of its words and marks, and a word that an
+    executor has met before is not encoded again.
     """
 
     definition: str = field(repr=False)
@@ -67,17 +68,26 @@ class _Encoder:
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
     def by_word(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self.whole(numbered.dictionary[known:])])
+        words = _words_and_marks(texts)
+        numbered = words.values.dictionary_encode()
+        per_word = self._recall(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, per_word), b"")
 
-        # Frequent words are met early, so a full memory forgets its latest words.
-        kept = len(word_ids) if len(word_ids) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS * 3 // 4
-        self._words, self._word_ids = numbered.dictionary[:kept], word_ids[:kept]
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only the new ones are encoded."""
+        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        met = np.flatnonzero(wanted_at >= 0)
+        places = np.full(len(words), -1)
+        places[wanted_at[met]] = met
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        known = pa.concat_arrays([self._words, words.take(new)])
+        ids = pa.concat_arrays([self._word_ids, self.whole(words.take(new))])
 
-        per_word = word_ids.take(numbered.indices[known:])
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, per_word), b"")
+        # Frequent words are met early, so a full memory forgets its latest words.
+        kept = len(known) if len(known) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS * 3 // 4
+        self._words, self._word_ids = known[:kept], ids[:kept]
+        return ids.take(places)
 
     def _call(self, texts: pa.Array) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
@@ -88,6 +98,19 @@ class _Encoder:
         return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
 
 
+def _words_and_marks(texts: pa.Array) -> pa.ListArray:
+    """Each text, cut before ASCII white space and between an ASCII letter and a comma or stop."""
+    bounds = bounds_of(pc.binary_length(texts).to_numpy())
+    data = np.frombuffer(b"".join([*as_bytes(texts), b" "]), np.uint8)
+    cuts = (data == ord(" ")) | (data - ord("\t") < 5)
+    is_letter, is_mark = (data | 32) - ord("a") < 26, (data == ord(",")) | (data == ord("."))
+    cuts[1:] |= is_letter[:-1] & is_mark[1:]
+    cuts[bounds] = True
+    offsets = np.flatnonzero(cuts).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, data)))
+    return pa.ListArray.from_arrays(np.searchsorted(offsets, bounds).astype(np.int32), pieces)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     """One encoder per Python worker, which outlives its tasks."""

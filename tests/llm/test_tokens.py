@@ -11,7 +11,8 @@ from starforge.llm.queries import word_vocabulary
 from starforge.llm.tokens import ID, Vocabulary
 from tests.llm.brute_force import prose
 
-AWKWARD = [" ", "\n", "\x0b", "\x1c", "\xa0", "́", "'s", "'", "Σ", "İ", "<|endoftext|>", "12"]
+AWKWARD = [" ", "\n", "\x0b", "\x1c", "\xa0", "\u0301", "'s", "'", "Σ", "İ", "<|endoftext|>", "12"]
+AWKWARD += [".", ",", "a", "Z", "!", "\r"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4), max_size=12).map("".join)
 
 
