@@ -116,3 +116,4 @@ def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Reco
         sequences, offsets = np.array(places, np.int64).reshape(-1, 2).T
         numbered = batch.append_column("sequence_id", pa.array(first_id + sequences))
         yield numbered.append_column("offset", pa.array(offsets))
+    pa.default_memory_pool().release_unused()

@@ -47,6 +47,8 @@ class Vocabulary:
         """The ids of each text, followed by the end id. No other special token is added."""
         encoder = _encoder(self.definition)
         encoded = encoder.by_word(texts) if self.by_word else encoder.whole(texts)
+        # Arrow's allocator would otherwise hold on to a few hundred megabytes of working space.
+        pa.default_memory_pool().release_unused()
         end = np.array(self.end_id, ID).tobytes()
         return [ids + end for ids in encoded.to_pylist()]
 
