@@ -11,8 +11,10 @@ largest size. A pair is found in the band of its larger set, where the smaller o
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from starforge.llm.arrays import bounds_of, distinct, mixed, ranges
@@ -89,8 +91,8 @@ class SegmentIndex:
         shingles, owners = np.concatenate(hashes), np.repeat(np.arange(len(texts)), self.sizes)
         self._segment_of = (shingles % self._segments).astype(np.intp)
         cells = owners * self._segments + self._segment_of
-        keys, numbers = np.unique(np.append(whole, whole[cells] - shingles), return_inverse=True)
-        self._whole, self._shortened = np.split(numbers, [len(whole)])
+        keys = _numbered(pa.array(np.append(whole, whole[cells] - shingles)))
+        self._whole, self._shortened = np.split(keys, [len(whole)])
         self._as_whole = _Lists(self._whole, np.arange(len(whole)) // self._segments, len(keys))
         self._as_shortened = _Lists(self._shortened, owners, len(keys))
 
@@ -123,11 +125,18 @@ class ExactSets:
 
     def __init__(self, texts: Sequence[bytes], similarity: Similarity):
         self._similarity = similarity
-        numbers: dict[tuple[bytes, ...], int] = {}
-        self._sets = [
-            np.array([numbers.setdefault(s, len(numbers)) for s in similarity.shingles(text)])
-            for text in texts
-        ]
+        # A text with too few words is filled up with empty ones, which no other text has.
+        words = [text.lower().split() for text in texts]
+        words = [some + [b""] * (similarity.words - len(some)) for some in words]
+        lengths = np.array([len(some) for some in words])
+        numbers = _numbered(pa.array(chain.from_iterable(words), pa.large_binary()))
+
+        counts = lengths - similarity.words + 1
+        starts = ranges(bounds_of(lengths)[:-1], counts)
+        shingles = numbers[starts]
+        for shift in range(1, similarity.words):
+            shingles = _numbered(pa.array(shingles * len(numbers) + numbers[starts + shift]))
+        self._sets = [distinct(some) for some in np.split(shingles, bounds_of(counts)[1:-1])]
         self._sizes = np.array([len(one) for one in self._sets])
         self._marks = np.zeros(len(numbers), bool)
 
@@ -140,6 +149,11 @@ class ExactSets:
         return others[self._similarity.links(shared, self._sizes[one] + self._sizes[others])]
 
 
+def _numbered(values: pa.Array) -> np.ndarray:
+    """Numbers from 0 that are equal exactly where the values are."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 class _Lists:
     """Inverted lists from numbered keys to the sets that have them."""
 
