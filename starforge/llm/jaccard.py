@@ -24,7 +24,7 @@ from starforge.llm.corpus import DOC_ID, TEXT
 from starforge.llm.segments import ExactSets, SegmentIndex, Similarity
 from starforge.llm.tasks import arrow_schema, as_bytes, map_texts
 from starforge.operators.components import connected_components
-from starforge.operators.joins import join_lookup
+from starforge.operators.joins import join_lookup, join_salted
 from starforge.sources.scratch import materialize
 
 BLOCK_SHINGLES = 200_000
@@ -194,7 +194,7 @@ def _follow_leaders(contenders: DataFrame, similarity: Similarity) -> DataFrame:
     shared = postings.groupBy("signature").agg(expr("count(*) AS holders")).where("holders > 1")
     widest_first = "sort_array(collect_list(struct(holders, signature)), false)"
     held = materialize(
-        join_lookup(postings, materialize(shared), ["signature"], "inner")
+        join_salted(postings, materialize(shared), ["signature"], "inner")
         .groupBy("member")
         .agg(expr(f"{widest_first} AS held"))
         .join(contenders.select("member", "spare", "n_shingles"), "member")
@@ -210,7 +210,7 @@ def _follow_leaders(contenders: DataFrame, similarity: Similarity) -> DataFrame:
     offers = held.where("probes").groupBy("signature")
     offers = materialize(offers.agg(expr("max(struct(centrality, member)) AS offer")))
     return materialize(
-        join_lookup(held, offers, ["signature"], "inner")
+        join_salted(held, offers, ["signature"], "inner")
         .groupBy("member", "weight")
         .agg(
             expr("max(offer).member AS leader"),
