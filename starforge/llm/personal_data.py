@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from starforge.llm.corpus import texts_of
-from starforge.operators.joins import broadcast_if_small, join_lookup, join_null_safe
+from starforge.operators.joins import broadcast_if_small, join_lookup, join_null_safe, narrowed_to
 from starforge.sources.scratch import materialize
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
@@ -180,11 +180,8 @@ def _graph(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> DataF
         .selectExpr("inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
         .selectExpr("stack(2, xxhash64(word), xxhash64(word, coalesce(next, ''))) AS cue")
     )
-    places = (
-        join_lookup(all_cues, materialize(supported.select("cue").distinct()), ["cue"], "left_semi")
-        .groupBy("cue")
-        .agg(expr("count(*) AS places"))
-    )
+    wanted = narrowed_to(all_cues, supported, "cue")
+    places = wanted.groupBy("cue").agg(expr("count(*) AS places"))
     # One place more than was seen keeps rare patterns from looking certain.
     possible = (
         supported.join(places, "cue", "left")
