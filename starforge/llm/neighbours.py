@@ -18,7 +18,7 @@ from starforge.llm.arrays import blocks
 from starforge.llm.corpus import bounded_sample
 from starforge.llm.cross_polytope import CrossPolytopeHash
 from starforge.llm.tasks import arrow_schema, ship_library
-from starforge.operators.joins import join_lookup
+from starforge.operators.joins import join_lookup, narrowed_to
 from starforge.operators.rows import union_all
 from starforge.sources.scratch import materialize
 
@@ -97,14 +97,17 @@ def _comparable(queries: DataFrame, vectors: DataFrame, k: int) -> tuple[DataFra
     lengths = usable(vectors).groupBy(expr("size(vector) AS length")).count()
     usual = lengths.orderBy(desc("count"), "length").first()
     fits = f"size(vector) = {usual.length if usual else 0}"
+    among_equals = "OVER (PARTITION BY vector ORDER BY vec_id)"
     represented = (
         usable(vectors)
         .where(fits)
-        .selectExpr("*", "dense_rank() OVER (PARTITION BY vector ORDER BY vec_id) AS copy")
+        .selectExpr("*", f"dense_rank() {among_equals} AS copy")
         .where(f"copy <= {k + 1}")
-        .drop("copy")
+        .selectExpr("*", f"vec_id <=> lag(vec_id) {among_equals} AS repeated")
+        .where("NOT repeated")
+        .select("vec_id", "vector")
     )
-    return materialize(usable(queries).where(fits).distinct()), materialize(represented.distinct())
+    return materialize(usable(queries).where(fits).distinct()), materialize(represented)
 
 
 def _tune(
@@ -143,6 +146,7 @@ def _join_buckets(probes: DataFrame, index: DataFrame, k: int, tile_rows: int) -
         side: rows.selectExpr("vec_id", "vector", "explode(buckets) AS bucket")
         for side, rows in (("asking", probes), ("stored", index))
     }
+    sides["stored"] = narrowed_to(sides["stored"], sides["asking"], "bucket")
     counted = union_all(rows.selectExpr("bucket", f"'{s}' AS side") for s, rows in sides.items())
     crowded = materialize(
         counted.groupBy("bucket")
