@@ -23,6 +23,8 @@ _ENCODING = 32
 _ATTENTION = 16
 _STEPS = 800
 _BAGS_PER_STEP = 64
+# Noise on the features keeps a model with few labels from learning its documents by heart.
+_NOISE = 0.5
 _PASSAGES_AT_ONCE = 4096
 
 
@@ -52,8 +54,9 @@ class QualityModel:
 
         def step() -> Weights:
             chosen = self._random.integers(len(bags), size=_BAGS_PER_STEP)
-            rows = ranges(starts[chosen], counts[chosen])
-            return self.gradients(features[rows], counts[chosen], labels[chosen])
+            rows = features[ranges(starts[chosen], counts[chosen])]
+            rows += _NOISE * self._random.standard_normal(rows.shape, np.float32)
+            return self.gradients(rows, counts[chosen], labels[chosen])
 
         descend(self.weights, step, _STEPS, rate=0.01, decay=0.5)
 

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from starforge.llm import queries
+from starforge.llm.quality import drop_low_quality, train_quality_model
 from starforge.sources.scratch import materialize
 from tests.llm.brute_force import (
     jaccard_links,
@@ -67,6 +68,13 @@ def test_held_out_quality_is_right_and_owes_nothing_to_its_labels(spark, folder,
     assert queries.quality_scores(spark, str(tmp_path)).collect() == scored
 
 
+def test_few_labels_suffice_to_keep_good_documents(spark, folder):
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = train_quality_model(docs, labels.where("doc_id < 250"))
+    good = docs.join(labels.where("doc_id >= 250 AND quality = 1"), "doc_id", "semi")
+    assert drop_low_quality(good, model, queries.QUALITY_THRESHOLD).count() > 0.99 * good.count()
+
+
 def test_the_license_report_separates_mentions_from_notices(spark, tmp_path):
     texts = ["x CC BY-NC, under the MIT license. All rights reserved. cc by nc", None]
     pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), tmp_path / "documents.parquet")
