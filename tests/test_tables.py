@@ -105,6 +105,13 @@ def test_a_note_that_is_cut_off_leaves_the_older_one(spark, tmp_path):
     assert files.read_note(spark, note) == {"build": 7}
 
 
+def test_notes_are_replaced_on_other_file_systems_too(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.notes.link./in", tmp_path.as_uri())
+    for number in (1, 2):
+        files.write_note(spark, "viewfs://notes/in/note.json", number)
+    assert files.read_note(spark, "viewfs://notes/in/note.json") == 2
+
+
 def test_runs_stay_few_and_give_the_newest_row_of_each_key(spark, tmp_path):
     def newest(runs):
         return runs.groupBy("id").agg(expr("max_by(value, run) AS value"))
