@@ -1,6 +1,6 @@
 """Cross-polytope hashing with fast pseudo-rotations and multiprobing.
 
-A unit vector is rotated by three rounds of random signs and a Hadamard transform, and hashed to the
+A unit vector is rotated by random signs and a Hadamard transform, three times, and hashed to the
 signed axis that it then lies nearest to. See Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt,
 "Practical and Optimal LSH for Angular Distance".
 """
@@ -11,7 +11,7 @@ import numpy as np
 
 from starforge.llm.arrays import blocks
 
-_ROUNDS = 3
+_TRANSFORMS = 3
 _CELLS_AT_ONCE = 1 << 18
 
 
@@ -39,7 +39,7 @@ class CrossPolytopeHash:
         while self.buckets < buckets:
             self._axes.append(min(self._width, math.ceil(buckets / self.buckets / 2)))
             self.buckets *= 2 * self._axes[-1]
-        shape = (tables, len(self._axes), _ROUNDS, self._width, 1)
+        shape = (tables, len(self._axes), _TRANSFORMS, self._width, 1)
         self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
 
     def probes(self, vectors: np.ndarray, per_table: int = 1) -> np.ndarray:
@@ -65,9 +65,9 @@ class CrossPolytopeHash:
         """A bucket's merit is the sum of the point's coordinates along its axes."""
         codes = np.full((points.shape[1], 1), table)
         merits = np.zeros(codes.shape, np.float32)
-        for axes, rounds in zip(self._axes, self._signs[table]):
+        for axes, rotation in zip(self._axes, self._signs[table]):
             rotated = points
-            for signs in rounds:
+            for signs in rotation:
                 rotated = hadamard(rotated * signs)
             signed = np.vstack([rotated[:axes], -rotated[:axes]]).T
             merits = (merits[:, :, None] + signed[:, None, :]).reshape(len(codes), -1)

@@ -1,7 +1,7 @@
 """Finding personal data by bootstrapping, entirely in Spark SQL.
 
 Validated emails, IP addresses, card numbers and phone numbers are the seeds. The one or two words
-before or after a mention are its patterns. Patterns and instances form a graph, on which each round
+before or after a mention are its patterns. Patterns and instances form a graph, on which each pass
 rates a pattern by how often it stands beside a trusted instance, and then trusts the identifiers
 that stand beside reliable patterns. See Agichtein and Gravano, "Snowball: Extracting Relations from
 Large Plain-Text Collections".
@@ -53,13 +53,13 @@ _SPANS = "array<struct<kind: string, start: long, end: long, confidence: double>
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """For how many ``rounds`` trust spreads, and what makes a pattern reliable.
+    """For how many ``passes`` trust spreads, and what makes a pattern reliable.
 
     A pattern needs ``min_support`` different trusted instances, and these must account for
     ``min_confidence`` of all places in the corpus where its words stand.
     """
 
-    rounds: int = 3
+    passes: int = 3
     min_support: int = 3
     min_confidence: float = 0.5
 
@@ -140,7 +140,7 @@ def _spread_trust(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -
     seeds = materialize(mentions.where("is_seed").selectExpr("instance", "1D AS trust").distinct())
     edges = _graph(mentions, texts, bootstrap)
     trust = seeds
-    for _ in range(0 if edges.isEmpty() else bootstrap.rounds):
+    for _ in range(0 if edges.isEmpty() else bootstrap.passes):
         reliable = materialize(
             join_lookup(edges, trust, ["instance"], "inner")
             .groupBy("side", "cue")

@@ -1,4 +1,4 @@
-"""Labelled findings for training a first secret scanner, before any have been reviewed by hand.
+"""Labelled findings for training a first secret scanner, before any have been labelled by hand.
 
 Matches of the fixed rules in a sample of the corpus count as secrets, unless they are plain
 numbers. To teach the network other formats, and what is no secret, randomly drawn keys and harmless

@@ -40,7 +40,7 @@ def test_long_runs_and_many_matches_take_linear_time(spark):
     assert [row[0] for row in sizes] == [0, 0, 0, 1, 30_000]
 
 
-def test_trust_spreads_round_by_round_but_not_along_common_words(spark):
+def test_trust_spreads_pass_by_pass_but_not_along_common_words(spark):
     texts = [f"{prose(i, 5)} please contact user{i}@mail.example" for i in range(12)]
     texts += [f"please contact handle_{i}" for i in range(4)]
     texts += [f"signed off handle_{i}" for i in range(4)] * 5
@@ -48,7 +48,7 @@ def test_trust_spreads_round_by_round_but_not_along_common_words(spark):
     texts += [f"the user{i}@mail.example of the {prose(i, 3)} of the end of it" for i in range(9)]
     texts += ["the QQ-55555 of"]
     handles = sorted(f"handle_{i}" for i in range(4) for _ in range(6))
-    assert learned(spark, texts, Bootstrap(rounds=1)) == handles
+    assert learned(spark, texts, Bootstrap(passes=1)) == handles
     assert learned(spark, texts) == ["AB-99812", "AB-99812", *handles]
 
 
