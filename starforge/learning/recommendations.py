@@ -1,7 +1,7 @@
 """Products to offer next: what customers of the same taste have bought, and best sellers.
 
 Label propagation on the graph of customers and products gathers products into families, and gives
-each customer a favourite. Every purchase takes part in every round, at a cost that is linear in
+each customer a favourite. Every purchase takes part in every pass, at a cost that is linear in
 their number, where pairing a shared account's products would be quadratic. Offers are the exact
 best under the model, and no customer is compared with all products.
 """
@@ -14,7 +14,7 @@ from starforge.operators.joins import join_lookup
 from starforge.operators.ranking import top_k, with_rank
 from starforge.sources.scratch import materialize
 
-ROUNDS = 6
+PASSES = 6
 # A family must be this many times as common in a history as overall to count for anything, which
 # keeps best sellers from pulling all products into one family.
 RESOLUTION = 8
@@ -46,7 +46,7 @@ def recommend(items: DataFrame, k: int = 5, piece: int = 1000) -> DataFrame:
     by_chance = f"{RESOLUTION} * volume / {max(owned.count(), 1)}"
     families = products.selectExpr("*", "product_id AS family")
     favourites = _favourites(owned, families, by_chance)
-    for _ in range(ROUNDS):
+    for _ in range(PASSES):
         families = _follow_buyers(owned, families, favourites, by_chance)
         favourites = _favourites(owned, families, by_chance)
 
