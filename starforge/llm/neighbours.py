@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cross-polytope hashing, reranked by exact Euclidean distance.
 
-Every vector goes to one bucket per table, and every query to the several that it probes. Both meet
-by a shuffle, so neither side has to fit anywhere. A crowded bucket is cut into tiles.
+Every vector lies in one bucket per table, and every query probes several. Queries of a checked size
+are broadcast to the vectors. Beyond it both sides meet by a shuffle, so neither has to fit
+anywhere, and a crowded bucket is cut into tiles. Both ways compare the same candidates.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf, broadcast, desc, expr, lit
 
-from starforge.llm.arrays import blocks
+from starforge.llm.arrays import blocks, distinct, ranges, runs_within
 from starforge.llm.corpus import bounded_sample
 from starforge.llm.cross_polytope import CrossPolytopeHash
 from starforge.llm.tasks import arrow_schema, ship_library
@@ -23,6 +24,7 @@ from starforge.operators.rows import union_all
 from starforge.sources.scratch import materialize
 
 _PAIRS = "query_id long, vec_id long, score double"
+_PAIR_COLUMNS = ["query_id", "vec_id", "score"]
 _QUERIES_PER_SCAN = 4096
 _DISTANCES_AT_ONCE = 1 << 18
 
@@ -33,7 +35,8 @@ class Search:
 
     Buckets hold about ``bucket_rows`` vectors, and a tile at most about ``tile_rows`` of either
     side. The hash is centred on at most ``sample_rows`` vectors. The number of probes is the least
-    with which at most ``sample_queries`` queries find ``recall`` of their true neighbours.
+    with which at most ``sample_queries`` queries find ``recall`` of their true neighbours. The
+    queries are broadcast if, with their probes, they take at most ``broadcast_bytes``.
     """
 
     tables: int = 6
@@ -42,6 +45,7 @@ class Search:
     tile_rows: int = 2048
     sample_rows: int = 2048
     sample_queries: int = 200
+    broadcast_bytes: int = 64 * 1024 * 1024
 
 
 def nearest_neighbours(
@@ -55,7 +59,8 @@ def nearest_neighbours(
     vectors is answered by a full scan.
 
     Rows take no part if their id is null, or if their vector is null, zero, not finite or of
-    another length than most. Repeated rows count once. If either table is empty, so is the result.
+    another length than most. Repeated rows count once. Different vectors under one id are each a
+    candidate, and as queries share one ranking. If either table is empty, so is the result.
     """
     queries, vectors = _comparable(queries, vectors, k)
     if queries.isEmpty() or vectors.isEmpty():
@@ -64,10 +69,15 @@ def nearest_neighbours(
     sample = _matrix(bounded_sample(vectors, "vec_id", search.sample_rows).toArrow()["vector"])
     hashing = CrossPolytopeHash(sample, vectors.count() // search.bucket_rows, search.tables)
     per_table, recall = _tune(queries, vectors, hashing, k, search)
-    index = materialize(vectors.withColumn("buckets", _buckets(hashing, 1)))
-    probes = materialize(queries.withColumn("buckets", _buckets(hashing, per_table)))
-
-    found = materialize(_ranked(_join_buckets(probes, index, k, search.tile_rows), k))
+    index = vectors.withColumn("buckets", _buckets(hashing, 1))
+    probes = queries.withColumn("buckets", _buckets(hashing, per_table))
+    query_bytes = 8 * (1 + k + sample.shape[1] + 2 * search.tables * per_table)
+    if queries.count() * query_bytes <= search.broadcast_bytes:
+        pairs = _probe_in_place(probes, index, k)
+    else:
+        pairs = _join_buckets(materialize(probes), materialize(index), k, search.tile_rows)
+
+    found = materialize(_ranked(pairs, k))
     served = found.where(f"rank = {k}").selectExpr("query_id AS vec_id")
     unserved = materialize(queries.join(served, "vec_id", "left_anti"))
     if not unserved.isEmpty():
@@ -140,6 +150,55 @@ def _buckets(hashing: CrossPolytopeHash, per_table: int) -> Column:
     return buckets("vector")
 
 
+def _probe_in_place(probes: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """Pairs that include each query's k nearest candidates, found without moving any vector."""
+    shared = index.sparkSession.sparkContext.broadcast(_ProbeTable(probes.toArrow()))
+    return index.mapInArrow(lambda batches: shared.value.rerank(batches, k), _PAIRS)
+
+
+class _ProbeTable:
+    """Some queries, filed by the buckets that they probe."""
+
+    def __init__(self, probes: pa.Table):
+        self._ids, self._points = probes["vec_id"].to_numpy(), _matrix(probes["vector"])
+        buckets = pc.list_flatten(probes["buckets"]).to_numpy()
+        order = np.argsort(buckets)
+        self._buckets, self._askers = buckets[order], order // (len(buckets) // len(probes))
+
+    def rerank(self, batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+        """The candidates that are among their query's k nearest at the time when they are met."""
+        least = np.full((len(self._ids), k), np.inf)
+        for stored in batches:
+            ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["vector"])
+            for query, row in self._candidates(stored["buckets"]):
+                scores = np.linalg.norm(self._points[query] - vectors[row], axis=1)
+                near = (scores <= least[query, -1]) & (self._ids[query] != ids[row])
+                if near.any():
+                    _keep_least(least, query[near], scores[near])
+                    columns = [self._ids[query[near]], ids[row[near]], scores[near]]
+                    yield pa.record_batch(columns, _PAIR_COLUMNS)
+
+    def _candidates(self, buckets: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The queries and rows that share a bucket: each pair once, and boundedly many at once."""
+        homes = pc.list_flatten(buckets).to_numpy().reshape(len(buckets), -1)
+        first = np.searchsorted(self._buckets, homes)
+        counts = np.searchsorted(self._buckets, homes, "right") - first
+        per_row = counts.sum(axis=1)
+        for run in runs_within(per_row, _DISTANCES_AT_ONCE // self._points.shape[1]):
+            queries = self._askers[ranges(first[run].ravel(), counts[run].ravel())]
+            rows = np.repeat(np.arange(run.start, run.stop), per_row[run])
+            yield np.divmod(distinct(queries * len(homes) + rows), len(homes))
+
+
+def _keep_least(least: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Merge values into the given rows of a matrix, each of which keeps its least in order."""
+    touched, width = distinct(rows), least.shape[1]
+    rows, values = np.append(rows, touched.repeat(width)), np.append(values, least[touched])
+    order = np.lexsort([values, rows])
+    starts = np.searchsorted(rows[order], touched)
+    least[touched] = values[order[starts[:, None] + np.arange(width)]]
+
+
 def _join_buckets(probes: DataFrame, index: DataFrame, k: int, tile_rows: int) -> DataFrame:
     """Per query and tile of a probed bucket, the k nearest vectors there."""
     sides = {
@@ -216,7 +275,7 @@ def _nearest(
         for some in blocks(len(query), _DISTANCES_AT_ONCE // vectors.shape[1] + 1):
             scores = np.linalg.norm(queries[part][query[some]] - vectors[vector[some]], axis=1)
             columns = [query_ids[part][query[some]], ids[vector[some]], scores]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+            yield pa.record_batch(columns, _PAIR_COLUMNS)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -35,7 +35,9 @@ def test_probes_start_at_home_and_end_by_covering_the_table():
     assert (np.sort(everything).reshape(20, -1) == np.arange(2 * hashing.buckets)).all()
 
 
-@pytest.mark.parametrize("search", [Search(), Search(bucket_rows=2, tile_rows=16)])
+@pytest.mark.parametrize(
+    "search", [Search(), Search(bucket_rows=2, tile_rows=16, broadcast_bytes=0)]
+)
 def test_recall_holds_for_vectors_of_any_length_and_centre(spark, search):
     random = np.random.default_rng(1)
     points = np.float32(random.standard_normal((3000, 24)) * random.uniform(0.3, 3, (3000, 1)) + 9)
@@ -52,6 +54,21 @@ def test_recall_holds_for_vectors_of_any_length_and_centre(spark, search):
         assert row.score == pytest.approx(np.linalg.norm(difference), rel=1e-14)
 
 
+def test_broadcast_and_shuffled_queries_find_the_same_neighbours(spark):
+    # Points of a lattice tie often, and a third of them crowd around one.
+    random = np.random.default_rng(3)
+    points = np.float32(random.integers(-2, 3, (2400, 16)))
+    points[::3] = points[0] + random.integers(-1, 2, (800, 16)) / 1024
+    vectors = table(spark, enumerate(points.tolist()))
+    queries = vectors.where("vec_id % 8 = 0")
+    sent, shuffled = (
+        sorted(nearest_neighbours(queries, vectors, search=search).collect())
+        for search in (Search(recall=0.9), Search(recall=0.9, tile_rows=200, broadcast_bytes=0))
+    )
+    assert len(sent) == 3000
+    assert sent == shuffled
+
+
 def test_copies_tie_by_id(spark):
     points = np.float32(np.random.default_rng(2).standard_normal((600, 8)))
     points[::3] = points[0]
