@@ -45,31 +45,35 @@ def type2_history(observations: DataFrame, key: str, at: str, value: str) -> Dat
 
 
 def observed_versions(observations: DataFrame, key: str, at: str, value: str) -> DataFrame:
-    """Each observed instant with its version in ``type2_history``: value, valid_from, is_current.
+    """Each observed instant with its version in ``type2_history``: value, valid_from, valid_to.
 
-    For rows that are themselves observations this replaces an as-of join by a plain lookup.
+    For rows that are themselves observations this replaces an as-of join by a plain lookup. The
+    instants that equal their ``valid_from`` are the history itself.
     """
     in_slice, across = _in_slice(key, at), _across_slices(key, at)
+    change = f"if(_changes, {at}, NULL)"
     instants = _sliced_instants(observations, key, at, value).selectExpr(
         "*",
-        f"max(if(_changes, {at}, NULL)) OVER ({in_slice}) AS _changed_at",
+        f"max({change}) OVER ({in_slice}) AS _changed_at",
+        f"lead({change}) IGNORE NULLS OVER ({in_slice}) AS _until",
         f"lead({at}) OVER ({in_slice}) IS NULL AS _closes_slice",
     )
     opens_version = f"_opens_slice AND NOT {_repeats(value, across)}"
+    first_start_of_slice = "if(_opens_slice, coalesce(_start, _until), NULL)"
     return (
         _mark_edges(instants, "_opens_slice OR _closes_slice")
         .selectExpr("*", f"if({opens_version}, {at}, _changed_at) AS _start")
         .selectExpr(
             "*",
             f"max(_start) OVER ({across}) AS _so_far",
-            f"max(_start) OVER ({across} {_ALL}) AS _newest",
+            f"lead({first_start_of_slice}) IGNORE NULLS OVER ({across}) AS _after_slice",
         )
         .selectExpr(
             key,
             at,
             value,
             f"max(_so_far) OVER ({in_slice}) AS valid_from",
-            f"max(_so_far) OVER ({in_slice}) = max(_newest) OVER ({in_slice}) AS is_current",
+            f"coalesce(_until, max(_after_slice) OVER ({in_slice})) AS valid_to",
         )
     )
 

@@ -75,6 +75,20 @@ def customer_observations(purchased: DataFrame) -> DataFrame:
 def dim_customer(observations: DataFrame) -> DataFrame:
     """Each customer's emails as periods ``[start_date, end_date)``, and the unknown member."""
     history = type2_history(observations, "customer_id", "order_timestamp", "email_address")
+    return _customer_dimension(history)
+
+
+def customer_timeline(observations: DataFrame) -> DataFrame:
+    """Each customer and time of purchase, with the email and the period that hold at that time."""
+    return observed_versions(observations, "customer_id", "order_timestamp", "email_address")
+
+
+def dim_customer_from_timeline(timeline: DataFrame) -> DataFrame:
+    """The rows of ``dim_customer``, picked from a ``customer_timeline`` without a shuffle."""
+    return _customer_dimension(timeline.where("order_timestamp = valid_from"))
+
+
+def _customer_dimension(history: DataFrame) -> DataFrame:
     versions = history.selectExpr(
         f"{_CUSTOMER_KEY} AS customer_key",
         "customer_id",
@@ -104,10 +118,10 @@ def current_customers(sightings: DataFrame) -> DataFrame:
     return privacy.tag(customers, "email_address", privacy.EMAIL)
 
 
-def customer_versions_at_purchase(observations: DataFrame) -> DataFrame:
-    """For each customer and time of purchase, the ``dim_customer`` version that holds it."""
+def customer_versions_at_purchase(timeline: DataFrame) -> DataFrame:
+    """For each row of a ``customer_timeline``, the ``dim_customer`` version that holds it."""
     return (
-        observed_versions(observations, "customer_id", "order_timestamp", "email_address")
+        timeline.selectExpr("*", "valid_to IS NULL AS is_current")
         .where(f"order_timestamp < {END_OF_TIME} OR NOT is_current")
         .selectExpr(
             "customer_id AS user_id_db",

@@ -74,6 +74,11 @@ class Models:
         shared["purchases"] = shared.checkout_lines.where("cart_index = 0")
         return shared
 
+    def share_customer_history(self) -> None:
+        """Derive the customer history once, now, for both its dimension and the fact's keys."""
+        self.precompute("customer_timeline")
+        self["dim_customer"] = dimensions.dim_customer_from_timeline(self.customer_timeline)
+
     def for_mart_alone(self) -> Models:
         """Fresh models whose fact is computed now, in one scan, with just what the mart needs."""
         alone = Models(self.sources, self.calendar)
@@ -107,11 +112,15 @@ class Models:
         """The one place of each IP."""
         return dimensions.ip_places(self.stg_ip_locations)
 
+    @cached_property
+    def customer_timeline(self) -> DataFrame:
+        """Each identified, timed purchase with the email and the period that hold at its time."""
+        return dimensions.customer_timeline(dimensions.customer_observations(self.purchases))
+
     @cached_property
     def customer_versions_at_purchase(self) -> DataFrame:
         """The customer version of each identified, timed purchase."""
-        observations = dimensions.customer_observations(self.purchases)
-        return dimensions.customer_versions_at_purchase(observations)
+        return dimensions.customer_versions_at_purchase(self.customer_timeline)
 
     @cached_property
     def order_lines(self) -> DataFrame:
@@ -142,7 +151,9 @@ class Models:
     def narrowed_to(self, order_lines: DataFrame) -> Models:
         """Models for keying only these order lines, so a small batch causes small shuffles."""
         places = "ip_places" if "ip_places" in self._precomputed else "stg_ip_locations"
-        inputs = {"purchases": "user_id_db", "dim_product": "product_id", places: "ip_address"}
+        shared = "customer_timeline" in self._precomputed
+        customers = "customer_versions_at_purchase" if shared else "purchases"
+        inputs = {customers: "user_id_db", "dim_product": "product_id", places: "ip_address"}
         narrow = Models(self.sources, self.calendar)
         for name, key in inputs.items():
             narrow[name] = joins.narrowed_to(self[name], order_lines, key)

@@ -71,6 +71,8 @@ def build(
 
         def produce(name: str) -> None:
             if journal.written_by_run(name) is None:
+                if name == "dim_customer" and strategy == "full":
+                    models.share_customer_history()
                 if name == "fact_sales":
                     FACT_LOADS[strategy](warehouse, models, stamp)
                 else:

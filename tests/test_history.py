@@ -71,7 +71,7 @@ def test_observed_versions_are_those_of_the_history(spark, observations):
     rows = timed(spark, "key string, at long, value string", observations, "at")
     versions = versions_by_loop(observations)
     expected = [
-        (key, at, value, start, end is None)
+        (key, at, value, start, end)
         for key, at in {observation[:2] for observation in observations}
         for value, start, end in [version_at(versions, key, at)]
     ]

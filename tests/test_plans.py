@@ -14,7 +14,7 @@ from starforge.plans import queries as steps
 from starforge.reports import queries as reports
 from starforge.warehouse import queries as warehouse_jobs
 from starforge.warehouse.loads import since_mark
-from tests.helpers import APRIL_FIRST, data_files, frame, plan_of
+from tests.helpers import APRIL_FIRST, assert_same_rows, data_files, frame, plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,17 @@ def test_the_customer_history_reads_a_single_field_of_the_carts(spark, shop_dir)
     assert "cart_products:array<struct<amount:bigint>>" in scan
 
 
+def test_a_shared_customer_history_gives_the_same_rows_without_further_windows(spark, odd_dir):
+    apart, shared = Models(Sources(spark, odd_dir)), Models(Sources(spark, odd_dir))
+    shared.share_customer_history()
+    for name in ("dim_customer", "customer_versions_at_purchase"):
+        assert "Window" not in plan_of(shared[name])
+        assert shared[name].dtypes == apart[name].dtypes
+        assert_same_rows(shared[name], tuples(apart[name]))
+    narrow = shared.narrowed_to(shared.order_lines)
+    assert "Window" not in plan_of(narrow.customer_versions_at_purchase)
+
+
 def test_the_high_water_mark_reaches_the_scan(spark, shop_dir):
     (scan,) = event_scans(Models(since_mark(Sources(spark, shop_dir), APRIL_FIRST)).checkout_lines)
     assert f"GreaterThanOrEqual(time_stamp,{APRIL_FIRST})" in scan
