@@ -10,9 +10,9 @@ Large Plain-Text Collections".
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import col, expr, struct
 
-from starforge.llm.corpus import texts_of
+from starforge.llm.corpus import DOC_ID, TEXT
 from starforge.operators.joins import broadcast_if_small, join_lookup, join_null_safe, narrowed_to
 from starforge.sources.scratch import materialize
 
@@ -40,6 +40,7 @@ SEEDS = {
 }
 SEED_KINDS = tuple(SEEDS)
 LEARNED_KIND = "learned"
+REDACTED = "[PERSONAL]"
 
 # A possible identifier is a token of five or more characters with a digit, an @ or an underscore.
 _MARK = "[0-9@_]"
@@ -48,6 +49,7 @@ _IDENTIFIER = rf"(?<!{_IN_TOKEN})(?={_IN_TOKEN}*?{_MARK}){_IN_TOKEN}{{4,}}[\p{{L
 _CONTEXT = 64
 _PATTERN_WORDS = [("before", [-1]), ("before", [-2, -1]), ("after", [1]), ("after", [1, 2])]
 _ROW = "doc_id, text_hash"
+_KEYED_TEXT = (f"{DOC_ID} AS doc_id", f"{TEXT} AS text", f"xxhash64({TEXT}) AS text_hash")
 _SPANS = "array<struct<kind: string, start: long, end: long, confidence: double>>"
 
 
@@ -75,20 +77,44 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     A null or empty text has no spans, and a long one is read whole. Repeated rows get the same
     spans, null ids are carried along, and no rows give no rows.
     """
-    texts = texts_of(docs).selectExpr("*", "xxhash64(text) AS text_hash")
+    texts = docs.selectExpr(*_KEYED_TEXT)
+    spans = broadcast_if_small(_spans(texts, bootstrap))
+    rows = join_null_safe(texts, spans, ["doc_id", "text_hash"], "left")
+    listed = "transform(found, span -> struct(span.kind, span.start, span.end, span.trust))"
+    return rows.selectExpr("doc_id", f"coalesce(CAST({listed} AS {_SPANS}), array()) AS spans")
+
+
+def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """All rows and columns, with a marker in ``text`` for each span of ``find_personal_data``.
+
+    Spans that overlap share one marker. Texts without spans, null ones included, stay as they are.
+    """
+    spans = materialize(_spans(docs.selectExpr(*_KEYED_TEXT), bootstrap))
+    rows = docs.select(*map(expr, _KEYED_TEXT), struct("*").alias("row"))
+    rows = join_lookup(rows, spans, ["doc_id", "text_hash"], null_safe=True)
+
+    # With starts and ends each in order, a gap lies wherever an end is not past the next start.
+    # In UTF-32 a gap is cut without counting characters; its decoder eats one byte order mark.
+    gap = "decode(X'0000FEFF' || substr(wide, int(4 * low + 1), int(4 * (high - low))), 'UTF-32')"
+    gaps = f"""transform(array(encode(text, 'UTF-32')), wide -> zip_with(
+        array_prepend(sort_array(found.end), 0L), array_append(found.start, bigint(length(text))),
+        (low, high) -> IF(low <= high, {gap}, NULL)))[0]"""
+    redacted = expr(f"IF(found IS NULL, row.text, array_join({gaps}, '{REDACTED}'))")
+    return rows.select(col("row").withField("text", redacted).alias("row")).select("row.*")
+
+
+def _spans(texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Per ``doc_id`` and ``text_hash`` with trusted mentions, those ``found``, in order."""
     mentions = materialize(_mentions(texts))
     trust = _spread_trust(mentions, texts, bootstrap)
 
     kinds = ", ".join(f"'{kind}'" for kind in (*SEED_KINDS, LEARNED_KIND))
     in_order = f"struct(start, array_position(array({kinds}), kind), kind, end, trust)"
-    spans = (
+    return (
         join_lookup(mentions.drop("patterns"), trust, ["instance"], "inner")
         .groupBy("doc_id", "text_hash")
         .agg(expr(f"sort_array(collect_list({in_order})) AS found"))
     )
-    rows = join_null_safe(texts, broadcast_if_small(spans), ["doc_id", "text_hash"], "left")
-    listed = "transform(found, span -> struct(span.kind, span.start, span.end, span.trust))"
-    return rows.selectExpr("doc_id", f"coalesce(CAST({listed} AS {_SPANS}), array()) AS spans")
 
 
 def _mentions(texts: DataFrame) -> DataFrame:

@@ -4,8 +4,14 @@ All addresses, numbers and handles here are made up for the test.
 """
 
 import random
+from collections import Counter
 
-from starforge.llm.personal_data import Bootstrap, find_personal_data
+from starforge.llm.personal_data import (
+    REDACTED,
+    Bootstrap,
+    find_personal_data,
+    redact_personal_data,
+)
 from tests.llm.brute_force import documents, personal_spans, prose
 
 
@@ -52,5 +58,24 @@ def test_trust_spreads_pass_by_pass_but_not_along_common_words(spark):
     assert learned(spark, texts) == ["AB-99812", "AB-99812", *handles]
 
 
+def test_redaction_replaces_the_spans_and_nothing_else(spark, no_broadcasts):
+    cases = [
+        (1, "😀 a@b.c\ufeff and 10.0.0.1", "😀 #\ufeff and #"),
+        (2, "\ufeffx10.0.0.1y@10.0.0.2.example!", "\ufeff#!"),
+        (3, "é a@b.c " * 30_000, "é # " * 30_000),
+        *[(None, "+1 234 567 890", "#")] * 2,
+        *((4, text, text) for text in (None, "", "nothing in 2020")),
+        *((5, f"please contact user{i}@mail.example", "please contact #") for i in range(8)),
+        (6, "please contact handle_7", "please contact #"),
+    ]
+    docs = documents(spark, [case[:2] for case in cases])
+    redacted = redact_personal_data(docs)
+    assert redacted.dtypes == docs.dtypes
+    assert Counter(row[:2] for row in redacted.collect()) == Counter(
+        (doc_id, wanted and wanted.replace("#", REDACTED)) for doc_id, _, wanted in cases
+    )
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
+    assert redact_personal_data(documents(spark, [])).isEmpty()
