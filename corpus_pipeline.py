@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. All but the last return the columns of the documents.
-Null and empty texts, repeated rows and empty tables are treated as each stage's operator states.
+Every stage reads long texts whole, takes a null id like any other, and gives no rows for no rows.
+Further columns decide nothing, whatever their names and values.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +20,36 @@ from starforge.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, rejects."""
+    """Drop the documents that a classifier, trained on the folder's labels, rejects.
+
+    A null text is scored as an empty one, repeated rows stay or go together, and a score at the
+    threshold stays. If no document has a label, all stay.
+    """
     return drop_low_quality(docs, quality_model(docs, sf_dir), QUALITY_THRESHOLD)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    Null, empty and blank texts are copies of nothing and all stay. Of other repeated rows one
+    stays, and a null id ranks last.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that copy a passage of the folder's benchmark."""
+    """Drop the documents that copy a passage of the folder's benchmark.
+
+    Null and empty texts stay, and such items match nothing. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker, and renew ``n_chars`` of the texts that have one."""
+    """Replace every secret by a marker, and renew ``n_chars`` of the texts that have one.
+
+    Every row stays, repeated ones too. Null and empty texts are unchanged.
+    """
     redacted = redact_secrets(docs, train_secret_network(bootstrap_findings(docs)))
     if "n_chars" not in docs.columns:
         return redacted
@@ -43,7 +58,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and place their pieces, with their ids, in sequences of 2048 tokens."""
+    """Encode the documents and place their pieces, with their ids, in sequences of 2048 tokens.
+
+    A null or empty text is one piece, the end id. Repeated rows are packed as often as they come.
+    """
     return pack_documents(docs, word_vocabulary(end_id=0))
 
 
