@@ -256,8 +256,9 @@ def _join_tiles(
         "member", "weight", "settled", "xxhash64(leader, settled) AS cohort", "inline(segments)"
     )
     cohorts = segments.groupBy("signature", expr("cohort AS other"))
+    cohorts = materialize(cohorts.agg(expr("max(probes) AS is_probed")))
     meetings = materialize(
-        segments.join(cohorts.agg(expr("max(probes) AS is_probed")), "signature")
+        join_salted(segments, cohorts, ["signature"], "inner")
         .where("(probes OR is_probed) AND NOT (settled AND other = cohort)")
         .select("member", "weight", "cohort", "other")
         .distinct()
