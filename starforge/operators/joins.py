@@ -74,10 +74,10 @@ def join_salted(
     null_safe: bool = False,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows by a shuffle to a lookup that has one row per key.
+    """Join rows by a shuffle to a lookup that has one row per key, or a few.
 
     A sketch finds the hot keys first. The rows of each are then salted over several tasks, and only
-    that key's lookup row is copied to each of them.
+    that key's lookup rows are copied to each of them.
 
     ``how`` is inner, left, left_semi or left_anti. If ``rows`` is costly to compute, ``keys_like``
     names a cheaper DataFrame in which the same keys are hot. It affects speed, never the result.
