@@ -107,15 +107,16 @@ class QualityModel:
         return encoded, value, gate, (value * gate) @ weights["attend"]
 
 
-def train_quality_model(
-    docs: DataFrame, labels: DataFrame, sample_documents: int = 6000, sample_passages: int = 24
-) -> QualityModel:
-    """Fit a model to ``labels (doc_id, quality)``, in which 1 is good and 0 is bad.
+def training_sample(
+    docs: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int
+) -> DataFrame:
+    """Whole labelled documents, chosen by hash: ``doc_id``, ``quality`` and ``text``.
+
+    There are at most ``sample_documents``, with at most ``sample_bytes`` of text in all. None takes
+    over a 64th of these, so that the 64 documents of a training step stay within them too.
 
-    It learns from at most ``sample_documents`` documents, chosen by hash, and at most
-    ``sample_passages`` evenly spaced passages of each. Other labels than 0 and 1, null ids and ids
-    without a document are ignored. Repeated labels of an id are averaged, and of its repeated
-    texts the greatest counts. Without any label the model stays untrained.
+    Other labels than 0 and 1, null ids and ids without a document are ignored. Repeated labels of
+    an id are averaged, and of its repeated texts the greatest counts.
     """
     texts = texts_of(docs)
     known = (
@@ -126,23 +127,34 @@ def train_quality_model(
         .join(texts.select("doc_id"), "doc_id", "left_semi")
     )
     chosen = bounded_sample(materialize(known), "doc_id", sample_documents)
-
-    def bags_of(texts: pa.Array) -> list[bytes]:
-        passages = Passages(as_bytes(texts))
-        bounds = bounds_of(passages.counts)
-        spaced = (
-            np.linspace(start, end - 1, min(end - start, sample_passages)).round().astype(int)
-            for start, end in zip(bounds, bounds[1:])
-        )
-        return [passages.features(rows).astype(np.float16).tobytes() for rows in spaced]
-
-    sample = sorted(
+    labelled = materialize(
         texts.join(broadcast(chosen), "doc_id")
         .groupBy("doc_id", "quality")
         .agg(expr("max(text) AS text"))
-        .select("doc_id", "quality", from_text(docs.sparkSession, bags_of, "binary").alias("bag"))
-        .collect()
+        .where(f"octet_length(text) <= {sample_bytes // _BAGS_PER_STEP}")
     )
+    draw, taken = "xxhash64(doc_id)", 0
+    for turn, size in sorted(labelled.selectExpr(draw, "octet_length(text)").collect()):
+        taken += size
+        if taken > sample_bytes:
+            return labelled.where(expr(draw) < turn)
+    return labelled
+
+
+def train_quality_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_documents: int = 6000,
+    sample_bytes: int = 32 * 1024 * 1024,
+) -> QualityModel:
+    """Fit a model to ``labels (doc_id, quality)``, in which 1 is good and 0 is bad.
+
+    It learns from every passage of each document of the ``training_sample``, since any one of them
+    may be the reason for the label. Without any label the model stays untrained.
+    """
+    bag = from_text(docs.sparkSession, _bags, "binary").alias("bag")
+    labelled = training_sample(docs, labels, sample_documents, sample_bytes)
+    sample = sorted(labelled.select("doc_id", "quality", bag).collect())
     model = QualityModel()
     if sample:
         bags = [np.frombuffer(row.bag, np.float16).reshape(-1, FEATURES) for row in sample]
@@ -170,6 +182,13 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
     return docs.where(quality_score(docs.sparkSession, model) >= threshold)
 
 
+def _bags(texts: pa.Array) -> list[bytes]:
+    """Per text, the features of all its passages, in half precision."""
+    passages = Passages(as_bytes(texts))
+    features = passages.features(slice(None)).astype(np.float16)
+    return [bag.tobytes() for bag in np.split(features, bounds_of(passages.counts)[1:-1])]
+
+
 def _softmax(logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Weights that add up to one within each bag."""
     starts = bounds_of(counts)[:-1]

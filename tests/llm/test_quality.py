@@ -5,7 +5,13 @@ import pyarrow as pa
 import pytest
 
 from starforge.llm.passages import PASSAGE_BYTES, Passages
-from starforge.llm.quality import QualityModel, drop_low_quality, score_quality, train_quality_model
+from starforge.llm.quality import (
+    QualityModel,
+    drop_low_quality,
+    score_quality,
+    train_quality_model,
+    training_sample,
+)
 from tests.llm.brute_force import documents, prose
 from tests.llm.gradients import assert_gradients
 
@@ -40,6 +46,23 @@ def test_attention_finds_junk_at_the_end_of_a_longer_text(model):
     assert spoilt < 0.5 < clean
 
 
+def test_long_documents_teach_through_their_one_bad_passage(spark):
+    docs = documents(spark, [(i, text_of(i, 8000)) for i in range(120)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(120)], LABELS)
+    unseen = pa.array([text_of(i, 8000) for i in range(1000, 1020)])
+    scores = train_quality_model(docs, labels).score(unseen)
+    assert scores[::2].max() < 0.1
+    assert scores[1::2].min() > 0.9
+
+
+def test_the_sample_holds_whole_texts_within_both_bounds(spark):
+    docs = documents(spark, [(i, "é" * (50 if i % 2 else 51)) for i in range(400)])
+    labels = spark.createDataFrame([(i, 1) for i in range(400)], LABELS)
+    by_bytes = training_sample(docs, labels, 400, 6400).collect()
+    assert [row.text for row in by_bytes] == ["é" * 50] * 64
+    assert training_sample(docs, labels, 10, 10**6).count() == 10
+
+
 def test_a_score_depends_on_its_own_text_alone(spark, model):
     rows = [(1, None), (2, ""), (None, "é😀"), (3, prose(3, 400_000)), (4, "same"), (4, "same")]
     found = score_quality(documents(spark, rows), model).collect()
