@@ -20,7 +20,7 @@ from starforge.sources.tables import IncompleteTable
 from starforge.warehouse.access import attach, publish_dictionary
 from starforge.warehouse.build import FACT_LOADS, build, check, inventory, refresh
 from starforge.warehouse.compaction import TARGET_FILE_BYTES, compact
-from starforge.warehouse.erasure import erase_accounts
+from starforge.warehouse.erasure import erase_accounts, suppress_accounts
 from starforge.warehouse.maintenance import repair_stale_keys
 from starforge.warehouse.store import LAYOUTS, Warehouse
 
@@ -90,7 +90,9 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _erase(spark: SparkSession, options: argparse.Namespace) -> int:
     requests = Sources(spark, options.sources)["erasure_requests"]
-    leftovers = erase_accounts(Warehouse(spark, options.warehouse), requests, Stamp())
+    warehouse = Warehouse(spark, options.warehouse)
+    suppress_accounts(warehouse, requests)
+    leftovers = erase_accounts(warehouse, requests, Stamp())
     for folder in leftovers:
         print(f"starforge: remove {folder}, which a stopped run left behind", file=sys.stderr)
     return 1 if leftovers else 0
@@ -147,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument("--cleared-for", nargs="+", choices=(EMAIL, IP), default=())
     command("dictionary", _dictionary, "store and print the data dictionary", warehouse)
     command("repair", _repair, "renew stale customer and location keys", sources, warehouse)
-    command("erase", _erase, "erase the accounts in erasure_requests", sources, warehouse)
+    command("erase", _erase, "erase the accounts in erasure_requests for good", sources, warehouse)
     compacting = command("compact", _compact, "merge a table's small files", warehouse)
     compacting.add_argument("table", choices=LAYOUTS)
     compacting.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)

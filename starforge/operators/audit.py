@@ -45,10 +45,10 @@ def with_load_numbers(rows: DataFrame, stamp: Stamp) -> DataFrame:
 
 
 def updated_where(
-    rows: DataFrame, condition: str, values: dict[str, str], stamp: Stamp
+    rows: DataFrame, condition: str, values: dict[str, str], stamp: Stamp | None
 ) -> DataFrame:
-    """Set columns, and any update audit, in the rows that meet a condition. Column tags stay."""
-    changes = values | stamp.values(UPDATED)
+    """Set columns, and with a stamp any update audit, where a condition holds. Column tags stay."""
+    changes = values | (stamp.values(UPDATED) if stamp else {})
     return rows.select(
         [
             expr(f"if({condition}, {changes[name]}, {name})").alias(name, metadata=column.metadata)

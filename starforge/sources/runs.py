@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import lit
 
 from starforge.sources.scratch import materialize
-from starforge.sources.tables import Layout, Table
+from starforge.sources.tables import Layout, Screen, Table
 
 RUN = "run"
 
@@ -26,8 +26,9 @@ class RunTable(Table):
         name: str,
         order: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
+        screen: Screen | None = None,
     ):
-        super().__init__(spark, folder, name, Layout(RUN, RUN, tuple(order)))
+        super().__init__(spark, folder, name, Layout(RUN, RUN, tuple(order)), screen=screen)
         self.combine = combine
 
     def current(self) -> DataFrame:

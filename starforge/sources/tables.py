@@ -4,7 +4,7 @@ A table is an ordinary Parquet folder that any tool can read. There is one write
 other tools that read during a write may see old and new partitions side by side.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A column of this name tells a rewrite which rows share a file, by number from 0. It is not stored.
 FILE_NUMBER = "_file_number"
 
+Screen = Callable[[DataFrame], DataFrame]
+
 
 class IncompleteTable(RuntimeError):
     """A table is missing, or its last write did not finish."""
@@ -68,7 +70,8 @@ class Table:
 
     Its schema is noted beside the data once a write has finished, so the note marks the table as
     complete and keeps column tags and types even when there are no rows. A load may add its
-    ``progress`` to the note, which then changes together with the rows or not at all.
+    ``progress`` to the note, which then changes together with the rows or not at all. All rows
+    pass through the ``screen``, if there is one, before they are staged or stored.
     """
 
     def __init__(
@@ -78,11 +81,13 @@ class Table:
         name: str,
         layout: Layout | None = None,
         contract: StructType | None = None,
+        screen: Screen | None = None,
     ):
         self.spark = spark
         self.name = name
         self.layout = layout
         self.contract = contract
+        self.screen = screen
         self.path = f"{folder}/{name}"
         self.staging = f"{folder}/_staging/{name}"
         self._note = f"{self.path}/_table.json"
@@ -178,6 +183,8 @@ class Table:
     def _admit(self, rows: DataFrame) -> DataFrame:
         if self.contract is not None:
             require_schema(self.name, rows.schema, self.contract)
+        if self.screen is not None:
+            rows = self.screen(rows)
         if self.layout is None:
             return rows
         if missing := [name for name in self.layout.cluster_by if name not in rows.columns]:

@@ -1,40 +1,33 @@
 """Erasing accounts' personal data from every table that the warehouse's jobs keep.
 
-The raw tables are not touched. A later build or load brings back whatever they still hold, so
-erase there too, or run the erasure again afterwards.
+The raw tables are not touched. ``erase_accounts`` clears what is stored, and ``suppress_accounts``
+keeps later builds, loads and streams from bringing it back.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
 from starforge.concurrency import concurrently
-from starforge.functions.keys import UNKNOWN_KEY
-from starforge.functions.text import has_text
-from starforge.operators.audit import Stamp, updated_where
-from starforge.operators.joins import join_lookup, narrowed_to
+from starforge.functions.text import has_text, quoted
+from starforge.operators.audit import Stamp
+from starforge.operators.rows import union_all
 from starforge.sources.files import subfolders
 from starforge.sources.scratch import materialize, scratch_scope
 from starforge.sources.tables import Table
-from starforge.warehouse.store import Warehouse
-
-# A page's address counts as personal because it can carry the email.
-ERASED_COLUMNS = ("email_address", "ip_address", "ip", "current_url")
-
-_OWNER_OF_VERSION = f"if(customer_key = {UNKNOWN_KEY}, NULL, customer_id)"
-# The tables that hold personal data, and the account that owns a row of each.
-_OWNERS = {
-    "dim_customer": _OWNER_OF_VERSION,
-    "fact_sales": "user_id_db",
-    "delivery_log": "user_id_db",
-    "customer_history": _OWNER_OF_VERSION,
-    "customer_observations": "customer_id",
-    "accepted_lines": "user_id_db",
-    "quarantined_lines": "user_id_db",
-    "live_checkout_lines": "user_id_db",
-    "live_customers": "customer_id",
-    "live_events": "user_id_db",
-    "live_fact_sales": "user_id_db",
-}
+from starforge.warehouse.ownership import OWNERS, anonymised, has_personal_value, owned_by
+from starforge.warehouse.store import SUPPRESSION_LIST, Warehouse
+
+
+def suppress_accounts(warehouse: Warehouse, requests: DataFrame) -> None:
+    """Put each ``user_id_db`` of the requests on the warehouse's suppression list, for good.
+
+    From then on, every write stores null for the emails, IPs and page addresses of these accounts,
+    also in their later purchases. If all are listed already, nothing is written.
+    """
+    accounts, listed = _accounts(requests), warehouse.suppressed_accounts()
+    if listed is None:
+        warehouse.publish(SUPPRESSION_LIST, accounts)
+    elif not (added := accounts.subtract(listed)).isEmpty():
+        warehouse.publish(SUPPRESSION_LIST, listed.union(added))
 
 
 def erase_accounts(warehouse: Warehouse, requests: DataFrame, stamp: Stamp) -> list[str]:
@@ -45,30 +38,39 @@ def erase_accounts(warehouse: Warehouse, requests: DataFrame, stamp: Stamp) -> l
     library removes nothing that another run made, so an operator has to.
     """
     with scratch_scope(warehouse.spark):
-        named = requests.where(has_text("user_id_db")).selectExpr("user_id_db AS _owner")
-        accounts = materialize(named.distinct().selectExpr("*", "true AS _asked"))
-        tables = [warehouse.table(name) for name in _OWNERS]
+        accounts = materialize(_accounts(requests))
+        tables = [warehouse.table(name) for name in OWNERS]
         concurrently(warehouse.spark, lambda table: _erase(table, accounts, stamp), tables)
     return [folder for table in tables for folder in subfolders(warehouse.spark, table.staging)]
 
 
+def audit_erasure(warehouse: Warehouse, requests: DataFrame, *tables: str) -> DataFrame:
+    """Per table, the stored rows of the accounts that asked, and those that expose a value."""
+
+    def count(name: str) -> DataFrame:
+        rows = owned_by(name, warehouse.table(name).read(), _accounts(requests))
+        return rows.selectExpr(
+            f"{quoted(name)} AS table_name",
+            "count(*) AS owned_rows",
+            f"count_if({has_personal_value(rows)}) AS exposed_rows",
+        )
+
+    return union_all(map(count, tables))
+
+
+def _accounts(requests: DataFrame) -> DataFrame:
+    return requests.where(has_text("user_id_db")).selectExpr("user_id_db AS account").distinct()
+
+
 def _erase(table: Table, accounts: DataFrame, stamp: Stamp) -> None:
     table.recover()
     if not table.is_complete():
         return
-    stored = table.read()
-    personal = [column for column in ERASED_COLUMNS if column in stored.columns]
-    has_value = f"coalesce({', '.join(personal)}) IS NOT NULL"
-    rows = stored.withColumn("_owner", expr(_OWNERS[table.name]))
-    suspects = narrowed_to(rows.where(has_value), accounts, "_owner")
-    due = join_lookup(suspects, accounts, ["_owner"], "left_semi")
-
-    partitions = None
+    rows, partitions = table.read(), None
+    due = owned_by(table.name, rows.where(has_personal_value(rows)), accounts)
     if table.layout:
         partitions = table.layout.partitions_of(due)
         rows = table.layout.within(rows, partitions)
     elif due.isEmpty():
         return
-    marked, nulls = join_lookup(rows, accounts, ["_owner"]), dict.fromkeys(personal, "NULL")
-    erased = updated_where(marked, f"_asked AND {has_value}", nulls, stamp)
-    table.rewrite(erased.select(stored.columns), partitions)
+    table.rewrite(anonymised(table.name, rows, accounts, stamp), partitions)

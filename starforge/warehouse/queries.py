@@ -426,6 +426,19 @@ def erase_customer(spark: SparkSession, source_dir: str, warehouse_dir: Folder =
     )
 
 
+def suppress_erased_accounts(
+    spark: SparkSession, source_dir: str, warehouse_dir: Folder = None
+) -> DataFrame:
+    """Store customers and sales without the values of the accounts that asked, and audit both."""
+    models, warehouse = _open(spark, source_dir, warehouse_dir)
+    requests, tables = models.sources["erasure_requests"], ("dim_customer", "fact_sales")
+    erasure.suppress_accounts(warehouse, requests)
+    models = models.with_shared_lines()
+    models.share_customer_history()
+    _publish(models, warehouse, *tables)
+    return erasure.audit_erasure(warehouse, requests, *tables)
+
+
 def _open(spark: SparkSession, source_dir: str, warehouse_dir: Folder) -> tuple[Models, Warehouse]:
     return Models(Sources(spark, source_dir)), Warehouse(spark, warehouse_dir)
 

@@ -1,5 +1,7 @@
 """Where and how the warehouse's tables are stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.functions.dates import utc_day
@@ -9,7 +11,11 @@ from starforge.plans.models import CORE_TABLES
 from starforge.sources.runs import RUN, RunTable
 from starforge.sources.schemas import INTEGER, TEXT, TIMESTAMP, columns
 from starforge.sources.scratch import scratch_path
-from starforge.sources.tables import Layout, Table
+from starforge.sources.tables import IncompleteTable, Layout, Table
+from starforge.warehouse.ownership import OWNERS, anonymised
+
+# No table stores a personal value of an account in this one.
+SUPPRESSION_LIST = "suppressed_accounts"
 
 # The order id comes last so that even one product's sales in one currency can span several files.
 FACT_LAYOUT = Layout(
@@ -62,10 +68,12 @@ class Warehouse:
         self.folder = str(folder or scratch_path(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
-        """A table of the warehouse, with its layout and contract if it has any."""
+        """A table of the warehouse, with its layout, contract and screen if it has any."""
+        screen = partial(self._screened, name) if name in OWNERS else None
         if name in _RUN_TABLES:
-            return RunTable(self.spark, self.folder, name, *_RUN_TABLES[name])
-        return Table(self.spark, self.folder, name, LAYOUTS.get(name), _CONTRACTS.get(name))
+            return RunTable(self.spark, self.folder, name, *_RUN_TABLES[name], screen)
+        layout, contract = LAYOUTS.get(name), _CONTRACTS.get(name)
+        return Table(self.spark, self.folder, name, layout, contract, screen)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a completely written table."""
@@ -77,6 +85,17 @@ class Warehouse:
         stamp = stamp or Stamp()
         self.table(name).overwrite(stamped(name, rows, stamp), {"load_no": stamp.load_no})
 
+    def suppressed_accounts(self) -> DataFrame | None:
+        """Each ``account`` on the suppression list, even while it is renewed; None without one."""
+        try:
+            return self.read(SUPPRESSION_LIST)
+        except IncompleteTable:
+            return None
+
+    def _screened(self, name: str, rows: DataFrame) -> DataFrame:
+        accounts = self.suppressed_accounts()
+        return rows if accounts is None else anonymised(name, rows, accounts)
+
 
 def stamped(name: str, rows: DataFrame, stamp: Stamp) -> DataFrame:
     """Rows as they are stored: core tables with audit columns, sales also with load numbers."""

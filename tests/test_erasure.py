@@ -5,17 +5,18 @@ All emails and addresses are made up for the test.
 
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from starforge import Models
+from starforge import Models, build
 from starforge.cli import main
 from starforge.operators import privacy
-from starforge.operators.audit import Stamp
+from starforge.operators.audit import AUDIT_COLUMNS, LOAD_COLUMNS, Stamp
 from starforge.streaming import queries as streams
 from starforge.warehouse import queries
-from starforge.warehouse.erasure import erase_accounts
+from starforge.warehouse.erasure import audit_erasure, erase_accounts, suppress_accounts
 from tests.helpers import (
     APRIL_FIRST,
     DAY,
@@ -29,6 +30,15 @@ from tests.helpers import (
     write_sources,
 )
 
+LOADS_AND_STREAMS = (
+    partial(queries.customer_history_merge, cutoffs=[]),
+    queries.quarantine_checkout_lines,
+    streams.stream_checkout_lines,
+    streams.stream_current_customers,
+    streams.stream_dedupe_events,
+    streams.stream_fact_upsert,
+)
+
 
 def sale(order_id: str, day: int | None, account: str | None, trace: str | None) -> dict:
     at = None if day is None else APRIL_FIRST + day * DAY
@@ -81,14 +91,7 @@ def test_only_the_values_of_accounts_that_asked_are_erased(spark, sources, wareh
 
 
 def test_the_tables_of_loads_and_streams_are_erased_too(spark, sources, warehouse):
-    for job in (
-        partial(queries.customer_history_merge, cutoffs=[]),
-        queries.quarantine_checkout_lines,
-        streams.stream_checkout_lines,
-        streams.stream_current_customers,
-        streams.stream_dedupe_events,
-        streams.stream_fact_upsert,
-    ):
+    for job in LOADS_AND_STREAMS:
         job(spark, sources.folder, warehouse.folder)
     assert len({name.split("/")[0] for name in files_holding(warehouse.folder, "private")}) == 8
     assert main(["erase", sources.folder, warehouse.folder], spark) == 0
@@ -111,3 +114,53 @@ def test_a_stopped_erasure_is_finished_and_spares_other_days(sources, warehouse)
     assert files_holding(warehouse.folder, "private") == []
     untouched = {name.split("/")[0] for name in before & data_files(folder)}
     assert untouched == {"order_day=2020-04-02", "order_day=2020-04-03"}
+
+
+def test_a_refresh_stores_what_the_erasure_left(spark, sources, warehouse):
+    tables, requests = ("dim_customer", "fact_sales"), sources["erasure_requests"]
+
+    def stored(name: str):
+        return warehouse.read(name).drop(*AUDIT_COLUMNS, *LOAD_COLUMNS, "totals").toArrow()
+
+    for name in tables:
+        warehouse.publish(name, Models(sources)[name])
+    exposed = [("dim_customer", 3, 2), ("fact_sales", 4, 3)]
+    assert_same_rows(audit_erasure(warehouse, requests, *tables), exposed)
+    assert main(["erase", sources.folder, warehouse.folder], spark) == 0
+    erased = {name: stored(name) for name in tables}
+
+    build(sources, warehouse, strategy="changed_keys", run_tests=False)
+    # As a page address, the bare word is also the shop's host, which is nobody's personal data.
+    holders = {name.split("/")[0] for name in files_holding(warehouse.folder, "private")}
+    assert holders == {"bridge_store_domain"}
+    for name in tables:
+        assert_same_rows(stored(name), erased[name])
+    assert privacy.tagged_columns(warehouse.read("fact_sales")) == {"ip_address": privacy.IP}
+
+
+def test_loads_and_streams_never_store_a_suppressed_value(spark, sources, warehouse):
+    suppress_accounts(warehouse, sources["erasure_requests"])
+    for job in LOADS_AND_STREAMS:
+        job(spark, sources.folder, warehouse.folder)
+    assert files_holding(warehouse.folder, "private") == []
+    assert len({name.split("/")[0] for name in files_holding(warehouse.folder, "other")}) == 7
+
+
+def test_a_list_too_long_to_broadcast_is_applied_too(spark, sources, warehouse, no_broadcasts):
+    report = queries.suppress_erased_accounts(spark, sources.folder, warehouse.folder)
+    assert report.dtypes == documented_columns("suppress_erased_accounts")
+    assert_same_rows(report, [("dim_customer", 3, 0), ("fact_sales", 4, 0)])
+    kept = warehouse.read("fact_sales").where("ip_address = 'other'")
+    assert_same_rows(kept.select("order_id"), [("3",), ("4",)])
+
+
+def test_the_list_only_grows_and_outlasts_a_stop(spark, warehouse):
+    def requests(*accounts: str | None):
+        return spark.createDataFrame([(account,) for account in accounts], "user_id_db string")
+
+    suppress_accounts(warehouse, requests("a", "a", " ", None))
+    with patch("starforge.sources.tables._overwrite", side_effect=Stopped), pytest.raises(Stopped):
+        suppress_accounts(warehouse, requests("a", "b"))
+    assert_same_rows(warehouse.suppressed_accounts(), [("a",), ("b",)])
+    suppress_accounts(warehouse, requests("c"))
+    assert_same_rows(warehouse.suppressed_accounts(), [("a",), ("b",), ("c",)])
