@@ -33,11 +33,20 @@ def narrowed_to(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     The keys are folded into a blocked Bloom filter: a table of at most ``_FILTER_WORDS`` 64-bit
     words, whatever their number, which is broadcast. Null keys match each other.
     """
+    return _sifted(table, rows, keys, "semi")
+
+
+def apart_from(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """Exactly the table's rows that ``narrowed_to`` leaves out. None has a key of ``rows``."""
+    return _sifted(table, rows, keys, "anti")
+
+
+def _sifted(table: DataFrame, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     digest = _digest(table, keys)
     word = f"pmod({digest}, {_FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (32, 40, 48))
     words = rows.groupBy(expr(f"{word} AS _word")).agg(expr(f"bit_or({bits}) AS _bits"))
-    return table.join(broadcast(words), expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), "semi")
+    return table.join(broadcast(words), expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

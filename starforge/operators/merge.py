@@ -7,7 +7,13 @@ from pyspark.sql.functions import col, expr, lit
 from pyspark.sql.types import StructType
 
 from starforge.operators.audit import INSERTED, UPDATED
-from starforge.operators.joins import broadcast_if_small, join_null_safe, narrowed_to
+from starforge.operators.joins import (
+    apart_from,
+    broadcast_if_small,
+    is_small,
+    join_null_safe,
+    narrowed_to,
+)
 from starforge.sources.schemas import schema_differences
 from starforge.sources.scratch import materialize
 from starforge.sources.tables import Table
@@ -91,8 +97,14 @@ def merge_into(
 
     paired = join_null_safe(batch, _packed(replaced, keys), keys, "left")
     written = _retain(paired, keep, "_stored IS NOT NULL").drop("_stored")
-    untouched = join_null_safe(stored, replaced.selectExpr(*keys), keys, "left_anti")
-    table.rewrite(written.unionByName(untouched), partitions, progress)
+    gone = replaced.selectExpr(*keys)
+    if is_small(replaced):
+        untouched = join_null_safe(stored, gone, keys, "left_anti")
+    else:
+        # Only the stored rows that may have been replaced pass through the join's shuffle.
+        spared = join_null_safe(narrowed_to(stored, gone, *keys), gone, keys, "left_anti")
+        written, untouched = written.unionByName(spared), apart_from(stored, gone, *keys)
+    table.rewrite(layout.group(written).unionByName(untouched), partitions, progress, grouped=True)
 
 
 def _packed(stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,8 @@ from starforge.sources.files import OwnFolder
 
 # Without dictionaries, files are quicker to write and closer in size to their rows in memory.
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+# For wide tables that are never broadcast. The lowest level is the quickest to write.
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)

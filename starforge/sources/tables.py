@@ -4,7 +4,7 @@ A table is an ordinary Parquet folder that any tool can read. There is one write
 other tools that read during a write may see old and new partitions side by side.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,18 @@ from pyspark.sql.types import StructType
 
 from starforge.concurrency import concurrently
 from starforge.functions.text import quoted
+from starforge.operators.rows import union_all
 from starforge.sources.files import OwnFolder, read_note, write_note
 from starforge.sources.schemas import Difference, SchemaMismatch, require_schema
+from starforge.sources.scratch import COMPACT
 
 # Spark's name for the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A column of this name tells a rewrite which rows share a file, by number from 0. It is not stored.
 FILE_NUMBER = "_file_number"
+# Bounds on the rows that a task sorts without a shuffle, and on the number of such tasks.
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 50_000, 1_000_000
+_MOST_BUNDLES = 128
 
 Screen = Callable[[DataFrame], DataFrame]
 
@@ -54,6 +59,10 @@ class Layout:
         dealt = rows.repartitionById(last + 1, FILE_NUMBER)
         return dealt.drop(FILE_NUMBER).sortWithinPartitions(*order)
 
+    def group(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt so that a task holds few partitions. Large ones span several tasks."""
+        return rows.hint("rebalance", self.partition)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that hold the rows: as many as folders that Spark lists."""
         return {name for (name,) in rows.selectExpr(self.partition_name).distinct().collect()}
@@ -65,6 +74,40 @@ class Layout:
         return rows.where(f"{self.partition_name} IN ({', '.join(map(quoted, partitions))})")
 
 
+@dataclass(frozen=True)
+class _BundledLayout(Layout):
+    """A layout for rows that lie in a folder per partition, so that few need a shuffle.
+
+    Each bundle of partitions is read and sorted by one task. All others are cut into ranges.
+    """
+
+    bundles: tuple[list[str], ...] = ()
+    others: frozenset[str] = frozenset()
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        order = (self.partition, *self.cluster_by)
+        parts = [self.within(rows, bundle).coalesce(1) for bundle in self.bundles]
+        if self.others:
+            parts.append(self.within(rows, self.others).repartitionByRange(*order))
+        # Spark runs a union of nothing but single tasks as one task. An empty scan prevents that.
+        return union_all([*parts, self.within(rows, [""])]).sortWithinPartitions(*order)
+
+
+def _bundled(layout: Layout, sizes: Mapping[str, int], cores: int) -> Layout:
+    """Deal the partitions that fit a task, given their numbers of rows, into even bundles."""
+    share = min(max(sum(sizes.values()) // cores + 1, _FEWEST_TASK_ROWS), _MOST_TASK_ROWS)
+    fitting = sorted((name for name in sizes if sizes[name] <= share), key=sizes.get, reverse=True)
+    count = min(sum(sizes[name] for name in fitting) // share + 1, len(fitting), _MOST_BUNDLES)
+    bundles, loads = tuple([] for _ in range(count)), [0] * count
+    for name in fitting:
+        lightest = loads.index(min(loads))
+        if loads[lightest] < share:
+            bundles[lightest].append(name)
+            loads[lightest] += sizes[name]
+    others = frozenset(sizes).difference(*bundles)
+    return _BundledLayout(**vars(layout), bundles=bundles, others=others)
+
+
 class Table:
     """The table ``folder/name``, with an optional layout and an optional schema contract.
 
@@ -133,11 +176,16 @@ class Table:
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         progress: dict | None = None,
+        *,
+        grouped: bool = False,
     ) -> None:
         """Replace the named partitions, or the whole table, with rows that may be computed from it.
 
         The rows are first staged beside the table. A stop before that is done leaves the table as
         it was; after a later stop, ``recover`` finishes the work from the staged rows.
+
+        ``grouped`` says that each task holds rows of few partitions, as in a scan of the table.
+        They are then staged by partition, and only partitions too large for a task are shuffled.
         """
         rows = self._admit(rows)
         if partitions is not None and not partitions:
@@ -145,8 +193,10 @@ class Table:
                 self._finish(self.read(), progress)
             return
         staged = OwnFolder(self.spark, self.staging, "rows")
+        grouped = grouped and partitions is not None
+        writer = rows.write.options(**COMPACT).mode("append")
         try:
-            rows.write.mode("append").parquet(staged.path)
+            (writer.partitionBy(self.layout.partition) if grouped else writer).parquet(staged.path)
         except Exception:
             staged.remove()
             raise
@@ -154,6 +204,7 @@ class Table:
             "folder": staged.path.rsplit("/", 1)[1],
             "schema": rows.schema.jsonValue(),
             "partitions": None if partitions is None else sorted(partitions),
+            "grouped": grouped,
             "progress": self.progress() if progress is None else progress,
         }
         write_note(self.spark, self._pending_note, pending)
@@ -169,7 +220,7 @@ class Table:
         if pending["partitions"] is None:
             _overwrite(self.path, rows, self.layout, "static")
         else:
-            self._write_partitions(rows, set(pending["partitions"]))
+            self._write_partitions(rows, set(pending["partitions"]), pending.get("grouped", False))
         self._finish(rows.drop(FILE_NUMBER), pending["progress"])
         write_note(self.spark, self._pending_note, None)
 
@@ -195,19 +246,25 @@ class Table:
         note = {"schema": rows.schema.jsonValue(), "progress": progress}
         write_note(self.spark, self._note, note)
 
-    def _write_partitions(self, rows: DataFrame, partitions: set[str]) -> None:
-        _overwrite(self.path, rows, self.layout, "dynamic")
-        column = self.layout.partition
+    def _write_partitions(self, rows: DataFrame, partitions: set[str], grouped: bool) -> None:
+        layout, column = self.layout, self.layout.partition
+        counts = rows.groupBy(column).count().selectExpr(layout.partition_name, "count")
+        sizes = dict(counts.collect())
+        if grouped:
+            layout = _bundled(layout, sizes, self.spark.sparkContext.defaultParallelism)
+        _overwrite(self.path, rows, layout, "dynamic")
 
         # A dynamic overwrite passes over partitions that have lost their last row.
         def empty(name: str) -> None:
             nothing = rows.drop(column, FILE_NUMBER).limit(0)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={name}")
 
-        concurrently(self.spark, empty, partitions - self.layout.partitions_of(rows))
+        concurrently(self.spark, empty, partitions - sizes.keys())
 
 
 def _overwrite(path: str, rows: DataFrame, layout: Layout | None, mode: str) -> None:
     """Replace a whole folder (mode static) or only the partitions that have rows (dynamic)."""
-    writer = layout.arrange(rows).write.partitionBy(layout.partition) if layout else rows.write
+    writer = rows.write
+    if layout:
+        writer = layout.arrange(rows).write.options(**COMPACT).partitionBy(layout.partition)
     writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)

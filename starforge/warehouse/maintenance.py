@@ -7,7 +7,7 @@ from starforge.concurrency import concurrently
 from starforge.functions.keys import UNKNOWN_KEY, or_unknown
 from starforge.operators.audit import Stamp, updated_where, with_audit
 from starforge.operators.history import as_of_join
-from starforge.operators.joins import join_lookup
+from starforge.operators.joins import apart_from, join_lookup, narrowed_to
 from starforge.operators.merge import classify_changes, upsert
 from starforge.operators.rows import one_row, union_all
 from starforge.plans import dimensions, facts, staging
@@ -79,7 +79,8 @@ def repair_stale_keys(warehouse: Warehouse, models: Models, stamp: Stamp) -> Dat
         "end_date AS valid_to",
         "customer_key AS new_customer_key",
     )
-    places = models.ip_places.selectExpr("ip_address", "location_key AS new_location_key")
+    places = narrowed_to(models.ip_places, fact, "ip_address")
+    places = places.selectExpr("ip_address", "location_key AS new_location_key")
     dated = as_of_join(fact, versions, "user_id_db", "order_timestamp")
     keys = ("customer_key", "location_key")
     stale = materialize(
@@ -93,10 +94,14 @@ def repair_stale_keys(warehouse: Warehouse, models: Models, stamp: Stamp) -> Dat
         .where(" OR ".join(f"old_{key} != new_{key}" for key in keys))
     )
     days, repairs = table.layout.partitions_of(stale), stale.drop(table.layout.partition)
-    rows = join_lookup(table.layout.within(fact, days), repairs, facts.FACT_KEY, null_safe=True)
+    of_days = table.layout.within(fact, days)
+    suspects = narrowed_to(of_days, repairs, *facts.FACT_KEY)
+    rows = join_lookup(suspects, repairs, facts.FACT_KEY, null_safe=True, keys_like=repairs)
     new_keys = {key: f"new_{key}" for key in keys}
     repaired = updated_where(rows, "new_customer_key IS NOT NULL", new_keys, stamp)
-    table.rewrite(repaired.select(fact.columns), days)
+    sound = apart_from(of_days, repairs, *facts.FACT_KEY)
+    repaired = table.layout.group(repaired.select(fact.columns))
+    table.rewrite(repaired.unionByName(sound), days, grouped=True)
     return repairs
 
 
