@@ -55,11 +55,13 @@ def mean_price(total: str, count: str) -> str:
     """The mean of prices with this total, rounded once, half away from zero, to nine places.
 
     The sum is divided in whole billionths, since a quotient of decimals would be rounded twice.
+    That is slow, and a single price needs none of it.
     """
     half = f"if({total} < 0, -1, 1) * ({count} div 2)"
     billionths = f"(CAST({total} * 1000000000 AS DECIMAL(36, 0)) + {half})"
     whole = f"({billionths} - try_mod({billionths}, {count})) / nullif({count}, 0)"
-    return f"CAST(CAST({whole} AS DECIMAL(26, 0)) * 0.000000001 AS DECIMAL(25, 9))"
+    mean = f"CAST(CAST({whole} AS DECIMAL(26, 0)) * 0.000000001 AS DECIMAL(25, 9))"
+    return f"if({count} = 1, CAST({total} AS DECIMAL(25, 9)), {mean})"
 
 
 def line_amount(quantity: str, price: str) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from starforge.operators.joins import join_lookup
+from starforge.operators.joins import is_small, join_lookup
 from starforge.operators.privacy import drop_personal_data
 
 # The dimensions of the mart, each with its key and what it contributes. Customers stay out.
@@ -33,7 +33,8 @@ def mart_sales(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
     """Every fact row with its day, product, place, store and currency, and no personal data."""
     described = [column for _, attributes in STAR.values() for column in attributes]
     rows = drop_personal_data(fact).drop(*described)
-    for name, (key, attributes) in STAR.items():
-        dimension = dimensions[name].selectExpr(key, *attributes)
-        rows = join_lookup(rows, dimension, [key], keys_like=fact)
+    lookups = {key: dimensions[name].selectExpr(key, *shown) for name, (key, shown) in STAR.items()}
+    # Broadcast dimensions come last, so that their text passes through no shuffle.
+    for key in sorted(lookups, key=lambda key: (is_small(lookups[key]), len(lookups[key].columns))):
+        rows = join_lookup(rows, lookups[key], [key], keys_like=fact)
     return rows.selectExpr("fact_pk", "order_id", "order_timestamp", *described, *MEASURES)
