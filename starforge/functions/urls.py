@@ -13,6 +13,11 @@ def web_host(url: str) -> str:
     return f"nullif(if(startswith({url}, 'file://'), NULL, {host}), '')"
 
 
+def up_to_path(url: str) -> str:
+    """The URL up to and with its third slash, which is all that ``web_host`` depends on."""
+    return f"left({url}, length(substring_index({url}, '/', 3)) + 1)"
+
+
 def without_query(url: str) -> str:
     """The URL up to its query string or fragment."""
     return f"regexp_extract({url}, '^[^?#]*', 0)"

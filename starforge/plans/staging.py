@@ -16,7 +16,7 @@ from starforge.functions.text import (
     unless_marked,
     without_suffix,
 )
-from starforge.functions.urls import web_host
+from starforge.functions.urls import up_to_path, web_host
 from starforge.operators import privacy
 from starforge.operators.joins import broadcast_if_small
 
@@ -163,10 +163,12 @@ def ip_locations(lookups: DataFrame) -> DataFrame:
 
 
 def store_hosts(purchased: DataFrame) -> DataFrame:
-    """The distinct pairs of store and web host among purchases."""
+    """The distinct pairs of store and web host among purchases. Each site is parsed once."""
     return (
         purchased.where(has_text("store_id"))
-        .selectExpr("store_id", f"{web_host('current_url')} AS domain")
+        .selectExpr("store_id", f"{up_to_path('current_url')} AS site")
+        .distinct()
+        .selectExpr("store_id", f"{web_host('site')} AS domain")
         .groupBy("store_id", "domain")
         # A plain filter on the host would be pushed below its extraction and repeat that work.
         .agg(expr("count(domain) > 0 AS has_host"))
