@@ -65,12 +65,15 @@ def merge_into(
     keep: Sequence[str] = (),
     progress: dict | None = None,
     replaced: DataFrame | None = None,
+    outline: DataFrame | None = None,
 ) -> None:
     """Upsert a batch into a partitioned table, rewriting only the partitions that it touches.
 
     These include the old partition of a row that moves. Replaced rows pass their ``keep`` columns
     on. If the batch has other columns or types than the table, the whole table follows the batch.
-    A caller that has the ``replaced`` rows at hand spares the search for them.
+    A caller that has the ``replaced`` rows at hand spares the search for them. An ``outline``
+    has the batch's keys and what its partitions follow from, and is cheap to read. With one, the
+    batch itself is read only once, and so needs no scratch copy.
     """
     table.recover()
     if not table.is_complete():
@@ -78,7 +81,10 @@ def merge_into(
         return
 
     layout = table.layout
-    batch = materialize(layout.assign(batch))
+    if outline is None:
+        batch = outline = materialize(layout.assign(batch))
+    else:
+        batch, outline = layout.assign(batch), layout.assign(outline)
     stored = table.read()
     reshaped = bool(schema_differences(stored.schema, batch.schema))
     if reshaped:
@@ -86,12 +92,12 @@ def merge_into(
 
     located = (*keys, layout.partition, *keep)
     if replaced is None:
-        replaced = materialize(matching_rows(stored.selectExpr(*located), batch, keys))
+        replaced = materialize(matching_rows(stored.selectExpr(*located), outline, keys))
     replaced = broadcast_if_small(replaced.selectExpr(*located))
 
     partitions = None
     if not reshaped:
-        touched = batch.selectExpr(layout.partition).union(replaced.selectExpr(layout.partition))
+        touched = outline.selectExpr(layout.partition).union(replaced.selectExpr(layout.partition))
         partitions = layout.partitions_of(touched)
         stored = layout.within(stored, partitions)
 

@@ -132,15 +132,16 @@ class Models:
         """The sales fact without its costliest column, ``customer_key``. Enough for the mart."""
         return self.keyed_sales_of(self.order_lines, "product_key", "location_key")
 
-    def keyed_sales_of(self, order_lines: DataFrame, *keys: str) -> DataFrame:
+    def keyed_sales_of(self, order_lines: DataFrame, *keys: str, saved: bool = False) -> DataFrame:
         """Any order lines as fact rows, with only the named keys looked up.
 
         If a lookup may be too large to broadcast, all inputs are computed now. That tells the
         joins their true sizes, and spares the searches for hot keys from computing them again.
+        Order lines that are ``saved`` already get no second copy.
         """
         lookups = self._key_lookups(keys)
         if not all(map(joins.is_small, lookups)):
-            order_lines = materialize(order_lines)
+            order_lines = order_lines if saved else materialize(order_lines)
             needed = self.narrowed_to(order_lines)._key_lookups(keys)
             lookups = concurrently(self.spark, materialize, needed)
         keyed = facts.with_keys(order_lines, dict(zip(keys, lookups)), self.calendar)
@@ -162,9 +163,9 @@ class Models:
     def _key_lookups(self, keys: tuple[str, ...]) -> list[DataFrame]:
         return [self[_HOLDER[key]].selectExpr(*facts.LOOKED_UP_BY[key], key) for key in keys]
 
-    def fact_rows_of(self, order_lines: DataFrame) -> DataFrame:
+    def fact_rows_of(self, order_lines: DataFrame, saved: bool = False) -> DataFrame:
         """Any order lines as rows of the sales fact, keyed by the dimensions of these models."""
-        return self.keyed_sales_of(order_lines, *facts.LOOKED_UP_BY)
+        return self.keyed_sales_of(order_lines, *facts.LOOKED_UP_BY, saved=saved)
 
     def mart_rows_of(self, fact: DataFrame) -> DataFrame:
         """Any fact rows as mart rows, described by the dimensions of these models."""

@@ -62,8 +62,8 @@ def load_from_high_water(warehouse: Warehouse, models: Models, stamp: Stamp) ->
     again = "mark" in latest and (latest != finished or latest["load_id"] == stamp.load_id)
     mark = latest["mark"] if again else high_water_mark(fact)
     with scratch_scope(warehouse.spark):
-        rows = models.fact_rows_of(Models(since_mark(models.sources, mark)).order_lines)
-        _merge_sales(fact, rows, stamp, {"mark": mark, "load_id": stamp.load_id})
+        progress = {"mark": mark, "load_id": stamp.load_id}
+        _merge_events(fact, since_mark(models.sources, mark), models, stamp, progress)
 
 
 def load_changed_keys(
@@ -98,7 +98,7 @@ def load_new_arrivals(warehouse: Warehouse, models: Models, stamp: Stamp) -> Non
         return
     with scratch_scope(warehouse.spark):
         listed = sources if files is None else sources.with_event_files(files.values())
-        _merge_sales(fact, models.fact_rows_of(Models(listed).order_lines), stamp, progress)
+        _merge_events(fact, listed, models, stamp, progress)
 
 
 def add_lines(
@@ -181,8 +181,27 @@ def _of_customers(table: RunTable, arrived: DataFrame) -> DataFrame:
     return join_lookup(suspects, customers, ["customer_id"], "left_semi")
 
 
+def _merge_events(
+    fact: Table, events: Sources, models: Models, stamp: Stamp, progress: dict
+) -> None:
+    """Merge the rows that these events alone give, keyed by the dimensions of ``models``."""
+    order_lines = materialize(Models(events).order_lines)
+    rows = models.fact_rows_of(order_lines, saved=True)
+    _merge_sales(fact, rows, stamp, progress, outline=_outline(order_lines))
+
+
+def _outline(order_lines: DataFrame) -> DataFrame:
+    """The keys and times of the fact rows that order lines become."""
+    return order_lines.selectExpr("order_id", "product_id AS source_product_id", "order_timestamp")
+
+
 def _merge_sales(
-    fact: Table, rows: DataFrame, stamp: Stamp, progress: dict, replaced: DataFrame | None = None
+    fact: Table,
+    rows: DataFrame,
+    stamp: Stamp,
+    progress: dict,
+    replaced: DataFrame | None = None,
+    outline: DataFrame | None = None,
 ) -> None:
     batch, progress = stamped(fact.name, rows, stamp), progress | {"load_no": stamp.load_no}
-    merge_into(fact, batch, FACT_KEY, (*INSERTED, "first_load"), progress, replaced)
+    merge_into(fact, batch, FACT_KEY, (*INSERTED, "first_load"), progress, replaced, outline)
