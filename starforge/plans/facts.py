@@ -14,6 +14,7 @@ from starforge.operators import privacy
 from starforge.operators.joins import broadcast_if_small, join_lookup
 from starforge.plans.calendar import Period
 from starforge.plans.dimensions import UNKNOWN_CUSTOMER
+from starforge.sources.scratch import materialize
 
 LINE_KEY = ("order_id", "product_id")
 FACT_KEY = ("order_id", "source_product_id")
@@ -64,6 +65,13 @@ _TOTALS = {
     "billed": ("int(unit_price IS NOT NULL AND order_qty IS NOT NULL)", "BIGINT"),
     "amount": (line_amount("order_qty", "unit_price"), "DECIMAL(38, 2)"),
 }
+# The measures of an order line, which all follow from its totals.
+_MEASURES = {
+    "line_count": "totals.lines",
+    "order_qty": "try_cast(totals.quantity AS BIGINT)",
+    "unit_price": mean_price("totals.prices", "totals.priced"),
+    "sales_amount": f"try_cast(totals.amount AS {AMOUNT})",
+}
 
 
 def collapse_order_lines(
@@ -97,21 +105,30 @@ def add_order_lines(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 def _order_lines(rows: DataFrame, attributes: tuple[str, ...], sums: dict[str, str]) -> DataFrame:
     totals = (f"try_cast({sums[name]} AS {kind}) AS {name}" for name, (_, kind) in _TOTALS.items())
+    line_count, *amounts = _MEASURES
     return (
         rows.groupBy(*LINE_KEY)
         .agg(expr(f"{least_row(*attributes)} AS first_line"), *map(expr, totals))
         .selectExpr(
             *LINE_KEY,
-            "lines AS line_count",
             *fields_of("first_line", *attributes),
-            "try_cast(quantity AS BIGINT) AS order_qty",
-            f"{mean_price('prices', 'priced')} AS unit_price",
-            f"try_cast(amount AS {AMOUNT}) AS sales_amount",
             f"struct({', '.join(_TOTALS)}) AS totals",
         )
+        .transform(with_measures)
+        .select(*LINE_KEY, line_count, *attributes, *amounts, "totals")
     )
 
 
+def with_measures(order_lines: DataFrame) -> DataFrame:
+    """Compute the measures of order lines from their ``totals``."""
+    return order_lines.withColumns({name: expr(sql) for name, sql in _MEASURES.items()})
+
+
+def save_order_lines(order_lines: DataFrame) -> DataFrame:
+    """Compute mergeable order lines now, and store them without the measures that follow."""
+    return materialize(order_lines.drop(*_MEASURES), compact=True)
+
+
 def with_dollars(order_lines: DataFrame, exchange_rates: DataFrame) -> DataFrame:
     """Add the currency's one fixed rate, whatever its date, and the dollar measures."""
     rates = broadcast_if_small(exchange_rates.selectExpr("currency_code", "rate_to_usd"))

@@ -70,7 +70,8 @@ class Models:
         Their checkout lines have only the columns that the tables and the assertions need.
         """
         shared = Models(self.sources, self.calendar)
-        shared["checkout_lines"] = materialize(self.checkout_lines.selectExpr(*_SHARED_COLUMNS))
+        lines = self.checkout_lines.selectExpr(*_SHARED_COLUMNS)
+        shared["checkout_lines"] = materialize(lines, compact=True)
         shared["purchases"] = shared.checkout_lines.where("cart_index = 0")
         return shared
 
@@ -133,7 +134,7 @@ class Models:
         return self.keyed_sales_of(self.order_lines, "product_key", "location_key")
 
     def keyed_sales_of(self, order_lines: DataFrame, *keys: str, saved: bool = False) -> DataFrame:
-        """Any order lines as fact rows, with only the named keys looked up.
+        """Any mergeable order lines as fact rows, with only the named keys looked up.
 
         If a lookup may be too large to broadcast, all inputs are computed now. That tells the
         joins their true sizes, and spares the searches for hot keys from computing them again.
@@ -141,11 +142,12 @@ class Models:
         """
         lookups = self._key_lookups(keys)
         if not all(map(joins.is_small, lookups)):
-            order_lines = order_lines if saved else materialize(order_lines)
+            order_lines = order_lines if saved else facts.save_order_lines(order_lines)
             needed = self.narrowed_to(order_lines)._key_lookups(keys)
             lookups = concurrently(self.spark, materialize, needed)
         keyed = facts.with_keys(order_lines, dict(zip(keys, lookups)), self.calendar)
-        sales = facts.with_dollars(keyed, self.sources["exchange_rates"])
+        # Deriving the measures after the joins keeps them out of the shuffles.
+        sales = facts.with_dollars(facts.with_measures(keyed), self.sources["exchange_rates"])
         stored = (*facts.FACT_COLUMNS, *facts.MERGE_COLUMNS)
         return sales.selectExpr(*(name for name in stored if name in sales.columns))
 

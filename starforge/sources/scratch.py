@@ -57,13 +57,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute rows now, into a shared Parquet table, and return that table.
 
     This cuts the lineage in a way that survives the loss of executors. Later steps read only the
-    columns that they need, and joins see the true size of the table.
+    columns that they need, and joins see the true size of the table. ``compact`` files are
+    far smaller than their rows in memory, so they do not suit a table that might be broadcast.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.options(**SHORT_LIVED).parquet(path)
+    rows.write.options(**SHORT_LIVED, **(COMPACT if compact else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -185,7 +185,7 @@ def _merge_events(
     fact: Table, events: Sources, models: Models, stamp: Stamp, progress: dict
 ) -> None:
     """Merge the rows that these events alone give, keyed by the dimensions of ``models``."""
-    order_lines = materialize(Models(events).order_lines)
+    order_lines = facts.save_order_lines(Models(events).order_lines)
     rows = models.fact_rows_of(order_lines, saved=True)
     _merge_sales(fact, rows, stamp, progress, outline=_outline(order_lines))
 
