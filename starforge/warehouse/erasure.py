@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from starforge.concurrency import concurrently
 from starforge.functions.text import has_text, quoted
 from starforge.operators.audit import Stamp
+from starforge.operators.joins import is_small
 from starforge.operators.rows import union_all
 from starforge.sources.files import subfolders
 from starforge.sources.scratch import materialize, scratch_scope
 from starforge.sources.tables import Table
-from starforge.warehouse.ownership import OWNERS, anonymised, has_personal_value, owned_by
+from starforge.warehouse.ownership import OWNERS, anonymised, has_personal_value, marks, owned_by
 from starforge.warehouse.store import SUPPRESSION_LIST, Warehouse
 
 
@@ -73,4 +74,5 @@ def _erase(table: Table, accounts: DataFrame, stamp: Stamp) -> None:
         rows = table.layout.within(rows, partitions)
     elif due.isEmpty():
         return
-    table.rewrite(anonymised(table.name, rows, accounts, stamp), partitions)
+    erased = anonymised(table.name, rows, accounts, stamp)
+    table.rewrite(erased, partitions, grouped=is_small(marks(accounts)))

@@ -39,12 +39,17 @@ def owned_by(table: str, rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return join_lookup(suspects, accounts, ["account"], "left_semi")
 
 
+def marks(accounts: DataFrame) -> DataFrame:
+    """The lookup of ``anonymised``. While it is small enough to broadcast, no row is shuffled."""
+    return accounts.selectExpr("account", "true AS _listed")
+
+
 def anonymised(
     table: str, rows: DataFrame, accounts: DataFrame, stamp: Stamp | None = None
 ) -> DataFrame:
     """The rows of a table, with null for the personal values of each ``account``."""
     owned = rows.withColumn("account", expr(OWNERS[table]))
-    marked = join_lookup(owned, accounts.selectExpr("account", "true AS _listed"), ["account"])
+    marked = join_lookup(owned, marks(accounts), ["account"])
     nulls = dict.fromkeys(PERSONAL_COLUMNS, "NULL")
     changed = updated_where(marked, f"_listed AND {has_personal_value(rows)}", nulls, stamp)
     return changed.select(rows.columns)

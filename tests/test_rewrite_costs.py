@@ -9,9 +9,10 @@ from starforge import Models
 from starforge.operators.audit import Stamp
 from starforge.sources import tables
 from starforge.sources.tables import Layout, Table
+from starforge.warehouse.erasure import erase_accounts
 from starforge.warehouse.maintenance import repair_stale_keys
 from tests.costs import ORDERS, WIDE_BYTES, measured, wide_sales
-from tests.helpers import arrow_table, data_files, with_settings, write_sources
+from tests.helpers import arrow_table, data_files, frame, with_settings, write_sources
 
 
 def test_a_repair_shuffles_only_the_stale_rows_whole(spark, tmp_path, warehouse, no_broadcasts):
@@ -41,3 +42,15 @@ def test_small_partitions_get_a_file_each_and_large_ones_get_ranges(spark, tmp_p
         assert len({file.name.split("-")[1] for file in files[:8]}) >= 4
         assert sum(ids[8:], []) == list(range(400, 900))
         assert (len(ids) > 9) == (tables.NULL_PARTITION in names)
+
+
+def test_an_erasure_shuffles_no_whole_rows(spark, tmp_path, warehouse):
+    models = Models(write_sources(spark, tmp_path, raw_events=wide_sales()))
+    warehouse.publish("fact_sales", models.fact_sales)
+    warehouse.publish("delivery_log", models.checkout_lines)
+    with measured(spark) as cost:
+        erase_accounts(warehouse, frame(spark, "user_id_db string", [("u0",), ("u1",)]), Stamp())
+    assert cost.shuffled < WIDE_BYTES / 10
+    for name in ("fact_sales", "delivery_log"):
+        counts = warehouse.read(name).selectExpr("count(*)", "count(current_url)")
+        assert counts.first() == (ORDERS, ORDERS - 2)
