@@ -66,7 +66,7 @@ def upsert_fact(events: DataFrame, models: Models, warehouse: Warehouse) -> Data
     models.precompute("dim_product", "ip_places")
 
     def keyed(order_lines: DataFrame) -> DataFrame:
-        return models.keyed_sales_of(order_lines, "product_key", "location_key")
+        return models.keyed_sales_of(order_lines, "product_key", "location_key", saved=True)
 
     def merge(lines: DataFrame, batch_id: int) -> None:
         table.recover()

@@ -1,6 +1,7 @@
 """The ways to load the sales fact, and the incremental load of the customer history."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,8 @@ from starforge.warehouse.store import Warehouse, stamped
 
 # The latest order time among fact rows, in epoch seconds; null if none has a time.
 HIGH_WATER_MARK = "unix_seconds(max(order_timestamp))"
+# What a fact row keeps when a load replaces it.
+_KEPT = (*INSERTED, "first_load")
 
 
 def since_mark(sources: Sources, mark: int | None) -> Sources:
@@ -78,7 +81,8 @@ def load_changed_keys(
     fact.recover()
     loaded = fact.progress().get("deliveries", [])
     if delivery_no not in loaded:
-        add_lines(fact, lines, models.fact_rows_of, stamp, {"deliveries": [*loaded, delivery_no]})
+        keyed = partial(models.fact_rows_of, saved=True)
+        add_lines(fact, lines, keyed, stamp, {"deliveries": [*loaded, delivery_no]})
 
 
 def load_new_arrivals(warehouse: Warehouse, models: Models, stamp: Stamp) -> None:
@@ -94,7 +98,8 @@ def load_new_arrivals(warehouse: Warehouse, models: Models, stamp: Stamp) -> Non
     progress = {"files": sorted(files or [])}
     if files and loaded and loaded <= files.keys():
         arrived = sources.with_event_files([files[file] for file in files.keys() - loaded])
-        add_lines(fact, Models(arrived).checkout_lines, models.fact_rows_of, stamp, progress)
+        keyed = partial(models.fact_rows_of, saved=True)
+        add_lines(fact, Models(arrived).checkout_lines, keyed, stamp, progress)
         return
     with scratch_scope(warehouse.spark):
         listed = sources if files is None else sources.with_event_files(files.values())
@@ -111,18 +116,20 @@ def add_lines(
     """Add checkout lines to the totals that a fact keeps per row; ``keyed`` makes the new rows.
 
     Of the other stored rows only the keys are read, and hardly any are shuffled. ``progress`` is
-    noted in the same step, so that the caller can tell whether these lines are in.
+    noted in the same step, so that the caller can tell whether these lines are in. The order lines
+    that ``keyed`` gets are saved, so it may read them several times.
     """
     with scratch_scope(fact.spark):
-        order_lines, replaced = facts.mergeable_order_lines(lines), None
+        order_lines, replaced = facts.save_order_lines(facts.mergeable_order_lines(lines)), None
         if fact.is_complete():
-            order_lines, stored = materialize(order_lines), fact.read()
-            keys = order_lines.withColumnRenamed("product_id", "source_product_id")
+            stored, keys = fact.read(), _outline(order_lines)
             days = fact.layout.partitions_of(matching_rows(stored, keys, FACT_KEY))
-            replaced = materialize(matching_rows(fact.layout.within(stored, days), keys, FACT_KEY))
+            carried = (*FACT_KEY, *facts.LINE_ATTRIBUTES, "totals", *_KEPT, fact.layout.partition)
+            stored = fact.layout.within(stored, days).select(*carried)
+            replaced = materialize(matching_rows(stored, keys, FACT_KEY))
             earlier = replaced.withColumnRenamed("source_product_id", "product_id")
-            order_lines = facts.add_order_lines(earlier, order_lines)
-        _merge_sales(fact, keyed(order_lines), stamp, progress, replaced)
+            order_lines = facts.save_order_lines(facts.add_order_lines(earlier, order_lines))
+        _merge_sales(fact, keyed(order_lines), stamp, progress, replaced, _outline(order_lines))
 
 
 def merge_customer_history(warehouse: Warehouse, purchases: DataFrame, stamp: Stamp) -> None:
@@ -204,4 +211,4 @@ def _merge_sales(
     outline: DataFrame | None = None,
 ) -> None:
     batch, progress = stamped(fact.name, rows, stamp), progress | {"load_no": stamp.load_no}
-    merge_into(fact, batch, FACT_KEY, (*INSERTED, "first_load"), progress, replaced, outline)
+    merge_into(fact, batch, FACT_KEY, _KEPT, progress, replaced, outline)

@@ -2,9 +2,10 @@
 
 from starforge import Models
 from starforge.operators.audit import Stamp
+from starforge.streaming.queries import stream_fact_upsert
 from starforge.warehouse import loads
 from tests.costs import ORDERS, measured, wide_sales
-from tests.helpers import checkout, write_sources
+from tests.helpers import add_event_file, checkout, write_sources
 
 
 def test_a_high_water_load_keeps_one_scratch_copy(spark, tmp_path, warehouse, no_broadcasts):
@@ -15,3 +16,13 @@ def test_a_high_water_load_keeps_one_scratch_copy(spark, tmp_path, warehouse, no
         loads.load_from_high_water(warehouse, Models(later), Stamp(2))
     assert sum("current_url" in columns for columns in cost.written) == 3
     assert warehouse.read("fact_sales").count() == ORDERS
+
+
+def test_a_streamed_batch_is_only_staged_and_published_once_keyed(spark, tmp_path, warehouse):
+    sources = write_sources(spark, tmp_path)
+    add_event_file(sources, "first", [checkout("0")])
+    stream_fact_upsert(spark, sources.folder, warehouse.folder)
+    add_event_file(sources, "later", wide_sales())
+    with measured(spark) as cost:
+        assert stream_fact_upsert(spark, sources.folder, warehouse.folder).count() == ORDERS
+    assert sum("fact_pk" in columns and "totals" in columns for columns in cost.written) == 2
