@@ -4,11 +4,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import broadcast
 
 from starforge.functions.dates import LAST_SECOND
 from starforge.functions.keys import UNKNOWN_KEY
 from starforge.operators.audit import INSERTED, Stamp, with_audit
-from starforge.operators.joins import join_lookup, join_null_safe, narrowed_to
+from starforge.operators.joins import is_small, join_lookup, join_null_safe, narrowed_to
 from starforge.operators.merge import classify_changes, matching_rows, merge_into
 from starforge.plans import dimensions, facts
 from starforge.plans.facts import FACT_KEY
@@ -128,7 +129,7 @@ def add_lines(
             stored = fact.layout.within(stored, days).select(*carried)
             replaced = materialize(matching_rows(stored, keys, FACT_KEY))
             earlier = replaced.withColumnRenamed("source_product_id", "product_id")
-            order_lines = facts.save_order_lines(facts.add_order_lines(earlier, order_lines))
+            order_lines = _added_up(earlier, order_lines)
         _merge_sales(fact, keyed(order_lines), stamp, progress, replaced, _outline(order_lines))
 
 
@@ -188,6 +189,16 @@ def _of_customers(table: RunTable, arrived: DataFrame) -> DataFrame:
     return join_lookup(suspects, customers, ["customer_id"], "left_semi")
 
 
+def _added_up(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The saved sum of two sets of order lines. If the earlier are few, only their keys move."""
+    keys = earlier.select(*facts.LINE_KEY)
+    if not is_small(keys):
+        return facts.save_order_lines(facts.add_order_lines(earlier, later))
+    repeated = join_null_safe(later, broadcast(keys), facts.LINE_KEY, "semi")
+    new = join_null_safe(later, broadcast(keys), facts.LINE_KEY, "anti")
+    return new.unionByName(facts.save_order_lines(facts.add_order_lines(earlier, repeated)))
+
+
 def _merge_events(
     fact: Table, events: Sources, models: Models, stamp: Stamp, progress: dict
 ) -> None:

@@ -4,7 +4,7 @@ from starforge import Models
 from starforge.operators.audit import Stamp
 from starforge.streaming.queries import stream_fact_upsert
 from starforge.warehouse import loads
-from tests.costs import ORDERS, measured, wide_sales
+from tests.costs import ORDERS, WIDE_BYTES, measured, wide_sales
 from tests.helpers import add_event_file, checkout, write_sources
 
 
@@ -26,3 +26,16 @@ def test_a_streamed_batch_is_only_staged_and_published_once_keyed(spark, tmp_pat
     with measured(spark) as cost:
         assert stream_fact_upsert(spark, sources.folder, warehouse.folder).count() == ORDERS
     assert sum("fact_pk" in columns and "totals" in columns for columns in cost.written) == 2
+
+
+def test_only_repeated_keys_of_a_delivery_are_added_up_again(spark, tmp_path, warehouse):
+    def deliver(number: int, events: list[dict]) -> None:
+        models = Models(write_sources(spark, tmp_path / str(number), raw_events=events))
+        loads.load_changed_keys(warehouse, models.checkout_lines, number, models, Stamp(number))
+
+    deliver(1, [checkout("0")])
+    with measured(spark) as cost:
+        deliver(2, wide_sales())
+    assert cost.shuffled < 2.5 * WIDE_BYTES
+    totals = warehouse.read("fact_sales").selectExpr("count(*)", "sum(order_qty)")
+    assert totals.first() == (ORDERS, ORDERS + 1)
