@@ -1,5 +1,6 @@
 """Building, refreshing and testing the whole warehouse."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -82,11 +83,15 @@ def build(
 
         concurrently(spark, produce, DIMENSIONS)
         concurrently(spark, produce, (*LINK_TABLES, "fact_sales"))
-        produce("mart_sales")
         if run_tests:
-            warehouse.publish(RESULTS_TABLE, _results(models))
-        elif warehouse.table(RESULTS_TABLE).is_complete():
-            warehouse.publish(RESULTS_TABLE, warehouse.read(RESULTS_TABLE).limit(0))
+            # No assertion reads the mart, so neither waits for the other.
+            steps = (partial(produce, "mart_sales"), partial(_results, models))
+            _, results = concurrently(spark, lambda step: step(), steps)
+            warehouse.publish(RESULTS_TABLE, results)
+        else:
+            produce("mart_sales")
+            if warehouse.table(RESULTS_TABLE).is_complete():
+                warehouse.publish(RESULTS_TABLE, warehouse.read(RESULTS_TABLE).limit(0))
     return published
 
 
